@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from leadline.sources.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -15,10 +19,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs run best under. No result depends on them."""
@@ -29,15 +34,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back on a temporary folder.
+    Only a single-machine session without any checkpoint folder falls back on a temporary one.
     """
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return configured
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="leadline-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="leadline-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -46,23 +52,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
-def save_step(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the state of a loop.
-
-    A checkpoint inherits its plan's size estimate, which repeated self-joins square until planning
-    itself stalls. A written table starts again from its true size.
+    Unlike a checkpoint, a table can be read column by column and tells the planner its true size.
+    A checkpoint keeps its plan's estimate, which the self-joins of a loop square until planning stalls.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    spark, steps = rows.sparkSession, _steps_folder.get()
+    path = f"{steps}/{uuid.uuid4().hex}" if steps else scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside this block when it ends, for work that has saved its results by then."""
+    with SharedPath(spark, shared_folder(spark)).temporary_folder() as folder:
+        outer = _steps_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _steps_folder.reset(outer)
+
+
 def run_together(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """Apply ``action`` to a handful of items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:

@@ -22,14 +22,10 @@ def attribute_commits(
     Gives ``parents``, ``author_ts``, ``root_name``, ``is_release`` and ``root_ts``, and the two times
     as they are stored: ``commit_timestamp``, and ``release_timestamp``, which is null under a branch.
     """
-    release = is_release(pattern=release_pattern)
-    marks = (
-        refs.where(release | is_branch())
-        .groupBy(*COMMIT_KEY)
-        .agg(
-            F.min(F.when(is_tag(), F.col("ref_name"))).alias("release_name"),
-            F.min(F.when(is_branch(), F.col("ref_name"))).alias("branch_name"),
-        )
+    marks = refs.where(is_release(pattern=release_pattern) | is_branch()).select(
+        *COMMIT_KEY,
+        F.when(is_tag(), F.col("ref_name")).alias("release_name"),
+        F.when(is_branch(), F.col("ref_name")).alias("branch_name"),
     )
     claimed = walk(commit_log, marks, _claim()).where(F.col("label").isNotNull())
     return claimed.select(

@@ -17,7 +17,11 @@ def select_refs(refs: DataFrame, wanted: Column) -> DataFrame:
 
 def with_commit_time(refs: DataFrame, commit_log: DataFrame) -> DataFrame:
     """Add ``commit_known`` and the commit's ``author_ts``, which is null if it is unknown or undated."""
-    times = commit_log.groupBy(*COMMIT_KEY).agg(F.lit(True).alias("commit_known"), F.max("author_ts").alias("author_ts"))
+    times = (
+        commit_log.join(refs.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
+        .groupBy(*COMMIT_KEY)
+        .agg(F.lit(True).alias("commit_known"), F.max("author_ts").alias("author_ts"))
+    )
     return join_lookup(refs.distinct(), times, COMMIT_KEY, "left").fillna({"commit_known": False})
 
 
@@ -81,12 +85,10 @@ def edge_listing(ref_scans: DataFrame, latest: bool = True) -> DataFrame:
     return join_lookup(ref_scans, edge, ["repo_name", "scanned_at"], "left_semi")
 
 
-class RepoSet:
-    """The repositories that occur in some rows, fixed and counted so that other tables can be narrowed to them."""
+def repo_names(rows: DataFrame) -> DataFrame:
+    """The repositories that occur in ``rows``, materialized so that a short list is known to be short."""
+    return materialize(rows.select("repo_name").distinct())
 
-    def __init__(self, rows: DataFrame):
-        self.names = materialize(rows.select("repo_name").distinct())
-        self.size = self.names.count()
 
-    def select_from(self, rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, self.names, ["repo_name"], "left_semi", self.size)
+def in_repos(rows: DataFrame, names: DataFrame) -> DataFrame:
+    return join_lookup(rows, names, ["repo_name"], "left_semi")

@@ -7,9 +7,9 @@ from leadline.cluster import materialize
 from leadline.functions.measures import whole_quotient
 from leadline.functions.ref_names import RELEASE_PATTERN, is_release, package_of
 from leadline.functions.times import day_of
+from leadline.history.attribution import dated
 from leadline.history.refs import dated_releases
 from leadline.history.walks import commit_graph
-from leadline.operators.graph.blocks import Census
 from leadline.operators.graph.chains import first_parent_chains
 from leadline.operators.graph.tips import history_totals
 from leadline.operators.joins import join_lookup
@@ -19,41 +19,39 @@ from leadline.schemas import COMMIT_KEY
 
 def release_history_sizes(refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """How many commits each release contains in all, undated ones and those of earlier releases included."""
-    tips = refs.where(is_release(pattern=release_pattern)).select(*COMMIT_KEY, F.lit(True).alias("is_tip")).distinct()
-    graph = commit_graph(commit_log, tips).fillna(False, ["is_tip"]).withColumn("history_size", F.lit(1))
-    sizes = history_totals(graph, ["history_size"], Census.of(commit_log))
-    return join_lookup(dated_releases(refs, commit_log, release_pattern), sizes, COMMIT_KEY).select(
+    tags = _release_tags(refs, release_pattern)
+    sizes = history_totals(commit_graph(commit_log, tags), F.col("release_name").isNotNull(), history_size=F.lit(1))
+    return join_lookup(tags.distinct(), dated(sizes), COMMIT_KEY).select(
         "repo_name", "release_name", F.col("author_ts").alias("release_ts"), "history_size"
     )
 
 
 def release_lineage(refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """Link each release to the nearest one down its first parents, and flag it if it is dated before that."""
-    releases = materialize(dated_releases(refs, commit_log, release_pattern).drop("ref_object_id"))
-    carriers = releases.groupBy(*COMMIT_KEY).agg(F.min(F.struct("release_name", "author_ts")).alias("previous"))
+    tags = _release_tags(refs, release_pattern)
+    is_tagged = F.col("release_name").isNotNull() & F.col("author_ts").isNotNull()
 
     # Chains stop at a tagged commit, so its own way down starts from a stand-in that has its parents.
-    is_tagged = F.col("previous").isNotNull()
-    as_itself = F.struct("commit_hash", F.slice("parents", 1, (~is_tagged).cast("int")).alias("parents"))
-    as_start = F.struct(_stand_in("commit_hash").alias("commit_hash"), "parents")
-    forms = F.when(is_tagged, F.array(as_itself, as_start)).otherwise(F.array(as_itself))
-    graph = commit_graph(commit_log, carriers).select(
-        "repo_name", "author_ts", F.col("commit_hash").alias("tagged"), F.inline(forms)
-    )
-    chains = first_parent_chains(graph, _census_with_stand_ins(commit_log, releases))
-    steps = chains.where(F.col("commit_hash") != F.col("tagged")).select(
-        "repo_name", "tagged", F.col("chain_end").alias("commit_hash"), (F.col("chain_length") - 1).alias("distance")
-    )
-    links = join_lookup(materialize(steps), carriers, COMMIT_KEY).select(
-        "repo_name", F.col("tagged").alias("commit_hash"), "previous", "distance"
+    is_start = F.col("is_start")
+    forms = F.when(is_tagged, F.lit([False, True])).otherwise(F.lit([False]))
+    graph = commit_graph(commit_log, tags).with_columns(is_start=F.explode(forms))
+    graph = graph.select(
+        "repo_name",
+        F.when(is_start, _stand_in("commit_hash")).otherwise(F.col("commit_hash")).alias("commit_hash"),
+        F.slice("parents", 1, (is_start | ~is_tagged).cast("int")).alias("parents"),
+        "author_ts",
+        F.when(is_start, F.col("commit_hash")).alias("origin"),
+        F.when(is_tagged & ~is_start, F.struct("release_name", "author_ts")).alias("release"),
     )
-    return join_lookup(releases, links, COMMIT_KEY, "left").select(
+    starts = first_parent_chains(graph, F.col("release")).rows().where(F.col("origin").isNotNull())
+    starts = starts.select("repo_name", F.col("origin").alias("commit_hash"), "author_ts", "chain_end", "chain_length")
+    return join_lookup(tags.distinct(), starts, COMMIT_KEY).select(
         "repo_name",
         "release_name",
         F.col("author_ts").alias("release_ts"),
-        F.col("previous.release_name").alias("previous_release"),
-        "distance",
-        (F.col("author_ts") < F.col("previous.author_ts")).alias("out_of_order"),
+        F.col("chain_end.release_name").alias("previous_release"),
+        F.when(F.col("chain_end").isNotNull(), F.col("chain_length") - 1).alias("distance"),
+        (F.col("author_ts") < F.col("chain_end.author_ts")).alias("out_of_order"),
     )
 
 
@@ -65,47 +63,46 @@ def package_attribution(refs: DataFrame, commit_log: DataFrame, release_pattern:
     difference of two totals, and the commits are never repeated per package.
     """
     releases = dated_releases(refs, commit_log, release_pattern).withColumn("package", package_of("release_name"))
-    releases = with_previous(releases, ["repo_name", "package"], ["author_ts", "release_name"], {"prior": "release_name"})
-    releases = materialize(releases)
-    day_number = F.unix_date(day_of("author_ts"))
-    commits = commit_log.dropDuplicates(COMMIT_KEY).withColumns(
-        {"commits": F.col("author_ts").isNotNull().cast("int"), "days": day_number, "is_tip": F.lit(False)}
-    )
+    order = ["author_ts", "release_name"]
+    releases = materialize(with_previous(releases, ["repo_name", "package"], order, {"prior": "release_name"}))
     merges = releases.select(
         "repo_name",
         _stand_in("release_name").alias("commit_hash"),
         F.array_compact(F.array("commit_hash", _stand_in("prior"))).alias("parents"),
         "author_ts",
-        F.lit(True).alias("is_tip"),
+        F.lit(True).alias("is_merge"),
     )
-    graph = commits.unionByName(merges, allowMissingColumns=True).fillna(0, ["commits", "days"])
-    totals = materialize(history_totals(graph, ["commits", "days"], _census_with_stand_ins(commit_log, releases)))
+    day_number = F.unix_date(day_of("author_ts"))
+    commit_day = F.when(F.col("is_merge").isNull(), day_number)
+    graph = commit_graph(commit_log, merges)
+    totals = materialize(history_totals(graph, F.col("is_merge"), commits=commit_day.isNotNull(), days=commit_day))
 
-    def shipped_by(name: str) -> DataFrame:
+    def shipped(name: str) -> DataFrame:
         return totals.select("repo_name", F.col("commit_hash").alias("merge"), F.struct("commits", "days").alias(name))
 
     def added(total: str) -> Column:
         return F.col(f"after.{total}") - F.coalesce(f"before.{total}", F.lit(0))
 
+    lead_days = added("commits") * day_number - added("days")
     return (
         releases.withColumn("merge", _stand_in("release_name"))
-        .join(shipped_by("after"), ["repo_name", "merge"])
+        .join(shipped("after"), ["repo_name", "merge"])
         .withColumn("merge", F.coalesce(_stand_in("prior"), "release_name"))
-        .join(shipped_by("before"), ["repo_name", "merge"], "left")
+        .join(shipped("before"), ["repo_name", "merge"], "left")
         .select(
             "repo_name",
             "release_name",
             "package",
             added("commits").alias("commit_count"),
-            whole_quotient(added("commits") * day_number - added("days"), added("commits")).alias("average_lead_time"),
+            whole_quotient(lead_days, added("commits")).alias("average_lead_time"),
         )
     )
 
 
+def _release_tags(refs: DataFrame, release_pattern: str) -> DataFrame:
+    return refs.where(is_release(pattern=release_pattern)).select(*COMMIT_KEY, F.col("ref_name").alias("release_name"))
+
+
 def _stand_in(name: str) -> Column:
     """The id of an extra graph node, which no commit hash can equal."""
     return F.concat(F.lit("^"), F.col(name))
-
-
-def _census_with_stand_ins(commit_log: DataFrame, releases: DataFrame) -> Census:
-    return Census.of(commit_log.select("repo_name").union(releases.select("repo_name")))

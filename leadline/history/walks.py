@@ -4,27 +4,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.functions.ref_names import MAIN_BRANCH, RELEASE_PATTERN, is_branch, is_release
-from leadline.operators.graph.blocks import Census
-from leadline.operators.graph.contraction import GRAPH_COLUMNS
+from leadline.operators.graph.blocks import GRAPH_COLUMNS, Graph
 from leadline.operators.graph.labels import lowest_labels
 from leadline.schemas import COMMIT_KEY
 
 
-def commit_graph(commit_log: DataFrame, marks: DataFrame) -> DataFrame:
-    """One row per commit, with the columns of ``marks``, which has at most one row per commit."""
-    return commit_log.dropDuplicates(COMMIT_KEY).join(marks, COMMIT_KEY, "left")
+def commit_graph(commit_log: DataFrame, marks: DataFrame) -> Graph:
+    """One row per commit, with the lowest value that its ``marks`` have in each of their other columns.
 
+    Marks and commits are shuffled together and aggregated, which drops repeated rows and attaches
+    the marks in the one shuffle that forms the blocks.
+    """
+    facts = commit_log.select(*GRAPH_COLUMNS).unionByName(marks.dropna(subset="commit_hash"), allowMissingColumns=True)
+    merged = Graph.by_size(facts).merge_rows(*[F.min(name).alias(name) for name in facts.drop(*COMMIT_KEY).columns])
+    return merged.where(F.col("parents").isNotNull()).cut("author_ts")
 
-def walk(commit_log: DataFrame, marks: DataFrame, label: Column) -> DataFrame:
-    """Every commit with the lowest ``label`` that reaches it; the label may use the commit and its mark."""
-    graph = commit_graph(commit_log, marks).select(*GRAPH_COLUMNS, label.alias("label"))
-    return lowest_labels(graph, Census.of(commit_log))
+
+def walk(commit_log: DataFrame, marks: DataFrame, label: Column | None = None) -> DataFrame:
+    """Every commit with the lowest label that reaches it.
+
+    The label is the marks' ``label`` column, or an expression over a commit and its marks.
+    """
+    graph = commit_graph(commit_log, marks)
+    return lowest_labels(graph if label is None else graph.select(*GRAPH_COLUMNS, label.alias("label"))).rows()
 
 
 def commit_range(refs: DataFrame, commit_log: DataFrame, wanted: Column, excluded: Column) -> DataFrame:
     """The commits that a ``wanted`` ref reaches and no ``excluded`` ref does."""
-    marks = refs.where(wanted | excluded).groupBy(*COMMIT_KEY).agg(F.min(~excluded).alias("is_wanted"))
-    return walk(commit_log, marks, F.col("is_wanted")).where("label").select(*COMMIT_KEY, "author_ts")
+    marks = refs.where(wanted | excluded).select(*COMMIT_KEY, (~excluded).alias("label"))
+    return walk(commit_log, marks).where("label").select(*COMMIT_KEY, "author_ts")
 
 
 def commit_ancestors(refs: DataFrame, commit_log: DataFrame, ref_name: str = MAIN_BRANCH) -> DataFrame:
@@ -34,12 +42,9 @@ def commit_ancestors(refs: DataFrame, commit_log: DataFrame, ref_name: str = MAI
 
 def unreachable_commits(refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """The commits that no release or branch contains, and whether some other ref keeps them alive."""
-    marks = refs.groupBy(*COMMIT_KEY).agg(
-        F.bool_or(is_branch()).alias("has_branch"),
-        F.bool_or(is_release(pattern=release_pattern)).alias("has_release"),
-    )
-    is_root = F.col("has_branch") | (F.col("has_release") & F.col("author_ts").isNotNull())
-    only_other_refs = walk(commit_log, marks, ~is_root)
-    return only_other_refs.where(~F.col("label").eqNullSafe(False)).select(
-        *COMMIT_KEY, "author_ts", F.col("label").isNotNull().alias("held_by_other_ref")
+    marks = refs.select(
+        *COMMIT_KEY, (~is_branch()).alias("no_branch"), (~is_release(pattern=release_pattern)).alias("no_release")
     )
+    no_root = F.col("no_branch") & (F.col("no_release") | F.col("author_ts").isNull())
+    unclaimed = walk(commit_log, marks, no_root).where(~F.col("label").eqNullSafe(False))
+    return unclaimed.select(*COMMIT_KEY, "author_ts", F.col("label").isNotNull().alias("held_by_other_ref"))

@@ -43,7 +43,7 @@ def delivery_clusters(commits: DataFrame, clusters: int = 4) -> DataFrame:
 
     # k-means draws its starting points by position, so positions must depend on the data alone.
     placed = habits.repartition(1 + repos // REPOS_PER_PARTITION, "repo_name").sortWithinPartitions("repo_name")
-    points = materialize(placed.withColumn("features", point))
+    points = placed.withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)

@@ -1,69 +1,85 @@
 """Deal commits into blocks of bounded size: many small repositories to a block, a large one to many."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from leadline.cluster import materialize
 from leadline.operators.graph import kernels
 from leadline.operators.joins import join_lookup
+from leadline.schemas import COMMIT_KEY
 
 BLOCK_ROWS_SETTING = "spark.leadline.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 
+GRAPH_COLUMNS = [*COMMIT_KEY, "parents", "author_ts"]
+PLACEMENT_COLUMNS = ["block", "is_entry"]
+
 # The kernels travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(kernels)
 
 
-def block_rows(graph: DataFrame) -> int:
-    """The most commits of one repository that a task holds at a time."""
-    return int(graph.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-
-
 @dataclass(frozen=True)
-class Census:
-    """How large the repositories are. It holds for any graph with no more rows per repository."""
+class Graph:
+    """Commits in two parts, which the operators treat differently and ``rows`` puts together again.
 
-    sizes: DataFrame
-    small_rows: int
-    large_repos: int
+    ``packed`` has the repositories that fit in a block, each with its ``block``. ``large`` has the
+    others, if there are any. Once cut, they too have a ``block``, and ``is_entry`` marks the commits
+    that have a child in another block. ``largest`` is the greatest number of rows of one repository.
+    """
+
+    packed: DataFrame
+    large: DataFrame | None
     largest: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Census":
-        """Count ``rows``, of which only ``repo_name`` is read."""
-        sizes = rows.groupBy("repo_name").count().withColumn("_large", F.col("count") > block_rows(rows))
-        small_rows, large_repos, largest = sizes.agg(
-            F.sum(F.when(~F.col("_large"), F.col("count"))), F.count_if("_large"), F.max("count")
-        ).first()
-        return cls(sizes, small_rows or 0, large_repos, largest or 0)
-
-    def split(self, graph: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The repositories that fit in a block, each with a ``block``, and the others, if any."""
-        if not self.large_repos:
-            return self._pack(graph), None
-        large = self.sizes.where("_large").drop("count")
-        flagged = materialize(join_lookup(graph, large, ["repo_name"], "left", self.large_repos))
-        small = flagged.where(F.col("_large").isNull()).drop("_large")
-        return self._pack(small), flagged.where("_large").drop("_large")
-
-    def _pack(self, graph: DataFrame) -> DataFrame:
-        cores = graph.sparkSession.sparkContext.defaultParallelism
-        blocks = max(4 * cores, 2 * self.small_rows // block_rows(graph))
-        return graph.withColumn("block", F.pmod(F.xxhash64("repo_name"), F.lit(blocks)))
-
-
-def cut(graph: DataFrame, *order: str) -> DataFrame:
-    """Add ``block``: consecutive stretches of ``order``, bounded in size even if all values are equal."""
-    position = ["repo_name", *order, "commit_hash"]
-    ordered = graph.repartitionByRange(*position).sortWithinPartitions(*position)
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_rows(graph)))
-    return materialize(ordered.withColumn("block", block))
+    def of(cls, commits: DataFrame) -> "Graph":
+        """From one row per commit."""
+        return cls.by_size(commits).cut("author_ts")
+
+    @classmethod
+    def by_size(cls, rows: DataFrame) -> "Graph":
+        """Count each repository's rows and part them accordingly, without cutting the large ones yet."""
+        limit = _block_rows(rows)
+        sizes, is_large = rows.groupBy("repo_name").count(), F.col("count") > limit
+        small_rows, largest = sizes.agg(F.sum(F.when(~is_large, F.col("count"))), F.max("count")).fillna(0).first()
+        large = None
+        if largest > limit:
+            names = materialize(sizes.where(is_large).select("repo_name"))
+            rows, large = [join_lookup(rows, names, ["repo_name"], how) for how in ("left_anti", "left_semi")]
+        blocks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, 2 * small_rows // limit)
+        packed = rows.withColumn("block", F.pmod(F.xxhash64("repo_name"), F.lit(blocks))).repartition("block")
+        return cls(packed, large, largest)
+
+    def cut(self, *order: str) -> "Graph":
+        """Cut the large repositories into consecutive stretches of ``order``, bounded even if all values are equal."""
+        return self if self.large is None else replace(self, large=_cut(self.large, order))
+
+    def merge_rows(self, *aggregates: Column) -> "Graph":
+        """Aggregate to one row per commit. For packed repositories this needs no shuffle of its own."""
+        return self.transform(lambda part: part.groupBy(*_placement(part), *COMMIT_KEY).agg(*aggregates))
+
+    def select(self, *columns: Column | str) -> "Graph":
+        return self.transform(lambda part: part.select(*_placement(part), *columns))
+
+    def with_columns(self, **columns: Column) -> "Graph":
+        """Add or replace columns. ``parents`` may lose links but not gain any."""
+        return self.transform(lambda part: part.withColumns(columns))
+
+    def where(self, condition: Column) -> "Graph":
+        return self.transform(lambda part: part.where(condition))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Graph":
+        return replace(self, packed=step(self.packed), large=None if self.large is None else step(self.large))
+
+    def rows(self) -> DataFrame:
+        bare = self.transform(lambda part: part.drop(*PLACEMENT_COLUMNS))
+        return bare.packed if bare.large is None else bare.packed.unionByName(bare.large)
 
 
 def per_block(
@@ -74,4 +90,26 @@ def per_block(
     def run(block: pa.Table) -> pa.Table:
         return kernel(block, **options)
 
-    return blocks.groupBy("block").applyInArrow(run, schema or blocks.schema)
+    same_columns = StructType([StructField(field.name, field.dataType) for field in blocks.schema])
+    return blocks.groupBy("block").applyInArrow(run, schema or same_columns)
+
+
+def _block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
+def _placement(part: DataFrame) -> list[str]:
+    return [column for column in PLACEMENT_COLUMNS if column in part.columns]
+
+
+def _cut(commits: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    position, size = ["repo_name", *order, "commit_hash"], _block_rows(commits)
+    ordered = commits.repartitionByRange(*position).sortWithinPartitions(*position)
+    ordered = ordered.withColumns({"block": F.monotonically_increasing_id(), "exits": F.col("parents")})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernels.cut_stretches(batches, size)
+
+    blocks = materialize(ordered.mapInArrow(run, ordered.schema))
+    entries = blocks.select("repo_name", F.explode("exits").alias("commit_hash"), F.lit(True).alias("is_entry"))
+    return blocks.drop("exits").join(materialize(entries.distinct()), COMMIT_KEY, "left").fillna(False, ["is_entry"])

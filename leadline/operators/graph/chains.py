@@ -1,34 +1,34 @@
 """Follow chains, in which every link has one successor, to their ends."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize, save_step
+from leadline.cluster import materialize
 from leadline.operators.graph import kernels
-from leadline.operators.graph.blocks import Census, cut, per_block
+from leadline.operators.graph.blocks import Graph, per_block
+from leadline.operators.joins import join_lookup
 from leadline.schemas import COMMIT_KEY
 
 CHAIN_COLUMNS = ["parents", "chain_end", "chain_length"]
 
 
-def first_parent_chains(graph: DataFrame, census: Census | None = None) -> DataFrame:
-    """Add ``chain_end``, the last commit on the way along first parents, and ``chain_length``.
+def first_parent_chains(graph: Graph, value: Column | None = None) -> Graph:
+    """Add ``chain_length``, the number of commits on the way along first parents, and ``chain_end``.
 
     The length counts both ends, so it is 1 for a commit whose first parent is not in the graph.
+    ``chain_end`` is the last commit's ``value``, by default its hash.
     """
-    chains = graph.withColumns(
-        {
-            "_parents": F.col("parents"),
-            "parents": F.slice("parents", 1, 1),
-            "chain_end": F.col("commit_hash"),
-            "chain_length": F.lit(1).cast("long"),
-        }
-    )
-    packed, large = (census or Census.of(graph)).split(chains)
-    followed = per_block(packed, kernels.jump_chains).drop("block")
-    if large is not None:
-        followed = followed.unionByName(_follow_across_blocks(large))
-    return followed.withColumn("parents", F.col("_parents")).drop("_parents")
+    chains = graph.with_columns(
+        _parents=F.col("parents"),
+        parents=F.slice("parents", 1, 1),
+        chain_end=F.col("commit_hash") if value is None else value,
+        chain_length=F.lit(1).cast("long"),
+    ).transform(lambda blocks: per_block(blocks, kernels.jump_chains))
+    if chains.large is not None:
+        chains = replace(chains, large=_follow_across_blocks(materialize(chains.large)))
+    return chains.transform(lambda part: part.withColumn("parents", F.col("_parents")).drop("_parents"))
 
 
 def follow_by_doubling(chains: DataFrame) -> DataFrame:
@@ -37,37 +37,33 @@ def follow_by_doubling(chains: DataFrame) -> DataFrame:
     Each row is a chain from ``commit_hash`` to ``chain_end`` of ``chain_length`` links. It goes on
     with the row named in ``parents``, if there is one.
     """
-    chains = save_step(chains)
+    chains = materialize(chains)
     while not chains.where(F.size("parents") > 0).isEmpty():
-        chains = save_step(_extend(chains, chains))
+        chains = materialize(_extend(chains, chains))
     return chains
 
 
-def _follow_across_blocks(chains: DataFrame) -> DataFrame:
-    """Run to the edge of each block, and resolve only the commits at which chains enter a block."""
-    stretches = materialize(per_block(cut(chains, "author_ts"), kernels.jump_chains).drop("block"))
-    exits = stretches.select("repo_name", F.explode("parents").alias("commit_hash")).distinct()
-    entries = materialize(stretches.select(*COMMIT_KEY, *CHAIN_COLUMNS).join(exits, COMMIT_KEY, "left_semi"))
-    packed, large = Census.of(entries).split(entries)
-    resolved = per_block(packed, kernels.jump_chains).drop("block")
-    if large is not None:
-        resolved = resolved.unionByName(follow_by_doubling(large))
-    return _extend(stretches, resolved)
+def _follow_across_blocks(stretches: DataFrame) -> DataFrame:
+    """Every stretch stops at the edge of its block, so only the entries have to be followed further."""
+    entries = Graph.by_size(stretches.where("is_entry").select(*COMMIT_KEY, *CHAIN_COLUMNS))
+    resolved = replace(
+        entries,
+        packed=per_block(entries.packed, kernels.jump_chains),
+        large=None if entries.large is None else follow_by_doubling(entries.large),
+    )
+    return _extend(stretches, materialize(resolved.rows()))
 
 
 def _extend(chains: DataFrame, continuations: DataFrame) -> DataFrame:
     onward = continuations.select(
         "repo_name", F.col("commit_hash").alias("_next"), F.struct(*CHAIN_COLUMNS).alias("_onward")
     )
-    extended = (
-        chains.withColumn("_next", F.explode("parents"))
-        .join(onward, ["repo_name", "_next"], "left")
-        .withColumns(
-            {
-                "parents": F.coalesce("_onward.parents", F.array().cast("array<string>")),
-                "chain_end": F.coalesce("_onward.chain_end", "chain_end"),
-                "chain_length": F.col("chain_length") + F.coalesce("_onward.chain_length", F.lit(0)),
-            }
-        )
+    extended = join_lookup(chains.withColumn("_next", F.explode("parents")), onward, ["repo_name", "_next"], "left")
+    extended = extended.withColumns(
+        {
+            "parents": F.coalesce("_onward.parents", F.array().cast("array<string>")),
+            "chain_end": F.nvl2("_onward", "_onward.chain_end", "chain_end"),
+            "chain_length": F.col("chain_length") + F.coalesce("_onward.chain_length", F.lit(0)),
+        }
     )
     return chains.where(F.size("parents") == 0).unionByName(extended.select(*chains.columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import save_step
+from leadline.cluster import materialize
 from leadline.operators.joins import join_lookup
 
 
@@ -14,9 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars, which takes a number of steps polylogarithmic in the component's size (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014).
     """
-    links = save_step(_downward(links))
+    links = materialize(_downward(links))
     while not _are_stars(links):
-        links = save_step(_hook_smaller(save_step(_hook_larger(links))))
+        links = materialize(_hook_smaller(materialize(_hook_larger(links))))
     return links.toDF("member", "component")
 
 

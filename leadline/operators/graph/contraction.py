@@ -1,22 +1,15 @@
 """Shrink a history that is too large for one task, keeping what reaches what.
 
-The commits at which other blocks point are a block's entries. Commits that exactly the same entries
-reach behave as one, so a task folds them into their leader. What is left is again a commit graph,
-and on real histories a small fraction of the size.
+Within a block, commits that exactly the same entries reach behave as one, so a task folds them into
+their leader. What is left is again a commit graph, on real histories about a hundredth of the size.
+If that is still too large it is cut and contracted again.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from leadline.cluster import save_step
-from leadline.operators.graph import kernels
-from leadline.operators.graph.blocks import Census, cut, per_block
+from leadline.cluster import materialize
+from leadline.operators.graph.blocks import PLACEMENT_COLUMNS, Graph
 from leadline.operators.graph.chains import first_parent_chains
-from leadline.schemas import COMMIT_KEY
-
-GRAPH_COLUMNS = [*COMMIT_KEY, "parents", "author_ts"]
 
 # Contraction is given up when two passes together leave more than this share of the commits.
 STALLED_SHARE = 0.75
@@ -24,41 +17,25 @@ STALLED_SHARE = 0.75
 
 @dataclass(frozen=True)
 class Progress:
-    """The size of the largest history before each contraction so far."""
+    """The size of the largest history at the start and after each contraction."""
 
     sizes: tuple[int, ...] = ()
 
-    def after(self, census: Census) -> "Progress":
-        return Progress((*self.sizes, census.largest))
+    def reaching(self, graph: Graph) -> "Progress":
+        return Progress((*self.sizes, graph.largest))
 
     @property
     def stalled(self) -> bool:
         return len(self.sizes) > 2 and self.sizes[-1] > STALLED_SHARE * self.sizes[-3]
 
-    def cut(self, graph: DataFrame) -> DataFrame:
-        """Cut into blocks by author time and by first-parent depth in turn.
+    def cut(self, graph: Graph) -> Graph:
+        """Cut a contracted graph, by first-parent depth and by author time in turn.
 
-        Time is free and keeps parallel lines of work together. Depth gathers what wrong or missing
-        clocks scatter.
+        Time keeps parallel lines of work together. Depth gathers what wrong or missing clocks scatter.
         """
-        if len(self.sizes) % 2:
-            return cut(graph, "author_ts")
+        by_time = graph.cut("author_ts")
+        if graph.large is None or len(self.sizes) % 2:
+            return by_time
         depth = ["chain_end", "chain_length"]
-        return cut(first_parent_chains(graph), *depth).drop(*depth)
-
-
-def with_entries(blocks: DataFrame, *over_children: Column) -> DataFrame:
-    """Add ``is_entry``, true if a child lies in another block, and any aggregates over the children."""
-    children = (
-        blocks.withColumn("commit_hash", F.explode("parents"))
-        .groupBy(*COMMIT_KEY)
-        .agg(F.min("block").alias("_lowest"), F.max("block").alias("_highest"), *over_children)
-    )
-    elsewhere = (F.col("_lowest") != F.col("block")) | (F.col("_highest") != F.col("block"))
-    marked = blocks.join(children, COMMIT_KEY, "left").withColumn("is_entry", elsewhere.eqNullSafe(True))
-    return marked.drop("_lowest", "_highest")
-
-
-def contract(blocks: DataFrame, weights: list[str]) -> DataFrame:
-    """The leaders of every block, with ``weights`` summed over their followers. Entries always lead."""
-    return save_step(per_block(blocks, kernels.contract, weights=weights).drop("block", "is_entry"))
+        measured = materialize(first_parent_chains(by_time).large.drop(*PLACEMENT_COLUMNS))
+        return replace(graph, large=measured).cut(*depth).transform(lambda part: part.drop(*depth))

@@ -66,6 +66,16 @@ class _Links:
         return np.array(leaders)
 
 
+def cut_stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Make a block of every ``size`` rows, named after the first. ``exits`` are the parents outside it."""
+    for block in _chunks(batches, size):
+        links = _Links(block)
+        leaving = np.flatnonzero(links.parent < 0)
+        offsets = np.searchsorted(links.child[leaving], np.arange(links.size + 1))
+        exits = pa.ListArray.from_arrays(offsets, links.parent_hash.take(leaving))
+        yield from _replace(block, block=pa.repeat(block["block"][0], links.size), exits=exits).to_batches()
+
+
 def spread_labels(block: pa.Table) -> pa.Table:
     """Give each commit the lowest ``label`` among itself and its descendants in the block."""
     links, labels = _Links(block), block["label"].combine_chunks()
@@ -112,15 +122,29 @@ def contract(block: pa.Table, weights: list[str]) -> pa.Table:
     )
 
 
+def contract_labelled(block: pa.Table) -> pa.Table:
+    """The labelled leaders, and for each link that leaves the block a row that offers its label to the parent."""
+    block, links = spread_labels(block), _Links(block)
+    leaving = np.flatnonzero(links.parent < 0)
+    unknown = {name: pa.nulls(len(leaving), block[name].type) for name in ("parents", "author_ts")}
+    offers = _replace(block.take(links.child[leaving]), commit_hash=links.parent_hash.take(leaving), **unknown)
+    return pa.concat_tables([contract(block, []), offers])
+
+
 def sum_histories(block: pa.Table, weights: list[str]) -> pa.Table:
     """For each ``is_tip`` commit, the weights summed over all that it reaches."""
     links, tips = _Links(block), _rows_where(block["is_tip"])
     sums = _sums_by_leader(block, links.leaders(tips), weights)
-    totals = np.zeros((len(tips), len(weights)), np.int64)
+    # Sums are tallied per byte of the bit sets and its value, which serves eight tips at a time.
+    tally = np.zeros((len(tips) // 8 + 1, 256, len(weights)), np.int64)
     for row, bits, leader in links.reached_from(tips):
         if leader == row:
-            totals[_set_bits(bits)] += sums[row]
-    found = block.select(["repo_name", "commit_hash", *weights]).take(tips)
+            octets = _octets(bits)
+            used = np.flatnonzero(octets != 0)
+            tally[used, octets[used]] += sums[row]
+    has_bit = np.arange(256) >> np.arange(8)[:, None] & 1
+    totals = (has_bit @ tally).reshape(-1, len(weights))[: len(tips)]
+    found = block.select(["repo_name", "commit_hash", "author_ts", *weights]).take(tips)
     return _replace(found, **{name: pa.array(totals[:, index]) for index, name in enumerate(weights)})
 
 
@@ -141,6 +165,18 @@ def meet_base(block: pa.Table) -> pa.Table:
     return found.append_column("base_hash", shared["commit_hash"]).append_column("base_ts", shared["author_ts"])
 
 
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while rows.num_rows >= size:
+            yield rows.slice(0, size)
+            rows = rows.slice(size)
+        held = rows.to_batches() if rows.num_rows else []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _codes(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
@@ -160,9 +196,12 @@ def _bits_of(flags: np.ndarray) -> int:
     return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
+def _octets(bits: int) -> np.ndarray:
+    return np.frombuffer(bits.to_bytes((bits.bit_length() + 7) // 8, "little"), np.uint8)
+
+
 def _set_bits(bits: int) -> np.ndarray:
-    packed = np.frombuffer(bits.to_bytes((bits.bit_length() + 7) // 8, "little"), np.uint8)
-    return np.flatnonzero(np.unpackbits(packed, bitorder="little").view(bool))
+    return np.flatnonzero(np.unpackbits(_octets(bits), bitorder="little").view(bool))
 
 
 def _sums_by_leader(block: pa.Table, leaders: np.ndarray, weights: list[str]) -> np.ndarray:
@@ -172,5 +211,6 @@ def _sums_by_leader(block: pa.Table, leaders: np.ndarray, weights: list[str]) ->
     return sums
 
 
-def _replace(table: pa.Table, **columns: pa.Array) -> pa.Table:
-    return pa.table([columns.get(name, table[name]) for name in table.column_names], schema=table.schema)
+def _replace(table: pa.Table, /, **columns: pa.Array) -> pa.Table:
+    schema = pa.schema([field.with_nullable(True) for field in table.schema])
+    return pa.table([columns.get(name, table[name]) for name in schema.names], schema=schema)

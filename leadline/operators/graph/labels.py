@@ -1,50 +1,50 @@
 """Pass labels from commits down to all their ancestors: the operator behind every history walk."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import save_step
+from leadline.cluster import materialize
 from leadline.operators.graph import kernels
-from leadline.operators.graph.blocks import Census, per_block
-from leadline.operators.graph.contraction import GRAPH_COLUMNS, Progress, contract, with_entries
+from leadline.operators.graph.blocks import GRAPH_COLUMNS, Graph, per_block
+from leadline.operators.graph.contraction import Progress
 from leadline.schemas import COMMIT_KEY
 
 
-def lowest_labels(graph: DataFrame, census: Census | None = None) -> DataFrame:
+def lowest_labels(graph: Graph) -> Graph:
     """Set each commit's ``label`` to the lowest among itself and all commits that reach it.
 
     A label is a number, text, time or a flat struct of those, and null where there is none. Other
-    columns pass through. A ``census`` of the graph's source saves evaluating the graph to size it.
+    columns pass through.
     """
-    return _lowest_labels(graph, census or Census.of(graph), Progress())
+    return _lowest_labels(graph, Progress().reaching(graph))
 
 
-def _lowest_labels(graph: DataFrame, census: Census, progress: Progress) -> DataFrame:
-    packed, large = census.split(graph)
-    labelled = per_block(packed, kernels.spread_labels).drop("block")
-    if large is None:
-        return labelled
-    progress = progress.after(census)
-    if progress.stalled:
-        return labelled.unionByName(spread_by_doubling(large, F.min, F.least))
-    return labelled.unionByName(_label_across_blocks(large, progress))
+def _lowest_labels(graph: Graph, progress: Progress) -> Graph:
+    """Once its entries have their final labels, a block can be finished on its own."""
+    if graph.large is not None:
+        offers = _entry_labels(graph, progress).select(*COMMIT_KEY, F.col("label").alias("_offer")).dropna()
+        informed = graph.large.join(materialize(offers), COMMIT_KEY, "left")
+        graph = replace(graph, large=informed.withColumn("label", F.least("label", "_offer")).drop("_offer"))
+    return graph.transform(lambda blocks: per_block(blocks, kernels.spread_labels))
 
 
-def _label_across_blocks(graph: DataFrame, progress: Progress) -> DataFrame:
-    """Spread labels within blocks, settle the entries on the contracted graph, and spread again."""
-    local = save_step(per_block(progress.cut(graph), kernels.spread_labels))
-    blocks = with_entries(local.select(*GRAPH_COLUMNS, "label", "block"), F.min("label").alias("_offer"))
-    skeleton = contract(_accept_offers(blocks), weights=[])
-    settled = _lowest_labels(skeleton, Census.of(skeleton), progress).where(F.col("label").isNotNull())
-    offers = settled.select(*COMMIT_KEY, F.col("label").alias("_offer"))
-    informed = _accept_offers(local.join(offers, COMMIT_KEY, "left"))
-    return per_block(informed, kernels.spread_labels).drop("block")
-
-
-def _accept_offers(graph: DataFrame) -> DataFrame:
-    return graph.withColumn("label", F.least("label", "_offer")).drop("_offer")
+def _entry_labels(graph: Graph, progress: Progress) -> DataFrame:
+    """Label the contracted graph, which has all the entries of the large repositories."""
+    leaders = (
+        per_block(graph.select(*GRAPH_COLUMNS, "label").large, kernels.contract_labelled)
+        .groupBy(*COMMIT_KEY)
+        .agg(F.max("parents").alias("parents"), F.max("author_ts").alias("author_ts"), F.min("label").alias("label"))
+        .where(F.col("parents").isNotNull())
+    )
+    skeleton = Graph.by_size(materialize(leaders))
+    progress = progress.reaching(skeleton)
+    if skeleton.large is None or not progress.stalled:
+        return _lowest_labels(progress.cut(skeleton), progress).rows()
+    tangled = spread_by_doubling(skeleton.large, F.min, F.least)
+    return replace(skeleton, packed=per_block(skeleton.packed, kernels.spread_labels), large=tangled).rows()
 
 
 def spread_by_doubling(
@@ -69,7 +69,7 @@ def spread_by_doubling(
         jumps = state.select("repo_name", F.col("commit_hash").alias("_via"), F.col("_jump").alias("_onward"))
         merged = merge(F.col("label"), F.col("_offer"))
         # A commit that cannot jump looks itself up, which keeps such commits from sharing a null key.
-        state = save_step(
+        state = materialize(
             state.join(offers, COMMIT_KEY, "left")
             .withColumn("_via", F.coalesce("_jump", "commit_hash"))
             .join(jumps, ["repo_name", "_via"], "left")

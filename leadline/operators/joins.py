@@ -4,31 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.leadline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 100_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the
 # rows and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
 
-MAX_BROADCAST_ROWS = 100_000
 
-
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", lookup_rows: int | None = None
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner or a left form.
 
-    Adaptive execution does not split a hot partition when the other side comes straight from an
-    aggregation, as lookups do. So the rows of each hot key are salted, in proportion to their
-    number, and only that key's lookup rows are repeated for each salt. Neither side has to be small,
-    but a lookup that the caller has counted, as ``lookup_rows``, is broadcast if it is.
+    Neither side has to be small. If one is within the session's broadcast threshold, no key can
+    overload a task and this is a plain join. Otherwise the hot keys are salted, because adaptive
+    execution does not split a partition whose other side comes from an aggregation, as lookups do.
     """
-    if lookup_rows is not None and lookup_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), keys, how)
-    rows_per_task = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if _is_small(lookup) or _is_small(rows):
+        return rows.join(lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A hot key gets salts in proportion to its rows, and only its lookup rows are repeated for each."""
+    rows_per_salt = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hot_keys = (
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key")
         .limit(MAX_HOT_KEYS)

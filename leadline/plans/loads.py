@@ -68,7 +68,7 @@ def branch_snapshot_append(
     """Take a snapshot of each registered repository in the refs, and list the branch rows appended."""
     store = copied_store(spark, folder, REPOS, SNAPSHOTS, BRANCHES)
     opened = loading.snapshot_branches(store, read_table(spark, folder, REFS), run_time)
-    appended = join_lookup(store.read(BRANCHES), opened, SNAPSHOT_KEY, lookup_rows=opened.count())
+    appended = join_lookup(store.read(BRANCHES), opened, SNAPSHOT_KEY)
     return appended.select("repo_name", "branch_name", "commit_hash", "snapshot_id", "snapshot_timestamp")
 
 
@@ -97,7 +97,8 @@ def commit_load(spark: SparkSession, folder: str) -> DataFrame:
     store = copied_store(spark, folder, COMMITS, COMMIT_EDGES)
     before = store.read(COMMITS)
     store.commit(loading.upsert_commits(store, attribute_commits(*read_tables(spark, folder, REFS, COMMIT_LOG))))
-    edges = store.read(COMMIT_EDGES).groupBy("repo_name", "commit_child_hash").count().toDF(*COMMIT_KEY, "parent_edges")
+    by_child = store.read(COMMIT_EDGES).groupBy("repo_name", F.col("commit_child_hash").alias("commit_hash"))
+    edges = by_child.agg(F.count_distinct("commit_parent_hash").alias("parent_edges"))
     return with_outcome(store.read(COMMITS).join(edges, COMMIT_KEY, "left").fillna(0), before, COMMIT_KEY)
 
 

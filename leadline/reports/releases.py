@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.ref_names import is_release, package_of, version_of, version_order
 from leadline.functions.times import day_of, midnights_between
-from leadline.history.refs import RepoSet
+from leadline.history.refs import in_repos
 from leadline.reports.delivery import commit_lead_time
 from leadline.schemas import COMMIT_KEY, RELEASES
 
@@ -107,8 +107,7 @@ def release_tag_drift(releases: DataFrame, refs: DataFrame) -> DataFrame:
         .when(F.col("object_id") != F.col("ref_object_id"), "recreated")
     )
     return (
-        RepoSet(refs)
-        .select_from(releases)
+        in_repos(releases, refs.select("repo_name").distinct())
         .join(current.distinct(), RELEASES.key, "left")
         .select(
             *RELEASES.key,

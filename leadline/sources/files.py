@@ -1,6 +1,8 @@
 """Small text files on whatever file system Spark is set up for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -36,6 +38,16 @@ class SharedPath:
         if not made:
             raise OSError(f"Cannot create {self}")
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator["SharedPath"]:
+        """A new folder inside this one, which is removed again with all that was put into it."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            folder._system.delete(folder._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

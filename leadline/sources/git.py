@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize, save_step
+from leadline.cluster import materialize
 from leadline.functions.ref_names import is_tag
 from leadline.history.objects import parse_commits
 from leadline.history.walks import walk
@@ -33,13 +33,10 @@ class MirrorScan:
     def __init__(self, manifest: DataFrame, root: str = ""):
         spark = manifest.sparkSession
         self._tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self._folders = materialize(
-            MIRRORS.conform(manifest)
-            .repartition(self._tasks, "repo_name")
-            .mapInArrow(
-                lambda batches: git_cli.check_folders(batches, root), "repo_name string, git_dir string, problem string"
-            )
+        checked = self._spread(manifest).mapInArrow(
+            lambda batches: git_cli.check_folders(batches, root), "repo_name string, git_dir string, problem string"
         )
+        self._folders = materialize(checked)
 
     def found(self) -> DataFrame:
         """The mirrors that exist, empty ones included."""
@@ -64,20 +61,24 @@ class MirrorScan:
 
     def all_commits(self) -> DataFrame:
         """Every commit object of the mirrors that have refs, dangling ones too. Rows may repeat."""
-        with_refs = self._listed_refs.select(*MIRRORS.columns).distinct().repartition(self._tasks, "repo_name")
+        with_refs = self._spread(self._listed_refs.select(*MIRRORS.columns).distinct())
         return self._read(with_refs.mapInArrow(git_cli.list_object_ids, SHARDED_IDS))
 
     def commit_log(self) -> DataFrame:
         """Each commit that some ref reaches, once."""
-        tips = self.refs().select(*COMMIT_KEY, F.lit(True).alias("is_tip")).distinct()
-        return COMMIT_LOG.conform(walk(self.all_commits(), tips, F.col("is_tip")).where("label"))
+        tips = self.refs().select(*COMMIT_KEY, F.lit(True).alias("label"))
+        return COMMIT_LOG.conform(walk(self.all_commits(), tips).where("label"))
 
     @cached_property
     def _listed_refs(self) -> DataFrame:
         schema = f"{SHARDED_IDS}, ref_name string, object_id string"
-        return materialize(self.found().mapInArrow(git_cli.list_refs, schema))
+        return materialize(self._spread(self.found()).mapInArrow(git_cli.list_refs, schema))
+
+    def _spread(self, mirrors: DataFrame) -> DataFrame:
+        """A manifest is tiny for the work that it stands for, so Spark would otherwise give it one task."""
+        return MIRRORS.conform(mirrors).repartition(self._tasks, "repo_name")
 
     def _read(self, ids: DataFrame) -> DataFrame:
         shards = ids.repartition(self._tasks, "git_dir", "shard").sortWithinPartitions("git_dir", "shard")
         objects = shards.select(*MIRRORS.columns, "commit_hash").mapInArrow(git_cli.read_commits, GIT_OBJECTS.schema)
-        return save_step(parse_commits(objects))
+        return materialize(parse_commits(objects))

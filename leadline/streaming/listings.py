@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadline.cluster import materialize
 from leadline.functions.ref_names import RELEASE_PATTERN, is_branch, is_release, ref_kind
-from leadline.history.refs import RepoSet, with_commit_time
+from leadline.history.refs import in_repos, repo_names, with_commit_time
 from leadline.history.walks import walk
 from leadline.operators.ordering import with_previous
 from leadline.schemas import BRANCHES, COMMIT_KEY, LISTING_KEY, NUMBER, RELEASES, SNAPSHOTS, TEXT, TIME, Table
@@ -97,15 +97,15 @@ def log_ref_moves(
     """
 
     def plan(batch: DataFrame) -> list[Change]:
-        touched = RepoSet(batch)
-        sightings = batch.union(touched.select_from(store.read(REF_SIGHTINGS))).distinct()
+        touched = repo_names(batch)
+        sightings = batch.union(in_repos(store.read(REF_SIGHTINGS), touched)).distinct()
         before = {"previous_scanned_at": "scanned_at", "old_commit": "commit_hash"}
         moves = materialize(
             with_previous(sightings, ["repo_name", "ref_name"], ["scanned_at"], before)
             .where(F.col("old_commit") != F.col("commit_hash"))
             .withColumns({"new_commit": F.col("commit_hash"), "ref_kind": ref_kind(pattern=release_pattern)})
         )
-        logged = touched.select_from(store.read(REF_MOVES))
+        logged = in_repos(store.read(REF_MOVES), touched)
         return [store.inserting(REF_SIGHTINGS, batch.distinct()), correcting(REF_MOVES, logged, moves)]
 
     tracked = ref_scans.where((is_branch() | is_release(pattern=release_pattern)) & F.col("commit_hash").isNotNull())
@@ -138,8 +138,8 @@ def attribute_first_releases(
             .withColumnsRenamed({"scanned_at": "first_seen", "author_ts": "release_ts", "ref_name": "release_name"})
         )
         news = materialize(earlier_than_stored(sightings.groupBy(*COMMIT_KEY).agg(F.min(claim).alias("label"))))
-        reached = walk(RepoSet(news).select_from(commit_log), news, F.col("label")).dropna(subset=["author_ts"])
-        improved = earlier_than_stored(reached.where(F.col("label").isNotNull()))
+        reached = walk(in_repos(commit_log, news.select("repo_name").distinct()), news)
+        improved = earlier_than_stored(reached.dropna(subset=["author_ts", "label"]))
         return [Change("upsert", FIRST_RELEASES, improved.select(*COMMIT_KEY, "label.*"))]
 
     return maintain(store, "release_attribution", ref_scans.where(is_release(pattern=release_pattern)), plan, interval)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize
 from leadline.functions.ref_names import RELEASE_PATTERN
 from leadline.history.attribution import released_commits
-from leadline.history.refs import RepoSet
+from leadline.history.refs import in_repos, repo_names
 from leadline.schemas import COMMIT_KEY, TEXT, TIME, Table
 from leadline.sources.store import Change, Store
 
@@ -25,9 +25,9 @@ def refresh_attribution(
     A commit is newly ``released``, ``withdrawn`` from any release, ``reassigned`` to another one, or
     ``retimed`` because its release tag has moved.
     """
-    listed = RepoSet(refs)
-    old = listed.select_from(store.read(ATTRIBUTION)).toDF(*COMMIT_KEY, "old_release", "old_release_ts")
-    new = released_commits(refs, listed.select_from(commit_log), release_pattern).select(
+    listed = repo_names(refs)
+    old = in_repos(store.read(ATTRIBUTION), listed).toDF(*COMMIT_KEY, "old_release", "old_release_ts")
+    new = released_commits(refs, in_repos(commit_log, listed), release_pattern).select(
         *COMMIT_KEY, F.col("root_name").alias("new_release"), F.col("root_ts").alias("new_release_ts")
     )
     change_kind = (

@@ -56,7 +56,7 @@ def append_branches(store: Store, listed_refs: DataFrame, snapshots: DataFrame)
 
 def branches_by_snapshot(listed_refs: DataFrame, snapshots: DataFrame) -> Screened:
     """Branch rows for listed refs. A listing has no snapshot when its repository is not registered."""
-    with_ids = join_lookup(listed_refs, snapshots, LISTING_KEY, "left", snapshots.count())
+    with_ids = join_lookup(listed_refs, snapshots, LISTING_KEY, "left")
     return screen_branches(with_ids, unregistered_repo=F.col("snapshot_id").isNull())
 
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -77,5 +77,5 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 def run_together(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """Apply ``action`` to a handful of items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in running]

@@ -48,17 +48,19 @@ def fork_overlap(commit_log: DataFrame, repos_per_tile: int = REPOS_PER_TILE) ->
     counted together first, so a shared history gives its pairs once, however long it is.
     """
     holdings = materialize(commit_log.groupBy(*COMMIT_KEY).agg(F.max("author_ts").alias("author_ts")))
-    holders = materialize(join_lookup(holdings.drop("author_ts"), _shared_stretches(holdings), ["commit_hash"]))
-    tiles = F.ceil(F.col("holders") / repos_per_tile)
-    first = holders.select(
-        "commit_hash", F.pmod(F.xxhash64("repo_name"), tiles).alias("tile"), F.col("repo_name").alias("repo_a")
+    stretches = materialize(
+        join_lookup(holdings, _holder_sets(holdings), ["commit_hash"])
+        .groupBy("holders", "digest", "repo_name")
+        .agg(F.count("*").alias("commits"), F.max("author_ts").alias("latest"))
     )
-    second = holders.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    pairs = materialize(
-        first.join(second.withColumnRenamed("repo_name", "repo_b"), ["commit_hash", "tile"])
-        .where(F.col("repo_a") < F.col("repo_b"))
-        .groupBy("repo_a", "repo_b")
-        .agg(F.sum("commits").alias("shared_commits"), F.max("author_ts").alias("last_shared"))
+    tiles = F.ceil(F.col("holders") / repos_per_tile)
+    first = stretches.withColumn("tile", F.pmod(F.xxhash64("repo_name"), tiles)).alias("a")
+    second = stretches.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("b")
+    pairs = (
+        first.join(second, ["holders", "digest", "tile"])
+        .where(F.col("a.repo_name") < F.col("b.repo_name"))
+        .groupBy(F.col("a.repo_name").alias("repo_a"), F.col("b.repo_name").alias("repo_b"))
+        .agg(F.sum("a.commits").alias("shared_commits"), F.max(F.greatest("a.latest", "b.latest")).alias("last_shared"))
     )
     # A repository is in fewer pairs than there are repositories, so neither join has a hot key.
     sizes = holdings.groupBy("repo_name").count()
@@ -76,25 +78,15 @@ def fork_overlap(commit_log: DataFrame, repos_per_tile: int = REPOS_PER_TILE) ->
     )
 
 
-def _shared_stretches(holdings: DataFrame) -> DataFrame:
-    """One commit for each distinct set of several holders, with the number of ``commits`` it stands for.
+def _holder_sets(holdings: DataFrame) -> DataFrame:
+    """Each shared commit with the number of its ``holders`` and a ``digest`` of their names.
 
-    A set is recognized by its size and a 180-bit digest, so that its members are never gathered.
+    The digest has 180 bits and adds up in any order, so the names themselves are never gathered.
     """
-    digest = F.sha2("repo_name", 256)
-    words = {f"digest_{n}": F.conv(F.substring(digest, 1 + 15 * n, 15), 16, 10).cast("long") for n in range(3)}
+    name_hash = F.sha2("repo_name", 256)
+    words = [F.conv(F.substring(name_hash, 1 + 15 * index, 15), 16, 10).cast("long") for index in range(3)]
     return (
         holdings.groupBy("commit_hash")
-        .agg(
-            F.count("*").alias("holders"),
-            F.max("author_ts").alias("author_ts"),
-            *[F.bit_xor(word).alias(name) for name, word in words.items()],
-        )
+        .agg(F.count("*").alias("holders"), F.array(*map(F.bit_xor, words)).alias("digest"))
         .where(F.col("holders") > 1)
-        .groupBy("holders", *words)
-        .agg(
-            F.min("commit_hash").alias("commit_hash"),
-            F.count("*").alias("commits"),
-            F.max("author_ts").alias("author_ts"),
-        )
     )

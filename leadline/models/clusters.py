@@ -46,7 +46,8 @@ def delivery_clusters(commits: DataFrame, clusters: int = 4) -> DataFrame:
     points = placed.withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
+        """Only the row solver copes with fewer distinct points than clusters."""
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
 
     best = min(run_together(commits.sparkSession, fit, SEEDS), key=lambda model: round(model.summary.trainingCost, 6))
     centres = [tuple(centre) for centre in best.clusterCenters()]

@@ -6,11 +6,15 @@ If that is still too large it is cut and contracted again.
 """
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from leadline.cluster import materialize
 from leadline.operators.graph.blocks import PLACEMENT_COLUMNS, Graph
 from leadline.operators.graph.chains import first_parent_chains
 
+# A pass that leaves more than this share of the commits makes the next one try the other order.
+POOR_SHARE = 0.5
+
 # Contraction is given up when two passes together leave more than this share of the commits.
 STALLED_SHARE = 0.75
 
@@ -29,12 +33,13 @@ class Progress:
         return len(self.sizes) > 2 and self.sizes[-1] > STALLED_SHARE * self.sizes[-3]
 
     def cut(self, graph: Graph) -> Graph:
-        """Cut a contracted graph, by first-parent depth and by author time in turn.
+        """Cut a contracted graph, by author time or by first-parent depth, changing over after each poor pass.
 
         Time keeps parallel lines of work together. Depth gathers what wrong or missing clocks scatter.
         """
         by_time = graph.cut("author_ts")
-        if graph.large is None or len(self.sizes) % 2:
+        poor_passes = sum(after > POOR_SHARE * before for before, after in pairwise(self.sizes))
+        if graph.large is None or poor_passes % 2 == 0:
             return by_time
         depth = ["chain_end", "chain_length"]
         measured = materialize(first_parent_chains(by_time).large.drop(*PLACEMENT_COLUMNS))

@@ -20,5 +20,5 @@ def empty_store(spark: SparkSession) -> Store:
 def copied_store(spark: SparkSession, folder: str, *tables: Table) -> Store:
     """A new store that starts as a copy of some tables in ``folder``."""
     store = empty_store(spark)
-    store.adopt(folder, tables)
+    store.adopt(Store(spark, folder), *tables)
     return store

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.cluster import scratch_folder
-from leadline.plans.common import AS_OF, copied_store
+from leadline.plans.common import AS_OF
 from leadline.reports import backlog, branches, delivery, fleet, lead_time, releases
 from leadline.schemas import BRANCHES, COMMIT_EDGES, COMMITS, REFS, RELEASES, REPOS, SNAPSHOTS, WAREHOUSE_TABLES
+from leadline.sources.store import Store
 from leadline.sources.tables import read_table, read_tables
 from leadline.warehouse import audit
 
@@ -181,7 +182,7 @@ def snapshot_health(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows break each of the warehouse's keys, column rules and references."""
-    return audit.integrity_violations(copied_store(spark, folder, *WAREHOUSE_TABLES))
+    return audit.integrity_violations(Store(spark, folder).require(*WAREHOUSE_TABLES))
 
 
 def stored_release_audit(spark: SparkSession, folder: str) -> DataFrame:

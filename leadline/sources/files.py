@@ -1,5 +1,6 @@
-"""Small text files on whatever file system Spark is set up for."""
+"""Small text files and folders on whatever file system Spark is set up for."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,7 +13,6 @@ class SharedPath:
     """A path that is reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
@@ -21,7 +21,9 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -46,7 +48,7 @@ class SharedPath:
         try:
             yield folder
         finally:
-            folder._system.delete(folder._path, True)
+            self._system.delete(folder._path, True)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -3,14 +3,17 @@
 Spark writes every change to a new folder. A small numbered file then lists the folders that make up
 each table, and readers follow the newest such file. A job that stops early therefore changes nothing,
 and a DataFrame read before a change stays valid after it. Data files are never overwritten or removed.
+
+A table that no such file lists is looked for as a plain ``<table>.parquet``, so any folder of Parquet
+tables can be opened as a store.
 """
 
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from functools import reduce
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,8 @@ from leadline.cluster import run_together
 from leadline.operators.merging import changed_rows
 from leadline.schemas import Table
 from leadline.sources.files import SharedPath
-from leadline.sources.tables import table_path
 
-# An upsert writes only the rows that it changes, as a patch. This many patches trigger a rewrite.
+# An upsert writes only the rows that it changes, as a patch. This many patches are folded into one.
 MAX_PATCHES = 16
 
 
@@ -41,13 +43,18 @@ class Change:
     rows: DataFrame
     removed: DataFrame | None = None
 
+    @classmethod
+    def between(cls, table: Table, stored: DataFrame, wanted: DataFrame) -> "Change":
+        """The inserts, updates and removals that turn some ``stored`` rows of a table into the ``wanted`` ones."""
+        wanted = table.conform(wanted)
+        return cls("upsert", table, changed_rows(wanted, stored, table.key), stored.join(wanted, table.key, "left_anti"))
 
-@dataclass(frozen=True)
-class Folders:
+
+class Folders(NamedTuple):
     """Where a table's rows are. A row in ``patches`` overrides all earlier rows with its key."""
 
-    base: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    base: tuple[str, ...] = ()
+    patches: tuple[str, ...] = ()
 
 
 class Store:
@@ -61,17 +68,30 @@ class Store:
         self._root = SharedPath(spark, location)
         self._log = self._root / "_versions"
         self.location = str(self._root)
-        self.version = max((int(name[:-5]) for name in self._log.names() if name.endswith(".json")), default=0)
-        state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
-        self._tables = {name: Folders(**folders) for name, folders in state.get("tables", {}).items()}
-        self.progress: dict[str, int] = state.get("progress", {})
+        numbers = [int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")]
+        self.version = max(numbers, default=0)
+        self._tables: dict[str, Folders] = {}
+        self.progress: dict[str, int] = {}
+        if self.version:
+            state = json.loads(self._version_file(self.version).read_text())
+            self._tables = {name: self._resolved(folders) for name, folders in state["tables"].items()}
+            self.progress = state["progress"]
 
     def check_reachable(self) -> None:
         """Raise ``OSError`` if the location cannot be written, before any work is spent on it."""
         self._log.make_folder()
 
     def folders(self, table: Table) -> Folders:
-        return self._tables.get(table.name, Folders())
+        if table.name in self._tables:
+            return self._tables[table.name]
+        plain = self._root / f"{table.name}.parquet"
+        return Folders((str(plain),)) if plain.exists() else Folders()
+
+    def require(self, *tables: Table) -> "Store":
+        """This store, once it is sure to have the tables. A mistyped location then fails instead of reading as empty."""
+        if missing := [table.name for table in tables if not self.folders(table).base]:
+            raise FileNotFoundError(f"{self.location} has no table {', '.join(missing)}")
+        return self
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
@@ -81,12 +101,9 @@ class Store:
         rows = self.spark.read.schema(table.schema).parquet(*folders.base)
         if not folders.patches:
             return rows
-        schema = f"{table.schema.toDDL()}, _removed BOOLEAN, _version INT"
-        patch = self.spark.read.schema(schema).parquet(*folders.patches)
-        if len(folders.patches) > 1:
-            newest = F.max_by(F.struct(*table.values, "_removed"), "_version").alias("newest")
-            patch = patch.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
-        return _patched(rows, patch, table)
+        patch = self._patch(table)
+        untouched = rows.join(patch, table.key, "left_anti")
+        return untouched.unionByName(patch.where(~F.col("_removed")).drop("_removed"))
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
@@ -99,9 +116,10 @@ class Store:
         """The change that inserts or overwrites ``rows`` by key. Rows already stored are not rewritten."""
         return Change("upsert", table, changed_rows(table.conform(rows), self.read(table), table.key))
 
-    def adopt(self, folder: str, tables: Iterable[Table]) -> None:
-        """Start these tables as copies of plain Parquet tables, sharing their files without touching them."""
-        self.publish({t.name: Folders([str(SharedPath(self.spark, table_path(folder, t)))]) for t in tables})
+    def adopt(self, source: "Store", *tables: Table) -> None:
+        """Start these tables as copies of those in ``source``, sharing their files without touching them."""
+        source.require(*tables)
+        self.publish({table.name: source.folders(table) for table in tables})
 
     def commit(self, changes: Iterable[Change], progress: dict[str, int] | None = None) -> None:
         self.publish(self.stage(changes), progress)
@@ -117,7 +135,7 @@ class Store:
     def publish(self, staged: dict[str, Folders], progress: dict[str, int] | None = None) -> None:
         """Show staged tables to readers, all at once."""
         tables, progress = self._tables | staged, self.progress | (progress or {})
-        state = {"tables": {name: asdict(folders) for name, folders in tables.items()}, "progress": progress}
+        state = {"tables": {name: self._relative(folders) for name, folders in tables.items()}, "progress": progress}
         try:
             self._version_file(self.version + 1).create_text(json.dumps(state, indent=1))
         except FileExistsError:
@@ -132,41 +150,55 @@ class Store:
     def _version_file(self, version: int) -> SharedPath:
         return self._log / f"{version:010}.json"
 
+    def _relative(self, folders: Folders) -> dict[str, list[str]]:
+        """The store's own folders are listed relative to it, so that it can be moved."""
+        own = f"{self.location}/"
+        return {role: [path.replace(own, "./", 1) for path in paths] for role, paths in folders._asdict().items()}
+
+    def _resolved(self, listed: dict[str, list[str]]) -> Folders:
+        def resolve(path: str) -> str:
+            return self.location + path[1:] if path.startswith("./") else path
+
+        return Folders(**{role: tuple(map(resolve, paths)) for role, paths in listed.items()})
+
+    def _patch(self, table: Table) -> DataFrame:
+        """The last word that the patches have on each key, with ``_removed``."""
+        paths = self.folders(table).patches
+        rows = self.spark.read.schema(f"{table.schema.toDDL()}, _removed BOOLEAN, _patch INT").parquet(*paths)
+        if len(paths) == 1:
+            return rows.drop("_patch")
+        newest = F.max_by(F.struct(*table.values, "_removed"), "_patch").alias("newest")
+        return rows.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
+
     def _write(self, change: Change) -> Folders:
         table, current = change.table, self.folders(change.table)
         path = f"{self.location}/{table.name}/{self.version + 1:010}-{uuid.uuid4().hex[:12]}"
-        rows, written = table.conform(change.rows), Folders([path])
-        if current.base and change.kind == "append" and not current.patches:
-            written = Folders([*current.base, path])
-        elif current.base and change.kind != "replace":
-            patch = rows.withColumn("_removed", F.lit(False))
-            if change.removed is not None:
-                gone = change.removed.select(*table.key, F.lit(True).alias("_removed"))
-                patch = patch.unionByName(gone, allowMissingColumns=True)
-            if len(current.patches) < MAX_PATCHES:
-                rows = patch.withColumn("_version", F.lit(self.version + 1))
-                written = Folders(current.base, [*current.patches, path])
-            else:
-                rows = _patched(self.read(table), patch, table)
-        rows.sortWithinPartitions(*table.key).write.parquet(path)
-        return written
+        rows, starts_afresh = table.conform(change.rows), change.kind == "replace" or not current.base
+        if starts_afresh:
+            written = Folders((path,))
+        elif change.kind == "append" and not current.patches:
+            written = Folders((*current.base, path))
+        else:
+            rows, earlier = _as_patch(rows, change), current.patches
+            if len(earlier) >= MAX_PATCHES:
+                rows, earlier = rows.unionByName(self._patch(table).join(rows, table.key, "left_anti")), ()
+            rows, written = rows.withColumn("_patch", F.lit(len(earlier))), Folders(current.base, (*earlier, path))
+        rows.write.parquet(path)
+        return written if starts_afresh or not self.spark.read.schema(rows.schema).parquet(path).isEmpty() else current
 
 
 def _combined(changes: list[Change]) -> Change:
     if len(changes) == 1:
         return changes[0]
-    if any(change.kind != "append" for change in changes):
-        raise ValueError(f"Conflicting changes to {changes[0].table.name} in one commit")
     table = changes[0].table
+    if any(change.kind != "append" for change in changes):
+        raise ValueError(f"Conflicting changes to {table.name} in one commit")
     return Change("append", table, reduce(DataFrame.union, [table.conform(change.rows) for change in changes]))
 
 
-def _patched(rows: DataFrame, patch: DataFrame, table: Table) -> DataFrame:
-    untouched = rows.join(patch, table.key, "left_anti")
-    return untouched.unionByName(patch.where(~F.col("_removed")).select(*table.columns))
-
-
-def correcting(table: Table, stored: DataFrame, wanted: DataFrame) -> Change:
-    """The inserts, updates and removals that turn some ``stored`` rows of a table into the ``wanted`` ones."""
-    wanted = table.conform(wanted)
-    return Change("upsert", table, changed_rows(wanted, stored, table.key), stored.join(wanted, table.key, "left_anti"))
+def _as_patch(rows: DataFrame, change: Change) -> DataFrame:
+    patch = rows.withColumn("_removed", F.lit(False))
+    if change.removed is None:
+        return patch
+    gone = change.removed.select(*change.table.key, F.lit(True).alias("_removed"))
+    return patch.unionByName(gone, allowMissingColumns=True)

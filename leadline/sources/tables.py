@@ -1,17 +1,15 @@
-"""A folder of Parquet tables, each named ``<table>.parquet``, read with their fixed schemas."""
+"""Read tables, with their fixed schemas, from a store or a plain folder of ``<table>.parquet`` files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.schemas import Table
-
-
-def table_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
+from leadline.sources.store import Store
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+    return Store(spark, folder).require(table).read(table)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    return [read_table(spark, folder, table) for table in tables]
+    """Several tables as of the same moment."""
+    return Store(spark, folder).require(*tables).read_all(*tables)

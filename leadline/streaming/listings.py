@@ -10,7 +10,7 @@ from leadline.history.refs import in_repos, repo_names, with_commit_time
 from leadline.history.walks import walk
 from leadline.operators.ordering import with_previous
 from leadline.schemas import BRANCHES, COMMIT_KEY, LISTING_KEY, NUMBER, RELEASES, SNAPSHOTS, TEXT, TIME, Table
-from leadline.sources.store import Change, Store, correcting
+from leadline.sources.store import Change, Store
 from leadline.streaming.sink import maintain
 from leadline.warehouse import loading
 from leadline.warehouse.screening import screen_releases, screen_repos, too_long
@@ -106,7 +106,7 @@ def log_ref_moves(
             .withColumns({"new_commit": F.col("commit_hash"), "ref_kind": ref_kind(pattern=release_pattern)})
         )
         logged = in_repos(store.read(REF_MOVES), touched)
-        return [store.inserting(REF_SIGHTINGS, batch.distinct()), correcting(REF_MOVES, logged, moves)]
+        return [store.inserting(REF_SIGHTINGS, batch.distinct()), Change.between(REF_MOVES, logged, moves)]
 
     tracked = ref_scans.where((is_branch() | is_release(pattern=release_pattern)) & F.col("commit_hash").isNotNull())
     return maintain(store, "ref_moves", REF_SIGHTINGS.conform(tracked), plan, interval)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import run_together
+from leadline.cluster import materialize, run_together
 from leadline.functions.measures import whole_mean
 from leadline.functions.times import utc_now
 from leadline.operators.joins import join_lookup
@@ -141,16 +141,16 @@ def copy_to_database(warehouse: Store, database: Database) -> None:
     Rows that the database would refuse are set aside in the warehouse instead.
     """
     prepare_database(database)
-    screened: dict[Table, Screened] = {}
-    for table in WAREHOUSE_TABLES:
-        screened[table] = _screen_rows(warehouse.read(table), table, screened)
 
-    def copy(tables: tuple[Table, ...]) -> None:
+    def copy(tables: tuple[Table, ...]) -> DataFrame:
+        screened: dict[Table, Screened] = {}
         for table in tables:
+            screened[table] = _screen_rows(warehouse.read(table), table, screened)
             database.merge(table, screened[table].accepted)
+        return reduce(DataFrame.union, [rows.rejected for rows in screened.values()])
 
-    run_together(warehouse.spark, copy, COPY_ORDER)
-    warehouse.commit([set_aside(warehouse, reduce(DataFrame.union, [rows.rejected for rows in screened.values()]))])
+    rejected = run_together(warehouse.spark, copy, COPY_ORDER)
+    warehouse.commit([set_aside(warehouse, reduce(DataFrame.union, rejected))])
 
 
 def merge_releases_into_database(database: Database, releases: Screened, quarantine: Store) -> None:
@@ -168,9 +168,14 @@ def prepare_database(database: Database) -> None:
 
 
 def _screen_rows(rows: DataFrame, table: Table, earlier: dict[Table, Screened]) -> Screened:
-    faults = column_faults(table)
+    """Of several rows with one key, one is copied and the key is reported."""
+    per_key = rows.groupBy(*table.key).agg(F.count("*").alias("copies"), F.min(F.struct(*table.columns)).alias("row"))
+    rows, faults = per_key.select("row.*", "copies"), column_faults(table)
     if target := ENFORCED_REFERENCES.get(table):
         copied = earlier[target].accepted.select(*target.key, F.lit(True).alias("has_target"))
         rows = join_lookup(rows, copied, target.key, "left")
         faults[f"not_in_{target.name}"] = F.col("has_target").isNull()
-    return screen(rows, table.name, F.concat_ws(" ", *(table.key[1:] or table.key)), faults)
+    rows, name = materialize(rows), F.concat_ws(" ", *(table.key[1:] or table.key))
+    accepted, rejected = screen(rows, table.name, name, faults)
+    repeated = screen(rows, table.name, name, {"duplicate_key": F.col("copies") > 1}).rejected
+    return Screened(accepted, rejected.union(repeated))

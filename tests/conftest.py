@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from leadline.cluster import CHECKPOINT_SETTING, build_session
+from leadline.sources.store import Store
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "a store"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -12,11 +12,15 @@ from leadline.schemas import Table
 at = datetime.fromisoformat
 
 
+def arrow_table(schema: StructType, rows: list[tuple]) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema.toNullable()))
+
+
 def frame(spark: SparkSession, shape: Table | str, rows: list[tuple]) -> DataFrame:
     """A DataFrame of ``rows`` in which every column may be null."""
-    schema = (shape.schema if isinstance(shape, Table) else StructType.fromDDL(shape)).toNullable()
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    schema = shape.schema if isinstance(shape, Table) else StructType.fromDDL(shape)
+    return spark.createDataFrame(arrow_table(schema, rows), schema.toNullable())
 
 
 def in_order(rows) -> list[tuple]:

@@ -72,7 +72,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def export_mirrors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export Git mirrors into the warehouse."""
     manifest = _read_file(spark, args.manifest, MIRRORS)
-    export.export_mirrors(Store(spark, args.warehouse), manifest, args.mirror_root, args.run_time, _export_options(args))
+    warehouse = Store(spark, args.warehouse)
+    export.export_mirrors(warehouse, manifest, args.mirror_root, args.run_time, _export_options(args))
 
 
 def scan(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +32,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``, which takes no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the size up to which the session broadcasts a join's side by itself."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -51,13 +67,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a table can be read column by column and tells the planner its true size.
     A checkpoint keeps its plan's estimate, which the self-joins of a loop square until planning stalls.
+    The table is read back in ``spark``, by default the session of the rows.
     """
-    spark, steps = rows.sparkSession, _steps_folder.get()
+    spark, steps = spark or rows.sparkSession, _steps_folder.get()
     path = f"{steps}/{uuid.uuid4().hex}" if steps else scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

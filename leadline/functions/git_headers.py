@@ -23,4 +23,5 @@ def header_value(header: Column, field: str) -> Column:
 def signature_time(header: Column, field: str) -> Column:
     """The UTC time in an ``author`` or ``tagger`` line; null if the line is absent or unreadable."""
     seconds = F.regexp_extract(header_value(header, field), r"> +(-?[0-9]{1,12})(?: [^>]*)?\z", 1)
-    return from_epoch_seconds(seconds.try_cast("long"))
+    moment = from_epoch_seconds(seconds.try_cast("long"))
+    return F.when(F.year(moment).between(1, 9999), moment)

@@ -1,53 +1,45 @@
 """The chance that a branch still has the same tip at its repository's next filled snapshot."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadline.cluster import materialize
 from leadline.functions.ref_names import MAIN_BRANCH, branch_prefix
-from leadline.functions.times import seconds_between
+from leadline.functions.times import midnights_between
 from leadline.models import regression
 from leadline.operators.joins import join_lookup
-from leadline.reports.branches import POSITION_KEY, on_timeline, shifted, snapshot_timeline
+from leadline.reports.branches import POSITION_KEY, shifted, snapshot_timeline
+from leadline.schemas import SNAPSHOT_KEY
 
 # How many earlier snapshots a branch is compared with.
 LOOK_BACK = 3
 
+SNAPSHOTS_PER_SLICE = 10_000
 
-def branch_observations(snapshots: DataFrame, branches: DataFrame) -> DataFrame:
+
+def branch_observations(snapshots: DataFrame, branches: DataFrame, slice_size: int = SNAPSHOTS_PER_SLICE) -> DataFrame:
     """Each branch row that has a next snapshot, with its label ``stays_idle`` and its recent past.
 
-    ``steps_left`` counts the filled snapshots that follow. Each row offers its tip to a fixed number of
-    neighbouring positions, so no group grows with the age of a branch.
+    ``steps_left`` counts the filled snapshots that follow. ``same_N`` is true, false or null as the tip
+    N snapshots ago was the same, another one or not part of the branch's present life. A branch's rows
+    are cut into slices that overlap just enough for that, so no window grows with its age.
     """
-    timeline = snapshot_timeline(snapshots, branches)
-    offers = (
-        on_timeline(branches, timeline)
-        .withColumn("back", F.explode(F.sequence(F.lit(-1), F.lit(LOOK_BACK))))
-        .withColumn("position", F.col("position") + F.col("back"))
-    )
+    position = F.col("position")
+    slices = F.sequence(F.floor((position - 1) / slice_size), F.floor((position + LOOK_BACK) / slice_size))
+    in_order = Window.partitionBy("repo_name", "branch_name", "slice").orderBy(position)
 
     def same_tip(back: int) -> Column:
-        own, other = (F.max(F.when(F.col("back") == steps, F.col("commit_hash"))) for steps in (0, back))
-        return own == other
-
-    rows = (
-        offers.groupBy(*POSITION_KEY, "branch_name")
-        .agg(
-            F.bool_or(F.col("back") == 0).alias("is_present"),
-            same_tip(-1).eqNullSafe(True).alias("stays_idle"),
-            *[same_tip(back).alias(f"same_{back}") for back in range(1, LOOK_BACK + 1)],
-        )
-        .where("is_present")
-    )
-    lengths = timeline.groupBy("repo_name").agg(F.max("position").alias("length"))
-    context = (
-        join_lookup(timeline, lengths, ["repo_name"])
-        .join(shifted(timeline, 1, previous_time="snapshot_timestamp"), POSITION_KEY, "left")
-        .withColumn("steps_left", F.col("length") - F.col("position"))
-        .where(F.col("steps_left") > 0)
+        unbroken = F.lag(position, back).over(in_order) == position - back
+        return F.when(unbroken, F.lag("commit_hash", back).over(in_order) == F.col("commit_hash"))
+
+    comparisons = {f"same_{back}": same_tip(back) for back in range(1, LOOK_BACK + 1)}
+    return materialize(
+        join_lookup(branches, _snapshot_context(snapshots, branches), SNAPSHOT_KEY)
+        .withColumn("slice", F.explode(slices))
+        .withColumns(comparisons | {"stays_idle": same_tip(-1).eqNullSafe(True)})
+        .where((F.col("slice") == F.floor(position / slice_size)) & (F.col("steps_left") > 0))
+        .drop("slice", "commit_hash")
     )
-    return materialize(join_lookup(materialize(rows), context, POSITION_KEY))
 
 
 def train(observations: DataFrame, model_path: str) -> None:
@@ -63,11 +55,27 @@ def score(observations: DataFrame, model_path: str) -> DataFrame:
     return scored.select("repo_name", "branch_name", "snapshot_id", "stays_idle", "probability")
 
 
+def _snapshot_context(snapshots: DataFrame, branches: DataFrame) -> DataFrame:
+    timeline = snapshot_timeline(snapshots, branches)
+    lengths = timeline.groupBy("repo_name").agg(F.max("position").alias("length"))
+    return materialize(
+        join_lookup(timeline, lengths, ["repo_name"])
+        .join(shifted(timeline, 1, previous_time="snapshot_timestamp"), POSITION_KEY, "left")
+        .select(
+            *SNAPSHOT_KEY,
+            "position",
+            "branch_rows",
+            (F.col("length") - F.col("position")).alias("steps_left"),
+            F.abs(midnights_between("previous_time", "snapshot_timestamp")).alias("pause_days"),
+        )
+    )
+
+
 def _features() -> list[Column]:
-    """``same_N`` is true, false or null as the tip N snapshots ago was the same, another or absent."""
+    """Sizes enter as whole logarithms, so that any number of examples falls into a few thousand kinds."""
     comparisons = [F.col(f"same_{back}") for back in range(1, LOOK_BACK + 1)]
     is_main = F.col("branch_name") == MAIN_BRANCH
-    pause = F.log1p(F.abs(seconds_between("previous_time", "snapshot_timestamp")) / 86_400)
+    sizes = [F.round(F.log1p(name)) for name in ("branch_rows", "pause_days")]
     return [
         *comparisons,
         *[~same for same in comparisons],
@@ -75,8 +83,6 @@ def _features() -> list[Column]:
         is_main & comparisons[0],
         branch_prefix("branch_name") == "",
         F.col("position") == 1,
-        F.log1p("branch_rows"),
-        F.when(is_main, F.log1p("branch_rows")),
-        pause,
-        F.when(is_main, pause),
+        *sizes,
+        *[F.when(is_main, size) for size in sizes],
     ]

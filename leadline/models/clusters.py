@@ -36,7 +36,8 @@ def delivery_clusters(commits: DataFrame, clusters: int = 4) -> DataFrame:
         F.log1p("deliveries"),
         F.log1p(F.greatest("mean_lead_days", F.lit(0.0))),
     ]
-    repos, means, deviations = habits.agg(F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
+    summary = habits.agg(F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes)))
+    repos, means, deviations = summary.first()
     if not repos:
         return habits.withColumn("cluster_id", F.lit(0))
     point = array_to_vector(F.array(*map(_standardized, axes, means, deviations)))

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize
 from leadline.functions.times import each_month, month_of, shift_month
 from leadline.models import regression
+from leadline.schemas import COMMITS
 
 MONTH_KEY = ["repo_name", "month_start"]
 LOOK_BACK_MONTHS = (1, 3, 6, 12)
 TRAINING_MONTHS = 12
 
+# Keeps the forecast finite for a repository that is unlike any in the training data.
+MAX_LOG_COUNT = 30.0
+
 
 def forecast_released_commits(commits: DataFrame, first_month: date, months: int = 3) -> DataFrame:
     """``forecast_commits`` beside ``actual_commits`` for ``months`` months from ``first_month`` on.
@@ -32,7 +36,7 @@ def forecast_released_commits(commits: DataFrame, first_month: date, months: int
         "repo_name",
         F.col("target").alias("month_start"),
         "actual_commits",
-        F.expm1(F.greatest("estimate", F.lit(0.0))).alias("forecast_commits"),
+        F.expm1(F.least(F.greatest("estimate", F.lit(0.0)), F.lit(MAX_LOG_COUNT))).alias("forecast_commits"),
     )
 
 
@@ -59,7 +63,7 @@ def _outlooks(commits: DataFrame, origin: date, months: int) -> DataFrame:
 
 def _monthly_flows(commits: DataFrame, first: date, last: date) -> DataFrame:
     """Commits written and released in every month; the first month stands for all that came before too."""
-    times = commits.select("repo_name", F.posexplode(F.array("commit_timestamp", "release_timestamp")).alias("flow", "at"))
+    times = commits.select("repo_name", F.posexplode(F.array(*COMMITS.values)).alias("flow", "at"))
     counts = (
         times.dropna()
         .groupBy("repo_name", F.greatest(month_of("at"), F.lit(first)).alias("month_start"))

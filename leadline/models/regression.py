@@ -14,23 +14,23 @@ PREDICTION_DIGITS = 6
 
 
 def fit(
-    examples: DataFrame, features: list[Column], label: Column, family: str, weight: Column | None = None
+    examples: DataFrame, features: list[Column], outcome: Column, family: str, cases: Column | None = None
 ) -> GeneralizedLinearRegressionModel:
-    """Fit a ``binomial`` or ``gaussian`` model. A binomial label may be a share of ``weight`` cases.
+    """Fit a ``binomial`` or ``gaussian`` model. An example may stand for several ``cases``, with their summed outcome.
 
-    One neutral observation serves as a prior, so that a new warehouse without examples gets a model too.
+    Examples with equal features are merged first, which leaves the fit as it is and shortens every
+    iteration. One neutral case serves as a prior, so that a warehouse without examples gets a model too.
     """
-    observations = examples.select(
-        _vector(features),
-        label.cast("double").alias("label"),
-        (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
+    weight = F.sum(F.lit(1.0) if cases is None else cases.cast("double"))
+    merged = examples.groupBy(_numbers(features).alias("numbers")).agg(
+        (F.sum(outcome.cast("double")) / weight).alias("label"), weight.alias("weight")
     )
     neutral = examples.sparkSession.range(1, numPartitions=1).select(
-        _vector([F.lit(0)] * len(features)), F.lit(0.5 if family == "binomial" else 0.0), F.lit(1.0)
+        F.lit([0.0] * len(features)), F.lit(0.5 if family == "binomial" else 0.0), F.lit(1.0)
     )
-    penalty = 0.0 if family == "gaussian" else RIDGE_PENALTY
+    penalty = RIDGE_PENALTY if family == "binomial" else 0.0
     estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-4)
-    return estimator.fit(materialize(observations.union(neutral)))
+    return estimator.fit(materialize(merged.union(neutral)).withColumn("features", array_to_vector("numbers")))
 
 
 def load(path: str) -> GeneralizedLinearRegressionModel:
@@ -39,7 +39,7 @@ def load(path: str) -> GeneralizedLinearRegressionModel:
 
 def predict(model: GeneralizedLinearRegressionModel, rows: DataFrame, features: list[Column], name: str) -> DataFrame:
     """``rows`` with the model's prediction as ``name``."""
-    scored = model.transform(rows.select("*", _vector(features)))
+    scored = model.transform(rows.withColumn("features", array_to_vector(_numbers(features))))
     return scored.select(*rows.columns, F.round("prediction", PREDICTION_DIGITS).alias(name))
 
 
@@ -47,7 +47,6 @@ def smoothed_log_odds(hits: Column, cases: Column) -> Column:
     return F.log((hits + 1) / (cases - hits + 1))
 
 
-def _vector(features: list[Column]) -> Column:
+def _numbers(features: list[Column]) -> Column:
     """A feature that is null, for want of any history, counts as zero."""
-    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    return array_to_vector(F.array(*values)).alias("features")
+    return F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])

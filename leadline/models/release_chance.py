@@ -62,8 +62,8 @@ def repo_days(commits: DataFrame, releases: DataFrame) -> DataFrame:
 
 def train(days: DataFrame, before: date, model_path: str) -> None:
     """Learn from the commits written before ``before``, and save the model at a new path."""
-    share = F.col("in_time") / F.col("written")
-    regression.fit(days.where(F.col("day") < before), _features(), share, "binomial", F.col("written")).save(model_path)
+    earlier = days.where(F.col("day") < before)
+    regression.fit(earlier, _features(), F.col("in_time"), "binomial", cases=F.col("written")).save(model_path)
 
 
 def score(commits: DataFrame, days: DataFrame, start: date, end: date, model_path: str) -> DataFrame:

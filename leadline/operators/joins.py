@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.cluster import fits_broadcast
+
 HOT_KEY_ROWS_SETTING = "spark.leadline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -18,16 +20,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     overload a task and this is a plain join. Otherwise the hot keys are salted, because adaptive
     execution does not split a partition whose other side comes from an aggregation, as lookups do.
     """
-    if _is_small(lookup) or _is_small(rows):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A hot key gets salts in proportion to its rows, and only its lookup rows are repeated for each."""
     rows_per_salt = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -178,7 +178,8 @@ def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
         SharedPath(spark, address_file).create_text(url)
         database = Database.from_file(spark, address_file)
         publishing.copy_to_database(copied_store(spark, folder, *WAREHOUSE_TABLES), database)
-        return materialize(reduce(DataFrame.union, [_profile(database.read(table), table) for table in WAREHOUSE_TABLES]))
+        profiles = [_profile(database.read(table), table) for table in WAREHOUSE_TABLES]
+        return materialize(reduce(DataFrame.union, profiles))
 
 
 def jdbc_release_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +189,8 @@ def jdbc_release_merge(spark: SparkSession, folder: str) -> DataFrame:
         database = Database(spark, url)
         publishing.prepare_database(database)
         database.merge(RELEASES, stored)
-        publishing.merge_releases_into_database(database, screening.screen_releases(refs, commit_log), empty_store(spark))
+        incoming = screening.screen_releases(refs, commit_log)
+        publishing.merge_releases_into_database(database, incoming, quarantine=empty_store(spark))
         return materialize(database.read(RELEASES))
 
 

@@ -21,7 +21,8 @@ FROM (FROM repos UNION SELECT repo_name FROM mirrors UNION SELECT repo_name FROM
 """
 
 _LAST_ID = """(
-    SELECT coalesce(max(snapshot_id), 0) FROM (SELECT snapshot_id FROM snapshots UNION SELECT snapshot_id FROM branches))
+    SELECT coalesce(max(snapshot_id), 0)
+    FROM (SELECT snapshot_id FROM snapshots UNION SELECT snapshot_id FROM branches))
 """
 
 SNAPSHOT_CREATE = f"""
@@ -93,7 +94,8 @@ _EXPORTED = "exported AS (SELECT DISTINCT repo_name FROM refs WHERE length(repo_
 SNAPSHOT_EXPORT = f"""{history()}, {_MERGED_RELEASES}, {_EXPORTED},
 opened AS (SELECT repo_name, {_LAST_ID} + row_number() OVER (ORDER BY repo_name) AS new_snapshot_id FROM exported)
 SELECT repo_name, repo_name NOT IN (FROM repos) AS is_new, new_snapshot_id,
-    (SELECT count(*) FROM snapshots WHERE repo_name = r.repo_name) + (new_snapshot_id IS NOT NULL)::INT AS snapshot_rows,
+    (SELECT count(*) FROM snapshots WHERE repo_name = r.repo_name)
+        + (new_snapshot_id IS NOT NULL)::INT AS snapshot_rows,
     (SELECT count(*) FROM branches WHERE repo_name = r.repo_name)
         + (SELECT count(*) FROM valid_branches WHERE repo_name = r.repo_name) AS branch_rows,
     (SELECT count(*) FROM merged WHERE repo_name = r.repo_name) AS release_rows,
@@ -192,9 +194,7 @@ JDBC_EXPORT = " UNION ALL ".join(
         _profile("repos", "repos", "''"),
         _profile("snapshots", _COPIED_SNAPSHOTS, "''", "snapshot_timestamp", "snapshot_timestamp"),
         _profile("branches", _COPIED_BRANCHES, "branch_name || commit_hash"),
-        _profile(
-            "releases", "releases", "release_name || commit_hash || ref_object_id", "release_timestamp", "release_timestamp"
-        ),
+        _profile("releases", "releases", "release_name || commit_hash || ref_object_id", *["release_timestamp"] * 2),
         _profile("commits", "commits", "commit_hash", f"least{_BOTH_TIMES}", f"greatest{_BOTH_TIMES}"),
         _profile("commits_parent_child", _DISTINCT_EDGES, "commit_child_hash || commit_parent_hash"),
     ]

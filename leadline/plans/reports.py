@@ -181,7 +181,7 @@ def snapshot_health(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 
 
 def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows break each of the warehouse's keys, column rules and references."""
+    """How many rows break each of the warehouse's keys, column rules and foreign keys."""
     return audit.integrity_violations(Store(spark, folder).require(*WAREHOUSE_TABLES))
 
 

@@ -36,7 +36,8 @@ FROM ({RELEASED_COMMITS}) GROUP BY 1, 2
 
 def _months(repos: str, last: str) -> str:
     return f"""(
-        SELECT repo_name, unnest(generate_series(DATE '2024-06-01', DATE '{last}', INTERVAL 1 MONTH))::DATE AS month_start
+        SELECT repo_name,
+            unnest(generate_series(DATE '2024-06-01', DATE '{last}', INTERVAL 1 MONTH))::DATE AS month_start
         FROM (SELECT DISTINCT repo_name FROM {repos}))"""
 
 
@@ -289,7 +290,8 @@ sheet AS (
         (SELECT count(*) FROM releases WHERE repo_name = r.repo_name AND {_RECENT}) AS release_count,
         (SELECT count(*) FROM commits WHERE repo_name = r.repo_name AND {_RECENT}) AS released_commits,
         (SELECT {whole_mean(LEAD)} FROM commits WHERE repo_name = r.repo_name AND {_RECENT}) AS average_lead_time,
-        (SELECT count(*) FROM commits WHERE repo_name = r.repo_name AND release_timestamp IS NULL) AS unreleased_commits,
+        (SELECT count(*) FROM commits WHERE repo_name = r.repo_name AND release_timestamp IS NULL)
+            AS unreleased_commits,
         (SELECT count(commit_timestamp) FROM latest_tips WHERE repo_name = r.repo_name AND release_timestamp IS NULL)
             AS unreleased_branches
     FROM repos r)
@@ -313,7 +315,9 @@ FROM repos r LEFT JOIN spaced USING (repo_name) GROUP BY r.repo_name
 
 
 def _rule(table: str, rule: str, count: str, source: str, advisory: bool = False) -> str:
-    return f"SELECT '{table}' AS table_name, '{rule}' AS rule, {advisory} AS advisory, {count} AS violation_count FROM {source}"
+    return f"""
+    SELECT '{table}' AS table_name, '{rule}' AS rule, {advisory} AS advisory, {count} AS violation_count
+    FROM {source}"""
 
 
 def _own_rules(table: str, key: str, texts: list[str], times: list[str]) -> list[str]:

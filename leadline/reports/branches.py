@@ -26,7 +26,8 @@ def filled_snapshots(snapshots: DataFrame, branches: DataFrame) -> DataFrame:
 
 def snapshot_timeline(snapshots: DataFrame, branches: DataFrame) -> DataFrame:
     """The filled snapshots with their ``position``."""
-    return materialize(with_row_number(filled_snapshots(snapshots, branches), ["repo_name"], ["snapshot_id"], "position"))
+    filled = filled_snapshots(snapshots, branches)
+    return materialize(with_row_number(filled, ["repo_name"], ["snapshot_id"], "position"))
 
 
 def on_timeline(branches: DataFrame, timeline: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize
+from leadline.cluster import materialize, task_count
 from leadline.functions.ref_names import is_tag
 from leadline.history.objects import parse_commits
 from leadline.history.walks import walk
@@ -31,8 +31,7 @@ class MirrorScan:
     """
 
     def __init__(self, manifest: DataFrame, root: str = ""):
-        spark = manifest.sparkSession
-        self._tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._tasks = task_count(manifest.sparkSession)
         checked = self._spread(manifest).mapInArrow(
             lambda batches: git_cli.check_folders(batches, root), "repo_name string, git_dir string, problem string"
         )

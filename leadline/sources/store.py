@@ -18,7 +18,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.cluster import run_together
+from leadline.cluster import fits_broadcast, run_together
 from leadline.operators.merging import changed_rows
 from leadline.schemas import Table
 from leadline.sources.files import SharedPath
@@ -47,7 +47,8 @@ class Change:
     def between(cls, table: Table, stored: DataFrame, wanted: DataFrame) -> "Change":
         """The inserts, updates and removals that turn some ``stored`` rows of a table into the ``wanted`` ones."""
         wanted = table.conform(wanted)
-        return cls("upsert", table, changed_rows(wanted, stored, table.key), stored.join(wanted, table.key, "left_anti"))
+        unwanted = stored.join(wanted, table.key, "left_anti")
+        return cls("upsert", table, changed_rows(wanted, stored, table.key), removed=unwanted)
 
 
 class Folders(NamedTuple):
@@ -88,7 +89,7 @@ class Store:
         return Folders((str(plain),)) if plain.exists() else Folders()
 
     def require(self, *tables: Table) -> "Store":
-        """This store, once it is sure to have the tables. A mistyped location then fails instead of reading as empty."""
+        """This store, if it has the tables. A mistyped location then fails instead of reading as empty."""
         if missing := [table.name for table in tables if not self.folders(table).base]:
             raise FileNotFoundError(f"{self.location} has no table {', '.join(missing)}")
         return self
@@ -110,11 +111,11 @@ class Store:
 
     def inserting(self, table: Table, rows: DataFrame) -> Change:
         """The change that adds the ``rows`` whose keys are new and leaves stored rows alone."""
-        return Change("append", table, rows.join(self.read(table), table.key, "left_anti"))
+        return Change("append", table, rows.join(self._read_for(table, rows), table.key, "left_anti"))
 
     def merging(self, table: Table, rows: DataFrame) -> Change:
         """The change that inserts or overwrites ``rows`` by key. Rows already stored are not rewritten."""
-        return Change("upsert", table, changed_rows(table.conform(rows), self.read(table), table.key))
+        return Change("upsert", table, changed_rows(table.conform(rows), self._read_for(table, rows), table.key))
 
     def adopt(self, source: "Store", *tables: Table) -> None:
         """Start these tables as copies of those in ``source``, sharing their files without touching them."""
@@ -161,6 +162,13 @@ class Store:
 
         return Folders(**{role: tuple(map(resolve, paths)) for role, paths in listed.items()})
 
+    def _read_for(self, table: Table, rows: DataFrame) -> DataFrame:
+        """At least the stored rows with the keys of ``rows``. A few keys filter a large table without shuffling it."""
+        stored, keys = self.read(table), rows.select(*table.key)
+        if fits_broadcast(stored) or not fits_broadcast(keys):
+            return stored
+        return stored.join(keys, table.key, "left_semi")
+
     def _patch(self, table: Table) -> DataFrame:
         """The last word that the patches have on each key, with ``_removed``."""
         paths = self.folders(table).patches

@@ -1,19 +1,22 @@
 """Jobs fed by streams of commits.
 
-Their state grows with the commits, so on a cluster it belongs in Spark's RocksDB state store.
+To recognize a commit however late it comes again, they keep state for every commit. On a cluster that
+belongs in Spark's RocksDB state store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadline.functions.measures import whole_mean
-from leadline.functions.ref_names import RELEASE_PATTERN, ref_kind
+from leadline.functions.ref_names import RELEASE_PATTERN, is_branch, is_release, ref_kind
 from leadline.functions.times import day_of, month_of
+from leadline.operators.joins import join_lookup
 from leadline.reports.delivery import commit_lead_time
-from leadline.schemas import COMMIT_KEY, COMMIT_LOG, DATE, NUMBER, REFS, REJECTS, TEXT, TIME, Table
+from leadline.schemas import COMMIT_KEY, COMMIT_LOG, DATE, NUMBER, TEXT, TIME, Table
 from leadline.sources.store import Change, Store
 from leadline.streaming.sink import maintain
+from leadline.warehouse.loading import set_aside
 from leadline.warehouse.screening import screen
 
 WEEKLY_ACTIVITY = Table.declare(
@@ -27,6 +30,7 @@ DATED_REFS = Table.declare(
     required={"ref_kind": TEXT, "commit_hash": TEXT},
     optional={"author_ts": TIME},
 )
+WAITING_REFS = Table.declare("waiting_refs", key={"repo_name": TEXT, "ref_name": TEXT}, required={"commit_hash": TEXT})
 MONTHLY_LEAD_TIME = Table.declare(
     "monthly_lead_time",
     key={"repo_name": TEXT, "month_start": DATE},
@@ -37,8 +41,8 @@ MONTHLY_LEAD_TIME = Table.declare(
 def ingest_commits(store: Store, commit_log: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Store each dated commit once, however often it arrives, and add it to its week's activity."""
 
-    def plan(first_arrivals: DataFrame) -> list[Change]:
-        commits = screen(first_arrivals, "commit", F.col("commit_hash"), {"undated": F.col("author_ts").isNull()})
+    def plan(batch: DataFrame) -> list[Change]:
+        commits = screen(batch.where("is_new"), "commit", F.col("commit_hash"), {"undated": F.isnull("author_ts")})
         added = commits.accepted.groupBy("repo_name", F.trunc(day_of("author_ts"), "week").alias("week_start")).agg(
             F.count("*").alias("commits"),
             F.count_if(F.size(F.array_distinct("parents")) > 1).alias("merges"),
@@ -53,11 +57,11 @@ def ingest_commits(store: Store, commit_log: DataFrame, interval: str | None = N
         )
         return [
             Change("append", COMMIT_LOG, commits.accepted),
-            store.inserting(REJECTS, commits.rejected),
             Change("upsert", WEEKLY_ACTIVITY, weeks),
+            set_aside(store, commits.rejected),
         ]
 
-    return maintain(store, "commit_ingest", commit_log.dropDuplicates(COMMIT_KEY), plan, interval)
+    return maintain(store, "commit_ingest", _arrivals(commit_log, COMMIT_LOG.columns), plan, interval)
 
 
 def match_refs_to_commits(
@@ -67,14 +71,26 @@ def match_refs_to_commits(
     release_pattern: str = RELEASE_PATTERN,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Date each branch and release as soon as both it and its commit have arrived, in either order."""
-    tracked = (
-        refs.select(*REFS.key, ref_kind(pattern=release_pattern).alias("ref_kind"), "commit_hash")
-        .where(F.col("ref_kind").isin("branch", "release") & F.col("commit_hash").isNotNull())
-        .dropDuplicates(REFS.key)
-    )
-    matches = tracked.join(commit_log.select(*COMMIT_KEY, "author_ts").dropDuplicates(COMMIT_KEY), COMMIT_KEY)
-    return maintain(store, "ref_commit_match", matches, lambda found: [Change("append", DATED_REFS, found)], interval)
+    """Date each branch and release as soon as both it and its commit have arrived, in either order.
+
+    A join of the two streams would put all refs of one commit in one task. Instead each ref sends a
+    nameless row that makes the state report on its commit, and refs that are early wait in a table.
+    """
+
+    def plan(batch: DataFrame) -> list[Change]:
+        waiting, known = store.read(WAITING_REFS), batch.where("is_known").select(*COMMIT_KEY, "author_ts", "is_known")
+        new_refs = WAITING_REFS.conform(batch.where(F.col("is_new") & F.col("ref_name").isNotNull()))
+        tried = join_lookup(new_refs.union(waiting), known, COMMIT_KEY, "left")
+        matches = tried.where("is_known").withColumn("ref_kind", ref_kind(pattern=release_pattern))
+        still_waiting = tried.where(F.isnull("is_known"))
+        return [Change("append", DATED_REFS, matches), Change.between(WAITING_REFS, waiting, still_waiting)]
+
+    tracked = refs.where((is_branch() | is_release(pattern=release_pattern)) & F.col("commit_hash").isNotNull())
+    asking = tracked.select(*COMMIT_KEY, F.explode(F.array("ref_name", F.lit(None))).alias("ref_name"))
+    telling = commit_log.select(*COMMIT_KEY, "author_ts", F.lit(True).alias("is_known"))
+    facts = [F.max(name).alias(name) for name in ("author_ts", "is_known")]
+    arrivals = _arrivals(telling.unionByName(asking, allowMissingColumns=True), [*COMMIT_KEY, "ref_name"], *facts)
+    return maintain(store, "ref_commit_match", arrivals, plan, interval)
 
 
 def track_lead_time(store: Store, commits: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -88,8 +104,13 @@ def track_lead_time(store: Store, commits: DataFrame, interval: str | None = Non
             F.max("lead_days").alias("longest_lead_days"),
         )
     )
+    return maintain(store, "lead_time", monthly, lambda months: [Change("upsert", MONTHLY_LEAD_TIME, months)], interval)
+
 
-    def plan(updated: DataFrame) -> list[Change]:
-        return [Change("upsert", MONTHLY_LEAD_TIME, updated)]
+def _arrivals(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """In each batch, one row per key that it holds, with ``is_new`` unless an earlier batch held it too.
 
-    return maintain(store, "lead_time", monthly, plan, interval, output_mode="update")
+    Unlike ``dropDuplicates`` on a stream, an aggregation combines copies before they are shuffled.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *aggregates)

@@ -1,13 +1,15 @@
 """Jobs fed by a stream of ref listings. Repeats, batching and arrival order never change their tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadline.cluster import materialize
 from leadline.functions.ref_names import RELEASE_PATTERN, is_branch, is_release, ref_kind
-from leadline.history.refs import in_repos, repo_names, with_commit_time
+from leadline.history.attribution import dated
+from leadline.history.refs import with_commit_time
 from leadline.history.walks import walk
+from leadline.operators.joins import join_lookup
 from leadline.operators.ordering import with_previous
 from leadline.schemas import BRANCHES, COMMIT_KEY, LISTING_KEY, NUMBER, RELEASES, SNAPSHOTS, TEXT, TIME, Table
 from leadline.sources.store import Change, Store
@@ -35,7 +37,9 @@ FIRST_RELEASES = Table.declare(
 )
 
 
-def export_snapshots(store: Store, ref_scans: DataFrame, zone: str = "UTC", interval: str | None = None) -> StreamingQuery:
+def export_snapshots(
+    store: Store, ref_scans: DataFrame, zone: str = "UTC", interval: str | None = None
+) -> StreamingQuery:
     """Turn every listing into exactly one snapshot, to which its late rows are added."""
 
     def plan(batch: DataFrame) -> list[Change]:
@@ -92,20 +96,26 @@ def log_ref_moves(
 ) -> StreamingQuery:
     """Log branches and release tags that point at another commit than at their preceding sighting.
 
-    A late sighting can add, alter or void a move, so the moves of the repositories that a batch
-    touches are derived again from their sightings, and only the differences are written.
+    A late sighting can add, alter or void a move. So a repository's moves are derived again from its
+    oldest listing in the batch onward, for which only the last earlier sighting of each ref is needed.
     """
 
     def plan(batch: DataFrame) -> list[Change]:
-        touched = repo_names(batch)
-        sightings = batch.union(in_repos(store.read(REF_SIGHTINGS), touched)).distinct()
+        touched = materialize(batch.groupBy("repo_name").agg(F.min("scanned_at").alias("since")))
+        in_question = F.col("scanned_at") >= F.col("since")
+        sightings = (
+            join_lookup(batch.union(store.read(REF_SIGHTINGS)), touched, ["repo_name"])
+            .groupBy("repo_name", "ref_name", F.when(in_question, F.col("scanned_at")))
+            .agg(F.max(F.struct("scanned_at", "commit_hash")).alias("last"))
+            .select("repo_name", "ref_name", "last.*")
+        )
         before = {"previous_scanned_at": "scanned_at", "old_commit": "commit_hash"}
         moves = materialize(
             with_previous(sightings, ["repo_name", "ref_name"], ["scanned_at"], before)
             .where(F.col("old_commit") != F.col("commit_hash"))
             .withColumns({"new_commit": F.col("commit_hash"), "ref_kind": ref_kind(pattern=release_pattern)})
         )
-        logged = in_repos(store.read(REF_MOVES), touched)
+        logged = join_lookup(store.read(REF_MOVES), touched, ["repo_name"]).where(in_question).drop("since")
         return [store.inserting(REF_SIGHTINGS, batch.distinct()), Change.between(REF_MOVES, logged, moves)]
 
     tracked = ref_scans.where((is_branch() | is_release(pattern=release_pattern)) & F.col("commit_hash").isNotNull())
@@ -121,25 +131,30 @@ def attribute_first_releases(
 ) -> StreamingQuery:
     """Record for each dated commit the sighting in which a release first contained it.
 
-    A sighting that is no earlier than the one stored for its own commit cannot be earlier for any
-    ancestor either. Most repeat old tags and end there, so only repositories with news are walked.
+    A claim that is no earlier than the one stored for a commit cannot be earlier for any of its ancestors.
+    So sightings of old tags end at their own commit, and the others walk only the commits that they
+    could still win: when listings come in order, the unreleased ones.
     """
     claim = F.struct("first_seen", "release_ts", "release_name")
 
-    def earlier_than_stored(claims: DataFrame) -> DataFrame:
-        stored = store.read(FIRST_RELEASES).select(*COMMIT_KEY, claim.alias("stored"))
-        compared = claims.join(stored, COMMIT_KEY, "left")
-        return compared.where(F.col("stored").isNull() | (F.col("label") < F.col("stored"))).drop("stored")
+    def beats_stored(name: str) -> Column:
+        return F.col(name).isNotNull() & (F.col("stored").isNull() | (F.col(name) < F.col("stored")))
 
     def plan(batch: DataFrame) -> list[Change]:
-        sightings = (
-            with_commit_time(batch, commit_log)
-            .where(F.col("author_ts").isNotNull())
+        stored = store.read(FIRST_RELEASES).select(*COMMIT_KEY, claim.alias("stored"))
+        news = materialize(
+            dated(with_commit_time(batch, commit_log))
             .withColumnsRenamed({"scanned_at": "first_seen", "author_ts": "release_ts", "ref_name": "release_name"})
+            .groupBy(*COMMIT_KEY)
+            .agg(F.min(claim).alias("label"))
+            .join(stored, COMMIT_KEY, "left")
+            .where(beats_stored("label"))
         )
-        news = materialize(earlier_than_stored(sightings.groupBy(*COMMIT_KEY).agg(F.min(claim).alias("label"))))
-        reached = walk(in_repos(commit_log, news.select("repo_name").distinct()), news)
-        improved = earlier_than_stored(reached.dropna(subset=["author_ts", "label"]))
-        return [Change("upsert", FIRST_RELEASES, improved.select(*COMMIT_KEY, "label.*"))]
+        earliest = news.groupBy("repo_name").agg(F.min("label").alias("earliest"))
+        candidates = join_lookup(commit_log, earliest, ["repo_name"]).join(stored, COMMIT_KEY, "left")
+        candidates = materialize(candidates.where(beats_stored("earliest")).drop("earliest"))
+        marks = news.unionByName(candidates.select(*COMMIT_KEY, "stored").dropna(), allowMissingColumns=True)
+        won = dated(walk(candidates, marks)).where(beats_stored("label"))
+        return [Change("upsert", FIRST_RELEASES, won.select(*COMMIT_KEY, "label.*"))]
 
     return maintain(store, "release_attribution", ref_scans.where(is_release(pattern=release_pattern)), plan, interval)

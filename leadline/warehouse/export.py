@@ -3,12 +3,15 @@
 A run is one commit. If it stops, readers see nothing of it, and running it again starts afresh.
 """
 
+import operator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadline.cluster import run_together
 from leadline.functions.ref_names import RELEASE_PATTERN
 from leadline.functions.times import utc_now
 from leadline.history.attribution import attribute_commits
@@ -29,42 +32,53 @@ class ExportOptions:
     load_commits: bool = True
 
 
+@dataclass
 class Export:
-    """One run over dated ref listings, planned step by step. Each listing becomes a snapshot.
+    """One run over dated ref listings, planned step by step.
 
-    ``listings`` may name more of them than ``listed_refs`` has rows for, such as empty repositories.
+    Each ``repo_name`` and ``scanned_at`` in ``listings`` becomes a snapshot, even if ``listed_refs``
+    has no rows for it, as for an empty repository.
     """
 
-    def __init__(
-        self,
-        store: Store,
-        listed_refs: DataFrame,
-        commit_log: DataFrame,
-        options: ExportOptions,
-        listings: DataFrame | None = None,
-    ):
-        store.check_reachable()
-        self.store, self.listed_refs, self.commit_log, self.options = store, listed_refs, commit_log, options
-        self._listings = listed_refs if listings is None else listings
-        self.snapshots = loading.number_snapshots(store, self._listings.where(~too_long("repo_name")), options.zone)
+    store: Store
+    listings: DataFrame
+    listed_refs: DataFrame
+    commit_log: DataFrame
+    options: ExportOptions
+
+    def __post_init__(self) -> None:
+        self.store.check_reachable()
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return loading.number_snapshots(self.store, self.listings.where(~too_long("repo_name")), self.options.zone)
+
+    @cached_property
+    def releases(self) -> Screened:
+        """Every sighting of a release tag."""
+        return screen_releases(self.listed_refs, self.commit_log, self.options.release_pattern, self.options.zone)
 
     def snapshot_changes(self) -> list[Change]:
         return [
-            *loading.register_repos(self.store, screen_repos(self._listings)),
+            *loading.register_repos(self.store, screen_repos(self.listings)),
             Change("append", SNAPSHOTS, self.snapshots),
             *loading.append_branches(self.store, self.listed_refs, self.snapshots),
         ]
 
-    def sighted_releases(self) -> Screened:
-        return screen_releases(self.listed_refs, self.commit_log, self.options.release_pattern, self.options.zone)
+    def release_changes(self) -> list[Change]:
+        newest = loading.newest_sightings(self.releases.accepted)
+        return loading.upsert_releases(self.store, Screened(newest, self.releases.rejected))
+
+    def commit_changes(self) -> list[Change]:
+        """Only for runs with one listing per repository, as all the listed refs claim commits together."""
+        if not self.options.load_commits:
+            return []
+        walked = attribute_commits(self.listed_refs, self.commit_log, self.options.release_pattern, self.options.zone)
+        return loading.upsert_commits(self.store, walked)
 
-    def current_changes(self) -> list[Change]:
-        """All changes of a run in which each repository has a single listing."""
-        changes = self.snapshot_changes() + loading.upsert_releases(self.store, self.sighted_releases())
-        if self.options.load_commits:
-            walked = attribute_commits(self.listed_refs, self.commit_log, self.options.release_pattern, self.options.zone)
-            changes += loading.upsert_commits(self.store, walked)
-        return changes
+    def changes(self) -> list[Change]:
+        steps = [self.snapshot_changes, self.release_changes, self.commit_changes]
+        return [change for planned in run_together(self.store.spark, operator.call, steps) for change in planned]
 
 
 def export_history(
@@ -78,8 +92,9 @@ def export_history(
 
     Returns the new snapshots. A further run on the same input adds snapshots and branch rows only.
     """
-    export = Export(store, loading.as_listing(refs, run_time or utc_now()), commit_log, options)
-    store.commit(export.current_changes())
+    listed_refs = loading.as_listing(refs, run_time or utc_now())
+    export = Export(store, listed_refs, listed_refs, commit_log, options)
+    store.commit(export.changes())
     return SNAPSHOTS.conform(export.snapshots)
 
 
@@ -95,8 +110,8 @@ def export_mirrors(
     scan, run_time = MirrorScan(manifest, mirror_root), run_time or utc_now()
     listed_refs, listings = (loading.as_listing(rows, run_time) for rows in (scan.refs(), scan.found()))
     commit_log = scan.all_commits() if options.load_commits else scan.tagged_commits()
-    export = Export(store, listed_refs, commit_log, options, listings)
-    store.commit([*export.current_changes(), loading.set_aside(store, scan.missing())])
+    export = Export(store, listings, listed_refs, commit_log, options)
+    store.commit([*export.changes(), loading.set_aside(store, scan.missing())])
     return SNAPSHOTS.conform(export.snapshots)
 
 
@@ -107,11 +122,10 @@ def export_backlog(
 
     Returns, per listing, its snapshot and what it did to the branches and releases.
     """
-    export = Export(store, ref_scans, commit_log, ExportOptions(release_pattern, zone, load_commits=False))
-    sightings, releases_before = export.sighted_releases(), store.read(RELEASES)
-    newest = Screened(loading.newest_sightings(sightings.accepted), sightings.rejected)
-    store.commit(export.snapshot_changes() + loading.upsert_releases(store, newest))
-    return _ledger(export.snapshots, store.read(BRANCHES), sightings.accepted, releases_before)
+    export = Export(store, ref_scans, ref_scans, commit_log, ExportOptions(release_pattern, zone, load_commits=False))
+    releases_before = store.read(RELEASES)
+    store.commit(export.changes())
+    return _ledger(export.snapshots, store.read(BRANCHES), export.releases.accepted, releases_before)
 
 
 def _ledger(snapshots: DataFrame, branches: DataFrame, sightings: DataFrame, releases_before: DataFrame) -> DataFrame:

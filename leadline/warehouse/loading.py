@@ -89,7 +89,8 @@ def insert_releases(store: Store, releases: Screened) -> DataFrame:
     taken = store.read(RELEASES).select(*RELEASES.key, F.lit("duplicate_key").alias("outcome"))
     attempts = releases.accepted.join(taken, RELEASES.key, "left").fillna({"outcome": "inserted"})
     fresh = screen(attempts, "release", F.col("release_name"), {"duplicate_key": F.col("outcome") != "inserted"})
-    store.commit([Change("append", RELEASES, fresh.accepted), set_aside(store, releases.rejected.union(fresh.rejected))])
+    rejected = releases.rejected.union(fresh.rejected)
+    store.commit([Change("append", RELEASES, fresh.accepted), set_aside(store, rejected)])
     return attempts.select(*RELEASES.key, "outcome")
 
 

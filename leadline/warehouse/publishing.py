@@ -26,7 +26,7 @@ from leadline.schemas import (
 )
 from leadline.sources.jdbc import Database
 from leadline.sources.store import Change, Store
-from leadline.warehouse.audit import REFERENCES, column_faults
+from leadline.warehouse.audit import FOREIGN_KEYS, column_faults
 from leadline.warehouse.export import ExportOptions, export_mirrors
 from leadline.warehouse.loading import set_aside
 from leadline.warehouse.screening import Screened, screen
@@ -51,7 +51,7 @@ RELEASED_COMMITS = Table.declare(
     required={"month_label": TEXT, "commit_count": NUMBER},
 )
 
-ENFORCED_REFERENCES = {reference.table: reference.target for reference in REFERENCES if not reference.advisory}
+ENFORCED_PARENTS = {link.table: link.target for link in FOREIGN_KEYS if not link.advisory}
 
 # Tables that can be copied side by side; within each group, a table refers to the one before it.
 COPY_ORDER = ((REPOS, SNAPSHOTS, BRANCHES), (RELEASES,), (COMMITS,), (COMMIT_EDGES,))
@@ -164,14 +164,15 @@ def prepare_database(database: Database) -> None:
     """Check the connection, and create the warehouse tables unless they are there."""
     database.check_connection()
     if not database.has_table(REPOS):
-        database.create_tables(list(WAREHOUSE_TABLES), ENFORCED_REFERENCES)
+        database.create_tables(list(WAREHOUSE_TABLES), ENFORCED_PARENTS)
 
 
 def _screen_rows(rows: DataFrame, table: Table, earlier: dict[Table, Screened]) -> Screened:
-    """Of several rows with one key, one is copied and the key is reported."""
-    per_key = rows.groupBy(*table.key).agg(F.count("*").alias("copies"), F.min(F.struct(*table.columns)).alias("row"))
+    """Of several rows with one key, one is copied and the key is reported. Databases ignore trailing spaces."""
+    key = [F.rtrim(column) if column in table.columns_of(TEXT) else column for column in table.key]
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct(*table.columns)).alias("row"))
     rows, faults = per_key.select("row.*", "copies"), column_faults(table)
-    if target := ENFORCED_REFERENCES.get(table):
+    if target := ENFORCED_PARENTS.get(table):
         copied = earlier[target].accepted.select(*target.key, F.lit(True).alias("has_target"))
         rows = join_lookup(rows, copied, target.key, "left")
         faults[f"not_in_{target.name}"] = F.col("has_target").isNull()

@@ -10,7 +10,9 @@ from leadline.schemas import MAX_TEXT_LENGTH, NUMBER, REJECTS, REPOS, TEXT, WARE
 from leadline.sources.store import Change, Store
 from leadline.warehouse.audit import row_counts
 
-DROPPED_ROWS = Table.declare("dropped_rows", key={"table_name": TEXT, "repo_name": TEXT}, required={"row_count": NUMBER})
+DROPPED_ROWS = Table.declare(
+    "dropped_rows", key={"table_name": TEXT, "repo_name": TEXT}, required={"row_count": NUMBER}
+)
 
 
 def reset_warehouse(store: Store, first_repo: str) -> None:

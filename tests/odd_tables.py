@@ -28,7 +28,8 @@ TABLES = (
 # They differ only in case or Unicode form, hold awkward characters, or stand at the length limit.
 REPO_NAMES = ["api", "Api", "caf\u00e9", "cafe\u0301", "team/it's", "\uff21", "\U0001f680" * 100, "x" * 101]
 
-BRANCH_NAMES = ["Main", "fix/1", "Fix/1", "fix/a/b", "kit@1.0", "\uff21", "\U0001f680", "b" * 89, "b" * 90, "/odd", "end/"]
+BRANCH_NAMES = ["Main", "fix/1", "Fix/1", "fix/a/b", "/odd", "end/", "kit@1.0", "Ａ", "\U0001f680"]
+BRANCH_NAMES += ["b" * 89, "b" * 90]
 PACKAGES = ["kit", "Kit", "", "@scope/ui", "a@b", "p" * 88]
 VERSIONS = ["1", "1.2", "1.02", "1.2.0", "1.2.1", "1.2.2", "1.9", "1.10", "2.0.0", "2.0.1", ".1", "1..3", ".", "9" * 25]
 OTHER_REFS = ["refs/tags/v1.2", "refs/tags/kit@1.2-rc1", "refs/tags/kit@", "refs/tags/kit@\u0661", "refs/pull/1/head"]
@@ -77,7 +78,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     for change_id in range(30):
         kind = rng.choice(["rename"] * 7 + ["delete", "Delete", None])
         requested_at = rng.choice([None, at("2025-06-01"), at("2025-06-02")])
-        rows["repo_changes"].append((change_id, rng.choice([*names, "unknown"]), kind, rng.choice(new_names), requested_at))
+        repo = rng.choice([*names, "unknown"])
+        rows["repo_changes"].append((change_id, repo, kind, rng.choice(new_names), requested_at))
     for name in ("git_objects", "commit_log", "refs", "ref_scans"):
         rows[name] += rng.choices(rows[name], k=len(rows[name]) // 5)
     for table in rows.values():
@@ -113,7 +115,10 @@ def _listing(rng: random.Random, commits: list[str], earlier: dict | None = None
     targets = {name: rng.choice([None, _hash("unknown")] if rng.random() < 0.1 else commits) for name in names}
     if rng.random() < 0.85:
         targets["refs/heads/main"] = rng.choice(commits[-4:])
-    fresh = {name: (commit if commit and rng.random() < 0.7 else _hash(rng.random()), commit) for name, commit in targets.items()}
+    fresh = {}
+    for name, commit in targets.items():
+        is_lightweight = commit and rng.random() < 0.7
+        fresh[name] = (commit if is_lightweight else _hash(rng.random()), commit)
     for name, (object_id, commit) in (earlier or {}).items():
         moved = rng.choice(commits)
         if fate := rng.choice([(object_id, commit)] * 6 + [(moved, moved), (_hash(name, "again"), commit), None]):
@@ -155,8 +160,10 @@ def _add_stored(rows: dict, rng: random.Random, repo: str, graph: graphs.Graph,
         if rng.random() < 0.9:
             rows["snapshots"].append((repo, snapshot_id, taken_at))
         if rng.random() < 0.85:
-            rows["branches"] += [(repo, snapshot_id, name, ids[1]) for name, ids in storable.items() if "/heads/" in name]
-    rows["releases"] += [(repo, name, stored(commit), commit, object_id) for name, (object_id, commit) in releases.items()]
+            heads = {name: commit for name, (_, commit) in storable.items() if name.startswith("refs/heads/")}
+            rows["branches"] += [(repo, snapshot_id, *head) for head in heads.items()]
+    for name, (object_id, commit) in releases.items():
+        rows["releases"].append((repo, name, stored(commit), commit, object_id))
 
 
 def _git_objects(rng: random.Random, repo: str) -> list[tuple]:
@@ -166,8 +173,10 @@ def _git_objects(rng: random.Random, repo: str) -> list[tuple]:
 
     message = "\ntag decoy\nobject decoy\nauthor A <a@example.invalid> 1 +0000\ntagger A <a@example.invalid> 2 +0000\n"
     objects = [(_hash("tree"), "tree", "")]
-    objects += [(_hash("commit", n), "commit", f"tree {_hash('tree')}\n{signature('author')}{message}") for n in range(3)]
+    for number in range(3):
+        objects.append((_hash("commit", number), "commit", f"tree {_hash('tree')}\n{signature('author')}{message}"))
     for number in range(8):
         target = rng.choice([objects[-1][0], objects[-1][0], rng.choice(objects)[0], _hash("absent")])
-        objects.append((_hash("tag", number), "tag", f"object {target}\ntag kit@{number}\n{signature('tagger')}{message}"))
+        body = f"object {target}\ntag kit@{number}\n{signature('tagger')}{message}"
+        objects.append((_hash("tag", number), "tag", body))
     return [(repo, *git_object) for git_object in objects]

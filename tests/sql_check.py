@@ -29,7 +29,7 @@ def assert_same_result(result: DataFrame, sql: str, folder: Path | str) -> None:
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    exact = [f.name for f in table.schema if not (pa.types.is_floating(f.type) or pa.types.is_nested(f.type))]
     return table.sort_by([(name, "ascending") for name in exact]).to_pylist()
 
 

@@ -23,7 +23,8 @@ WITH timeline AS (
     SELECT repo_name, snapshot_id, row_number() OVER (PARTITION BY repo_name ORDER BY snapshot_id DESC) AS back
     FROM snapshots SEMI JOIN branches USING (repo_name, snapshot_id)),
 tips AS (SELECT * FROM branches JOIN timeline USING (repo_name, snapshot_id))
-SELECT *, (repo_name, branch_name, commit_hash, back - 1) IN (SELECT (repo_name, branch_name, commit_hash, back) FROM tips)
+SELECT *,
+    (repo_name, branch_name, commit_hash, back - 1) IN (SELECT (repo_name, branch_name, commit_hash, back) FROM tips)
     AS outcome
 FROM tips
 """
@@ -47,7 +48,7 @@ def error_ratio(rows: list[tuple], training_share: float) -> float:
 
 def postponed(rows, cutoff: date, *columns: str):
     """The same rows, with every time from ``cutoff`` on moved 40 days later."""
-    shift = {name: F.when(F.col(name) >= wall_clock(cutoff), timedelta(days=40)).otherwise(timedelta(0)) for name in columns}
+    shift = {name: (F.col(name) >= wall_clock(cutoff)).cast("int") * F.lit(timedelta(days=40)) for name in columns}
     return rows.withColumns({name: F.col(name) + amount for name, amount in shift.items()})
 
 
@@ -66,7 +67,7 @@ def test_distinct_estimates_are_close(spark, folder):
     exact = sql_rows(
         """
         SELECT period, count(*) AS n, count(DISTINCT commit_hash), count(DISTINCT repo_name)
-        FROM (SELECT *, unnest([strftime(author_ts, '%Y-%m'), strftime(author_ts, '%Y'), 'all']) AS period FROM commit_log)
+        FROM commit_log, unnest([strftime(author_ts, '%Y-%m'), strftime(author_ts, '%Y'), 'all']) periods(period)
         WHERE author_ts IS NOT NULL GROUP BY 1
         """,
         folder,
@@ -81,7 +82,8 @@ def test_release_chance(spark, folder):
     scored = "commit_timestamp >= '2025-01-01' AND commit_timestamp < '2025-04-01'"
     labels = sql_rows(f"SELECT repo_name, commit_hash, outcome FROM ({COMMIT_LABELS}) WHERE {scored}", folder)
     assert [row[:3] for row in found] == labels
-    [(share,)] = sql_rows(f"SELECT avg(outcome::INT) FROM ({COMMIT_LABELS}) WHERE commit_timestamp < '2024-12-01'", folder)
+    trained = "commit_timestamp < '2024-12-01'"
+    [(share,)] = sql_rows(f"SELECT avg(outcome::INT) FROM ({COMMIT_LABELS}) WHERE {trained}", folder)
     assert error_ratio(found, share) < 0.9 or len(found) < 100
 
 
@@ -97,7 +99,8 @@ def test_release_chance_features_ignore_the_future(spark, odd_folder):
 
 def test_branch_idleness(spark, folder):
     found = rows_of(predictions.branch_idle_model(spark, folder))
-    labels = sql_rows(f"SELECT repo_name, branch_name, snapshot_id, outcome FROM ({BRANCH_LABELS}) WHERE back = 2", folder)
+    columns = "repo_name, branch_name, snapshot_id, outcome"
+    labels = sql_rows(f"SELECT {columns} FROM ({BRANCH_LABELS}) WHERE back = 2", folder)
     assert [row[:4] for row in found] == labels
     [(share,)] = sql_rows(f"SELECT avg(outcome::INT) FROM ({BRANCH_LABELS}) WHERE back > 2", folder)
     assert error_ratio(found, share) < 0.9 or len(found) < 100
@@ -115,6 +118,11 @@ def test_branch_idleness_ignores_the_last_snapshot(spark, odd_folder, tmp_path):
     assert results[0] and results[0] == results[1]
 
 
+def test_branch_observations_do_not_depend_on_the_slices(spark, odd_folder):
+    tables = read_tables(spark, str(odd_folder), SNAPSHOTS, BRANCHES)
+    assert rows_of(branch_idle.branch_observations(*tables, 2)) == rows_of(branch_idle.branch_observations(*tables))
+
+
 def test_forecast(spark, folder):
     monthly = "SELECT repo_name, date_trunc('month', release_timestamp)::DATE, count(*) FROM commits GROUP BY 1, 2"
     counts = {(repo, month): count for repo, month, count in sql_rows(monthly, folder) if month}
@@ -143,7 +151,8 @@ def test_forecast_ignores_the_future(spark, odd_folder):
 def test_clusters_are_tight_stable_and_repeatable(spark, folder):
     found = rows_of(predictions.repo_delivery_clusters(spark, folder))
     habits = f"""
-        SELECT repo_name, count(*), avg((release_timestamp IS NULL)::INT), count(DISTINCT release_timestamp) AS deliveries,
+        SELECT repo_name, count(*), avg((release_timestamp IS NULL)::INT),
+            count(DISTINCT release_timestamp) AS deliveries,
             avg({LEAD})
         FROM commits GROUP BY 1 HAVING deliveries > 0
     """

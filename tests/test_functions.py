@@ -53,8 +53,10 @@ def test_trailing_year(as_of, first, last):
 
 
 def test_ref_kinds(spark):
-    expected = {f"refs/tags/{name}": "release" for name in ("app@1.2.3", "@scope/ui@10.0", "@1", "app@.1", "a@20240101")}
-    expected |= {f"refs/tags/{name}": "tag" for name in ("v1.2.3", "app@1.2-rc1", "app@v1", "app@", "a@\u0661", "a@1\n")}
+    releases = ["app@1.2.3", "@scope/ui@10.0", "@1", "app@.1", "a@20240101"]
+    other_tags = ["v1.2.3", "app@1.2-rc1", "app@v1", "app@", "a@١", "a@1\n"]
+    expected = {f"refs/tags/{name}": "release" for name in releases}
+    expected |= {f"refs/tags/{name}": "tag" for name in other_tags}
     expected |= {"refs/heads/app@1.0": "branch", "refs/Heads/x": "other", "refs/remotes/refs/tags/a@1": "other"}
     assert evaluate(spark, "string", expected, ref_names.ref_kind("x")) == expected
 
@@ -82,4 +84,5 @@ def test_only_header_lines_give_an_author_time(spark):
         f"tree t\n{author} {'9' * 30} +0000\n": None,
         "": None,
     }
-    assert evaluate(spark, "string", expected, git_headers.signature_time(git_headers.header_of("x"), "author")) == expected
+    author_time = git_headers.signature_time(git_headers.header_of("x"), "author")
+    assert evaluate(spark, "string", expected, author_time) == expected

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from leadline.cli import main
-from leadline.schemas import MIRRORS, REJECTS, RELEASES, REPOS, WAREHOUSE_TABLES
+from leadline.schemas import MIRRORS, REJECTS, RELEASES, REPO_CHANGES, REPOS, WAREHOUSE_TABLES
 from leadline.sources import git_cli
 from leadline.sources.git import MirrorScan
 from leadline.sources.store import Store
@@ -47,7 +47,8 @@ class Mirror:
         self.git("pack-refs")
 
     def git(self, *arguments: str, text: str = "") -> str:
-        return subprocess.check_output(["git", f"--git-dir={self.git_dir}", *arguments], input=text, encoding="utf-8").strip()
+        command = ["git", f"--git-dir={self.git_dir}", *arguments]
+        return subprocess.check_output(command, input=text, encoding="utf-8").strip()
 
     def write(self, kind: str, body: str) -> str:
         return self.git("hash-object", "-w", "-t", kind, "--stdin", text=body)
@@ -72,7 +73,8 @@ def test_a_scan_in_small_shards_gives_back_what_went_in(spark, tmp_path, mirror,
     monkeypatch.setattr(git_cli, "IDS_PER_SHARD", 3)
     scan = MirrorScan(frame(spark, MIRRORS, MANIFEST), str(tmp_path))
     assert rows_of(scan.found(), "repo_name") == [("demo",), ("empty",)]
-    assert rows_of(scan.missing(), "repo_name", "reason") == [("lost", "missing_directory"), ("stray", "not_a_repository")]
+    problems = dict(rows_of(scan.missing(), "repo_name", "reason"))
+    assert problems == {"lost": "missing_directory", "stray": "not_a_repository"}
     assert rows_of(scan.refs()) == in_order(("demo", name, *ids) for name, ids in mirror.refs.items())
     assert rows_of(scan.commit_log()) == in_order(
         (repo, mirror.ids[name], time, [mirror.ids[parent] for parent in parents])
@@ -105,7 +107,7 @@ def test_scanning_first_stores_the_same_releases_as_exporting_directly(spark, tm
     direct, staged = (rows_of(Store(spark, str(tmp_path / name)).read(RELEASES)) for name in ("direct", "staged"))
     assert direct == staged and len(direct) == 4
 
-    (tmp_path / "requests.csv").write_text("change_id,repo_name,change_kind,new_name,requested_at\n1,demo,rename,app,\n")
+    (tmp_path / "requests.csv").write_text(",".join(REPO_CHANGES.columns) + "\n1,demo,rename,app,\n")
     leadline("change-repos", warehouse=tmp_path / "staged", requests=tmp_path / "requests.csv")
     leadline("compact", warehouse=tmp_path / "staged")
     renamed = Store(spark, str(tmp_path / "staged"))

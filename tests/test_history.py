@@ -22,7 +22,8 @@ def hashes(result) -> str:
 
 
 def test_releases_claim_first_and_then_branches_each_oldest_first(spark):
-    assert rows_of(refs.ranked_roots(*demo.history(spark)), "root_rank", "root_name") == list(enumerate(demo.TIPS, 1))[:7]
+    ranks = rows_of(refs.ranked_roots(*demo.history(spark)), "root_rank", "root_name")
+    assert ranks == list(enumerate(demo.TIPS, 1))[:7]
     assert claims(attribution.attribute_commits(*demo.history(spark))) == {
         "app@1.0": "AB",
         "app@1.1": "CDE",
@@ -40,7 +41,7 @@ def test_roots_that_claim_nothing_are_counted_as_zero(spark):
 def test_a_backdated_release_takes_the_commits_of_its_ancestor(spark):
     history = demo.history(spark, {"refs/tags/app@1": "F", "refs/tags/app@2": "G"})
     assert claims(attribution.attribute_commits(*history)) == {"app@2": "ABCDEFG"}
-    assert rows_of(releases.release_lineage(*history), "release_name", "previous_release", "distance", "out_of_order") == [
+    assert rows_of(releases.release_lineage(*history).drop("repo_name", "release_ts")) == [
         ("refs/tags/app@1", None, None, None),
         ("refs/tags/app@2", "refs/tags/app@1", 1, True),
     ]

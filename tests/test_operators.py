@@ -27,8 +27,9 @@ def skewed(spark, configure):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
-    lookup = frame(spark, "key string, value long, found long", [("hot", 1, 7), ("hot", 1, 8), ("hot", None, 9), ("key3", 2, 1)])
-    assert rows_of(join_lookup(skewed, lookup, ["key", "value"], how)) == rows_of(skewed.join(lookup, ["key", "value"], how))
+    entries = [("hot", 1, 7), ("hot", 1, 8), ("hot", None, 9), ("key3", 2, 1)]
+    lookup, keys = frame(spark, "key string, value long, found long", entries), ["key", "value"]
+    assert rows_of(join_lookup(skewed, lookup, keys, how)) == rows_of(skewed.join(lookup, keys, how))
 
 
 def test_salted_join_spreads_the_hot_key(skewed):
@@ -57,7 +58,8 @@ def test_sliced_previous_value_equals_a_plain_window(skewed):
 
 @pytest.mark.parametrize("slice_size", [1, 4, 1000])
 def test_runs_are_joined_across_slices(spark, slice_size):
-    runs = [("a", 1, 2), ("a", 4, 4), ("a", 7, 21), ("a", 23, 24), ("a", 26, 26), ("b", 3, 3), ("b", 5, 6), ("b", 8, 11)]
+    runs = [("a", 1, 2), ("a", 4, 4), ("a", 7, 21), ("a", 23, 24), ("a", 26, 26)]
+    runs += [("b", 3, 3), ("b", 5, 6), ("b", 8, 11)]
     rows = frame(spark, "key string, n long", [(key, n) for key, first, last in runs for n in range(first, last + 1)])
     assert rows_of(consecutive_runs(rows, ["key"], "n", slice_size)) == runs
 

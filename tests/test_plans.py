@@ -1,6 +1,9 @@
 """Every ready-made query that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from leadline.cli import QUERIES
 from leadline.operators.joins import HOT_KEY_ROWS_SETTING
@@ -16,24 +19,39 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(params=["sample", "odd"])
-def folder(request, data_root, odd_folder, configure) -> str:
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def setting(request, spark, data_root, odd_folder) -> tuple[SparkSession, str]:
     """The odd rows run as they would at scale: nothing is broadcast, keys are salted and groups are sliced."""
     if request.param == "sample":
-        return str(data_root / "sf0.001")
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure(HOT_KEY_ROWS_SETTING, 3)
-    return str(odd_folder)
+        return spark, str(data_root / "sf0.001")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(HOT_KEY_ROWS_SETTING, 3)
+    return session, str(odd_folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, setting):
+    """Small queries leave most cores idle, so the selected ones run side by side."""
+    session, folder = setting
+    names = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+
+    def compare(name: str) -> None:
+        assert_same_result(QUERIES[name](session, folder), STATEMENTS[name], folder)
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in STATEMENTS if name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_same_result(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-def test_streamed_listings_get_one_snapshot_each(spark, folder):
-    result = streams.stream_snapshot_export(spark, folder)
+def test_streamed_listings_get_one_snapshot_each(setting):
+    result, folder = streams.stream_snapshot_export(*setting), setting[1]
     assert_same_result(result.drop("snapshot_id"), streams_sql.STREAMED_BRANCH_ROWS, folder)
     snapshots = set(rows_of(result, "repo_name", "scanned_at", "snapshot_id"))
     assert len(snapshots) == len({row[:2] for row in snapshots}) == len({row[2] for row in snapshots})

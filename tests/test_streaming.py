@@ -31,7 +31,8 @@ class Job:
         return self
 
     def run(self, name: str) -> None:
-        main(["stream", name, f"--feeds={self.folder}/feeds", f"--history={self.folder}", f"--output={self.folder}/out"])
+        places = [f"--feeds={self.folder}/feeds", f"--history={self.folder}", f"--output={self.folder}/out"]
+        main(["stream", name, *places])
 
     def rows(self, table: Table, *columns: str) -> list[tuple]:
         return rows_of(Store(self.spark, f"{self.folder}/out").read(table), *columns)
@@ -60,7 +61,8 @@ def test_only_a_newer_valid_sighting_changes_a_release(job):
 
 
 def test_a_late_sighting_corrects_the_log_of_moves(job):
-    job.deliver(REF_SCANS, demo.listing_rows(EARLY, {MAIN: "A"}) + demo.listing_rows(LATE, {MAIN: "B"})).run("ref-moves")
+    far_apart = demo.listing_rows(EARLY, {MAIN: "A"}) + demo.listing_rows(LATE, {MAIN: "B"})
+    job.deliver(REF_SCANS, far_apart).run("ref-moves")
     assert job.rows(listings.REF_MOVES) == [("demo", MAIN, at(LATE), "branch", at(EARLY), "A", "B")]
     job.deliver(REF_SCANS, demo.listing_rows(MIDDLE, {MAIN: "B"})).run("ref-moves")
     assert job.rows(listings.REF_MOVES) == [("demo", MAIN, at(MIDDLE), "branch", at(EARLY), "A", "B")]
@@ -68,7 +70,8 @@ def test_a_late_sighting_corrects_the_log_of_moves(job):
 
 def test_a_late_listing_moves_first_sightings_back(job):
     job.deliver(REF_SCANS, demo.listing_rows(MIDDLE, {TAG: "C"})).run("first-releases")
-    job.deliver(REF_SCANS, demo.listing_rows(EARLY, {TAG: "A"}) + demo.listing_rows(LATE, {TAG: "D"})).run("first-releases")
+    on_both_sides = demo.listing_rows(EARLY, {TAG: "A"}) + demo.listing_rows(LATE, {TAG: "D"})
+    job.deliver(REF_SCANS, on_both_sides).run("first-releases")
     first_seen = {"A": at(EARLY), "B": at(MIDDLE), "C": at(MIDDLE), "D": at(LATE)}
     assert dict(job.rows(listings.FIRST_RELEASES, "commit_hash", "first_seen")) == first_seen
 

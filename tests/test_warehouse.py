@@ -105,7 +105,8 @@ def test_times_are_stored_in_the_chosen_zone(spark, store):
 
 def test_a_stopped_export_is_never_seen_and_its_restart_doubles_nothing(spark, warehouse):
     before, (refs, commit_log) = contents(warehouse), demo.history(spark, RETAGGED)
-    attempt = Export(warehouse, loading.as_listing(refs, RUN_TIME), commit_log, ExportOptions())
+    listed_refs = loading.as_listing(refs, RUN_TIME)
+    attempt = Export(warehouse, listed_refs, listed_refs, commit_log, ExportOptions())
     failing = warehouse.read(RELEASES).withColumn("commit_hash", F.raise_error("lost"))
     with pytest.raises(PySparkException, match="lost"):
         warehouse.commit([*attempt.snapshot_changes(), Change("upsert", RELEASES, failing)])

@@ -3,18 +3,19 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.cluster import build_session, materialize, temporary_steps
 from leadline.functions.ref_names import RELEASE_PATTERN
+from leadline.functions.times import utc_now
 from leadline.plans import history, loads, predictions, reports, streams
 from leadline.schemas import COMMIT_LOG, COMMITS, MIRRORS, REF_SCANS, REFS, REPO_CHANGES, REPOS, Table
 from leadline.sources.feeds import read_feed
 from leadline.sources.jdbc import Database
-from leadline.sources.store import Store
+from leadline.sources.store import ConcurrentWriteError, Store
 from leadline.sources.tables import read_table, read_tables
 from leadline.streaming import commits, delivery, listings
 from leadline.warehouse import audit, export, maintenance, publishing, scanning, setup
@@ -45,7 +46,7 @@ OPTIONS = {
     "--manifest": {"required": True, "help": "Parquet, or CSV with a header, of repo_name and git_dir"},
     "--mirror-root": {"default": "", "help": "the folder that relative git_dir paths start from"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time of the snapshots (default: now)"},
-    "--as-of": {"type": date.fromisoformat, "help": "the date that the trailing year ends with (default: today)"},
+    "--as-of": {"type": date.fromisoformat, "help": "the date to report as of (default: today)"},
     "--zone": {"default": "UTC", "help": "the time zone whose wall clock is stored (default: UTC)"},
     "--release-pattern": {"default": RELEASE_PATTERN, "help": "what the full name of a release tag matches"},
     "--skip-commits": {"action": "store_true", "help": "leave out the commit history"},
@@ -125,7 +126,13 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and write its result or show the first rows."""
-    result = QUERIES[args.name](spark, args.tables)
+    chosen, as_of = QUERIES[args.name], args.as_of or utc_now().date()
+    accepted = inspect.signature(chosen).parameters
+    scope = {name: value for name in ("repo_name", "snapshot_id") if (value := getattr(args, name)) is not None}
+    if refused := scope.keys() - accepted:
+        raise SystemExit(f"leadline: {args.name} cannot be narrowed by {' or '.join(sorted(refused))}")
+    dates = {"as_of": as_of, "run_time": datetime.combine(args.as_of, time()) if args.as_of else utc_now()}
+    result = chosen(spark, args.tables, **scope, **{name: dates[name] for name in dates.keys() & accepted})
     if args.save_as:
         result.write.format(args.format).option("header", True).save(args.save_as)
     else:
@@ -163,8 +170,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(compact, "--warehouse")
     add(check, "--warehouse")
 
-    querying = add(query, "--tables")
+    querying = add(query, "--tables", "--as-of")
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
+    querying.add_argument("--repo-name", help="narrow a standard report to one repository")
+    querying.add_argument("--snapshot-id", type=int, help="narrow a branch count to one snapshot")
     querying.add_argument("--save-as", help="a new folder for the whole result")
     querying.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
 
@@ -180,8 +189,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    with temporary_steps(spark):
-        return args.job(spark, args) or 0
+    try:
+        with temporary_steps(spark):
+            return args.job(spark, args) or 0
+    except (OSError, ConcurrentWriteError) as error:
+        raise SystemExit(f"leadline: {error}") from None
 
 
 def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Store:

@@ -29,7 +29,11 @@ _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs run best under. No result depends on them."""
     builder = SparkSession.builder.appName("leadline").config(map=SESSION_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(SHUFFLE_PARTITIONS_SETTING):
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, context.defaultParallelism)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:

@@ -156,9 +156,9 @@ def annotated_tag_peel(spark: SparkSession, folder: str) -> DataFrame:
     return objects.peel_tags(read_table(spark, folder, GIT_OBJECTS))
 
 
-def history_quality(spark: SparkSession, folder: str, scanned_at: datetime = RUN_TIME) -> DataFrame:
+def history_quality(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Missing dates, wrong clocks and shallow history per repository."""
-    return quality.history_quality(read_table(spark, folder, COMMIT_LOG), scanned_at)
+    return quality.history_quality(read_table(spark, folder, COMMIT_LOG), run_time)
 
 
 def fork_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadline.cluster import scratch_folder
 from leadline.models import branch_idle, clusters, forecast, release_chance
+from leadline.plans.common import AS_OF
 from leadline.schemas import BRANCHES, COMMITS, RELEASES, SNAPSHOTS
 from leadline.sources.tables import read_table, read_tables
 
 
-def release_chance_model(
-    spark: SparkSession,
-    folder: str,
-    train_before: date = date(2024, 12, 1),
-    start: date = date(2025, 1, 1),
-    end: date = date(2025, 4, 1),
-) -> DataFrame:
-    """The chance of a release within 30 days, for the commits of a period after the training data."""
+def release_chance_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The chance of a release within 30 days, for three months of commits whose outcome is known by ``as_of``.
+
+    Training stops a month before those, so that its outcomes were known when they were written.
+    """
+    train_before, start, end = (shift_month(as_of, months) for months in (-6, -5, -2))
     commits, releases = read_tables(spark, folder, COMMITS, RELEASES)
     days, model_path = release_chance.repo_days(commits, releases), scratch_folder(spark, "release-chance-model")
     release_chance.train(days, train_before, model_path)
@@ -32,9 +31,9 @@ def branch_idle_model(spark: SparkSession, folder: str) -> DataFrame:
     return branch_idle.score(observations, model_path)
 
 
-def released_commits_forecast(spark: SparkSession, folder: str, first_month: date = date(2025, 3, 1)) -> DataFrame:
-    """Each repository's released commits for three months, as forecast at their start."""
-    return forecast.forecast_released_commits(read_table(spark, folder, COMMITS), first_month)
+def released_commits_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each repository's released commits in the three full months before ``as_of``, as forecast at their start."""
+    return forecast.forecast_released_commits(read_table(spark, folder, COMMITS), shift_month(as_of, -3))
 
 
 def repo_delivery_clusters(spark: SparkSession, folder: str) -> DataFrame:

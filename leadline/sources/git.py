@@ -4,6 +4,7 @@ Git only lists and reads objects; Spark parses them and walks the graph. A large
 read by many tasks. Executors need the ``git`` program and the mirrors at the same path.
 """
 
+import os
 from functools import cached_property
 
 from pyspark import cloudpickle
@@ -31,18 +32,18 @@ class MirrorScan:
     """
 
     def __init__(self, manifest: DataFrame, root: str = ""):
-        self._tasks = task_count(manifest.sparkSession)
+        self._tasks, root = task_count(manifest.sparkSession), os.path.abspath(root)
         checked = self._spread(manifest).mapInArrow(
             lambda batches: git_cli.check_folders(batches, root), "repo_name string, git_dir string, problem string"
         )
         self._folders = materialize(checked)
 
     def found(self) -> DataFrame:
-        """The mirrors that exist, empty ones included."""
+        """The mirrors that Git can open, empty ones included."""
         return self._folders.where(F.col("problem").isNull()).drop("problem")
 
     def missing(self) -> DataFrame:
-        """The other mirrors, as rows for the rejects table."""
+        """The absent and unreadable mirrors, as rows for the rejects table."""
         return self._folders.where(F.col("problem").isNotNull()).select(
             "repo_name",
             F.lit("mirror").alias("item_kind"),

@@ -59,8 +59,8 @@ def read_commits(wanted: Batches) -> Batches:
 def _problem(folder: str) -> str | None:
     if not os.path.isdir(folder):
         return "missing_directory"
-    is_repository = all(os.path.exists(os.path.join(folder, part)) for part in ("HEAD", "objects", "refs"))
-    return None if is_repository else "not_a_repository"
+    probe = _git(folder, "for-each-ref", "--count=1", "--format=%(refname)")
+    return "unreadable" if subprocess.run(probe, stdin=subprocess.DEVNULL, capture_output=True).returncode else None
 
 
 def _git(git_dir: str, *arguments: str) -> list[str]:

@@ -74,7 +74,7 @@ def test_a_scan_in_small_shards_gives_back_what_went_in(spark, tmp_path, mirror,
     scan = MirrorScan(frame(spark, MIRRORS, MANIFEST), str(tmp_path))
     assert rows_of(scan.found(), "repo_name") == [("demo",), ("empty",)]
     problems = dict(rows_of(scan.missing(), "repo_name", "reason"))
-    assert problems == {"lost": "missing_directory", "stray": "not_a_repository"}
+    assert problems == {"lost": "missing_directory", "stray": "unreadable"}
     assert rows_of(scan.refs()) == in_order(("demo", name, *ids) for name, ids in mirror.refs.items())
     assert rows_of(scan.commit_log()) == in_order(
         (repo, mirror.ids[name], time, [mirror.ids[parent] for parent in parents])
@@ -91,7 +91,7 @@ def test_from_mirrors_to_reports(spark, tmp_path, mirror):
         ("demo", 1, 2, 3, 7, 5, 2),
         ("empty", 0, 0, 0, 0, 0, None),
     ]
-    assert rows_of(warehouse.read(REJECTS), "reason") == [("missing_directory",), ("no_commit",), ("not_a_repository",)]
+    assert rows_of(warehouse.read(REJECTS), "reason") == [("missing_directory",), ("no_commit",), ("unreadable",)]
     assert leadline("check", warehouse=places["warehouse"]) == 0
 
     leadline("query", "lead_time_by_month", tables=places["warehouse"], save_as=tmp_path / "result", format="csv")
@@ -99,6 +99,13 @@ def test_from_mirrors_to_reports(spark, tmp_path, mirror):
     assert rows_of(saved) == [("demo", 1, 5, 4), ("demo", 3, 2, -1)]
 
 
+def test_mistakes_on_the_command_line_get_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no table commits"):
+        leadline("query", "lead_time_by_month", tables=tmp_path)
+    with pytest.raises(SystemExit, match="cannot be narrowed by snapshot_id"):
+        leadline("query", "lead_time_by_month", tables=tmp_path, snapshot_id=1)
+
+
 def test_scanning_first_stores_the_same_releases_as_exporting_directly(spark, tmp_path, mirror):
     source = {"manifest": tmp_path / "manifest.csv", "mirror_root": tmp_path}
     leadline("export-mirrors", "--skip-commits", warehouse=tmp_path / "direct", **source)

@@ -23,7 +23,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -68,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -78,21 +78,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     A checkpoint keeps its plan's estimate, which the self-joins of a loop square until planning stalls.
     The table is read back in ``spark``, by default the session of the rows.
     """
-    spark, steps = spark or rows.sparkSession, _steps_folder.get()
-    path = f"{steps}/{uuid.uuid4().hex}" if steps else scratch_folder(spark, "step")
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialized inside this block when it ends, for work that has saved its results by then."""
+    """Remove the scratch folders of this block when it ends, for work that has saved its results by then."""
     with SharedPath(spark, shared_folder(spark)).temporary_folder() as folder:
-        outer = _steps_folder.set(str(folder))
+        outer = _temporary_folder.set(str(folder))
         try:
             yield
         finally:
-            _steps_folder.reset(outer)
+            _temporary_folder.reset(outer)
 
 
 def run_together(spark: SparkSession, action: Callable, items: Sequence) -> list:

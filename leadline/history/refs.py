@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize
 from leadline.functions.ref_names import RELEASE_PATTERN, is_branch, is_release, is_tag, ref_kind
 from leadline.functions.times import stored_time
-from leadline.operators.joins import join_lookup
+from leadline.operators.joins import join_lookup, narrowed
 from leadline.operators.ordering import with_row_number
 from leadline.schemas import COMMIT_KEY
 
@@ -16,11 +16,19 @@ def select_refs(refs: DataFrame, wanted: Column) -> DataFrame:
 
 
 def with_commit_time(refs: DataFrame, commit_log: DataFrame) -> DataFrame:
-    """Add ``commit_known`` and the commit's ``author_ts``, which is null if it is unknown or undated."""
+    """Add ``commit_known`` and the commit's ``author_ts``, which is null if it is unknown or undated.
+
+    The commits that refs point at are picked out by an aggregation, not a join, so that the commit log
+    is shuffled once and neither a much-repeated commit nor a much-tagged one overloads a task.
+    """
+    wanted = refs.select(*COMMIT_KEY, F.lit(True).alias("is_wanted"))
+    known = narrowed(commit_log, wanted, COMMIT_KEY).select(*COMMIT_KEY, "author_ts", F.lit(True).alias("commit_known"))
     times = (
-        commit_log.join(refs.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
+        known.unionByName(wanted, allowMissingColumns=True)
         .groupBy(*COMMIT_KEY)
-        .agg(F.lit(True).alias("commit_known"), F.max("author_ts").alias("author_ts"))
+        .agg(*[F.max(name).alias(name) for name in ("commit_known", "author_ts", "is_wanted")])
+        .where("is_wanted")
+        .drop("is_wanted")
     )
     return join_lookup(refs.distinct(), times, COMMIT_KEY, "left").fillna({"commit_known": False})
 

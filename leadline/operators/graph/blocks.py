@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from leadline.cluster import materialize
+from leadline.cluster import materialize, task_count
 from leadline.operators.graph import kernels
 from leadline.operators.joins import join_lookup
 from leadline.schemas import COMMIT_KEY
@@ -17,6 +17,8 @@ from leadline.schemas import COMMIT_KEY
 BLOCK_ROWS_SETTING = "spark.leadline.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 
+MAX_BROADCAST_NAMES = 200_000
+
 GRAPH_COLUMNS = [*COMMIT_KEY, "parents", "author_ts"]
 PLACEMENT_COLUMNS = ["block", "is_entry"]
 
@@ -30,11 +32,13 @@ class Graph:
 
     ``packed`` has the repositories that fit in a block, each with its ``block``. ``large`` has the
     others, if there are any. Once cut, they too have a ``block``, and ``is_entry`` marks the commits
-    that have a child in another block. ``largest`` is the greatest number of rows of one repository.
+    that have a child in another block. ``large_rows`` is about their number of rows, and ``largest``
+    that of the largest repository.
     """
 
     packed: DataFrame
     large: DataFrame | None
+    large_rows: int
     largest: int
 
     @classmethod
@@ -46,19 +50,21 @@ class Graph:
     def by_size(cls, rows: DataFrame) -> "Graph":
         """Count each repository's rows and part them accordingly, without cutting the large ones yet."""
         limit = _block_rows(rows)
-        sizes, is_large = rows.groupBy("repo_name").count(), F.col("count") > limit
-        small_rows, largest = sizes.agg(F.sum(F.when(~is_large, F.col("count"))), F.max("count")).fillna(0).first()
+        sizes, size = rows.groupBy("repo_name").count(), F.col("count")
+        is_large = size > limit
+        totals = sizes.agg(F.sum(size), F.sum(F.when(is_large, size)), F.count_if(is_large), F.max(size))
+        all_rows, large_rows, large_repos, largest = totals.fillna(0).first()
         large = None
-        if largest > limit:
+        if large_repos:
             names = materialize(sizes.where(is_large).select("repo_name"))
-            rows, large = [join_lookup(rows, names, ["repo_name"], how) for how in ("left_anti", "left_semi")]
-        blocks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, 2 * small_rows // limit)
+            rows, large = [_by_name(rows, names, large_repos, how) for how in ("left_anti", "left_semi")]
+        blocks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, 2 * (all_rows - large_rows) // limit)
         packed = rows.withColumn("block", F.pmod(F.xxhash64("repo_name"), F.lit(blocks))).repartition("block")
-        return cls(packed, large, largest)
+        return cls(packed, large, large_rows, largest)
 
     def cut(self, *order: str) -> "Graph":
         """Cut the large repositories into consecutive stretches of ``order``, bounded even if all values are equal."""
-        return self if self.large is None else replace(self, large=_cut(self.large, order))
+        return self if self.large is None else replace(self, large=_cut(self.large, order, self.large_rows))
 
     def merge_rows(self, *aggregates: Column) -> "Graph":
         """Aggregate to one row per commit. For packed repositories this needs no shuffle of its own."""
@@ -98,13 +104,21 @@ def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def _by_name(rows: DataFrame, names: DataFrame, count: int, how: str) -> DataFrame:
+    if count <= MAX_BROADCAST_NAMES:
+        return rows.join(F.broadcast(names), "repo_name", how)
+    return join_lookup(rows, names, ["repo_name"], how)
+
+
 def _placement(part: DataFrame) -> list[str]:
     return [column for column in PLACEMENT_COLUMNS if column in part.columns]
 
 
-def _cut(commits: DataFrame, order: tuple[str, ...]) -> DataFrame:
+def _cut(commits: DataFrame, order: tuple[str, ...], rows: int) -> DataFrame:
+    """A block ends with its partition, and tiny blocks hardly contract, so a partition gets a quarter block or more."""
     position, size = ["repo_name", *order, "commit_hash"], _block_rows(commits)
-    ordered = commits.repartitionByRange(*position).sortWithinPartitions(*position)
+    partitions = min(task_count(commits.sparkSession), 4 * rows // size)
+    ordered = commits.repartitionByRange(partitions, *position).sortWithinPartitions(*position)
     ordered = ordered.withColumns({"block": F.monotonically_increasing_id(), "exits": F.col("parents")})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""A join that spreads hot keys over many tasks."""
+"""Joins that spread hot keys over many tasks and spare large tables a shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     return _salted_join(rows, lookup, keys, how)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """At least the rows of ``table`` with the ``wanted`` keys. A few keys filter a large table without a shuffle."""
+    wanted = wanted.select(*keys)
+    return table.join(wanted, keys, "left_semi") if not fits_broadcast(table) and fits_broadcast(wanted) else table
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A hot key gets salts in proportion to its rows, and only its lookup rows are repeated for each."""
+    """A hot key gets salts in proportion to its rows, and only its lookup rows are repeated for each.
+
+    A row's salt comes from its values and its partition, so that copies spread too and a retry repeats it.
+    """
     rows_per_salt = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     hot_keys = (
         rows.groupBy(F.xxhash64(*keys).alias("_key"))
@@ -36,7 +45,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.when(salts > 1, F.pmod(F.xxhash64(*rows.columns), salts)).otherwise(0)
+    one_salt = F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left, right = (
         side.withColumn("_key", F.xxhash64(*keys))

@@ -49,6 +49,8 @@ def _with_carry(sliced: DataFrame, keys: list[str], value: Column, combine: Call
 
     At most one group continues into each slice, so there are fewer carries than partitions.
     """
+    if len(sliced.inputFiles()) == 1:
+        return sliced.withColumn("_carry", F.lit(None))
     group = keys or ["_everything"]
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (

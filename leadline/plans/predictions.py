@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadline.cluster import scratch_folder
+from leadline.functions.times import shift_month
 from leadline.models import branch_idle, clusters, forecast, release_chance
 from leadline.plans.common import AS_OF
 from leadline.schemas import BRANCHES, COMMITS, RELEASES, SNAPSHOTS

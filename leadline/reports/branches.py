@@ -11,7 +11,7 @@ from leadline.cluster import materialize
 from leadline.functions.measures import is_released
 from leadline.functions.ref_names import branch_prefix
 from leadline.functions.times import midnights_between
-from leadline.operators.joins import join_lookup
+from leadline.operators.joins import join_lookup, narrowed
 from leadline.operators.ordering import with_row_number
 from leadline.operators.runs import consecutive_runs
 from leadline.schemas import COMMIT_KEY, SNAPSHOT_KEY
@@ -35,17 +35,17 @@ def on_timeline(branches: DataFrame, timeline: DataFrame) -> DataFrame:
     return join_lookup(branches, timeline.select(*SNAPSHOT_KEY, "position"), SNAPSHOT_KEY)
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each repository's snapshot with the highest id."""
-    return snapshots.groupBy("repo_name").agg(
+def latest_tips(snapshots: DataFrame, branches: DataFrame, commits: DataFrame) -> DataFrame:
+    """The branch rows of each repository's snapshot with the highest id, with its time and their tips' times.
+
+    ``commit_timestamp`` is null for an unknown tip.
+    """
+    latest = snapshots.groupBy("repo_name").agg(
         F.max("snapshot_id").alias("snapshot_id"),
         F.max_by("snapshot_timestamp", "snapshot_id").alias("snapshot_timestamp"),
     )
-
-
-def latest_branches(snapshots: DataFrame, branches: DataFrame) -> DataFrame:
-    """The branch rows of each repository's latest snapshot, with its time."""
-    return join_lookup(branches, latest_snapshots(snapshots), SNAPSHOT_KEY)
+    current = materialize(join_lookup(branches, latest, SNAPSHOT_KEY))
+    return join_lookup(current, narrowed(commits, current, COMMIT_KEY), COMMIT_KEY, "left")
 
 
 def branch_churn(snapshots: DataFrame, branches: DataFrame) -> DataFrame:
@@ -106,8 +106,7 @@ def branch_lifetimes(snapshots: DataFrame, branches: DataFrame) -> DataFrame:
 def stale_branches(snapshots: DataFrame, branches: DataFrame, commits: DataFrame, min_idle_days: int = 90) -> DataFrame:
     """Long untouched branches of the latest filled snapshot. Those with a released tip are safe to delete."""
     idle = (
-        latest_branches(filled_snapshots(snapshots, branches), branches)
-        .join(commits, COMMIT_KEY)
+        latest_tips(filled_snapshots(snapshots, branches), branches, commits)
         .select(
             "repo_name",
             "branch_name",
@@ -123,17 +122,26 @@ def stale_branches(snapshots: DataFrame, branches: DataFrame, commits: DataFrame
 
 def branch_status_at_snapshot(snapshots: DataFrame, branches: DataFrame, commits: DataFrame) -> DataFrame:
     """Each snapshot's branches, judged by what had been released at that time rather than today."""
-    tips = join_lookup(branches, snapshots, SNAPSHOT_KEY).join(commits, COMMIT_KEY, "left")
-    later, known = F.col("release_timestamp") > F.col("snapshot_timestamp"), F.col("commit_timestamp").isNotNull()
+    tips = (
+        join_lookup(branches.drop("branch_name"), commits, COMMIT_KEY, "left")
+        .groupBy(*SNAPSHOT_KEY, F.isnotnull("commit_timestamp").alias("known"), "release_timestamp")
+        .count()
+    )
+    later, known, count = F.col("release_timestamp") > F.col("snapshot_timestamp"), F.col("known"), F.col("count")
     states = {
         "released_then": ~later,
         "released_later": later,
         "unreleased": known & ~is_released(),
         "unknown_tips": ~known,
     }
-    counts = tips.groupBy(*SNAPSHOT_KEY).agg(
-        *[F.count_if(state).alias(name) for name, state in states.items()],
-        F.avg(F.when(later, midnights_between("snapshot_timestamp", "release_timestamp"))).alias("mean_wait_days"),
+    days_waited = F.sum(F.when(later, count * midnights_between("snapshot_timestamp", "release_timestamp")))
+    counts = (
+        join_lookup(tips, snapshots, SNAPSHOT_KEY)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            *[F.sum(F.when(state, count)).alias(name) for name, state in states.items()],
+            (days_waited / F.sum(F.when(later, count))).alias("mean_wait_days"),
+        )
     )
     return snapshots.join(counts, SNAPSHOT_KEY, "left").fillna(0, list(states))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadline.functions.measures import is_released, lead_days, whole_mean
 from leadline.functions.times import each_month, in_months, month_label, month_of, trailing_year, utc_now
+from leadline.operators.joins import join_lookup
 from leadline.schemas import BRANCHES, COMMIT_KEY, COMMITS, SNAPSHOT_KEY
 
 
@@ -25,7 +26,7 @@ def commit_lead_time(commits: DataFrame) -> DataFrame:
 
 def branch_tip_status(branches: DataFrame, commits: DataFrame) -> DataFrame:
     """Every snapshotted branch with today's release state of its tip. Unknown tips drop out."""
-    tips = branches.join(commits, COMMIT_KEY)
+    tips = join_lookup(branches, commits, COMMIT_KEY)
     return tips.select(*BRANCHES.columns, *COMMITS.values, is_released().alias("tip_released"))
 
 
@@ -104,8 +105,8 @@ def _per_trailing_month(
 
 
 def _count_tips(snapshots: DataFrame, branches: DataFrame, tips: DataFrame, scope: dict, name: str) -> DataFrame:
-    wanted_tips = _narrow(tips, {"repo_name": scope["repo_name"]})
-    matching = _narrow(branches, scope).join(wanted_tips, COMMIT_KEY, "left_semi")
+    wanted_tips = _narrow(tips, {"repo_name": scope["repo_name"]}).select(*COMMIT_KEY)
+    matching = join_lookup(_narrow(branches, scope).drop("branch_name"), wanted_tips, COMMIT_KEY, "left_semi")
     counts = matching.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias(name))
     return _subjects(snapshots, scope).join(counts, SNAPSHOT_KEY, "left").fillna(0, [name])
 

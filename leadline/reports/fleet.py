@@ -10,8 +10,8 @@ from leadline.functions.measures import is_released, lead_days, whole_mean
 from leadline.functions.times import day_of, in_period, seconds_between, shift_month, wall_clock
 from leadline.operators.joins import join_lookup
 from leadline.operators.ordering import with_previous, with_running_total
-from leadline.reports.branches import latest_branches
-from leadline.schemas import COMMIT_KEY, SNAPSHOT_KEY
+from leadline.reports.branches import latest_tips
+from leadline.schemas import SNAPSHOT_KEY
 
 # 2^14 registers: about 8 KB per sketch and a standard error below 1 percent.
 SKETCH_PRECISION = 14
@@ -29,8 +29,8 @@ def repo_scorecard(
         F.count_if(~is_released()).alias("unreleased_commits"),
     )
     branch_counts = (
-        latest_branches(snapshots, branches)
-        .join(commits.where(~is_released()), COMMIT_KEY, "left_semi")
+        latest_tips(snapshots, branches, commits.where(~is_released()))
+        .where(F.isnotnull("commit_timestamp"))
         .groupBy("repo_name")
         .agg(F.count("*").alias("unreleased_branches"))
     )
@@ -69,8 +69,8 @@ def snapshot_health(
         )
     )
     unknown = (
-        latest_branches(snapshots, branches)
-        .join(commits, COMMIT_KEY, "left_anti")
+        latest_tips(snapshots, branches, commits)
+        .where(F.isnull("commit_timestamp"))
         .groupBy("repo_name")
         .agg(F.count("*").alias("unknown_tips"))
     )

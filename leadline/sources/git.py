@@ -62,7 +62,7 @@ class MirrorScan:
     def all_commits(self) -> DataFrame:
         """Every commit object of the mirrors that have refs, dangling ones too. Rows may repeat."""
         with_refs = self._spread(self._listed_refs.select(*MIRRORS.columns).distinct())
-        return self._read(with_refs.mapInArrow(git_cli.list_object_ids, SHARDED_IDS))
+        return self._read(materialize(with_refs.mapInArrow(git_cli.list_object_ids, SHARDED_IDS)))
 
     def commit_log(self) -> DataFrame:
         """Each commit that some ref reaches, once."""
@@ -79,6 +79,7 @@ class MirrorScan:
         return MIRRORS.conform(mirrors).repartition(self._tasks, "repo_name")
 
     def _read(self, ids: DataFrame) -> DataFrame:
+        """The ``ids`` must be materialized: listed again after a lost task, they could fall into other shards."""
         shards = ids.repartition(self._tasks, "git_dir", "shard").sortWithinPartitions("git_dir", "shard")
         objects = shards.select(*MIRRORS.columns, "commit_hash").mapInArrow(git_cli.read_commits, GIT_OBJECTS.schema)
         return materialize(parse_commits(objects))

@@ -9,6 +9,7 @@ tables can be opened as a store.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -18,7 +19,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.cluster import fits_broadcast, run_together
+from leadline.cluster import run_together
+from leadline.operators.joins import narrowed
 from leadline.operators.merging import changed_rows
 from leadline.schemas import Table
 from leadline.sources.files import SharedPath
@@ -66,6 +68,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        self._committing = threading.Lock()
         self._root = SharedPath(spark, location)
         self._log = self._root / "_versions"
         self.location = str(self._root)
@@ -88,9 +91,12 @@ class Store:
         plain = self._root / f"{table.name}.parquet"
         return Folders((str(plain),)) if plain.exists() else Folders()
 
+    def has(self, table: Table) -> bool:
+        return bool(self.folders(table).base)
+
     def require(self, *tables: Table) -> "Store":
         """This store, if it has the tables. A mistyped location then fails instead of reading as empty."""
-        if missing := [table.name for table in tables if not self.folders(table).base]:
+        if missing := [table.name for table in tables if not self.has(table)]:
             raise FileNotFoundError(f"{self.location} has no table {', '.join(missing)}")
         return self
 
@@ -111,11 +117,13 @@ class Store:
 
     def inserting(self, table: Table, rows: DataFrame) -> Change:
         """The change that adds the ``rows`` whose keys are new and leaves stored rows alone."""
-        return Change("append", table, rows.join(self._read_for(table, rows), table.key, "left_anti"))
+        stored = narrowed(self.read(table), rows, table.key)
+        return Change("append", table, rows.join(stored, table.key, "left_anti"))
 
     def merging(self, table: Table, rows: DataFrame) -> Change:
         """The change that inserts or overwrites ``rows`` by key. Rows already stored are not rewritten."""
-        return Change("upsert", table, changed_rows(table.conform(rows), self._read_for(table, rows), table.key))
+        stored = narrowed(self.read(table), rows, table.key)
+        return Change("upsert", table, changed_rows(table.conform(rows), stored, table.key))
 
     def adopt(self, source: "Store", *tables: Table) -> None:
         """Start these tables as copies of those in ``source``, sharing their files without touching them."""
@@ -123,7 +131,8 @@ class Store:
         self.publish({table.name: source.folders(table) for table in tables})
 
     def commit(self, changes: Iterable[Change], progress: dict[str, int] | None = None) -> None:
-        self.publish(self.stage(changes), progress)
+        with self._committing:
+            self.publish(self.stage(changes), progress)
 
     def stage(self, changes: Iterable[Change]) -> dict[str, Folders]:
         """Write the changes without showing them. A table takes one change, or several appends."""
@@ -162,13 +171,6 @@ class Store:
 
         return Folders(**{role: tuple(map(resolve, paths)) for role, paths in listed.items()})
 
-    def _read_for(self, table: Table, rows: DataFrame) -> DataFrame:
-        """At least the stored rows with the keys of ``rows``. A few keys filter a large table without shuffling it."""
-        stored, keys = self.read(table), rows.select(*table.key)
-        if fits_broadcast(stored) or not fits_broadcast(keys):
-            return stored
-        return stored.join(keys, table.key, "left_semi")
-
     def _patch(self, table: Table) -> DataFrame:
         """The last word that the patches have on each key, with ``_removed``."""
         paths = self.folders(table).patches

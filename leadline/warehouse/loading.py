@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.cluster import materialize
+from leadline.functions.ref_names import is_branch
 from leadline.functions.times import stored_time, wall_clock
 from leadline.history.attribution import parent_edges
 from leadline.operators.joins import join_lookup
@@ -56,7 +57,7 @@ def append_branches(store: Store, listed_refs: DataFrame, snapshots: DataFrame)
 
 def branches_by_snapshot(listed_refs: DataFrame, snapshots: DataFrame) -> Screened:
     """Branch rows for listed refs. A listing has no snapshot when its repository is not registered."""
-    with_ids = join_lookup(listed_refs, snapshots, LISTING_KEY, "left")
+    with_ids = join_lookup(listed_refs.where(is_branch()), snapshots, LISTING_KEY, "left")
     return screen_branches(with_ids, unregistered_repo=F.col("snapshot_id").isNull())
 
 

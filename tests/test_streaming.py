@@ -99,6 +99,12 @@ def test_a_batch_that_fails_counts_once_when_it_is_delivered_again(job, monkeypa
     assert job.rows(REJECTS) == [("demo", "commit", "U", "undated")]
 
 
+def test_a_job_refuses_to_start_over_on_tables_that_it_has_already_filled(spark, job):
+    Store(spark, f"{job.folder}/out").commit([], progress={"commit_ingest": 5})
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        job.deliver(COMMIT_LOG, demo.commit_rows()).run("commits")
+
+
 def test_refs_and_commits_meet_whichever_comes_first(job):
     a, b = demo.commit_rows()[:2]
     job.deliver(REFS, demo.ref_rows({MAIN: "B"})).deliver(COMMIT_LOG, [a, ("fork", *b[1:])]).run("dated-refs")

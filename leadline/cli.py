@@ -65,7 +65,8 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export Git mirrors into the warehouse and publish the five reports."""
-    warehouse, output = Store(spark, args.warehouse), Store(spark, args.output)
+    warehouse = Store(spark, args.warehouse)
+    output = Store(spark, args.output)
     manifest = _read_file(spark, args.manifest, MIRRORS)
     publishing.report_on_mirrors(warehouse, output, manifest, args.mirror_root, args.run_time, _export_options(args))
 
@@ -107,7 +108,8 @@ def copy_to_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def change_repos(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out requests to delete repositories, and then those to rename them."""
-    warehouse, requests = _existing_warehouse(spark, args), _read_file(spark, args.requests, REPO_CHANGES)
+    warehouse = _existing_warehouse(spark, args)
+    requests = _read_file(spark, args.requests, REPO_CHANGES)
     maintenance.delete_repos(warehouse, requests)
     maintenance.rename_repos(warehouse, requests)
 
@@ -126,7 +128,8 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and write its result or show the first rows."""
-    chosen, as_of = QUERIES[args.name], args.as_of or utc_now().date()
+    chosen = QUERIES[args.name]
+    as_of = args.as_of or utc_now().date()
     accepted = inspect.signature(chosen).parameters
     scope = {name: value for name in ("repo_name", "snapshot_id") if (value := getattr(args, name)) is not None}
     if refused := scope.keys() - accepted:

@@ -26,7 +26,8 @@ def history_quality(commit_log: DataFrame, scanned_at: datetime) -> DataFrame:
     )
     links = commits.select(*COMMIT_KEY, "author_ts", F.explode("parents").alias("parent"))
     parents = commits.select("repo_name", F.col("commit_hash").alias("parent"), F.struct("author_ts").alias("found"))
-    shallow, backdated = F.col("found").isNull(), F.col("author_ts") < F.col("found.author_ts")
+    shallow = F.col("found").isNull()
+    backdated = F.col("author_ts") < F.col("found.author_ts")
     inherited = (
         join_lookup(links, parents, ["repo_name", "parent"], "left")
         .where(shallow | backdated)

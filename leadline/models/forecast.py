@@ -75,7 +75,8 @@ def _monthly_flows(commits: DataFrame, first: date, last: date) -> DataFrame:
 
 def _features() -> list[Column]:
     levels = [F.col(f"{flow}_{length}") for flow in ("written", "released") for length in LOOK_BACK_MONTHS]
-    waiting, is_next = F.log1p("waiting"), F.col("ahead") == 0
+    waiting = F.log1p("waiting")
+    is_next = F.col("ahead") == 0
     return [
         *levels,
         waiting,

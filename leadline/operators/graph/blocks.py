@@ -50,7 +50,8 @@ class Graph:
     def by_size(cls, rows: DataFrame) -> "Graph":
         """Count each repository's rows and part them accordingly, without cutting the large ones yet."""
         limit = _block_rows(rows)
-        sizes, size = rows.groupBy("repo_name").count(), F.col("count")
+        sizes = rows.groupBy("repo_name").count()
+        size = F.col("count")
         is_large = size > limit
         totals = sizes.agg(F.sum(size), F.sum(F.when(is_large, size)), F.count_if(is_large), F.max(size))
         all_rows, large_rows, large_repos, largest = totals.fillna(0).first()
@@ -116,7 +117,8 @@ def _placement(part: DataFrame) -> list[str]:
 
 def _cut(commits: DataFrame, order: tuple[str, ...], rows: int) -> DataFrame:
     """A block ends with its partition, and tiny blocks hardly contract, so a partition gets a quarter block or more."""
-    position, size = ["repo_name", *order, "commit_hash"], _block_rows(commits)
+    position = ["repo_name", *order, "commit_hash"]
+    size = _block_rows(commits)
     partitions = min(task_count(commits.sparkSession), 4 * rows // size)
     ordered = commits.repartitionByRange(partitions, *position).sortWithinPartitions(*position)
     ordered = ordered.withColumns({"block": F.monotonically_increasing_id(), "exits": F.col("parents")})

@@ -8,7 +8,11 @@ import pyarrow.compute as pc
 
 
 class _Links:
-    """A block's parent links by row number. ``parent`` is -1 where a link leaves the block."""
+    """A block's parent links, as arrays with one element per link.
+
+    ``child`` and ``parent`` are row numbers; ``parent`` is -1 where the link leaves the block.
+    ``target`` numbers the distinct parents, whether they are inside or outside.
+    """
 
     def __init__(self, block: pa.Table):
         self.size = block.num_rows
@@ -52,8 +56,10 @@ class _Links:
             for parent in self.parents_of(row):
                 earlier = offered.get(parent, (0, parent))[0]
                 merged = earlier | bits
-                if merged != earlier:
-                    offered[parent] = (merged, leader if merged == bits else parent)
+                if merged == bits:
+                    offered[parent] = (bits, leader)
+                elif merged != earlier:
+                    offered[parent] = (merged, parent)
                 waiting[parent] -= 1
                 if not waiting[parent]:
                     ready.append(parent)
@@ -78,7 +84,8 @@ def cut_stretches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
 
 def spread_labels(block: pa.Table) -> pa.Table:
     """Give each commit the lowest ``label`` among itself and its descendants in the block."""
-    links, labels = _Links(block), block["label"].combine_chunks()
+    links = _Links(block)
+    labels = block["label"].combine_chunks()
     seeds = _rows_where(labels.is_valid())
     owner = [None] * links.size
     for seed in seeds[_sort_order(labels.take(seeds))].tolist():
@@ -94,9 +101,11 @@ def spread_labels(block: pa.Table) -> pa.Table:
 def jump_chains(block: pa.Table) -> pa.Table:
     """Extend each commit's chain by those of the first parents that it meets in the block."""
     links = _Links(block)
-    ahead, first = np.full(links.size, -1), links.first_parents()
+    ahead = np.full(links.size, -1)
+    first = links.first_parents()
     ahead[links.child[first]] = links.parent[first]
-    last, length = np.arange(links.size), block["chain_length"].to_numpy().copy()
+    last = np.arange(links.size)
+    length = block["chain_length"].to_numpy().copy()
     while (moving := np.flatnonzero(ahead >= 0)).size:
         met = ahead[moving]
         length[moving], last[moving], ahead[moving] = length[moving] + length[met], last[met], ahead[met]
@@ -109,8 +118,13 @@ def contract(block: pa.Table, weights: list[str]) -> pa.Table:
     links = _Links(block)
     leaders = links.leaders(_rows_where(block["is_entry"]))
     kept = np.flatnonzero(leaders == np.arange(links.size))
+
+    # A link to a follower is redundant: every entry that reaches it also reaches its leader.
     source = leaders[links.child]
-    needed = np.flatnonzero((source >= 0) & ((links.parent < 0) | (leaders[links.parent] == links.parent)))
+    leads_on = (links.parent < 0) | (leaders[links.parent] == links.parent)
+    needed = np.flatnonzero((source >= 0) & leads_on)
+
+    # Each leader lists a parent once, those that were first parents ahead of the others.
     needed = needed[np.unique(source[needed] << 32 | links.target[needed], return_index=True)[1]]
     needed = needed[np.lexsort([~links.first_parents()[needed], source[needed]])]
     offsets = np.searchsorted(source[needed], np.append(kept, links.size))
@@ -124,7 +138,8 @@ def contract(block: pa.Table, weights: list[str]) -> pa.Table:
 
 def contract_labelled(block: pa.Table) -> pa.Table:
     """The labelled leaders, and for each link that leaves the block a row that offers its label to the parent."""
-    block, links = spread_labels(block), _Links(block)
+    block = spread_labels(block)
+    links = _Links(block)
     leaving = np.flatnonzero(links.parent < 0)
     unknown = {name: pa.nulls(len(leaving), block[name].type) for name in ("parents", "author_ts")}
     offers = _replace(block.take(links.child[leaving]), commit_hash=links.parent_hash.take(leaving), **unknown)
@@ -133,7 +148,8 @@ def contract_labelled(block: pa.Table) -> pa.Table:
 
 def sum_histories(block: pa.Table, weights: list[str]) -> pa.Table:
     """For each ``is_tip`` commit, the weights summed over all that it reaches."""
-    links, tips = _Links(block), _rows_where(block["is_tip"])
+    links = _Links(block)
+    tips = _rows_where(block["is_tip"])
     sums = _sums_by_leader(block, links.leaders(tips), weights)
     # Sums are tallied per byte of the bit sets and its value, which serves eight tips at a time.
     tally = np.zeros((len(tips) // 8 + 1, 256, len(weights)), np.int64)
@@ -150,7 +166,8 @@ def sum_histories(block: pa.Table, weights: list[str]) -> pa.Table:
 
 def meet_base(block: pa.Table) -> pa.Table:
     """For each ``is_tip`` commit, the newest commits that it shares with the ``is_base`` commit."""
-    links, sources = _Links(block), _rows_where(pc.or_(block["is_tip"], block["is_base"]))
+    links = _Links(block)
+    sources = _rows_where(pc.or_(block["is_tip"], block["is_base"]))
     tips, bases = (_bits_of(block[flag].to_numpy()[sources]) for flag in ("is_tip", "is_base"))
     met_above, tip_rows, base_rows = {}, [], []
     for row, bits, _ in links.reached_from(sources):
@@ -205,7 +222,8 @@ def _set_bits(bits: int) -> np.ndarray:
 
 
 def _sums_by_leader(block: pa.Table, leaders: np.ndarray, weights: list[str]) -> np.ndarray:
-    sums, reached = np.zeros((block.num_rows, len(weights)), np.int64), leaders >= 0
+    sums = np.zeros((block.num_rows, len(weights)), np.int64)
+    reached = leaders >= 0
     for index, name in enumerate(weights):
         np.add.at(sums[:, index], leaders[reached], block[name].to_numpy()[reached])
     return sums

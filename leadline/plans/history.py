@@ -116,7 +116,8 @@ def attribution_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the attribution of each earliest listing, refresh it to the current refs and list what changed."""
     ref_scans, current, commit_log = read_tables(spark, folder, REF_SCANS, REFS, COMMIT_LOG)
     in_both = materialize(ref_scans.select("repo_name").distinct().intersect(current.select("repo_name").distinct()))
-    store, earliest = empty_store(spark), refs.edge_listing(refs.in_repos(ref_scans, in_both), latest=False)
+    store = empty_store(spark)
+    earliest = refs.edge_listing(refs.in_repos(ref_scans, in_both), latest=False)
     refresh_attribution(store, materialize(earliest), commit_log)
     return refresh_attribution(store, refs.in_repos(current, in_both), commit_log)
 

@@ -75,7 +75,8 @@ def branch_snapshot_append(
 def release_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current release tags into the catalogue, and say what became of every row."""
     store = copied_store(spark, folder, RELEASES)
-    before, incoming = store.read(RELEASES), screening.screen_releases(*read_tables(spark, folder, REFS, COMMIT_LOG))
+    before = store.read(RELEASES)
+    incoming = screening.screen_releases(*read_tables(spark, folder, REFS, COMMIT_LOG))
     store.commit(loading.upsert_releases(store, incoming))
     offered = incoming.accepted.select(*RELEASES.key, F.lit(True).alias("is_offered"))
     return (
@@ -166,7 +167,8 @@ def repo_rename_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_report_publish(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the five reports, and list them for the registered repositories as measures by period."""
-    warehouse, output = copied_store(spark, folder, REPOS, SNAPSHOTS, BRANCHES, COMMITS), empty_store(spark)
+    warehouse = copied_store(spark, folder, REPOS, SNAPSHOTS, BRANCHES, COMMITS)
+    output = empty_store(spark)
     publishing.publish_reports(warehouse, output, as_of)
     return publishing.published_measures(output)
 

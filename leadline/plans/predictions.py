@@ -19,7 +19,8 @@ def release_chance_model(spark: SparkSession, folder: str, as_of: date = AS_OF)
     """
     train_before, start, end = (shift_month(as_of, months) for months in (-6, -5, -2))
     commits, releases = read_tables(spark, folder, COMMITS, RELEASES)
-    days, model_path = release_chance.repo_days(commits, releases), scratch_folder(spark, "release-chance-model")
+    days = release_chance.repo_days(commits, releases)
+    model_path = scratch_folder(spark, "release-chance-model")
     release_chance.train(days, train_before, model_path)
     return release_chance.score(commits, days, start, end, model_path)
 

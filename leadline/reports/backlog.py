@@ -21,7 +21,8 @@ def leaves_backlog() -> Column:
 
 def backlog_by_month(commits: DataFrame, as_of: date) -> DataFrame:
     """Commits written, shipped and left waiting, for the month of ``as_of`` and the twelve before."""
-    opening, last = shift_month(as_of, -13), shift_month(as_of, 0)
+    opening = shift_month(as_of, -13)
+    last = shift_month(as_of, 0)
     moves = commits.select("repo_name", F.posexplode(F.array("commit_timestamp", leaves_backlog())).alias("out", "at"))
     monthly = (
         moves.where(F.col("at").isNotNull())

@@ -127,7 +127,9 @@ def branch_status_at_snapshot(snapshots: DataFrame, branches: DataFrame, commits
         .groupBy(*SNAPSHOT_KEY, F.isnotnull("commit_timestamp").alias("known"), "release_timestamp")
         .count()
     )
-    later, known, count = F.col("release_timestamp") > F.col("snapshot_timestamp"), F.col("known"), F.col("count")
+    later = F.col("release_timestamp") > F.col("snapshot_timestamp")
+    known = F.col("known")
+    count = F.col("count")
     states = {
         "released_then": ~later,
         "released_later": later,

@@ -94,7 +94,8 @@ def lead_time_trailing_year(
 def _per_trailing_month(
     repos: DataFrame, commits: DataFrame, as_of: date | None, repo_name: str | None, measure: Column
 ) -> DataFrame:
-    as_of, scope = as_of or utc_now().date(), {"repo_name": repo_name}
+    as_of = as_of or utc_now().date()
+    scope = {"repo_name": repo_name}
     monthly = (
         _narrow(commits, scope)
         .where(in_months("release_timestamp", *trailing_year(as_of)))

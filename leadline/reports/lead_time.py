@@ -74,7 +74,8 @@ def lead_time_rollup(commits: DataFrame) -> DataFrame:
 
 def lead_time_rolling(commits: DataFrame, as_of: date, window_months: int = 3) -> DataFrame:
     """A moving mean of lead time for the month of ``as_of`` and the twelve before, beside the prior year's."""
-    first, last = shift_month(as_of, -12), shift_month(as_of, 0)
+    first = shift_month(as_of, -12)
+    last = shift_month(as_of, 0)
     earliest = shift_month(first, -11 - window_months)
     monthly = (
         commit_lead_time(commits)

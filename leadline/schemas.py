@@ -16,7 +16,10 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, TIME, DATE, NUMBER = StringType(), TimestampNTZType(), DateType(), LongType()
+TEXT = StringType()
+TIME = TimestampNTZType()
+DATE = DateType()
+NUMBER = LongType()
 
 # What the warehouse's text and time columns can hold.
 MAX_TEXT_LENGTH = 100

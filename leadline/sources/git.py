@@ -32,7 +32,8 @@ class MirrorScan:
     """
 
     def __init__(self, manifest: DataFrame, root: str = ""):
-        self._tasks, root = task_count(manifest.sparkSession), os.path.abspath(root)
+        self._tasks = task_count(manifest.sparkSession)
+        root = os.path.abspath(root)
         checked = self._spread(manifest).mapInArrow(
             lambda batches: git_cli.check_folders(batches, root), "repo_name string, git_dir string, problem string"
         )

@@ -144,17 +144,21 @@ class Store:
 
     def publish(self, staged: dict[str, Folders], progress: dict[str, int] | None = None) -> None:
         """Show staged tables to readers, all at once."""
-        tables, progress = self._tables | staged, self.progress | (progress or {})
+        tables = self._tables | staged
+        progress = self.progress | (progress or {})
         state = {"tables": {name: self._relative(folders) for name, folders in tables.items()}, "progress": progress}
         try:
             self._version_file(self.version + 1).create_text(json.dumps(state, indent=1))
         except FileExistsError:
             raise ConcurrentWriteError(f"{self.location} has changed since version {self.version}") from None
-        self.version, self._tables, self.progress = self.version + 1, tables, progress
+        self.version = self.version + 1
+        self._tables = tables
+        self.progress = progress
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders left by older versions and stopped runs, for a retention policy to expire."""
-        home, current = self._root / table.name, self.folders(table)
+        home = self._root / table.name
+        current = self.folders(table)
         return sorted({f"{home}/{name}" for name in home.names()} - {*current.base, *current.patches})
 
     def _version_file(self, version: int) -> SharedPath:
@@ -181,18 +185,23 @@ class Store:
         return rows.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
 
     def _write(self, change: Change) -> Folders:
-        table, current = change.table, self.folders(change.table)
+        table = change.table
+        current = self.folders(change.table)
         path = f"{self.location}/{table.name}/{self.version + 1:010}-{uuid.uuid4().hex[:12]}"
-        rows, starts_afresh = table.conform(change.rows), change.kind == "replace" or not current.base
+        rows = table.conform(change.rows)
+        starts_afresh = change.kind == "replace" or not current.base
         if starts_afresh:
             written = Folders((path,))
         elif change.kind == "append" and not current.patches:
             written = Folders((*current.base, path))
         else:
-            rows, earlier = _as_patch(rows, change), current.patches
+            rows = _as_patch(rows, change)
+            earlier = current.patches
             if len(earlier) >= MAX_PATCHES:
-                rows, earlier = rows.unionByName(self._patch(table).join(rows, table.key, "left_anti")), ()
-            rows, written = rows.withColumn("_patch", F.lit(len(earlier))), Folders(current.base, (*earlier, path))
+                rows = rows.unionByName(self._patch(table).join(rows, table.key, "left_anti"))
+                earlier = ()
+            rows = rows.withColumn("_patch", F.lit(len(earlier)))
+            written = Folders(current.base, (*earlier, path))
         rows.write.parquet(path)
         return written if starts_afresh or not self.spark.read.schema(rows.schema).parquet(path).isEmpty() else current
 

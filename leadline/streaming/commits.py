@@ -78,7 +78,8 @@ def match_refs_to_commits(
     """
 
     def plan(batch: DataFrame) -> list[Change]:
-        waiting, known = store.read(WAITING_REFS), batch.where("is_known").select(*COMMIT_KEY, "author_ts", "is_known")
+        waiting = store.read(WAITING_REFS)
+        known = batch.where("is_known").select(*COMMIT_KEY, "author_ts", "is_known")
         new_refs = WAITING_REFS.conform(batch.where(F.col("is_new") & F.col("ref_name").isNotNull()))
         tried = join_lookup(new_refs.union(waiting), known, COMMIT_KEY, "left")
         matches = tried.where("is_known").withColumn("ref_kind", ref_kind(pattern=release_pattern))

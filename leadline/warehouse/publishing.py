@@ -98,7 +98,8 @@ def published_measures(output: Store) -> DataFrame:
         return registered.join(latest, "repo_name", "left").fillna(0)
 
     by_month = output.read(LEAD_TIME_BY_MONTH).join(registered, "repo_name", "left_semi")
-    current, month = F.lit("current"), F.format_string("%02d", "month")
+    current = F.lit("current")
+    month = F.format_string("%02d", "month")
     measures = {
         "active_branches": (at_latest_snapshot(ACTIVE_BRANCHES), current, "branches"),
         "inactive_branches": (at_latest_snapshot(INACTIVE_BRANCHES), current, "branches"),
@@ -171,12 +172,14 @@ def _screen_rows(rows: DataFrame, table: Table, earlier: dict[Table, Screened])
     """Of several rows with one key, one is copied and the key is reported. Databases ignore trailing spaces."""
     key = [F.rtrim(column) if column in table.columns_of(TEXT) else column for column in table.key]
     per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct(*table.columns)).alias("row"))
-    rows, faults = per_key.select("row.*", "copies"), column_faults(table)
+    rows = per_key.select("row.*", "copies")
+    faults = column_faults(table)
     if target := ENFORCED_PARENTS.get(table):
         copied = earlier[target].accepted.select(*target.key, F.lit(True).alias("has_target"))
         rows = join_lookup(rows, copied, target.key, "left")
         faults[f"not_in_{target.name}"] = F.col("has_target").isNull()
-    rows, name = materialize(rows), F.concat_ws(" ", *(table.key[1:] or table.key))
+    rows = materialize(rows)
+    name = F.concat_ws(" ", *(table.key[1:] or table.key))
     accepted, rejected = screen(rows, table.name, name, faults)
     repeated = screen(rows, table.name, name, {"duplicate_key": F.col("copies") > 1}).rejected
     return Screened(accepted, rejected.union(repeated))

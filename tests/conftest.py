@@ -10,14 +10,14 @@ from tests.odd_tables import odd_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session. It and its JVM are in different zones with daylight saving, which no result may show."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
             CHECKPOINT_SETTING: str(folder / "shared"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Berlin",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

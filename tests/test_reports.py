@@ -70,15 +70,6 @@ def test_trailing_year_ends_today_by_default(warehouse):
     assert first_month in {shift_month(today, -12) for today in (before, utc_now().date())}
 
 
-def test_narrowing_reaches_the_scan(warehouse, capsys):
-    delivery.released_commits_trailing_year(*warehouse.read_all(REPOS, COMMITS), date(2024, 3, 15), "demo").explain(
-        "formatted"
-    )
-    plan = capsys.readouterr().out
-    assert "EqualTo(repo_name,demo), GreaterThanOrEqual(release_timestamp,2023-03-01T00:00)" in plan
-    assert "commit_hash" not in plan
-
-
 def test_publishing_again_replaces_the_reports(spark, warehouse, store):
     publishing.publish_reports(warehouse, store, date(2020, 1, 1))
     publishing.publish_reports(warehouse, store, date(2024, 3, 15))

@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(kernels)
 class Graph:
     """Commits in two parts, which the operators treat differently and ``rows`` puts together again.
 
-    ``packed`` has the repositories that fit in a block, each with its ``block``. ``large`` has the
+    ``packed`` has the repositories that can share a block, each with its ``block``. ``large`` has the
     others, if there are any. Once cut, they too have a ``block``, and ``is_entry`` marks the commits
     that have a child in another block. ``large_rows`` is about their number of rows, and ``largest``
     that of the largest repository.
@@ -48,8 +48,11 @@ class Graph:
 
     @classmethod
     def by_size(cls, rows: DataFrame) -> "Graph":
-        """Count each repository's rows and part them accordingly, without cutting the large ones yet."""
-        limit = _block_rows(rows)
+        """Count each repository's rows and part them accordingly, without cutting the large ones yet.
+
+        Packed blocks are half full on average, which leaves room for a repository of half a block.
+        """
+        limit = _block_rows(rows) // 2
         sizes = rows.groupBy("repo_name").count()
         size = F.col("count")
         is_large = size > limit
@@ -59,7 +62,7 @@ class Graph:
         if large_repos:
             names = materialize(sizes.where(is_large).select("repo_name"))
             rows, large = [_by_name(rows, names, large_repos, how) for how in ("left_anti", "left_semi")]
-        blocks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, 2 * (all_rows - large_rows) // limit)
+        blocks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, (all_rows - large_rows) // limit)
         packed = rows.withColumn("block", F.pmod(F.xxhash64("repo_name"), F.lit(blocks))).repartition("block")
         return cls(packed, large, large_rows, largest)
 
@@ -116,10 +119,10 @@ def _placement(part: DataFrame) -> list[str]:
 
 
 def _cut(commits: DataFrame, order: tuple[str, ...], rows: int) -> DataFrame:
-    """A block ends with its partition, and tiny blocks hardly contract, so a partition gets a quarter block or more."""
+    """A block ends with its partition, and tiny blocks hardly contract, so none is cut below an eighth of full size."""
     position = ["repo_name", *order, "commit_hash"]
     size = _block_rows(commits)
-    partitions = min(task_count(commits.sparkSession), 4 * rows // size)
+    partitions = min(task_count(commits.sparkSession), 8 * rows // size)
     ordered = commits.repartitionByRange(partitions, *position).sortWithinPartitions(*position)
     ordered = ordered.withColumns({"block": F.monotonically_increasing_id(), "exits": F.col("parents")})
 

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import fits_broadcast
+from leadline.cluster import fits_broadcast, task_count
 
 HOT_KEY_ROWS_SETTING = "spark.leadline.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the
 # rows and is joined in the ordinary way.
 MAX_HOT_KEYS = 10_000
 
+# Enough salts to spread a key evenly over all tasks; more would only repeat its lookup rows.
+MAX_SALTS_PER_TASK = 4
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner or a left form.
@@ -44,7 +47,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         .orderBy(F.desc("_salts"), "_key")
         .limit(MAX_HOT_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS_PER_TASK * task_count(rows.sparkSession)))
     one_salt = F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left, right = (

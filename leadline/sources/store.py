@@ -151,9 +151,9 @@ class Store:
             self._version_file(self.version + 1).create_text(json.dumps(state, indent=1))
         except FileExistsError:
             raise ConcurrentWriteError(f"{self.location} has changed since version {self.version}") from None
-        self.version = self.version + 1
         self._tables = tables
         self.progress = progress
+        self.version += 1
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders left by older versions and stopped runs, for a retention policy to expire."""

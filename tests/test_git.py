@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from leadline.cli import main
-from leadline.schemas import MIRRORS, REJECTS, RELEASES, REPO_CHANGES, REPOS, WAREHOUSE_TABLES
+from leadline.schemas import MIRRORS, REF_SCANS, REJECTS, RELEASES, REPO_CHANGES, REPOS, WAREHOUSE_TABLES
 from leadline.sources import git_cli
 from leadline.sources.git import MirrorScan
 from leadline.sources.store import Store
@@ -99,6 +99,16 @@ def test_from_mirrors_to_reports(spark, tmp_path, mirror):
     assert rows_of(saved) == [("demo", 1, 5, 4), ("demo", 3, 2, -1)]
 
 
+def test_a_backfilled_warehouse_can_be_published_before_any_commit_is_loaded(spark, tmp_path):
+    frame(spark, REF_SCANS, demo.listing_rows("2024-03-14")).write.parquet(str(tmp_path / "ref_scans.parquet"))
+    demo.history(spark)[1].write.parquet(str(tmp_path / "commit_log.parquet"))
+    leadline("backfill", tables=tmp_path, warehouse=tmp_path / "warehouse")
+    leadline("publish", warehouse=tmp_path / "warehouse", output=tmp_path / "reports", as_of="2024-03-01")
+    output = Store(spark, str(tmp_path / "reports"))
+    assert rows_of(output.read(publishing.ACTIVE_BRANCHES)) == [("demo", 1, 0)]
+    assert output.read(publishing.RELEASED_COMMITS).count() == 13
+
+
 def test_mistakes_on_the_command_line_get_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="has no table commits"):
         leadline("query", "lead_time_by_month", tables=tmp_path)

@@ -1,5 +1,6 @@
 """The streaming jobs, fed late and repeated rows, and stopped and resumed between deliveries."""
 
+import time
 import uuid
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from leadline.cli import main
 from leadline.schemas import BRANCHES, COMMIT_LOG, COMMITS, REF_SCANS, REFS, REJECTS, RELEASES, SNAPSHOTS, Table
+from leadline.sources.feeds import read_feed
 from leadline.sources.store import Store
 from leadline.streaming import commits, delivery, listings
 from tests import demo
@@ -27,7 +29,10 @@ class Job:
         pq.write_table(arrow_table(COMMIT_LOG.schema, demo.commit_rows()), folder / "commit_log.parquet")
 
     def deliver(self, table: Table, rows: list[tuple]) -> "Job":
-        pq.write_table(arrow_table(table.schema, rows), self.folder / "feeds" / table.name / f"{uuid.uuid4()}.parquet")
+        """A file lands in one step, so that a running job never sees part of it."""
+        draft = self.folder / f"{uuid.uuid4()}.parquet"
+        pq.write_table(arrow_table(table.schema, rows), draft)
+        draft.rename(self.folder / "feeds" / table.name / draft.name)
         return self
 
     def run(self, name: str) -> None:
@@ -105,7 +110,9 @@ def test_a_job_refuses_to_start_over_on_tables_that_it_has_already_filled(spark,
         job.deliver(COMMIT_LOG, demo.commit_rows()).run("commits")
 
 
-def test_refs_and_commits_meet_whichever_comes_first(job):
+def test_refs_and_commits_meet_whichever_comes_first(job, configure):
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    configure("spark.sql.streaming.stateStore.providerClass", rocksdb)
     a, b = demo.commit_rows()[:2]
     job.deliver(REFS, demo.ref_rows({MAIN: "B"})).deliver(COMMIT_LOG, [a, ("fork", *b[1:])]).run("dated-refs")
     assert job.rows(commits.DATED_REFS) == []
@@ -122,6 +129,20 @@ def test_a_running_mean_is_truncated_only_at_the_end(job):
     assert job.rows(commits.MONTHLY_LEAD_TIME) == [("demo", at("2024-01-01").date(), 3, 2, 3)]
 
 
+def test_a_job_with_an_interval_keeps_running(spark, job, store):
+    feed = read_feed(spark, f"{job.folder}/feeds/commits", COMMITS)
+    query = commits.track_lead_time(store, feed, interval="100 milliseconds")
+    try:
+        for count, name in enumerate("AB", start=1):
+            job.deliver(COMMITS, [("demo", name, at("2024-01-01"), at("2024-01-02"))])
+            deadline = time.monotonic() + 120
+            while store.version < count and query.isActive and time.monotonic() < deadline:
+                time.sleep(0.1)
+            assert rows_of(store.read(commits.MONTHLY_LEAD_TIME), "commit_count") == [(count,)]
+    finally:
+        query.stop()
+
+
 def test_live_figures_follow_late_commits_and_vanishing_refs(job):
     gap = [row for row in demo.commit_rows() if row[1] == "E"]
     job.deliver(COMMIT_LOG, [row for row in demo.commit_rows() if row not in gap])

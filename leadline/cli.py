@@ -12,7 +12,7 @@ from leadline.cluster import build_session, materialize, temporary_steps
 from leadline.functions.ref_names import RELEASE_PATTERN
 from leadline.functions.times import utc_now
 from leadline.plans import history, loads, predictions, reports, streams
-from leadline.schemas import COMMIT_LOG, COMMITS, MIRRORS, REF_SCANS, REFS, REPO_CHANGES, REPOS, Table
+from leadline.schemas import COMMIT_LOG, COMMITS, MIRRORS, REF_SCANS, REFS, REJECTS, REPO_CHANGES, REPOS, Table
 from leadline.sources.feeds import read_feed
 from leadline.sources.jdbc import Database
 from leadline.sources.store import ConcurrentWriteError, Store
@@ -69,6 +69,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     output = Store(spark, args.output)
     manifest = _read_file(spark, args.manifest, MIRRORS)
     publishing.report_on_mirrors(warehouse, output, manifest, args.mirror_root, args.run_time, _export_options(args))
+    _show_outcome(warehouse)
 
 
 def export_mirrors(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,24 +77,31 @@ def export_mirrors(spark: SparkSession, args: argparse.Namespace) -> None:
     manifest = _read_file(spark, args.manifest, MIRRORS)
     warehouse = Store(spark, args.warehouse)
     export.export_mirrors(warehouse, manifest, args.mirror_root, args.run_time, _export_options(args))
+    _show_outcome(warehouse)
 
 
 def scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the refs and commits of Git mirrors as tables."""
     manifest = _read_file(spark, args.manifest, MIRRORS)
-    scanning.scan_mirrors(Store(spark, args.output), manifest, args.mirror_root, not args.skip_commits)
+    output = Store(spark, args.output)
+    scanning.scan_mirrors(output, manifest, args.mirror_root, not args.skip_commits)
+    _show_outcome(output)
 
 
 def export_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export scanned refs and commits into the warehouse."""
     refs, commit_log = read_tables(spark, args.tables, REFS, COMMIT_LOG)
-    export.export_history(Store(spark, args.warehouse), refs, commit_log, args.run_time, _export_options(args))
+    warehouse = Store(spark, args.warehouse)
+    export.export_history(warehouse, refs, commit_log, args.run_time, _export_options(args))
+    _show_outcome(warehouse)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Catch the warehouse up on a backlog of dated ref listings."""
     ref_scans, commit_log = read_tables(spark, args.tables, REF_SCANS, COMMIT_LOG)
-    export.export_backlog(Store(spark, args.warehouse), ref_scans, commit_log, args.release_pattern, args.zone)
+    warehouse = Store(spark, args.warehouse)
+    export.export_backlog(warehouse, ref_scans, commit_log, args.release_pattern, args.zone)
+    _show_outcome(warehouse)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +111,9 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def copy_to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the warehouse into a relational database."""
-    publishing.copy_to_database(_existing_warehouse(spark, args), Database.from_file(spark, args.connection_file))
+    warehouse = _existing_warehouse(spark, args)
+    publishing.copy_to_database(warehouse, Database.from_file(spark, args.connection_file))
+    _show_outcome(warehouse)
 
 
 def change_repos(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,6 +122,7 @@ def change_repos(spark: SparkSession, args: argparse.Namespace) -> None:
     requests = _read_file(spark, args.requests, REPO_CHANGES)
     maintenance.delete_repos(warehouse, requests)
     maintenance.rename_repos(warehouse, requests)
+    _show_outcome(warehouse)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,6 +210,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         raise SystemExit(f"leadline: {error}") from None
 
 
+def _show_outcome(store: Store) -> None:
+    print(f"{store.location} is at version {store.version}. Its rejects table holds:")
+    store.read(REJECTS).groupBy("item_kind", "reason").count().orderBy("item_kind", "reason").show(100, truncate=False)
+
+
 def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.warehouse).require(REPOS)
 

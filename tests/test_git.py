@@ -82,7 +82,7 @@ def test_a_scan_in_small_shards_gives_back_what_went_in(spark, tmp_path, mirror,
     )
 
 
-def test_from_mirrors_to_reports(spark, tmp_path, mirror):
+def test_from_mirrors_to_reports(spark, tmp_path, mirror, capsys):
     places = {"warehouse": tmp_path / "warehouse", "output": tmp_path / "reports"}
     leadline("init", warehouse=places["warehouse"], first_repo="demo")
     leadline("run", manifest=tmp_path / "manifest.csv", mirror_root=tmp_path, run_time="2024-03-15T02:00", **places)
@@ -92,6 +92,7 @@ def test_from_mirrors_to_reports(spark, tmp_path, mirror):
         ("empty", 0, 0, 0, 0, 0, None),
     ]
     assert rows_of(warehouse.read(REJECTS), "reason") == [("missing_directory",), ("no_commit",), ("unreadable",)]
+    assert "missing_directory" in capsys.readouterr().out
     assert leadline("check", warehouse=places["warehouse"]) == 0
 
     leadline("query", "lead_time_by_month", tables=places["warehouse"], save_as=tmp_path / "result", format="csv")

@@ -150,5 +150,7 @@ def test_live_figures_follow_late_commits_and_vanishing_refs(job):
     assert job.rows(delivery.DELIVERY_FIGURES) == [("demo", at(MIDDLE), 4, 4, 0, 3, 2)]
     job.deliver(COMMIT_LOG, gap).deliver(REF_SCANS, demo.listing_rows(EARLY, {TAG: "H"})).run("delivery")
     assert job.rows(delivery.DELIVERY_FIGURES) == [("demo", at(MIDDLE), 7, 3, 1, 2, 2)]
+    job.deliver(COMMIT_LOG, gap).deliver(REF_SCANS, demo.listing_rows("2025-01-15")).run("delivery")
+    assert job.rows(delivery.DELIVERY_FIGURES) == [("demo", at("2025-01-15"), 7, 3, 1, 2, 2)]
     job.deliver(REF_SCANS, demo.listing_rows(LATE, {MAIN: "B"})).run("delivery")
     assert job.rows(delivery.DELIVERY_FIGURES) == [("demo", at(LATE), 0, 2, 0, 1, None)]

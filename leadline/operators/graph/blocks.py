@@ -47,22 +47,23 @@ class Graph:
         return cls.by_size(commits).cut("author_ts")
 
     @classmethod
-    def by_size(cls, rows: DataFrame) -> "Graph":
+    def by_size(cls, rows: DataFrame, contracted: bool = False) -> "Graph":
         """Count each repository's rows and part them accordingly, without cutting the large ones yet.
 
         Packed blocks are half full on average, which leaves room for a repository of half a block.
+        ``contracted`` repositories are few and costly to shrink further, so each may fill a block.
         """
-        limit = _block_rows(rows) // 2
+        half_block = _block_rows(rows) // 2
         sizes = rows.groupBy("repo_name").count()
         size = F.col("count")
-        is_large = size > limit
+        is_large = size > (_block_rows(rows) if contracted else half_block)
         totals = sizes.agg(F.sum(size), F.sum(F.when(is_large, size)), F.count_if(is_large), F.max(size))
         all_rows, large_rows, large_repos, largest = totals.fillna(0).first()
         large = None
         if large_repos:
             names = materialize(sizes.where(is_large).select("repo_name"))
             rows, large = [_by_name(rows, names, large_repos, how) for how in ("left_anti", "left_semi")]
-        blocks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, (all_rows - large_rows) // limit)
+        blocks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, (all_rows - large_rows) // half_block)
         packed = rows.withColumn("block", F.pmod(F.xxhash64("repo_name"), F.lit(blocks))).repartition("block")
         return cls(packed, large, large_rows, largest)
 

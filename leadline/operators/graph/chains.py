@@ -45,7 +45,7 @@ def follow_by_doubling(chains: DataFrame) -> DataFrame:
 
 def _follow_across_blocks(stretches: DataFrame) -> DataFrame:
     """Every stretch stops at the edge of its block, so only the entries have to be followed further."""
-    entries = Graph.by_size(stretches.where("is_entry").select(*COMMIT_KEY, *CHAIN_COLUMNS))
+    entries = Graph.by_size(stretches.where("is_entry").select(*COMMIT_KEY, *CHAIN_COLUMNS), contracted=True)
     resolved = replace(
         entries,
         packed=per_block(entries.packed, kernels.jump_chains),

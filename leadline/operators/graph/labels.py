@@ -39,7 +39,7 @@ def _entry_labels(graph: Graph, progress: Progress) -> DataFrame:
         .agg(F.max("parents").alias("parents"), F.max("author_ts").alias("author_ts"), F.min("label").alias("label"))
         .where(F.col("parents").isNotNull())
     )
-    skeleton = Graph.by_size(materialize(leaders))
+    skeleton = Graph.by_size(materialize(leaders), contracted=True)
     progress = progress.reaching(skeleton)
     if skeleton.large is None or not progress.stalled:
         return _lowest_labels(progress.cut(skeleton), progress).rows()

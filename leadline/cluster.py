@@ -1,6 +1,5 @@
 """What the jobs need from the cluster: a session, a shared folder and durable intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadline.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
@@ -54,16 +54,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session without any checkpoint folder falls back on a temporary one.
+    Without that setting it is the context's checkpoint folder, or else a folder in the session's SQL warehouse.
     """
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
-        return configured
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="leadline-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/leadline-scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -95,6 +89,20 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(outer)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as soon as it ends, rather than at some later garbage collection.
+
+    A job whose steps are all materialized then needs the disk of its largest step, not that of all together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def run_together(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """Apply ``action`` to a handful of items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:

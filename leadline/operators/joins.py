@@ -1,6 +1,6 @@
 """Joins that spread hot keys over many tasks and spare large tables a shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.cluster import fits_broadcast, task_count
@@ -8,24 +8,31 @@ from leadline.cluster import fits_broadcast, task_count
 HOT_KEY_ROWS_SETTING = "spark.leadline.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the
-# rows and is joined in the ordinary way.
-MAX_HOT_KEYS = 10_000
-
-# Enough salts to spread a key evenly over all tasks; more would only repeat its lookup rows.
-MAX_SALTS_PER_TASK = 4
+# A salt gets this fraction of a task's fair share of the rows, so that the salts spread evenly over the tasks.
+SALTS_PER_TASK = 4
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner or a left form.
 
-    Neither side has to be small. If one is within the session's broadcast threshold, no key can
-    overload a task and this is a plain join. Otherwise the hot keys are salted, because adaptive
-    execution does not split a partition whose other side comes from an aggregation, as lookups do.
+    Neither side has to be small. A lookup within the session's broadcast threshold is joined where the rows are.
+    Otherwise the keys are counted first and the hot ones salted, because adaptive execution does not split a
+    partition whose other side comes from an aggregation, as lookups do. Either way, each side is in the plan once.
     """
-    if fits_broadcast(lookup) or fits_broadcast(rows):
+    hot_keys = None if fits_broadcast(lookup) else _hot_keys(rows, keys)
+    if hot_keys is None:
         return rows.join(lookup, keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    salts = F.coalesce("_salts", F.lit(1))
+    one_salt = F.when(salts > 1, F.pmod(_spread(rows), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    key = F.xxhash64(*[F.col(name).cast(rows.schema.toNullable()[name].dataType) for name in keys])
+    left, right = (
+        side.withColumn("_key", key)
+        .join(F.broadcast(hot_keys), "_key", "left")
+        .select(*side.columns, salt.alias("_salt"))
+        for side, salt in [(rows, one_salt), (lookup, every_salt)]
+    )
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
@@ -34,26 +41,23 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     return table.join(wanted, keys, "left_semi") if not fits_broadcast(table) and fits_broadcast(wanted) else table
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A hot key gets salts in proportion to its rows, and only its lookup rows are repeated for each.
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hash of every key with more rows than one salt may have, and the salts that it needs; None if there is none.
 
-    A row's salt comes from its values and its partition, so that copies spread too and a retry repeats it.
+    A salt's size is a fixed share of all rows, so there are fewer hot keys than ``SALTS_PER_TASK`` times the tasks.
     """
-    rows_per_salt = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    hot_keys = (
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS_PER_TASK * task_count(rows.sparkSession)))
-    one_salt = F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    left, right = (
-        side.withColumn("_key", F.xxhash64(*keys))
-        .join(F.broadcast(hot_keys), "_key", "left")
-        .select(*side.columns, salt.alias("_salt"))
-        for side, salt in [(rows, one_salt), (lookup, every_salt)]
-    )
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    spark = rows.sparkSession
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    share = counts.agg(F.sum("count")).scalar() / (SALTS_PER_TASK * task_count(spark))
+    rows_per_salt = F.greatest(share, F.lit(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))))
+    hot = counts.select("_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where("_salts > 1").toArrow()
+    return spark.createDataFrame(hot) if hot.num_rows else None
+
+
+def _spread(rows: DataFrame) -> Column:
+    """A number that tells the rows of one key apart, and that a retried task finds again.
+
+    Copies differ by their partition. Nested columns are left out, being the widest and not all hashable.
+    """
+    plain = [name for name, kind in rows.dtypes if "<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *plain)

@@ -18,9 +18,6 @@ MONTH_KEY = ["repo_name", "month_start"]
 LOOK_BACK_MONTHS = (1, 3, 6, 12)
 TRAINING_MONTHS = 12
 
-# Keeps the forecast finite for a repository that is unlike any in the training data.
-MAX_LOG_COUNT = 30.0
-
 
 def forecast_released_commits(commits: DataFrame, first_month: date, months: int = 3) -> DataFrame:
     """``forecast_commits`` beside ``actual_commits`` for ``months`` months from ``first_month`` on.
@@ -36,7 +33,7 @@ def forecast_released_commits(commits: DataFrame, first_month: date, months: int
         "repo_name",
         F.col("target").alias("month_start"),
         "actual_commits",
-        F.expm1(F.least(F.greatest("estimate", F.lit(0.0)), F.lit(MAX_LOG_COUNT))).alias("forecast_commits"),
+        F.expm1(F.greatest("estimate", F.lit(0.0))).alias("forecast_commits"),
     )
 
 
@@ -74,14 +71,15 @@ def _monthly_flows(commits: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def _features() -> list[Column]:
+    """None grows faster than the logarithm of a count, so the forecast cannot run away for an unusual repository."""
     levels = [F.col(f"{flow}_{length}") for flow in ("written", "released") for length in LOOK_BACK_MONTHS]
     waiting = F.log1p("waiting")
     is_next = F.col("ahead") == 0
     return [
         *levels,
         waiting,
-        F.col("written_3") ** 2,
-        F.col("written_3") * F.col("released_6"),
+        F.log1p("written_3"),
+        F.sqrt(F.col("written_3") * F.col("released_6")),
         F.col("ahead"),
         F.col("ahead") * F.col("written_1"),
         F.when(is_next, waiting),

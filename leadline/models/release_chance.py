@@ -89,11 +89,11 @@ def _features() -> list[Column]:
         *[F.log1p(f"written_{period}") for period in PERIODS],
         F.log1p(F.col("written_ever") - F.col("shipped_ever")),
         F.try_divide("shipped_ever", "written_ever"),
-        F.log1p(F.least("age", F.lit(2000))),
+        F.log1p("age"),
         F.col("age").isNull(),
         since.isNull(),
         F.when(since.isNull(), F.log1p("written_ever")),
-        F.log1p(F.when(since < 1000, since)),
+        F.log1p(since),
         usual_gap.isNull(),
         F.log1p(usual_gap),
         usual_gap - since <= HORIZON_DAYS,

@@ -173,7 +173,7 @@ WITH deliveries AS (
         max(lead_days) AS longest_lead_days
     FROM (
         SELECT *, (
-            SELECT count(*) FROM commits_parent_child e
+            SELECT count(DISTINCT commit_parent_hash) FROM commits_parent_child e
             WHERE e.repo_name = c.repo_name AND commit_child_hash = c.commit_hash) AS parents
         FROM ({COMMIT_LEAD_TIME}) c)
     GROUP BY 1, 2)

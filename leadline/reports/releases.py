@@ -33,7 +33,7 @@ def release_cadence(releases: DataFrame) -> DataFrame:
 def release_batch_size(commits: DataFrame, edges: DataFrame, releases: DataFrame) -> DataFrame:
     """What each delivery, a repository and release time, shipped and how long its oldest commit waited."""
     delivery = ["repo_name", "release_timestamp"]
-    parents = edges.groupBy("repo_name", F.col("commit_child_hash").alias("commit_hash")).count()
+    parents = edges.distinct().groupBy("repo_name", F.col("commit_child_hash").alias("commit_hash")).count()
     tags = releases.groupBy(*delivery).agg(F.count("*").alias("tag_count"), F.min("release_name").alias("release_name"))
     return (
         commit_lead_time(commits)

@@ -7,10 +7,11 @@ it, and a release dated before its own ancestor release takes that one's commits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadline.cluster import materialize
 from leadline.functions.ref_names import RELEASE_PATTERN, is_branch, is_release, is_tag
 from leadline.functions.times import stored_time
-from leadline.history.refs import roots
 from leadline.history.walks import walk
+from leadline.operators.joins import join_lookup
 from leadline.schemas import COMMIT_KEY
 
 
@@ -22,13 +23,7 @@ def attribute_commits(
     Gives ``parents``, ``author_ts``, ``root_name``, ``is_release`` and ``root_ts``, and the two times
     as they are stored: ``commit_timestamp``, and ``release_timestamp``, which is null under a branch.
     """
-    marks = refs.where(is_release(pattern=release_pattern) | is_branch()).select(
-        *COMMIT_KEY,
-        F.when(is_tag(), F.col("ref_name")).alias("release_name"),
-        F.when(is_branch(), F.col("ref_name")).alias("branch_name"),
-    )
-    claimed = walk(commit_log, marks, _claim()).where(F.col("label").isNotNull())
-    return claimed.select(
+    return _claimed(refs, commit_log, release_pattern).select(
         *COMMIT_KEY,
         "parents",
         "author_ts",
@@ -40,6 +35,19 @@ def attribute_commits(
     )
 
 
+def _claimed(refs: DataFrame, commit_log: DataFrame, release_pattern: str, *kept: Column) -> DataFrame:
+    marks = _root_refs(refs, release_pattern).select(
+        *COMMIT_KEY,
+        F.when(is_tag(), F.col("ref_name")).alias("release_name"),
+        F.when(is_branch(), F.col("ref_name")).alias("branch_name"),
+    )
+    return walk(commit_log, marks, _claim(), *kept).where(F.col("label").isNotNull())
+
+
+def _root_refs(refs: DataFrame, release_pattern: str) -> DataFrame:
+    return refs.where(is_release(pattern=release_pattern) | is_branch()).select(*COMMIT_KEY, "ref_name")
+
+
 def _claim() -> Column:
     """The first root on a commit, as a label that sorts in claiming order.
 
@@ -62,24 +70,38 @@ def dated(commits: DataFrame) -> DataFrame:
     return commits.where(F.col("author_ts").isNotNull())
 
 
-def released_commits(refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
+def released_commits(
+    refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """The dated commits that some release contains, attributed to the earliest."""
-    return dated(attribute_commits(refs.where(is_tag()), commit_log, release_pattern))
+    return dated(attribute_commits(refs.where(is_tag()), commit_log, release_pattern, zone))
 
 
-def unreleased_commits(refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
+def unreleased_commits(
+    refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """The dated commits that only branches contain, attributed to the one with the oldest tip."""
-    return dated(attribute_commits(refs, commit_log, release_pattern)).where(~F.col("is_release"))
+    return dated(attribute_commits(refs, commit_log, release_pattern, zone)).where(~F.col("is_release"))
 
 
 def commits_per_root(refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
-    """How many dated commits each release and branch is the first to contain, zero included."""
-    key = ["repo_name", "root_name"]
-    counts = dated(attribute_commits(refs, commit_log, release_pattern)).groupBy(*key).count()
+    """How many dated commits each release and branch is the first to contain, zero included.
+
+    The walk also tells which refs stand on known and dated commits, so the commit log is shuffled only once.
+    """
+    is_tip = F.coalesce("release_name", "branch_name").isNotNull()
+    is_dated = F.col("author_ts").isNotNull().alias("is_dated")
+    claimed = _claimed(refs, commit_log, release_pattern, F.when(is_tip, F.col("commit_hash")).alias("tip"))
+    tallies = materialize(claimed.groupBy("repo_name", "label.root_name", "tip", is_dated).count())
+    tips = tallies.select("repo_name", F.col("tip").alias("commit_hash"), "is_dated")
+    counts = tallies.where("is_dated").groupBy("repo_name", "root_name").agg(F.sum("count").alias("commit_count"))
     return (
-        roots(refs, commit_log, release_pattern)
-        .join(counts, key, "left")
-        .select(*key, "is_release", F.coalesce("count", F.lit(0)).alias("commit_count"))
+        join_lookup(_root_refs(refs, release_pattern), tips, COMMIT_KEY)
+        .where(is_branch() | F.col("is_dated"))
+        .groupBy("repo_name", F.col("ref_name").alias("root_name"))
+        .agg(F.max(is_tag()).alias("is_release"))
+        .join(counts, ["repo_name", "root_name"], "left")
+        .fillna(0)
     )
 
 

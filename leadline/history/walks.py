@@ -20,13 +20,13 @@ def commit_graph(commit_log: DataFrame, marks: DataFrame) -> Graph:
     return merged.where(F.col("parents").isNotNull()).cut("author_ts")
 
 
-def walk(commit_log: DataFrame, marks: DataFrame, label: Column | None = None) -> DataFrame:
+def walk(commit_log: DataFrame, marks: DataFrame, label: Column | None = None, *kept: Column) -> DataFrame:
     """Every commit with the lowest label that reaches it.
 
-    The label is the marks' ``label`` column, or an expression over a commit and its marks.
+    The label is the marks' ``label`` column, or an expression over a commit and its marks, as are the ``kept`` columns.
     """
     graph = commit_graph(commit_log, marks)
-    return lowest_labels(graph if label is None else graph.select(*GRAPH_COLUMNS, label.alias("label"))).rows()
+    return lowest_labels(graph if label is None else graph.select(*GRAPH_COLUMNS, label.alias("label"), *kept)).rows()
 
 
 def commit_range(refs: DataFrame, commit_log: DataFrame, wanted: Column, excluded: Column) -> DataFrame:

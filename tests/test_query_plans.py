@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from leadline.operators.joins import HOT_KEY_ROWS_SETTING
 from leadline.plans import history, reports
 
 
@@ -56,3 +57,15 @@ def test_a_narrowed_report_reads_only_its_rows_and_columns(plan_of):
 def test_reports_need_no_python_no_nested_loops_and_no_single_partition(plan_of, query):
     plan = plan_of(query)
     assert not [step for step in ("Python", "Arrow", "NestedLoop", "Cartesian", "SinglePartition") if step in plan]
+
+
+@pytest.mark.parametrize("query", [reports.active_branch_count, reports.branch_status_at_snapshot])
+def test_salted_joins_scan_their_large_side_once_however_they_are_nested(plan_of, configure, query):
+    configure(HOT_KEY_ROWS_SETTING, 1)
+    configure("spark.sql.shuffle.partitions", 500)
+    plan = plan_of(query)
+    assert "_salt" in plan and plan.count("/branches.parquet") == 1
+
+
+def test_counts_per_root_do_not_return_to_the_commit_log_after_the_walk(plan_of):
+    assert "commit_log" not in plan_of(history.commits_per_root)

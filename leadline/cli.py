@@ -18,7 +18,7 @@ from leadline.sources.jdbc import Database
 from leadline.sources.store import ConcurrentWriteError, Store
 from leadline.sources.tables import read_table, read_tables
 from leadline.streaming import commits, delivery, listings
-from leadline.warehouse import audit, export, maintenance, publishing, scanning, setup
+from leadline.warehouse import audit, catalog, database, export, incremental, maintenance, publishing, scanning, setup
 
 QUERIES = {
     name: query
@@ -47,15 +47,16 @@ OPTIONS = {
     "--mirror-root": {"default": "", "help": "the folder that relative git_dir paths start from"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC time of the snapshots (default: now)"},
     "--as-of": {"type": date.fromisoformat, "help": "the date to report as of (default: today)"},
-    "--zone": {"default": "UTC", "help": "the time zone whose wall clock is stored (default: UTC)"},
-    "--release-pattern": {"default": RELEASE_PATTERN, "help": "what the full name of a release tag matches"},
+    "--zone": {"help": "the time zone whose wall clock is stored (default: UTC)"},
+    "--release-pattern": {"help": f"what the full name of a release tag matches (default: {RELEASE_PATTERN})"},
     "--skip-commits": {"action": "store_true", "help": "leave out the commit history"},
     "--first-repo": {"required": True, "help": "the repository to register"},
     "--requests": {"required": True, "help": "Parquet, or CSV with a header, in the form of repo_changes"},
     "--connection-file": {"required": True, "help": "a file that holds the JDBC connection string"},
 }
 MIRROR_OPTIONS = ["--manifest", "--mirror-root"]
-EXPORT_OPTIONS = ["--warehouse", "--run-time", "--zone", "--release-pattern", "--skip-commits"]
+HISTORY_OPTIONS = ["--zone", "--release-pattern"]
+EXPORT_OPTIONS = ["--warehouse", "--run-time", *HISTORY_OPTIONS, "--skip-commits"]
 
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,9 +67,8 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export Git mirrors into the warehouse and publish the five reports."""
     warehouse = Store(spark, args.warehouse)
-    output = Store(spark, args.output)
-    manifest = _read_file(spark, args.manifest, MIRRORS)
-    publishing.report_on_mirrors(warehouse, output, manifest, args.mirror_root, args.run_time, _export_options(args))
+    manifest, options = _read_file(spark, args.manifest, MIRRORS), _export_options(args)
+    publishing.report_on_mirrors(warehouse, args.output, manifest, args.mirror_root, args.run_time, options)
     _show_outcome(warehouse)
 
 
@@ -96,23 +96,44 @@ def export_history(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_outcome(warehouse)
 
 
+def load_commits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored commits up to date, walking only the repositories that have changed."""
+    warehouse, scanned = Store(spark, args.warehouse), read_tables(spark, args.tables, REFS, COMMIT_LOG)
+    walked = incremental.load_commits(warehouse, *scanned, **_given(args, incremental.load_commits))
+    print(f"Walked {walked.count()} repositories.")
+    _show_outcome(warehouse)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Catch the warehouse up on a backlog of dated ref listings."""
     ref_scans, commit_log = read_tables(spark, args.tables, REF_SCANS, COMMIT_LOG)
     warehouse = Store(spark, args.warehouse)
-    export.export_backlog(warehouse, ref_scans, commit_log, args.release_pattern, args.zone)
+    export.export_backlog(warehouse, ref_scans, commit_log, **_given(args, export.export_backlog))
     _show_outcome(warehouse)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the five reports, in place of earlier ones."""
-    publishing.publish_reports(_existing_warehouse(spark, args), Store(spark, args.output), args.as_of)
+    publishing.publish_reports(_existing_warehouse(spark, args), args.output, args.as_of)
+
+
+def open_to_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register the tables and the five reports in Spark's catalog, as views that follow every change."""
+    catalog.open_to_sql(_existing_warehouse(spark, args), args.schema, args.as_of)
 
 
 def copy_to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the warehouse into a relational database."""
     warehouse = _existing_warehouse(spark, args)
-    publishing.copy_to_database(warehouse, Database.from_file(spark, args.connection_file))
+    database.copy_to_database(warehouse, Database.from_file(spark, args.connection_file))
+    _show_outcome(warehouse)
+
+
+def import_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over the snapshots and releases in the database of an earlier exporter."""
+    scanned, warehouse = Store(spark, args.tables).require(REFS), Store(spark, args.warehouse)
+    known_refs = scanned.read(REFS).union(REFS.conform(scanned.read(REF_SCANS)))
+    database.import_database(Database.from_file(spark, args.connection_file), known_refs, warehouse)
     _show_outcome(warehouse)
 
 
@@ -120,14 +141,22 @@ def change_repos(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out requests to delete repositories, and then those to rename them."""
     warehouse = _existing_warehouse(spark, args)
     requests = _read_file(spark, args.requests, REPO_CHANGES)
-    maintenance.delete_repos(warehouse, requests)
+    if args.connection_file:
+        database.change_repos_in_database(Database.from_file(spark, args.connection_file), requests, warehouse)
+    maintenance.delete_repos(warehouse, requests, args.erase)
     maintenance.rename_repos(warehouse, requests)
     _show_outcome(warehouse)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the warehouse tables in key order."""
-    maintenance.compact(_existing_warehouse(spark, args))
+    """Rewrite the tables of a warehouse or of a stream's output as plain files in key order."""
+    store = Store(spark, args.warehouse)
+    tables = [table for table in maintenance.all_tables(store) if not args.table or table.name in args.table]
+    if len(tables) < max(1, len(set(args.table))):
+        raise FileNotFoundError(f"{store.location} lacks the tables to compact")
+    folders = maintenance.compact(store, tables)
+    for table in tables:
+        print(f"{table.name} is now {folders[table.name]}", *store.unused_folders(table), sep="\n  no longer used: ")
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -142,11 +171,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     chosen = QUERIES[args.name]
     as_of = args.as_of or utc_now().date()
     accepted = inspect.signature(chosen).parameters
-    scope = {name: value for name in ("repo_name", "snapshot_id") if (value := getattr(args, name)) is not None}
-    if refused := scope.keys() - accepted:
-        raise SystemExit(f"leadline: {args.name} cannot be narrowed by {' or '.join(sorted(refused))}")
     dates = {"as_of": as_of, "run_time": datetime.combine(args.as_of, time()) if args.as_of else utc_now()}
-    result = chosen(spark, args.tables, **scope, **{name: dates[name] for name in dates.keys() & accepted})
+    options = _given(args, chosen) | {name: dates[name] for name in dates.keys() & accepted}
+    result = chosen(spark, args.tables, **options)
     if args.save_as:
         result.write.format(args.format).option("header", True).save(args.save_as)
     else:
@@ -158,7 +185,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, streamed, whole = STREAMS[args.name]
     feeds = [read_feed(spark, f"{args.feeds}/{table.name}", table, args.files_per_batch) for table in streamed]
     tables = [read_table(spark, args.history or args.feeds, table) for table in whole]
-    start(Store(spark, args.output), *feeds, *tables, interval=args.interval).awaitTermination()
+    start(Store(spark, args.output), *feeds, *tables, interval=args.interval, **_given(args, start)).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -177,21 +204,27 @@ def build_parser() -> argparse.ArgumentParser:
     add(export_mirrors, *MIRROR_OPTIONS, *EXPORT_OPTIONS)
     add(scan, *MIRROR_OPTIONS, "--output", "--skip-commits")
     add(export_history, "--tables", *EXPORT_OPTIONS)
-    add(backfill, "--tables", "--warehouse", "--zone", "--release-pattern")
+    add(load_commits, "--tables", "--warehouse", *HISTORY_OPTIONS)
+    add(backfill, "--tables", "--warehouse", *HISTORY_OPTIONS)
     add(publish, "--warehouse", "--output", "--as-of")
     add(copy_to_database, "--warehouse", "--connection-file")
-    add(change_repos, "--warehouse", "--requests")
-    add(compact, "--warehouse")
+    add(import_database, "--connection-file", "--tables", "--warehouse")
+    add(open_to_sql, "--warehouse", "--as-of").add_argument("--schema", required=True, help="where the views go")
+    add(compact, "--warehouse").add_argument("--table", action="append", default=[], help="only this (default: all)")
     add(check, "--warehouse")
 
-    querying = add(query, "--tables", "--as-of")
+    changing = add(change_repos, "--warehouse", "--requests")
+    changing.add_argument("--erase", action="store_true", help="rewrite the tables without the deleted rows")
+    changing.add_argument("--connection-file", help="make the same changes in the database that this file names")
+
+    querying = add(query, "--tables", "--as-of", *HISTORY_OPTIONS)
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
     querying.add_argument("--repo-name", help="narrow a standard report to one repository")
     querying.add_argument("--snapshot-id", type=int, help="narrow a branch count to one snapshot")
     querying.add_argument("--save-as", help="a new folder for the whole result")
     querying.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
 
-    streaming = add(stream, "--output")
+    streaming = add(stream, "--output", *HISTORY_OPTIONS)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--feeds", required=True, help="holds a folder per table, in which Parquet files land")
     streaming.add_argument("--history", help="where commit_log is, for the jobs that take it whole")
@@ -220,7 +253,16 @@ def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def _export_options(args: argparse.Namespace) -> export.ExportOptions:
-    return export.ExportOptions(args.release_pattern, args.zone, load_commits=not args.skip_commits)
+    return export.ExportOptions(load_commits=not args.skip_commits, **_given(args, export.ExportOptions))
+
+
+def _given(args: argparse.Namespace, job: Callable) -> dict:
+    """The optional settings that the user gave. One that the job would ignore is refused."""
+    names = ("repo_name", "snapshot_id", "release_pattern", "zone")
+    given = {name: value for name in names if (value := getattr(args, name, None)) is not None}
+    if refused := given.keys() - inspect.signature(job).parameters:
+        raise SystemExit(f"leadline: {args.name} takes no {' or '.join(sorted(refused))}")
+    return given
 
 
 def _read_file(spark: SparkSession, path: str, table: Table) -> DataFrame:

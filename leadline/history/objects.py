@@ -9,13 +9,14 @@ from leadline.operators.graph.chains import follow_by_doubling
 from leadline.operators.joins import join_lookup
 
 
-def parse_commits(objects: DataFrame) -> DataFrame:
-    """Commit objects as commit log rows. Without a readable author a commit is undated."""
-    return _headers(objects, "commit").select(
+def parse_commits(commits: DataFrame, *kept: str) -> DataFrame:
+    """Commit objects as commit log rows, with the ``kept`` columns. Without a readable author a commit is undated."""
+    return commits.withColumn("header", header_of("body")).select(
         "repo_name",
         F.col("object_id").alias("commit_hash"),
         signature_time(F.col("header"), "author").alias("author_ts"),
         header_values(F.col("header"), "parent").alias("parents"),
+        *kept,
     )
 
 
@@ -24,8 +25,8 @@ def peel_tags(objects: DataFrame) -> DataFrame:
 
     ``lag_seconds`` is how long after the target commit's author time, which reports use, the tag was made.
     """
-    header = F.col("header")
-    tags = _headers(objects, "tag").select(
+    header = header_of("body")
+    tags = objects.where(F.col("object_type") == "tag").select(
         "repo_name",
         F.col("object_id").alias("commit_hash"),
         header_value(header, "tag").alias("tag_name"),
@@ -52,7 +53,3 @@ def peel_tags(objects: DataFrame) -> DataFrame:
         "tagged_at",
         seconds_between("author_ts", "tagged_at").alias("lag_seconds"),
     )
-
-
-def _headers(objects: DataFrame, object_type: str) -> DataFrame:
-    return objects.where(F.col("object_type") == object_type).withColumn("header", header_of("body"))

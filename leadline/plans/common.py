@@ -1,11 +1,15 @@
 """What the ready-made queries share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from leadline.cluster import scratch_folder
 from leadline.schemas import Table
+from leadline.sources.files import SharedPath
+from leadline.sources.jdbc import Database, embedded_database
 from leadline.sources.store import Store
 
 # The queries' default date and run time are fixed, so that the same tables always give the same result.
@@ -22,3 +26,12 @@ def copied_store(spark: SparkSession, folder: str, *tables: Table) -> Store:
     store = empty_store(spark)
     store.adopt(Store(spark, folder), *tables)
     return store
+
+
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """An empty database inside this process, reached like a real one through a file with its address."""
+    with embedded_database(spark) as url:
+        address_file = scratch_folder(spark, "database-address")
+        SharedPath(spark, address_file).create_text(url)
+        yield Database.from_file(spark, address_file)

@@ -30,9 +30,9 @@ def tag_refs(spark: SparkSession, folder: str) -> DataFrame:
     return refs.select_refs(read_table(spark, folder, REFS), is_tag())
 
 
-def release_tags(spark: SparkSession, folder: str, pattern: str = RELEASE_PATTERN) -> DataFrame:
+def release_tags(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """The tags that are named like releases."""
-    return refs.select_refs(read_table(spark, folder, REFS), is_release(pattern=pattern))
+    return refs.select_refs(read_table(spark, folder, REFS), is_release(pattern=release_pattern))
 
 
 def ref_commit_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,16 +40,16 @@ def ref_commit_time(spark: SparkSession, folder: str) -> DataFrame:
     return refs.with_commit_time(*_history(spark, folder)).select(*REFS.columns, "author_ts")
 
 
-def ref_classification(spark: SparkSession, folder: str) -> DataFrame:
+def ref_classification(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """Every ref as a branch, release, other tag or other."""
-    return refs.classify_refs(*_history(spark, folder))
+    return refs.classify_refs(*_history(spark, folder), release_pattern)
 
 
 def release_rows(
-    spark: SparkSession, folder: str, zone: str = "Europe/Berlin", pattern: str = RELEASE_PATTERN
+    spark: SparkSession, folder: str, zone: str = "Europe/Berlin", release_pattern: str = RELEASE_PATTERN
 ) -> DataFrame:
     """Release tags as catalogue rows, timed in a reporting zone."""
-    return refs.release_rows(*_history(spark, folder), zone, pattern)
+    return refs.release_rows(*_history(spark, folder), zone, release_pattern)
 
 
 def refs_by_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,9 +57,9 @@ def refs_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return refs.refs_by_date(*_history(spark, folder))
 
 
-def root_priority(spark: SparkSession, folder: str) -> DataFrame:
+def root_priority(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """Releases and branches in the order in which they claim commits."""
-    return refs.ranked_roots(*_history(spark, folder))
+    return refs.ranked_roots(*_history(spark, folder), release_pattern)
 
 
 def timestamp_rounding(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
@@ -74,67 +74,75 @@ def commit_ancestors(spark: SparkSession, folder: str, ref_name: str = MAIN_BRAN
 
 
 def commit_range(
-    spark: SparkSession, folder: str, wanted: str = MAIN_BRANCH, excluded_pattern: str = RELEASE_PATTERN
+    spark: SparkSession, folder: str, wanted: str = MAIN_BRANCH, release_pattern: str = RELEASE_PATTERN
 ) -> DataFrame:
     """What the next release would ship: one ref's history minus that of all refs matching a pattern."""
     name = F.col("ref_name")
-    return walks.commit_range(*_history(spark, folder), name == wanted, matches_fully(name, excluded_pattern))
+    return walks.commit_range(*_history(spark, folder), name == wanted, matches_fully(name, release_pattern))
 
 
-def unreachable_commits(spark: SparkSession, folder: str) -> DataFrame:
+def unreachable_commits(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """The commits that no release or branch contains."""
-    return walks.unreachable_commits(*_history(spark, folder))
+    return walks.unreachable_commits(*_history(spark, folder), release_pattern)
 
 
-def release_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def release_attribution(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """Each commit with the earliest release that contains it."""
-    released = attribution.released_commits(*_history(spark, folder))
+    released = attribution.released_commits(*_history(spark, folder), release_pattern, zone)
     return released.select(*COMMIT_KEY, "commit_timestamp", "root_name", "release_timestamp")
 
 
-def branch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def branch_attribution(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """Each unreleased commit with the oldest branch that contains it."""
-    return attribution.unreleased_commits(*_history(spark, folder)).select(*COMMIT_KEY, "commit_timestamp", "root_name")
+    waiting = attribution.unreleased_commits(*_history(spark, folder), release_pattern, zone)
+    return waiting.select(*COMMIT_KEY, "commit_timestamp", "root_name")
 
 
-def commits_per_root(spark: SparkSession, folder: str) -> DataFrame:
+def commits_per_root(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """How many commits each release or branch is the first to contain."""
-    return attribution.commits_per_root(*_history(spark, folder))
+    return attribution.commits_per_root(*_history(spark, folder), release_pattern)
 
 
-def commit_parent_edges(spark: SparkSession, folder: str) -> DataFrame:
+def commit_parent_edges(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """The parent edges of all dated commits that a release or branch reaches."""
-    return attribution.parent_edges(attribution.dated(attribution.attribute_commits(*_history(spark, folder))))
+    walked = attribution.attribute_commits(*_history(spark, folder), release_pattern)
+    return attribution.parent_edges(attribution.dated(walked))
 
 
-def history_to_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+def history_to_lead_time(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """The lead time report straight from raw history, without a warehouse in between."""
-    return delivery.lead_time_by_month(attribution.released_commits(*_history(spark, folder)))
+    return delivery.lead_time_by_month(attribution.released_commits(*_history(spark, folder), release_pattern, zone))
 
 
-def attribution_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def attribution_refresh(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """Store the attribution of each earliest listing, refresh it to the current refs and list what changed."""
     ref_scans, current, commit_log = read_tables(spark, folder, REF_SCANS, REFS, COMMIT_LOG)
     in_both = materialize(ref_scans.select("repo_name").distinct().intersect(current.select("repo_name").distinct()))
     store = empty_store(spark)
     earliest = refs.edge_listing(refs.in_repos(ref_scans, in_both), latest=False)
-    refresh_attribution(store, materialize(earliest), commit_log)
-    return refresh_attribution(store, refs.in_repos(current, in_both), commit_log)
+    refresh_attribution(store, materialize(earliest), commit_log, release_pattern)
+    return refresh_attribution(store, refs.in_repos(current, in_both), commit_log, release_pattern)
 
 
-def package_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def package_attribution(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """What each release adds since its own package last shipped."""
-    return releases.package_attribution(*_history(spark, folder))
+    return releases.package_attribution(*_history(spark, folder), release_pattern)
 
 
-def release_lineage(spark: SparkSession, folder: str) -> DataFrame:
+def release_lineage(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """Each release with the one that it was built on."""
-    return releases.release_lineage(*_history(spark, folder))
+    return releases.release_lineage(*_history(spark, folder), release_pattern)
 
 
-def release_history_size(spark: SparkSession, folder: str) -> DataFrame:
+def release_history_size(spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN) -> DataFrame:
     """How many commits each release contains in all."""
-    return releases.release_history_sizes(*_history(spark, folder))
+    return releases.release_history_sizes(*_history(spark, folder), release_pattern)
 
 
 def mainline_integration(spark: SparkSession, folder: str) -> DataFrame:

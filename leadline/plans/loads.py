@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from leadline.cluster import materialize, scratch_folder
 from leadline.functions.measures import lead_days
-from leadline.history.attribution import attribute_commits
+from leadline.functions.ref_names import RELEASE_PATTERN
 from leadline.operators.joins import join_lookup
 from leadline.operators.merging import with_outcome
-from leadline.plans.common import AS_OF, RUN_TIME, copied_store, empty_store
+from leadline.plans.common import AS_OF, RUN_TIME, copied_store, empty_store, trial_database
 from leadline.schemas import (
     BRANCHES,
     COMMIT_EDGES,
@@ -25,6 +25,8 @@ from leadline.schemas import (
     RELEASES,
     REPO_CHANGES,
     REPOS,
+    RESCAN_COMMITS,
+    RESCAN_REFS,
     SNAPSHOT_KEY,
     SNAPSHOTS,
     TEXT,
@@ -32,11 +34,10 @@ from leadline.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from leadline.sources.files import SharedPath
-from leadline.sources.jdbc import Database, embedded_database
 from leadline.sources.store import Store
 from leadline.sources.tables import read_table, read_tables
-from leadline.warehouse import audit, export, loading, maintenance, publishing, screening, setup
+from leadline.warehouse import audit, export, incremental, loading, maintenance, publishing, screening, setup
+from leadline.warehouse.database import copy_to_database, merge_releases_into_database, prepare_database
 
 
 def warehouse_init(spark: SparkSession, folder: str, first_repo: str = "first-repo") -> DataFrame:
@@ -72,11 +73,13 @@ def branch_snapshot_append(
     return appended.select("repo_name", "branch_name", "commit_hash", "snapshot_id", "snapshot_timestamp")
 
 
-def release_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def release_upsert(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """Merge the current release tags into the catalogue, and say what became of every row."""
     store = copied_store(spark, folder, RELEASES)
     before = store.read(RELEASES)
-    incoming = screening.screen_releases(*read_tables(spark, folder, REFS, COMMIT_LOG))
+    incoming = screening.screen_releases(*read_tables(spark, folder, REFS, COMMIT_LOG), release_pattern, zone)
     store.commit(loading.upsert_releases(store, incoming))
     offered = incoming.accepted.select(*RELEASES.key, F.lit(True).alias("is_offered"))
     return (
@@ -86,35 +89,63 @@ def release_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def release_insert(spark: SparkSession, folder: str) -> DataFrame:
+def release_insert(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """Insert the current release tags strictly, and show what the catalogue holds for each afterwards."""
     store = copied_store(spark, folder, RELEASES)
-    outcomes = loading.insert_releases(store, screening.screen_releases(*read_tables(spark, folder, REFS, COMMIT_LOG)))
+    incoming = screening.screen_releases(*read_tables(spark, folder, REFS, COMMIT_LOG), release_pattern, zone)
+    outcomes = loading.insert_releases(store, incoming)
     return outcomes.join(store.read(RELEASES).drop("ref_object_id"), RELEASES.key)
 
 
-def commit_load(spark: SparkSession, folder: str) -> DataFrame:
+def commit_load(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """Walk the history into the stored commits and edges, and say what became of every commit."""
     store = copied_store(spark, folder, COMMITS, COMMIT_EDGES)
     before = store.read(COMMITS)
-    store.commit(loading.upsert_commits(store, attribute_commits(*read_tables(spark, folder, REFS, COMMIT_LOG))))
-    by_child = store.read(COMMIT_EDGES).groupBy("repo_name", F.col("commit_child_hash").alias("commit_hash"))
-    edges = by_child.agg(F.count_distinct("commit_parent_hash").alias("parent_edges"))
-    return with_outcome(store.read(COMMITS).join(edges, COMMIT_KEY, "left").fillna(0), before, COMMIT_KEY)
+    incremental.load_commits(store, *read_tables(spark, folder, REFS, COMMIT_LOG), release_pattern, zone)
+    return _loaded_commits(store, before)
+
+
+def incremental_commit_load(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
+    """Load the history, load it again after the next scan, and say what that second load did to every commit."""
+    store = empty_store(spark)
+    refs, commit_log, *rescan = read_tables(spark, folder, REFS, COMMIT_LOG, RESCAN_REFS, RESCAN_COMMITS)
+    incremental.load_commits(store, refs, commit_log, release_pattern, zone)
+    before = store.read(COMMITS)
+    current = incremental.after_rescan(refs, commit_log, *rescan)
+    walked = incremental.load_commits(store, *current, release_pattern, zone).withColumn("was_walked", F.lit(True))
+    commits = join_lookup(_loaded_commits(store, before), walked, ["repo_name"], "left")
+    outcome = F.when(F.col("was_walked"), F.col("outcome")).otherwise("skipped")
+    return commits.withColumn("outcome", outcome).drop("was_walked")
 
 
-def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def load_rejects(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """Quarantine everything in the scanned history that the warehouse could not store."""
     store = empty_store(spark)
-    store.commit([loading.set_aside(store, screening.unstorable_items(*read_tables(spark, folder, REFS, COMMIT_LOG)))])
+    rejects = screening.unstorable_items(*read_tables(spark, folder, REFS, COMMIT_LOG), release_pattern, zone)
+    store.commit([loading.set_aside(store, rejects)])
     return store.read(REJECTS)
 
 
-def snapshot_export(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def snapshot_export(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = RUN_TIME,
+    release_pattern: str = RELEASE_PATTERN,
+    zone: str = "UTC",
+) -> DataFrame:
     """Export refs, without the commit walk, into a filled warehouse, and size up every repository."""
     store = copied_store(spark, folder, REPOS, SNAPSHOTS, BRANCHES, RELEASES)
     refs, commit_log, before = read_tables(spark, folder, REFS, COMMIT_LOG, REPOS)
-    opened = export.export_history(store, refs, commit_log, run_time, export.ExportOptions(load_commits=False))
+    options = export.ExportOptions(release_pattern, zone, load_commits=False)
+    opened = export.export_history(store, refs, commit_log, run_time, options)
     return _side_by_side(
         _repos_marked_new(store, before),
         opened.select("repo_name", F.col("snapshot_id").alias("new_snapshot_id")),
@@ -124,10 +155,17 @@ def snapshot_export(spark: SparkSession, folder: str, run_time: datetime = RUN_T
     ).fillna(0, ["snapshot_rows", "branch_rows", "release_rows"])
 
 
-def full_export(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def full_export(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = RUN_TIME,
+    release_pattern: str = RELEASE_PATTERN,
+    zone: str = "UTC",
+) -> DataFrame:
     """Fill all six tables of an empty warehouse from the scanned history, and size up every repository."""
     store = empty_store(spark)
-    export.export_history(store, *read_tables(spark, folder, REFS, COMMIT_LOG), run_time)
+    options = export.ExportOptions(release_pattern, zone)
+    export.export_history(store, *read_tables(spark, folder, REFS, COMMIT_LOG), run_time, options)
     sizes = _side_by_side(
         store.read(REPOS),
         _per_repo(store, BRANCHES, "branch_rows"),
@@ -142,17 +180,19 @@ def full_export(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME)
     )
 
 
-def export_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def export_backfill(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """Catch a warehouse up on the dated listings, and say what each of them did."""
     store = copied_store(spark, folder, REPOS, SNAPSHOTS, BRANCHES, RELEASES)
-    return export.export_backlog(store, *read_tables(spark, folder, REF_SCANS, COMMIT_LOG))
+    return export.export_backlog(store, *read_tables(spark, folder, REF_SCANS, COMMIT_LOG), release_pattern, zone)
 
 
 def repo_delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out the delete requests, and count each repository's rows before and after."""
     store = copied_store(spark, folder, *WAREHOUSE_TABLES)
     before = audit.row_counts(store).withColumnRenamed("row_count", "rows_before")
-    maintenance.delete_repos(store, read_table(spark, folder, REPO_CHANGES))
+    maintenance.delete_repos(store, read_table(spark, folder, REPO_CHANGES), erase=True)
     after = audit.row_counts(store).withColumnRenamed("row_count", "rows_after")
     return before.join(after, ["table_name", "repo_name"], "left").fillna(0)
 
@@ -167,35 +207,39 @@ def repo_rename_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_report_publish(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Publish the five reports, and list them for the registered repositories as measures by period."""
-    warehouse = copied_store(spark, folder, REPOS, SNAPSHOTS, BRANCHES, COMMITS)
-    output = empty_store(spark)
+    warehouse = Store(spark, folder).require(REPOS, SNAPSHOTS, BRANCHES, COMMITS)
+    output = scratch_folder(spark, "reports")
     publishing.publish_reports(warehouse, output, as_of)
-    return publishing.published_measures(output)
+    return publishing.published_measures(spark, output)
 
 
 def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the warehouse to an in-process database, and profile what that holds afterwards."""
-    with embedded_database(spark) as url:
-        address_file = scratch_folder(spark, "database-address")
-        SharedPath(spark, address_file).create_text(url)
-        database = Database.from_file(spark, address_file)
-        publishing.copy_to_database(copied_store(spark, folder, *WAREHOUSE_TABLES), database)
+    with trial_database(spark) as database:
+        copy_to_database(copied_store(spark, folder, *WAREHOUSE_TABLES), database)
         profiles = [_profile(database.read(table), table) for table in WAREHOUSE_TABLES]
         return materialize(reduce(DataFrame.union, profiles))
 
 
-def jdbc_release_merge(spark: SparkSession, folder: str) -> DataFrame:
+def jdbc_release_merge(
+    spark: SparkSession, folder: str, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
+) -> DataFrame:
     """Load the releases into an in-process database, merge the current tags in and read the table back."""
     stored, refs, commit_log = read_tables(spark, folder, RELEASES, REFS, COMMIT_LOG)
-    with embedded_database(spark) as url:
-        database = Database(spark, url)
-        publishing.prepare_database(database)
+    with trial_database(spark) as database:
+        prepare_database(database)
         database.merge(RELEASES, stored)
-        incoming = screening.screen_releases(refs, commit_log)
-        publishing.merge_releases_into_database(database, incoming, quarantine=empty_store(spark))
+        incoming = screening.screen_releases(refs, commit_log, release_pattern, zone)
+        merge_releases_into_database(database, incoming, quarantine=empty_store(spark))
         return materialize(database.read(RELEASES))
 
 
+def _loaded_commits(store: Store, before: DataFrame) -> DataFrame:
+    by_child = store.read(COMMIT_EDGES).groupBy("repo_name", F.col("commit_child_hash").alias("commit_hash"))
+    edges = by_child.agg(F.count_distinct("commit_parent_hash").alias("parent_edges"))
+    return with_outcome(store.read(COMMITS).join(edges, COMMIT_KEY, "left").fillna(0), before, COMMIT_KEY)
+
+
 def _repos_marked_new(store: Store, before: DataFrame) -> DataFrame:
     repos = with_outcome(store.read(REPOS), before, REPOS.key)
     return repos.select("repo_name", (F.col("outcome") == "inserted").alias("is_new"))

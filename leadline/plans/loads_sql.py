@@ -74,6 +74,28 @@ SELECT loaded.* EXCLUDE (outcome), coalesce(parent_edges, 0) AS parent_edges, ou
 FROM loaded LEFT JOIN edges USING (repo_name, commit_hash)
 """
 
+_NEXT_REFS = "(FROM refs ANTI JOIN rescan_refs USING (repo_name) UNION ALL FROM rescan_refs)"
+_NEXT_LOG = "(FROM commit_log UNION ALL FROM rescan_commits ANTI JOIN commit_log USING (repo_name, commit_hash))"
+_FULL_LOAD = """
+SELECT v.*, (SELECT count(*) FROM links WHERE repo_name = v.repo_name AND commit_hash = v.commit_hash) AS parent_edges
+FROM valid_commits v
+"""
+
+INCREMENTAL_COMMIT_LOAD = f"""
+WITH changed AS (
+    SELECT repo_name FROM (FROM refs EXCEPT FROM {_NEXT_REFS})
+    UNION SELECT repo_name FROM (FROM {_NEXT_REFS} EXCEPT FROM refs)
+    UNION SELECT repo_name FROM (FROM {_NEXT_LOG} EXCEPT FROM commit_log))
+SELECT repo_name, commit_hash, coalesce(n.commit_timestamp, o.commit_timestamp) AS commit_timestamp,
+    if(n.commit_timestamp IS NULL, o.release_timestamp, n.release_timestamp) AS release_timestamp,
+    coalesce(n.parent_edges, o.parent_edges) AS parent_edges,
+    CASE WHEN repo_name NOT IN (FROM changed) THEN 'skipped' WHEN o.commit_timestamp IS NULL THEN 'inserted'
+        WHEN n.commit_timestamp IS NOT NULL AND n.release_timestamp IS DISTINCT FROM o.release_timestamp THEN 'updated'
+        ELSE 'unchanged' END AS outcome
+FROM ({history()} {_FULL_LOAD}) o
+FULL JOIN ({history(_NEXT_REFS, _NEXT_LOG)} {_FULL_LOAD}) n USING (repo_name, commit_hash)
+"""
+
 LOAD_REJECTS = f"""{history()},
 items AS (
     SELECT repo_name, 'commit' AS item_kind, commit_hash AS item_name, commit_hash, true AS commit_known, author_ts

@@ -34,11 +34,12 @@ LISTING_KEY = ["repo_name", "scanned_at"]
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns and those of them that identify a row."""
+    """A table's name, its columns, those that identify a row, and any ``serial`` one that a counter fills."""
 
     name: str
     schema: StructType
     key: list[str]
+    serial: str | None = None
 
     @classmethod
     def declare(
@@ -47,11 +48,12 @@ class Table:
         key: dict[str, DataType],
         required: dict[str, DataType] | None = None,
         optional: dict[str, DataType] | None = None,
+        serial: str | None = None,
     ) -> "Table":
         """A table of the given columns, in that order. Only the optional ones may be null."""
         fields = [StructField(column, kind, False) for column, kind in (key | (required or {})).items()]
         fields += [StructField(column, kind, True) for column, kind in (optional or {}).items()]
-        return cls(name, StructType(fields), list(key))
+        return cls(name, StructType(fields), list(key), serial)
 
     @property
     def columns(self) -> list[str]:
@@ -92,6 +94,8 @@ REFS = Table.declare(
     required={"object_id": TEXT},
     optional={"commit_hash": TEXT},
 )
+RESCAN_REFS = Table("rescan_refs", REFS.schema, REFS.key)
+RESCAN_COMMITS = Table("rescan_commits", COMMIT_LOG.schema, COMMIT_LOG.key)
 REF_SCANS = Table.declare(
     "ref_scans",
     key={"repo_name": TEXT, "scanned_at": TIME, "ref_name": TEXT},
@@ -110,11 +114,13 @@ SNAPSHOTS = Table.declare(
     "snapshots",
     key={"repo_name": TEXT, "snapshot_id": NUMBER},
     required={"snapshot_timestamp": TIME},
+    serial="snapshot_id",
 )
 BRANCHES = Table.declare(
     "branches",
     key={"repo_name": TEXT, "snapshot_id": NUMBER, "branch_name": TEXT},
     required={"commit_hash": TEXT},
+    serial="snapshot_id",
 )
 RELEASES = Table.declare(
     "releases",

@@ -32,6 +32,14 @@ class SharedPath:
         """What this folder holds; nothing if it does not exist."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: "SharedPath") -> None:
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self} to {target}")
+
     def make_folder(self) -> None:
         try:
             made = self._system.mkdirs(self._path)
@@ -40,15 +48,19 @@ class SharedPath:
         if not made:
             raise OSError(f"Cannot create {self}")
 
+    def new_folder(self, prefix: str) -> "OwnFolder":
+        """Reserve an unused name inside this folder."""
+        return OwnFolder(self, prefix)
+
     @contextmanager
     def temporary_folder(self) -> Iterator["SharedPath"]:
         """A new folder inside this one, which is removed again with all that was put into it."""
-        folder = self / f"temporary-{uuid.uuid4().hex}"
-        folder.make_folder()
+        folder = self.new_folder("temporary")
+        folder.path.make_folder()
         try:
-            yield folder
+            yield folder.path
         finally:
-            self._system.delete(folder._path, True)
+            folder.remove()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -68,3 +80,13 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft, self._path):
             self._system.delete(draft, False)
             raise FileExistsError(str(self))
+
+
+class OwnFolder:
+    """A folder under a random name that this run has made up. No other kind of folder is ever removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        self.path = parent / f"{prefix}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        self.path._system.delete(self.path._path, True)

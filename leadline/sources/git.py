@@ -5,7 +5,9 @@ read by many tasks. Executors need the ``git`` program and the mirrors at the sa
 """
 
 import os
-from functools import cached_property
+from collections.abc import Callable
+from functools import reduce
+from typing import Literal
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -15,10 +17,12 @@ from leadline.cluster import materialize, task_count
 from leadline.functions.ref_names import is_tag
 from leadline.history.objects import parse_commits
 from leadline.history.walks import walk
-from leadline.schemas import COMMIT_KEY, COMMIT_LOG, GIT_OBJECTS, MIRRORS, REFS
+from leadline.operators.joins import join_lookup
+from leadline.schemas import COMMIT_KEY, COMMIT_LOG, MIRRORS, REFS
 from leadline.sources import git_cli
 
-SHARDED_IDS = "repo_name string, git_dir string, shard long, commit_hash string"
+# What every row from Git starts with.
+ORIGIN = "repo_name string, git_dir string, shard long, is_damaged boolean"
 
 # The tasks' code travels with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(git_cli)
@@ -28,24 +32,38 @@ class MirrorScan:
     """One look at the mirrors in ``manifest``, whose ``git_dir`` paths are absolute or relative to ``root``.
 
     The refs are listed once and before any commit is read, so a fetch that runs meanwhile cannot
-    leave a ref without its history.
+    leave a ref without its history. ``commits`` says which to read; the tagged ones are enough to date
+    the releases. A mirror in which any of this meets a damaged object gives no rows at all.
     """
 
-    def __init__(self, manifest: DataFrame, root: str = ""):
+    def __init__(self, manifest: DataFrame, root: str = "", commits: Literal["all", "tagged", "none"] = "all"):
         self._tasks = task_count(manifest.sparkSession)
         root = os.path.abspath(root)
         checked = self._spread(manifest).mapInArrow(
             lambda batches: git_cli.check_folders(batches, root), "repo_name string, git_dir string, problem string"
         )
         self._folders = materialize(checked)
+        self._opened = self._folders.where(F.col("problem").isNull()).drop("problem")
+        self._refs = self._list(self._opened, git_cli.list_refs, "commit_hash", "ref_name", "object_id")
+        steps = [self._refs]
+        if commits == "all":
+            with_refs = self._refs.select(*MIRRORS.columns).distinct()
+            steps.append(self._list(with_refs, git_cli.list_commits, "commit_hash"))
+        if commits != "none":
+            steps.append(self._read(steps[-1] if commits == "all" else self._refs.where(is_tag())))
+        self._commits = COMMIT_LOG.empty(manifest.sparkSession) if commits == "none" else steps[-1]
+        failures = [step.where("is_damaged").select(*MIRRORS.columns) for step in steps]
+        self._damaged = materialize(reduce(DataFrame.union, failures).distinct())
 
     def found(self) -> DataFrame:
-        """The mirrors that Git can open, empty ones included."""
-        return self._folders.where(F.col("problem").isNull()).drop("problem")
+        """The mirrors that Git can read, empty ones included."""
+        return self._sound(self._opened)
 
     def missing(self) -> DataFrame:
-        """The absent and unreadable mirrors, as rows for the rejects table."""
-        return self._folders.where(F.col("problem").isNotNull()).select(
+        """The absent, unreadable and damaged mirrors, as rows for the rejects table."""
+        damaged = self._damaged.withColumn("problem", F.lit("damaged"))
+        problems = self._folders.where(F.col("problem").isNotNull()).union(damaged)
+        return problems.select(
             "repo_name",
             F.lit("mirror").alias("item_kind"),
             F.col("git_dir").alias("item_name"),
@@ -54,33 +72,31 @@ class MirrorScan:
 
     def refs(self) -> DataFrame:
         """Every ref under ``refs/``. Its ``commit_hash`` is null if it does not end at a commit."""
-        return REFS.conform(self._listed_refs)
+        return self._sound(REFS.conform(self._refs))
 
-    def tagged_commits(self) -> DataFrame:
-        """Only the commits that tags point at, which is all that it takes to date the releases."""
-        return self._read(self._listed_refs.where(is_tag() & F.col("commit_hash").isNotNull()))
-
-    def all_commits(self) -> DataFrame:
-        """Every commit object of the mirrors that have refs, dangling ones too. Rows may repeat."""
-        with_refs = self._spread(self._listed_refs.select(*MIRRORS.columns).distinct())
-        return self._read(materialize(with_refs.mapInArrow(git_cli.list_object_ids, SHARDED_IDS)))
+    def commits(self) -> DataFrame:
+        """The commits that were asked for, of the mirrors that have refs. Dangling ones count, and rows may repeat."""
+        return self._sound(COMMIT_LOG.conform(self._commits))
 
     def commit_log(self) -> DataFrame:
-        """Each commit that some ref reaches, once."""
+        """Each of those commits that some ref reaches, once."""
         tips = self.refs().select(*COMMIT_KEY, F.lit(True).alias("label"))
-        return COMMIT_LOG.conform(walk(self.all_commits(), tips).where("label"))
+        return COMMIT_LOG.conform(walk(self.commits(), tips).where("label"))
 
-    @cached_property
-    def _listed_refs(self) -> DataFrame:
-        schema = f"{SHARDED_IDS}, ref_name string, object_id string"
-        return materialize(self._spread(self.found()).mapInArrow(git_cli.list_refs, schema))
+    def _sound(self, rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, self._damaged.select("repo_name"), ["repo_name"], "left_anti")
 
     def _spread(self, mirrors: DataFrame) -> DataFrame:
         """A manifest is tiny for the work that it stands for, so Spark would otherwise give it one task."""
         return MIRRORS.conform(mirrors).repartition(self._tasks, "repo_name")
 
+    def _list(self, mirrors: DataFrame, task: Callable, *columns: str) -> DataFrame:
+        schema = ", ".join([ORIGIN, *[f"{column} string" for column in columns]])
+        return materialize(self._spread(mirrors).mapInArrow(task, schema))
+
     def _read(self, ids: DataFrame) -> DataFrame:
         """The ``ids`` must be materialized: listed again after a lost task, they could fall into other shards."""
-        shards = ids.repartition(self._tasks, "git_dir", "shard").sortWithinPartitions("git_dir", "shard")
-        objects = shards.select(*MIRRORS.columns, "commit_hash").mapInArrow(git_cli.read_commits, GIT_OBJECTS.schema)
-        return materialize(parse_commits(objects))
+        shards = ids.dropna(subset="commit_hash").repartition(self._tasks, "git_dir", "shard")
+        wanted = shards.sortWithinPartitions("git_dir", "shard").select(*MIRRORS.columns, "commit_hash")
+        objects = wanted.mapInArrow(git_cli.read_headers, f"{ORIGIN}, object_id string, body string")
+        return materialize(parse_commits(objects, "git_dir", "is_damaged"))

@@ -1,9 +1,12 @@
-"""Tasks that ask the ``git`` program for the refs and objects of bare mirrors, in bounded batches."""
+"""Tasks that ask the ``git`` program for the refs and objects of bare mirrors, in bounded batches.
+
+When Git stumbles over a damaged object, a task says so in a row with ``is_damaged`` and goes on to the next mirror.
+"""
 
 import itertools
 import os
 import subprocess
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
@@ -12,6 +15,8 @@ Batches = Iterator[pa.RecordBatch]
 # A mirror's ids are dealt into shards of this many, which different tasks then read.
 IDS_PER_SHARD = 10_000
 
+_ID_AND_TYPE = "--batch-check=%(objectname) %(objecttype)"
+
 
 def check_folders(manifest: Batches, root: str) -> Batches:
     """Resolve each ``git_dir`` against ``root`` and name its problem, if it has one."""
@@ -24,36 +29,58 @@ def check_folders(manifest: Batches, root: str) -> Batches:
 
 def list_refs(mirrors: Batches) -> Batches:
     """Each ref with the id that it points at, and the commit behind any tags."""
-    for repo_name, git_dir in _each(mirrors):
-        listing = _lines(git_dir, "for-each-ref", "--format=%(objectname) %(refname)")
-        for shard, lines in _shards(listing):
+
+    def shards(git_dir: str) -> Iterator[list]:
+        for lines in _shards(_lines(git_dir, "for-each-ref", "--format=%(objectname) %(refname)")):
             object_ids, names = zip(*(line.split(" ", 1) for line in lines))
-            commits = _commit_ids(git_dir, [f"{object_id}^{{}}" for object_id in object_ids])
-            yield _sharded(repo_name, git_dir, shard, commit_hash=commits, ref_name=names, object_id=object_ids)
+            yield [_commit_ids(git_dir, [f"{object_id}^{{}}" for object_id in object_ids]), names, object_ids]
+
+    return _per_mirror(_each(mirrors), shards, ["commit_hash", "ref_name", "object_id"])
+
+
+def list_commits(mirrors: Batches) -> Batches:
+    """The ids of all commits. Trees and blobs, which far outnumber them, never leave this task."""
+
+    def commit_ids(git_dir: str) -> Iterator[str]:
+        for line in _lines(git_dir, "cat-file", "--batch-all-objects", "--unordered", _ID_AND_TYPE):
+            object_id, _, kind = line.partition(" ")
+            if kind == "missing":
+                raise subprocess.SubprocessError(line)
+            if kind == "commit":
+                yield object_id
 
+    return _per_mirror(_each(mirrors), lambda git_dir: zip(_shards(commit_ids(git_dir))), ["commit_hash"])
 
-def list_object_ids(mirrors: Batches) -> Batches:
-    """The ids of all objects, which Git takes from its indexes without reading any of them."""
-    for repo_name, git_dir in _each(mirrors):
-        listing = _lines(git_dir, "cat-file", "--batch-all-objects", "--unordered", "--batch-check=%(objectname)")
-        for shard, object_ids in _shards(listing):
-            yield _sharded(repo_name, git_dir, shard, commit_hash=object_ids)
 
+def read_headers(wanted: Batches) -> Batches:
+    """The text of each ``commit_hash`` up to its message, as ``body``."""
+
+    def headers(git_dir: str, commits: list[str]) -> Iterator[list]:
+        yield [commits, list(_headers(_ask(git_dir, "--batch=%(objectsize)", commits)))]
 
-def read_commits(wanted: Batches) -> Batches:
-    """The text of those ``commit_hash`` ids that are commits."""
     for batch in wanted:
         mirrors = pa.table(batch).group_by(["repo_name", "git_dir"]).aggregate([("commit_hash", "distinct")])
-        for mirror in mirrors.to_pylist():
-            commits = list(filter(None, _commit_ids(mirror["git_dir"], mirror["commit_hash_distinct"])))
-            yield pa.record_batch(
-                {
-                    "repo_name": _text([mirror["repo_name"]] * len(commits)),
-                    "object_id": _text(commits),
-                    "object_type": _text(["commit"] * len(commits)),
-                    "body": _text(_bodies(_ask(mirror["git_dir"], "--batch=%(objectsize)", commits))),
-                }
-            )
+        yield from _per_mirror(zip(*mirrors.to_pydict().values()), headers, ["object_id", "body"])
+
+
+def _per_mirror(mirrors: Iterable[tuple], shards: Callable[..., Iterable], columns: list[str]) -> Batches:
+    """A batch for each of a mirror's ``shards``, which give the values of the ``columns``."""
+
+    def batch(shard: int, is_damaged: bool, values: Iterable) -> pa.RecordBatch:
+        arrays = dict(zip(columns, map(_text, values)))
+        origin = {"repo_name": repo_name, "git_dir": git_dir, "shard": shard, "is_damaged": is_damaged}
+        size = len(arrays[columns[0]])
+        return pa.record_batch({name: pa.repeat(value, size) for name, value in origin.items()} | arrays)
+
+    for repo_name, git_dir, *arguments in mirrors:
+        try:
+            for shard, values in enumerate(shards(git_dir, *arguments)):
+                yield batch(shard, False, values)
+        except subprocess.SubprocessError as error:
+            # A process that was killed says nothing about the mirror, so the task fails and is tried again.
+            if getattr(error, "returncode", 0) < 0:
+                raise
+            yield batch(0, True, [[None]] * len(columns))
 
 
 def _problem(folder: str) -> str | None:
@@ -76,23 +103,30 @@ def _lines(git_dir: str, *arguments: str) -> Iterator[str]:
 
 
 def _ask(git_dir: str, mode: str, names: list[str]) -> bytes:
+    """For an object that it cannot unpack, Git may only print an error and call it missing."""
     request = "".join(f"{name}\n" for name in names).encode()
-    return subprocess.check_output(_git(git_dir, "cat-file", "--buffer", mode), input=request)
+    command, untranslated = _git(git_dir, "cat-file", "--buffer", mode), os.environ | {"LC_ALL": "C"}
+    answer = subprocess.run(command, input=request, capture_output=True, check=True, env=untranslated)
+    if b"error: " in answer.stderr:
+        raise subprocess.SubprocessError(answer.stderr)
+    return answer.stdout
 
 
 def _commit_ids(git_dir: str, names: list[str]) -> list[str | None]:
     """For each name, the id that it resolves to if that is a commit."""
-    answers = _ask(git_dir, "--batch-check=%(objectname) %(objecttype)", names).decode().splitlines()
+    answers = _ask(git_dir, _ID_AND_TYPE, names).decode().splitlines()
     return [answer.removesuffix(" commit") if answer.endswith(" commit") else None for answer in answers]
 
 
-def _bodies(output: bytes) -> Iterator[str]:
+def _headers(output: bytes) -> Iterator[str]:
     """Split Git's answer: for each object a line with its size, that many bytes and a line break."""
     position = 0
     while position < len(output):
         start = output.index(b"\n", position) + 1
+        if not output[position : start - 1].isdigit():
+            raise subprocess.SubprocessError(output[position:start])
         end = start + int(output[position:start])
-        yield output[start:end].decode(errors="replace")
+        yield b"".join(output[start:end].partition(b"\n\n")[:2]).decode(errors="replace")
         position = end + 1
 
 
@@ -101,15 +135,8 @@ def _each(mirrors: Batches) -> Iterator[tuple[str, str]]:
         yield from zip(batch["repo_name"].to_pylist(), batch["git_dir"].to_pylist())
 
 
-def _shards(lines: Iterator[str]) -> Iterator[tuple[int, list[str]]]:
-    return enumerate(iter(lambda: list(itertools.islice(lines, IDS_PER_SHARD)), []))
-
-
-def _sharded(repo_name: str, git_dir: str, shard: int, **columns: Iterable[str | None]) -> pa.RecordBatch:
-    arrays = {name: _text(values) for name, values in columns.items()}
-    origin = {"repo_name": repo_name, "git_dir": git_dir, "shard": shard}
-    size = len(arrays["commit_hash"])
-    return pa.record_batch({name: pa.repeat(value, size) for name, value in origin.items()} | arrays)
+def _shards(lines: Iterator[str]) -> Iterator[list[str]]:
+    return iter(lambda: list(itertools.islice(lines, IDS_PER_SHARD)), [])
 
 
 def _text(values: Iterable[str | None]) -> pa.Array:

@@ -2,32 +2,37 @@
 
 Spark writes every change to a new folder. A small numbered file then lists the folders that make up
 each table, and readers follow the newest such file. A job that stops early therefore changes nothing,
-and a DataFrame read before a change stays valid after it. Data files are never overwritten or removed.
+and a DataFrame read before a change stays valid after it, until ``expire`` is called.
 
 A table that no such file lists is looked for as a plain ``<table>.parquet``, so any folder of Parquet
 tables can be opened as a store.
 """
 
+import copy
 import json
 import threading
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
-from typing import Literal, NamedTuple
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadline.cluster import run_together
 from leadline.operators.joins import narrowed
 from leadline.operators.merging import changed_rows
 from leadline.schemas import Table
-from leadline.sources.files import SharedPath
+from leadline.sources.files import OwnFolder, SharedPath
+from leadline.sources.layout import Folders, create_view, read_patch, read_rows, write_sorted
 
 # An upsert writes only the rows that it changes, as a patch. This many patches are folded into one.
 MAX_PATCHES = 16
 
+# Several patches that together exceed this share of their table are folded into it.
+MAX_PATCH_SHARE = 0.5
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the store after this one had opened it."""
@@ -53,17 +58,11 @@ class Change:
         return cls("upsert", table, changed_rows(wanted, stored, table.key), removed=unwanted)
 
 
-class Folders(NamedTuple):
-    """Where a table's rows are. A row in ``patches`` overrides all earlier rows with its key."""
-
-    base: tuple[str, ...] = ()
-    patches: tuple[str, ...] = ()
-
-
 class Store:
     """The tables at ``location``, as of opening it or of the last commit made through this object.
 
-    ``progress`` holds the last batch that each stream has committed. There is one writer at a time.
+    ``progress`` holds the last batch that each stream has committed, and ``sql_schemas`` the catalog schemas
+    whose views every commit brings up to date. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -71,25 +70,38 @@ class Store:
         self._committing = threading.Lock()
         self._root = SharedPath(spark, location)
         self._log = self._root / "_versions"
+        self._written: list[OwnFolder] = []
+        self._scanned_serials: dict[Folders, int] = {}
         self.location = str(self._root)
+        self.scope = F.lit(True)
         numbers = [int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")]
         self.version = max(numbers, default=0)
-        self._tables: dict[str, Folders] = {}
-        self.progress: dict[str, int] = {}
-        if self.version:
-            state = json.loads(self._version_file(self.version).read_text())
-            self._tables = {name: self._resolved(folders) for name, folders in state["tables"].items()}
-            self.progress = state["progress"]
+        state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
+        self._entries: dict[str, dict] = state.get("tables", {})
+        self.progress: dict[str, int] = state.get("progress", {})
+        self.sql_schemas: set[str] = set(state.get("sql_schemas", []))
 
     def check_reachable(self) -> None:
         """Raise ``OSError`` if the location cannot be written, before any work is spent on it."""
         self._log.make_folder()
 
+    def tables(self, *plain: Table) -> list[Table]:
+        """Every table that was committed here, and those of ``plain`` that lie here as plain files."""
+        committed = {
+            name: Table(name, StructType.fromJson(entry["schema"]), entry["key"], entry["serial"])
+            for name, entry in self._entries.items()
+            if "schema" in entry
+        }
+        return list((committed | {table.name: table for table in plain if self.has(table)}).values())
+
     def folders(self, table: Table) -> Folders:
-        if table.name in self._tables:
-            return self._tables[table.name]
+        def resolved(paths: list[str]) -> tuple[str, ...]:
+            return tuple(self.location + path[1:] if path.startswith("./") else path for path in paths)
+
+        if entry := self._entries.get(table.name):
+            return Folders(resolved(entry["base"]), resolved(entry["patches"]), entry.get("last_serial"))
         plain = self._root / f"{table.name}.parquet"
-        return Folders((str(plain),)) if plain.exists() else Folders()
+        return Folders((str(plain),)) if plain.exists() else Folders(last_serial=0)
 
     def has(self, table: Table) -> bool:
         return bool(self.folders(table).base)
@@ -100,21 +112,23 @@ class Store:
             raise FileNotFoundError(f"{self.location} has no table {', '.join(missing)}")
         return self
 
+    def within(self, scope: Column) -> "Store":
+        """A view for planning changes that only concern the rows in ``scope``. It reads no others."""
+        view = copy.copy(self)
+        view.scope = scope
+        return view
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        folders = self.folders(table)
-        if not folders.base:
-            return table.empty(self.spark)
-        rows = self.spark.read.schema(table.schema).parquet(*folders.base)
-        if not folders.patches:
-            return rows
-        patch = self._patch(table)
-        untouched = rows.join(patch, table.key, "left_anti")
-        return untouched.unionByName(patch.where(~F.col("_removed")).drop("_removed"))
+        return read_rows(self.spark, table, self.folders(table)).where(self.scope)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
+    def last_serial(self, table: Table) -> int:
+        """The highest number in the table's serial column. Only rows that no store has written are scanned for it."""
+        return self._last_serial(table, self.folders(table))
+
     def inserting(self, table: Table, rows: DataFrame) -> Change:
         """The change that adds the ``rows`` whose keys are new and leaves stored rows alone."""
         stored = narrowed(self.read(table), rows, table.key)
@@ -128,35 +142,57 @@ class Store:
     def adopt(self, source: "Store", *tables: Table) -> None:
         """Start these tables as copies of those in ``source``, sharing their files without touching them."""
         source.require(*tables)
-        self.publish({table.name: source.folders(table) for table in tables})
+        self.publish({table: source.folders(table) for table in tables})
 
     def commit(self, changes: Iterable[Change], progress: dict[str, int] | None = None) -> None:
         with self._committing:
             self.publish(self.stage(changes), progress)
 
-    def stage(self, changes: Iterable[Change]) -> dict[str, Folders]:
-        """Write the changes without showing them. A table takes one change, or several appends."""
+    def stage(self, changes: Iterable[Change]) -> dict[Table, Folders]:
+        """Write the changes without showing them. A table takes one change, or several appends.
+
+        If one of them fails, what the others have written is removed again.
+        """
         by_table: dict[str, list[Change]] = {}
         for change in changes:
             by_table.setdefault(change.table.name, []).append(change)
         combined = [_combined(group) for group in by_table.values()]
-        return dict(zip(by_table, run_together(self.spark, self._write, combined)))
+        earlier = len(self._written)
+        try:
+            return dict(zip([change.table for change in combined], run_together(self.spark, self._write, combined)))
+        except Exception:
+            while len(self._written) > earlier:
+                self._written.pop().remove()
+            raise
 
-    def publish(self, staged: dict[str, Folders], progress: dict[str, int] | None = None) -> None:
+    def publish(self, staged: dict[Table, Folders], progress: dict[str, int] | None = None) -> None:
         """Show staged tables to readers, all at once."""
-        tables = self._tables | staged
+        entries = self._entries | {table.name: self._entry(table, folders) for table, folders in staged.items()}
         progress = self.progress | (progress or {})
-        state = {"tables": {name: self._relative(folders) for name, folders in tables.items()}, "progress": progress}
+        state = {"tables": entries, "progress": progress, "sql_schemas": sorted(self.sql_schemas)}
         try:
-            self._version_file(self.version + 1).create_text(json.dumps(state, indent=1))
+            self._version_file(self.version + 1).create_text(json.dumps(state))
         except FileExistsError:
             raise ConcurrentWriteError(f"{self.location} has changed since version {self.version}") from None
-        self._tables = tables
+        self._entries = entries
         self.progress = progress
         self.version += 1
+        for schema in filter(self.spark.catalog.databaseExists, self.sql_schemas):
+            for table, folders in staged.items():
+                create_view(self.spark, schema, table, folders)
+
+    def expire(self) -> None:
+        """Remove the folders that were written through this object and are no longer part of any table.
+
+        Those of earlier runs are left to a retention policy; ``unused_folders`` lists them.
+        """
+        unused = {path for table in self.tables() for path in self.unused_folders(table)}
+        for folder in [folder for folder in self._written if str(folder.path) in unused]:
+            folder.remove()
+            self._written.remove(folder)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders left by older versions and stopped runs, for a retention policy to expire."""
+        """The table's folders left by older versions and stopped runs."""
         home = self._root / table.name
         current = self.folders(table)
         return sorted({f"{home}/{name}" for name in home.names()} - {*current.base, *current.patches})
@@ -164,46 +200,48 @@ class Store:
     def _version_file(self, version: int) -> SharedPath:
         return self._log / f"{version:010}.json"
 
-    def _relative(self, folders: Folders) -> dict[str, list[str]]:
+    def _entry(self, table: Table, folders: Folders) -> dict:
         """The store's own folders are listed relative to it, so that it can be moved."""
-        own = f"{self.location}/"
-        return {role: [path.replace(own, "./", 1) for path in paths] for role, paths in folders._asdict().items()}
-
-    def _resolved(self, listed: dict[str, list[str]]) -> Folders:
-        def resolve(path: str) -> str:
-            return self.location + path[1:] if path.startswith("./") else path
-
-        return Folders(**{role: tuple(map(resolve, paths)) for role, paths in listed.items()})
-
-    def _patch(self, table: Table) -> DataFrame:
-        """The last word that the patches have on each key, with ``_removed``."""
-        paths = self.folders(table).patches
-        rows = self.spark.read.schema(f"{table.schema.toDDL()}, _removed BOOLEAN, _patch INT").parquet(*paths)
-        if len(paths) == 1:
-            return rows.drop("_patch")
-        newest = F.max_by(F.struct(*table.values, "_removed"), "_patch").alias("newest")
-        return rows.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
+        base, patches = ([path.replace(f"{self.location}/", "./", 1) for path in paths] for paths in folders[:2])
+        definition = {"schema": table.schema.jsonValue(), "key": table.key, "serial": table.serial}
+        return definition | {"base": base, "patches": patches, "last_serial": folders.last_serial}
+
+    def _last_serial(self, table: Table, folders: Folders) -> int:
+        if folders.last_serial is None and folders not in self._scanned_serials:
+            highest = read_rows(self.spark, table, folders).agg(F.max(table.serial))
+            self._scanned_serials[folders] = highest.first()[0] or 0
+        return self._scanned_serials.get(folders, folders.last_serial)
+
+    def _save(self, table: Table, rows: DataFrame) -> str:
+        folder = (self._root / table.name).new_folder(f"{self.version + 1:010}")
+        self._written.append(folder)
+        write_sorted(rows, table, str(folder.path))
+        return str(folder.path)
 
     def _write(self, change: Change) -> Folders:
-        table = change.table
-        current = self.folders(change.table)
-        path = f"{self.location}/{table.name}/{self.version + 1:010}-{uuid.uuid4().hex[:12]}"
-        rows = table.conform(change.rows)
-        starts_afresh = change.kind == "replace" or not current.base
-        if starts_afresh:
-            written = Folders((path,))
-        elif change.kind == "append" and not current.patches:
+        table, rows = change.table, change.table.conform(change.rows)
+        current = Folders(last_serial=0) if change.kind == "replace" else self.folders(table)
+        if not current.base or (change.kind == "append" and not current.patches):
+            path = self._save(table, rows)
             written = Folders((*current.base, path))
         else:
-            rows = _as_patch(rows, change)
-            earlier = current.patches
+            rows, earlier = _as_patch(rows, change), current.patches
             if len(earlier) >= MAX_PATCHES:
-                rows = rows.unionByName(self._patch(table).join(rows, table.key, "left_anti"))
+                rows = rows.unionByName(read_patch(self.spark, table, current).join(rows, table.key, "left_anti"))
                 earlier = ()
-            rows = rows.withColumn("_patch", F.lit(len(earlier)))
+            path = self._save(table, rows.withColumn("_patch", F.lit(len(earlier))))
             written = Folders(current.base, (*earlier, path))
-        rows.write.parquet(path)
-        return written if starts_afresh or not self.spark.read.schema(rows.schema).parquet(path).isEmpty() else current
+        added = Folders((path,))
+        if current.base and read_rows(self.spark, table, added).isEmpty():
+            return current
+        if current.patches and self._size(written.patches) > MAX_PATCH_SHARE * self._size(written.base):
+            written = Folders((self._save(table, read_rows(self.spark, table, written)),))
+        if table.serial:
+            return written._replace(last_serial=max(self._last_serial(table, part) for part in (current, added)))
+        return written
+
+    def _size(self, paths: tuple[str, ...]) -> int:
+        return sum(SharedPath(self.spark, path).size() for path in paths)
 
 
 def _combined(changes: list[Change]) -> Change:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from leadline.cluster import run_together
 from leadline.functions.ref_names import RELEASE_PATTERN
 from leadline.functions.times import utc_now
-from leadline.history.attribution import attribute_commits
 from leadline.operators.ordering import with_previous, with_running_total
 from leadline.schemas import BRANCHES, LISTING_KEY, RELEASES, SNAPSHOT_KEY, SNAPSHOTS
 from leadline.sources.git import MirrorScan
 from leadline.sources.store import Change, Store
 from leadline.warehouse import loading
+from leadline.warehouse.incremental import plan_commit_load
 from leadline.warehouse.screening import Screened, screen_releases, screen_repos, too_long
 
 
@@ -73,8 +73,8 @@ class Export:
         """Only for runs with one listing per repository, as all the listed refs claim commits together."""
         if not self.options.load_commits:
             return []
-        walked = attribute_commits(self.listed_refs, self.commit_log, self.options.release_pattern, self.options.zone)
-        return loading.upsert_commits(self.store, walked)
+        pattern, zone = self.options.release_pattern, self.options.zone
+        return plan_commit_load(self.store, self.listed_refs, self.commit_log, pattern, zone).changes
 
     def changes(self) -> list[Change]:
         steps = [self.snapshot_changes, self.release_changes, self.commit_changes]
@@ -90,7 +90,8 @@ def export_history(
 ) -> DataFrame:
     """Register each repository in ``refs``, snapshot its branches, and merge its releases and commits.
 
-    Returns the new snapshots. A further run on the same input adds snapshots and branch rows only.
+    Returns the new snapshots. Only repositories whose refs or commits have changed are walked,
+    so a further run on the same input adds snapshots and branch rows only.
     """
     listed_refs = loading.as_listing(refs, run_time or utc_now())
     export = Export(store, listed_refs, listed_refs, commit_log, options)
@@ -105,13 +106,12 @@ def export_mirrors(
     run_time: datetime | None = None,
     options: ExportOptions = ExportOptions(),
 ) -> DataFrame:
-    """Like ``export_history``, straight from Git. An empty mirror gets a snapshot; a missing one is set aside."""
+    """Like ``export_history``, straight from Git. An empty mirror gets a snapshot; a broken one is set aside."""
     store.check_reachable()
-    scan = MirrorScan(manifest, mirror_root)
+    scan = MirrorScan(manifest, mirror_root, "all" if options.load_commits else "tagged")
     run_time = run_time or utc_now()
     listed_refs, listings = (loading.as_listing(rows, run_time) for rows in (scan.refs(), scan.found()))
-    commit_log = scan.all_commits() if options.load_commits else scan.tagged_commits()
-    export = Export(store, listings, listed_refs, commit_log, options)
+    export = Export(store, listings, listed_refs, scan.commits(), options)
     store.commit([*export.changes(), loading.set_aside(store, scan.missing())])
     return SNAPSHOTS.conform(export.snapshots)
 

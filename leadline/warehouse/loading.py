@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize
+from leadline.cluster import materialize, run_together
 from leadline.functions.ref_names import is_branch
 from leadline.functions.times import stored_time, wall_clock
 from leadline.history.attribution import parent_edges
@@ -37,8 +37,7 @@ def number_snapshots(store: Store, listings: DataFrame, zone: str = "UTC") -> Da
     Ids come from one counter for all repositories. It starts above the ids of the branch rows too,
     so that rows whose snapshot was lost are never taken for those of a new one.
     """
-    used_ids = store.read(SNAPSHOTS).select("snapshot_id").union(store.read(BRANCHES).select("snapshot_id"))
-    last_id = used_ids.agg(F.max("snapshot_id")).first()[0] or 0
+    last_id = max(run_together(store.spark, store.last_serial, [SNAPSHOTS, BRANCHES]))
     numbered = with_row_number(listings.select(*LISTING_KEY).distinct(), [], ["scanned_at", "repo_name"], "number")
     return materialize(
         numbered.select(

@@ -1,35 +1,23 @@
-"""Hand the warehouse to its readers: as report tables in a folder, or as a copy in a relational database."""
+"""Publish the five delivery reports as plain Parquet folders, which any tool can read."""
 
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.cluster import materialize, run_together
-from leadline.functions.measures import whole_mean
+from leadline.functions.measures import whole_mean, whole_quotient
 from leadline.functions.times import utc_now
-from leadline.operators.joins import join_lookup
+from leadline.history.refs import in_repos
 from leadline.reports import delivery
-from leadline.schemas import (
-    BRANCHES,
-    COMMIT_EDGES,
-    COMMITS,
-    DATE,
-    NUMBER,
-    RELEASES,
-    REPOS,
-    SNAPSHOTS,
-    TEXT,
-    WAREHOUSE_TABLES,
-    Table,
-)
-from leadline.sources.jdbc import Database
-from leadline.sources.store import Change, Store
-from leadline.warehouse.audit import FOREIGN_KEYS, column_faults
+from leadline.schemas import BRANCHES, COMMITS, DATE, NUMBER, REPOS, SNAPSHOTS, TEXT, Table
+from leadline.sources.files import SharedPath
+from leadline.sources.store import Store
 from leadline.warehouse.export import ExportOptions, export_mirrors
-from leadline.warehouse.loading import set_aside
-from leadline.warehouse.screening import Screened, screen
+
+# The folder, inside the output, in which earlier editions of the reports are kept.
+ARCHIVE = "_earlier"
 
 ACTIVE_BRANCHES = Table.declare(
     "active_branches", key={"repo_name": TEXT, "snapshot_id": NUMBER}, required={"active_branch_count": NUMBER}
@@ -51,53 +39,58 @@ RELEASED_COMMITS = Table.declare(
     required={"month_label": TEXT, "commit_count": NUMBER},
 )
 
-ENFORCED_PARENTS = {link.table: link.target for link in FOREIGN_KEYS if not link.advisory}
 
-# Tables that can be copied side by side; within each group, a table refers to the one before it.
-COPY_ORDER = ((REPOS, SNAPSHOTS, BRANCHES), (RELEASES,), (COMMITS,), (COMMIT_EDGES,))
+def publish_reports(warehouse: Store, output: str, as_of: date | None = None) -> None:
+    """Write the reports of the registered repositories to ``output/<report>``, in place of those published before.
+
+    All five come from one join of the branches and one aggregation of the commits. They take their places only once
+    all are written, and the edition that they replace is kept under ``ARCHIVE``.
+    """
+    spark, root = warehouse.spark, SharedPath(warehouse.spark, output)
+    with root.temporary_folder() as draft:
+        reports = {table: table.conform(rows) for table, rows in _reports(warehouse, as_of).items()}
+        run_together(spark, lambda table: reports[table].write.parquet(str(draft / table.name)), list(reports))
+        earlier = (root / ARCHIVE).new_folder(f"{utc_now():%Y%m%dT%H%M%S}").path
+        for table in reports:
+            if (root / table.name).exists():
+                earlier.make_folder()
+                (root / table.name).move_to(earlier / table.name)
+            (draft / table.name).move_to(root / table.name)
 
 
-def publish_reports(warehouse: Store, output: Store, as_of: date | None = None) -> None:
-    """Write the five delivery reports, each as its own table, in place of those published before."""
-    output.check_reachable()
-    repos, snapshots, branches, commits = warehouse.read_all(REPOS, SNAPSHOTS, BRANCHES, COMMITS)
-    reports = {
-        ACTIVE_BRANCHES: delivery.active_branch_count(snapshots, branches, commits),
-        INACTIVE_BRANCHES: delivery.inactive_branch_count(snapshots, branches, commits),
-        UNRELEASED_COMMITS: delivery.unreleased_commit_count(repos, commits),
-        LEAD_TIME_BY_MONTH: delivery.lead_time_by_month(commits),
-        RELEASED_COMMITS: delivery.released_commits_trailing_year(repos, commits, as_of),
-    }
-    output.commit(Change("replace", table, rows) for table, rows in reports.items())
+def read_report(spark: SparkSession, output: str, report: Table) -> DataFrame:
+    return spark.read.schema(report.schema).parquet(f"{output}/{report.name}")
 
 
 def report_on_mirrors(
     warehouse: Store,
-    output: Store,
+    output: str,
     manifest: DataFrame,
     mirror_root: str = "",
     run_time: datetime | None = None,
     options: ExportOptions = ExportOptions(),
 ) -> None:
     """The whole way in one job: export the mirrors into the warehouse, then publish its reports."""
-    output.check_reachable()
+    SharedPath(warehouse.spark, output).make_folder()
     run_time = run_time or utc_now()
     export_mirrors(warehouse, manifest, mirror_root, run_time, options)
     publish_reports(warehouse, output, run_time.date())
 
 
-def published_measures(output: Store) -> DataFrame:
-    """The published reports of the registered repositories as one ``amount`` per ``measure`` and ``period``.
+def published_measures(spark: SparkSession, output: str) -> DataFrame:
+    """The published reports as one ``amount`` per ``measure`` and ``period``.
 
     The branch counts are those of the latest snapshot.
     """
-    registered = output.read(UNRELEASED_COMMITS)
+    registered, by_month, trailing = (
+        read_report(spark, output, report) for report in (UNRELEASED_COMMITS, LEAD_TIME_BY_MONTH, RELEASED_COMMITS)
+    )
 
     def at_latest_snapshot(table: Table) -> DataFrame:
-        latest = output.read(table).groupBy("repo_name").agg(F.max_by(*table.values, "snapshot_id").alias("branches"))
+        count = F.max_by(*table.values, "snapshot_id").alias("branches")
+        latest = read_report(spark, output, table).groupBy("repo_name").agg(count)
         return registered.join(latest, "repo_name", "left").fillna(0)
 
-    by_month = output.read(LEAD_TIME_BY_MONTH).join(registered, "repo_name", "left_semi")
     current = F.lit("current")
     month = F.format_string("%02d", "month")
     measures = {
@@ -106,7 +99,7 @@ def published_measures(output: Store) -> DataFrame:
         "unreleased_commits": (registered, current, "unreleased_commit_count"),
         "month_commits": (by_month, month, "commit_count"),
         "month_lead_time": (by_month, month, "average_lead_time"),
-        "released_commits": (output.read(RELEASED_COMMITS), F.date_format("month_start", "yyyy-MM"), "commit_count"),
+        "released_commits": (trailing, F.date_format("month_start", "yyyy-MM"), "commit_count"),
     }
     long_form = [
         rows.select("repo_name", F.lit(name).alias("measure"), period.alias("period"), F.col(amount).alias("amount"))
@@ -115,13 +108,14 @@ def published_measures(output: Store) -> DataFrame:
     return reduce(DataFrame.union, long_form)
 
 
-def headline_figures(warehouse: Store, output: Store) -> DataFrame:
+def headline_figures(warehouse: Store, output: str) -> DataFrame:
     """One row per repository that sums up its published reports; ``recent_commits`` covers the trailing year.
 
     The overall lead time comes from the commits, as monthly means cannot be combined once truncated.
     """
     current = ["active_branches", "inactive_branches", "unreleased_commits"]
-    published = published_measures(output).groupBy("repo_name").pivot("measure", [*current, "released_commits"])
+    measures = published_measures(warehouse.spark, output)
+    published = measures.groupBy("repo_name").pivot("measure", [*current, "released_commits"])
     overall = (
         delivery.commit_lead_time(warehouse.read(COMMITS))
         .groupBy("repo_name")
@@ -136,50 +130,21 @@ def headline_figures(warehouse: Store, output: Store) -> DataFrame:
     )
 
 
-def copy_to_database(warehouse: Store, database: Database) -> None:
-    """Merge the six tables into a database that enforces their rules, creating them there if need be.
-
-    Rows that the database would refuse are set aside in the warehouse instead.
-    """
-    prepare_database(database)
-
-    def copy(tables: tuple[Table, ...]) -> DataFrame:
-        screened: dict[Table, Screened] = {}
-        for table in tables:
-            screened[table] = _screen_rows(warehouse.read(table), table, screened)
-            database.merge(table, screened[table].accepted)
-        return reduce(DataFrame.union, [rows.rejected for rows in screened.values()])
-
-    rejected = run_together(warehouse.spark, copy, COPY_ORDER)
-    warehouse.commit([set_aside(warehouse, reduce(DataFrame.union, rejected))])
-
-
-def merge_releases_into_database(database: Database, releases: Screened, quarantine: Store) -> None:
-    """Merge screened releases into the database's table, in place, and set the rejected ones aside."""
-    prepare_database(database)
-    database.merge(RELEASES, releases.accepted)
-    quarantine.commit([set_aside(quarantine, releases.rejected)])
-
-
-def prepare_database(database: Database) -> None:
-    """Check the connection, and create the warehouse tables unless they are there."""
-    database.check_connection()
-    if not database.has_table(REPOS):
-        database.create_tables(list(WAREHOUSE_TABLES), ENFORCED_PARENTS)
-
-
-def _screen_rows(rows: DataFrame, table: Table, earlier: dict[Table, Screened]) -> Screened:
-    """Of several rows with one key, one is copied and the key is reported. Databases ignore trailing spaces."""
-    key = [F.rtrim(column) if column in table.columns_of(TEXT) else column for column in table.key]
-    per_key = rows.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct(*table.columns)).alias("row"))
-    rows = per_key.select("row.*", "copies")
-    faults = column_faults(table)
-    if target := ENFORCED_PARENTS.get(table):
-        copied = earlier[target].accepted.select(*target.key, F.lit(True).alias("has_target"))
-        rows = join_lookup(rows, copied, target.key, "left")
-        faults[f"not_in_{target.name}"] = F.col("has_target").isNull()
-    rows = materialize(rows)
-    name = F.concat_ws(" ", *(table.key[1:] or table.key))
-    accepted, rejected = screen(rows, table.name, name, faults)
-    repeated = screen(rows, table.name, name, {"duplicate_key": F.col("copies") > 1}).rejected
-    return Screened(accepted, rejected.union(repeated))
+def _reports(warehouse: Store, as_of: date | None) -> dict[Table, DataFrame]:
+    repos, snapshots, branches, commits = warehouse.read_all(REPOS, SNAPSHOTS, BRANCHES, COMMITS)
+    summaries = [
+        delivery.branch_counts(in_repos(snapshots, repos), branches, commits),
+        delivery.monthly_totals(commits).join(repos, "repo_name"),
+    ]
+    tips, months = run_together(warehouse.spark, materialize, summaries)
+    waiting = months.where(F.isnull("month_start")).withColumnRenamed("commit_count", "unreleased_commit_count")
+    by_month = months.dropna(subset="month_start").groupBy("repo_name", F.month("month_start").alias("month"))
+    count = F.sum("commit_count")
+    mean = whole_quotient(F.sum("lead_days"), count)
+    return {
+        ACTIVE_BRANCHES: tips,
+        INACTIVE_BRANCHES: tips,
+        UNRELEASED_COMMITS: repos.join(waiting, "repo_name", "left").fillna(0),
+        LEAD_TIME_BY_MONTH: by_month.agg(count.alias("commit_count"), mean.alias("average_lead_time")),
+        RELEASED_COMMITS: delivery.month_spine(repos, as_of).join(months, RELEASED_COMMITS.key, "left").fillna(0),
+    }

@@ -8,9 +8,9 @@ from leadline.sources.store import Change, Store
 
 
 def scan_mirrors(output: Store, manifest: DataFrame, mirror_root: str = "", with_commits: bool = True) -> None:
-    """Replace ``refs`` and ``commit_log`` with a fresh scan. Missing mirrors are reported in ``rejects``."""
+    """Replace ``refs`` and ``commit_log`` with a fresh scan. Broken mirrors are reported in ``rejects``."""
     output.check_reachable()
-    scan = MirrorScan(manifest, mirror_root)
+    scan = MirrorScan(manifest, mirror_root, "all" if with_commits else "none")
     tables = {REFS: scan.refs(), REJECTS: scan.missing()}
     if with_commits:
         tables[COMMIT_LOG] = scan.commit_log()

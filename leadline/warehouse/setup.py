@@ -6,27 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.schemas import MAX_TEXT_LENGTH, NUMBER, REJECTS, REPOS, TEXT, WAREHOUSE_TABLES, Table
+from leadline.schemas import MAX_TEXT_LENGTH, REJECTS, REPOS, WAREHOUSE_TABLES, Table
 from leadline.sources.store import Change, Store
-from leadline.warehouse.audit import row_counts
-
-DROPPED_ROWS = Table.declare(
-    "dropped_rows", key={"table_name": TEXT, "repo_name": TEXT}, required={"row_count": NUMBER}
-)
+from leadline.warehouse.maintenance import all_tables
 
 
 def reset_warehouse(store: Store, first_repo: str) -> None:
-    """Drop whatever the tables hold, create them empty and register ``first_repo``, all in one step.
+    """Drop whatever the store's tables hold, create them empty and register ``first_repo``, all in one step.
 
-    ``dropped_rows`` keeps a record of how much this reset dropped.
+    No stored row is read, so this also works on a damaged warehouse.
     """
     if len(first_repo) > MAX_TEXT_LENGTH:
         raise ValueError(f"A repository name has at most {MAX_TEXT_LENGTH} characters")
     store.check_reachable()
-    contents = {table: table.empty(store.spark) for table in (*WAREHOUSE_TABLES, REJECTS)}
+    contents = {table: table.empty(store.spark) for table in (*WAREHOUSE_TABLES, REJECTS, *all_tables(store))}
     contents[REPOS] = store.spark.range(1, numPartitions=1).select(F.lit(first_repo).alias("repo_name"))
-    contents[DROPPED_ROWS] = row_counts(store)
     store.commit(Change("replace", table, rows) for table, rows in contents.items())
+    store.expire()
 
 
 def describe_tables(store: Store, tables: Iterable[Table] = WAREHOUSE_TABLES) -> DataFrame:

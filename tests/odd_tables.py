@@ -21,6 +21,8 @@ TABLES = (
     schemas.COMMIT_LOG,
     schemas.REFS,
     schemas.REF_SCANS,
+    schemas.RESCAN_REFS,
+    schemas.RESCAN_COMMITS,
     schemas.REPO_CHANGES,
     *schemas.WAREHOUSE_TABLES,
 )
@@ -84,6 +86,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         rows[name] += rng.choices(rows[name], k=len(rows[name]) // 5)
     for table in rows.values():
         rng.shuffle(table)
+    _add_rescan(rows, rng)
     return rows
 
 
@@ -137,6 +140,21 @@ def _add_scan(rows: dict, rng: random.Random, repo: str, graph: graphs.Graph, ti
         rows["refs"] += [(repo, name, *ids) for name, ids in _listing(rng, list(graph), listing).items()]
 
 
+def _add_rescan(rows: dict, rng: random.Random) -> None:
+    """One repository repeats itself, one contradicts its known commits, one gets late parents and others move on."""
+    same, contradicting, filled, *moved = REPO_NAMES
+    rows["rescan_refs"] += [row for row in rows["refs"] if row[0] == same]
+    for repo, commit, time, parents in rows["commit_log"]:
+        if repo == contradicting:
+            rows["rescan_commits"] += [(repo, commit, at("2020-01-01"), []), ("new fork", commit, time, parents)]
+        if repo == filled:
+            rows["rescan_commits"] += [(repo, parent, at("2023-01-01"), []) for parent in parents]
+    for repo in [*moved[1:], "new fork"]:
+        commits = sorted({row[1] for row in rows["commit_log"] + rows["rescan_commits"] if row[0] == repo})
+        earlier = {row[1]: row[2:] for row in rows["refs"] if row[0] == repo}
+        rows["rescan_refs"] += [(repo, name, *ids) for name, ids in _listing(rng, commits, earlier).items()]
+
+
 def _add_stored(rows: dict, rng: random.Random, repo: str, graph: graphs.Graph, times: dict, snapshot_ids) -> None:
     def stored(commit: str) -> datetime:
         moment = (times.get(commit) or at("1970-01-01")).replace(second=0, microsecond=0)

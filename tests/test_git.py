@@ -1,9 +1,11 @@
 """The Git source and the command line, on real repositories made from the demo history."""
 
 import calendar
+import shutil
 import subprocess
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from leadline.cli import main
@@ -82,11 +84,40 @@ def test_a_scan_in_small_shards_gives_back_what_went_in(spark, tmp_path, mirror,
     )
 
 
+@pytest.mark.parametrize("kept_bytes", [0, 12, -20], ids=["empty", "cut in its header", "cut in its message"])
+def test_a_damaged_mirror_is_rejected_whole_and_the_others_are_read(spark, tmp_path, mirror, kept_bytes):
+    # One object of a copy is truncated on purpose.
+    broken = Path(shutil.copytree(mirror.git_dir, tmp_path / "broken.git"))
+    loose = broken / "objects" / mirror.ids["L"][:2] / mirror.ids["L"][2:]
+    loose.chmod(0o644)
+    loose.write_bytes(loose.read_bytes()[:kept_bytes])
+    scan = MirrorScan(frame(spark, MIRRORS, [MANIFEST[0], ("broken", "broken.git")]), str(tmp_path))
+    assert rows_of(scan.missing(), "repo_name", "reason") == [("broken", "damaged")]
+    for rows, count in [(scan.found(), 1), (scan.refs(), len(mirror.refs)), (scan.commits(), len(mirror.ids))]:
+        assert rows_of(rows, "repo_name") == [("demo",)] * count
+
+
+def test_only_commit_ids_and_headers_leave_the_tasks(mirror):
+    (listed,) = git_cli.list_commits([pa.record_batch({"repo_name": ["demo"], "git_dir": [str(mirror.git_dir)]})])
+    assert sorted(listed["commit_hash"].to_pylist()) == sorted(mirror.ids.values())
+    (read,) = git_cli.read_headers([listed])
+    assert all(body.endswith(" +0000\n\n") for body in read["body"].to_pylist())
+
+
+def test_a_query_takes_the_release_pattern_and_the_zone(spark, tmp_path):
+    for name, rows in zip(("refs", "commit_log"), demo.history(spark, {"refs/tags/v1.0": "A"})):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    options = {"release_pattern": "refs/tags/v.*", "zone": "Asia/Tokyo"}
+    leadline("query", "release_attribution", tables=tmp_path, save_as=tmp_path / "result", **options)
+    evening = at("2023-01-10 18:00")
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("demo", "A", evening, "refs/tags/v1.0", evening)]
+
+
 def test_from_mirrors_to_reports(spark, tmp_path, mirror, capsys):
     places = {"warehouse": tmp_path / "warehouse", "output": tmp_path / "reports"}
     leadline("init", warehouse=places["warehouse"], first_repo="demo")
     leadline("run", manifest=tmp_path / "manifest.csv", mirror_root=tmp_path, run_time="2024-03-15T02:00", **places)
-    warehouse, output = (Store(spark, str(place)) for place in places.values())
+    warehouse, output = Store(spark, str(places["warehouse"])), str(places["output"])
     assert rows_of(publishing.headline_figures(warehouse, output)) == [
         ("demo", 1, 2, 3, 7, 5, 2),
         ("empty", 0, 0, 0, 0, 0, None),
@@ -105,15 +136,14 @@ def test_a_backfilled_warehouse_can_be_published_before_any_commit_is_loaded(spa
     demo.history(spark)[1].write.parquet(str(tmp_path / "commit_log.parquet"))
     leadline("backfill", tables=tmp_path, warehouse=tmp_path / "warehouse")
     leadline("publish", warehouse=tmp_path / "warehouse", output=tmp_path / "reports", as_of="2024-03-01")
-    output = Store(spark, str(tmp_path / "reports"))
-    assert rows_of(output.read(publishing.ACTIVE_BRANCHES)) == [("demo", 1, 0)]
-    assert output.read(publishing.RELEASED_COMMITS).count() == 13
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/active_branches")) == [("demo", 1, 0)]
+    assert spark.read.parquet(f"{tmp_path}/reports/released_commits").count() == 13
 
 
 def test_mistakes_on_the_command_line_get_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="has no table commits"):
         leadline("query", "lead_time_by_month", tables=tmp_path)
-    with pytest.raises(SystemExit, match="cannot be narrowed by snapshot_id"):
+    with pytest.raises(SystemExit, match="takes no snapshot_id"):
         leadline("query", "lead_time_by_month", tables=tmp_path, snapshot_id=1)
 
 

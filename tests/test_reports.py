@@ -2,16 +2,18 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from leadline.functions.times import shift_month, utc_now
 from leadline.reports import delivery
-from leadline.schemas import BRANCHES, COMMITS, REPOS, SNAPSHOTS
-from leadline.sources.store import Store
-from leadline.warehouse import publishing
+from leadline.schemas import BRANCHES, COMMITS, REPO_CHANGES, REPOS, SNAPSHOTS
+from leadline.sources.store import Change, Store
+from leadline.warehouse import maintenance, publishing
+from leadline.warehouse.catalog import open_to_sql
 from leadline.warehouse.export import export_history
 from tests import demo
-from tests.helpers import at, rows_of
+from tests.helpers import at, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -70,12 +72,44 @@ def test_trailing_year_ends_today_by_default(warehouse):
     assert first_month in {shift_month(today, -12) for today in (before, utc_now().date())}
 
 
-def test_publishing_again_replaces_the_reports(spark, warehouse, store):
-    publishing.publish_reports(warehouse, store, date(2020, 1, 1))
-    publishing.publish_reports(warehouse, store, date(2024, 3, 15))
-    published = Store(spark, store.location)
-    assert published.read(publishing.RELEASED_COMMITS).count() == 2 * 14
-    assert rows_of(publishing.headline_figures(warehouse, published)) == [
+def test_publishing_again_replaces_the_reports_for_any_reader(spark, warehouse, tmp_path):
+    publishing.publish_reports(warehouse, str(tmp_path), date(2020, 1, 1))
+    publishing.publish_reports(warehouse, str(tmp_path), date(2024, 3, 15))
+    expected = delivery.released_commits_trailing_year(*warehouse.read_all(REPOS, COMMITS), date(2024, 3, 15))
+    assert rows_of(spark.read.parquet(str(tmp_path / "released_commits"))) == rows_of(expected)
+    assert pq.read_table(tmp_path / "released_commits").num_rows == 2 * 14
+    assert rows_of(publishing.headline_figures(warehouse, str(tmp_path))) == [
         ("demo", 1, 2, 3, 7, 5, 2),
         ("fork", 0, 3, 10, 0, 0, None),
     ]
+
+
+def test_only_registered_repositories_are_published(spark, warehouse, store, tmp_path):
+    store.adopt(warehouse, SNAPSHOTS, BRANCHES, COMMITS)
+    store.commit([Change("append", REPOS, frame(spark, REPOS, [("fork",)]))])
+    publishing.publish_reports(store, str(tmp_path / "out"), date(2024, 3, 15))
+    published = [pq.read_table(report)["repo_name"].to_pylist() for report in (tmp_path / "out").iterdir()]
+    assert len(published) == 5 and set().union(*published) == {"fork"}
+
+
+def test_sql_views_give_the_reports_and_follow_later_writers(spark, warehouse, store):
+    store.adopt(warehouse, REPOS, SNAPSHOTS, BRANCHES, COMMITS)
+    open_to_sql(store, "fixed_date", date(2024, 3, 1))
+    open_to_sql(store, "today")
+    writer = Store(spark, store.location)
+    requests = frame(spark, REPO_CHANGES, [(1, "fork", "delete", None, None), (2, "demo", "rename", "app", None)])
+    maintenance.delete_repos(writer, requests)
+    assert rows_of(spark.sql("SELECT DISTINCT repo_name FROM today.commits")) == [("demo",)]
+    maintenance.rename_repos(writer, requests)
+
+    repos, snapshots, branches, commits = writer.read_all(REPOS, SNAPSHOTS, BRANCHES, COMMITS)
+    expected = {
+        "today.active_branches": delivery.active_branch_count(snapshots, branches, commits),
+        "today.inactive_branches": delivery.inactive_branch_count(snapshots, branches, commits),
+        "today.unreleased_commits": delivery.unreleased_commit_count(repos, commits),
+        "today.lead_time": delivery.lead_time_by_month(commits),
+        "today.released_commits": delivery.released_commits_trailing_year(repos, commits),
+        "fixed_date.released_commits": delivery.released_commits_trailing_year(repos, commits, date(2024, 3, 1)),
+    }
+    for name, report in expected.items():
+        assert rows_of(spark.newSession().sql(f"SELECT * FROM {name}")) == rows_of(report) != []

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from leadline.cluster import CHECKPOINT_SETTING, materialize, temporary_steps
+from leadline import cluster
+from leadline.cluster import CHECKPOINT_SETTING, materialize, shared_folder, temporary_steps
 from leadline.schemas import NUMBER, Table
 from leadline.sources import store as store_module
 from leadline.sources.store import Change, ConcurrentWriteError, Store
@@ -20,6 +21,7 @@ OTHERS = Table.declare("others", key={"k": NUMBER}, optional={"v": NUMBER})
 
 def test_any_sequence_of_changes_reads_back_like_a_dictionary(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(store_module, "MAX_PATCH_SHARE", 1000)
     rng, expected = random.Random(6), {}
     for step in range(14):
         keys = rng.sample(range(12), 6)
@@ -36,9 +38,34 @@ def test_any_sequence_of_changes_reads_back_like_a_dictionary(spark, store, monk
             expected |= offered
         assert rows_of(Store(spark, store.location).read(PAIRS)) == sorted(expected.items())
         assert len(store.folders(PAIRS).patches) <= 3
-    compact(store, [PAIRS])
-    assert rows_of(store.read(PAIRS)) == sorted(expected.items())
-    assert store.folders(PAIRS).patches == () and len(store.unused_folders(PAIRS)) == 14
+    compacted = compact(store)["pairs"]
+    assert rows_of(store.read(PAIRS)) == rows_of(spark.read.parquet(compacted)) == sorted(expected.items())
+    assert store.folders(PAIRS).patches == () and store.unused_folders(PAIRS) == []
+
+
+def test_patches_are_folded_into_a_table_before_they_outgrow_it(spark, store):
+    def pairs(count: int, seed: int):
+        return spark.range(count, numPartitions=1).selectExpr("id AS k", f"xxhash64(id, {seed}) AS v")
+
+    patches = []
+    for seed, count in enumerate([20_000, 10, 10, 15_000]):
+        store.commit([Change("upsert", PAIRS, pairs(count, seed))])
+        patches.append(len(store.folders(PAIRS).patches))
+    assert patches == [0, 1, 2, 0]
+    assert rows_of(store.read(PAIRS)) == rows_of(pairs(15_000, 3)) + rows_of(pairs(20_000, 0))[15_000:]
+
+
+def test_compaction_sorts_and_removes_neither_given_files_nor_those_of_earlier_runs(spark, store, tmp_path):
+    given = Store(spark, str(tmp_path / "given"))
+    frame(spark, PAIRS, [(key, 0) for key in range(99, 0, -1)]).write.parquet(f"{given.location}/pairs.parquet")
+    store.adopt(given, PAIRS)
+    store.commit([store.merging(PAIRS, frame(spark, PAIRS, [(5, 5)]))])
+    next_run = Store(spark, store.location)
+    compacted = spark.read.parquet(compact(next_run)["pairs"])
+    for _, keys in compacted.groupBy(F.input_file_name()).agg(F.collect_list("k")).collect():
+        assert keys == sorted(keys)
+    assert next_run.unused_folders(PAIRS) == list(store.folders(PAIRS).patches)
+    assert rows_of(compacted) == rows_of(store.read(PAIRS)) and given.read(PAIRS).count() == 99
 
 
 def test_a_failed_commit_changes_no_table(spark, store):
@@ -90,3 +117,10 @@ def test_temporary_steps_remove_only_their_own_files(spark):
         assert materialize(spark.range(5)).count() == 5
         assert set(shared.iterdir()) > before
     assert set(shared.iterdir()) == before and kept.count() == 3
+
+
+def test_a_session_without_a_checkpoint_folder_uses_its_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "CHECKPOINT_SETTING", "spark.leadline.neverSet")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    assert materialize(spark.range(3)).count() == 3

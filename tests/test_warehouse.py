@@ -1,5 +1,6 @@
 """Exports, restarts, maintenance and audits, starting from the demo history."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -110,6 +111,8 @@ def test_a_stopped_export_is_never_seen_and_its_restart_doubles_nothing(spark, w
     failing = warehouse.read(RELEASES).withColumn("commit_hash", F.raise_error("lost"))
     with pytest.raises(PySparkException, match="lost"):
         warehouse.commit([*attempt.snapshot_changes(), Change("upsert", RELEASES, failing)])
+    assert warehouse.unused_folders(BRANCHES) == [] and contents(warehouse) == before
+    warehouse.stage(attempt.snapshot_changes())
     assert warehouse.unused_folders(BRANCHES) and contents(warehouse) == before
 
     restarted = Store(spark, warehouse.location)
@@ -152,6 +155,14 @@ def test_deleting_a_repository_spares_its_fork_and_can_be_repeated(spark, wareho
         assert contents(warehouse) == expected
 
 
+def test_erasing_a_repository_leaves_its_name_in_no_file_of_any_table(spark, store, tmp_path):
+    export_history(store, *demo.history_with_fork(spark), RUN_TIME)
+    refresh_attribution(store, *demo.history_with_fork(spark))
+    maintenance.delete_repos(store, frame(spark, REPO_CHANGES, [(1, "demo", "delete", None, None)]), erase=True)
+    files = (tmp_path / "a store").rglob("*.parquet")
+    assert {name for file in files for name in pq.read_table(file)["repo_name"].to_pylist()} == {"fork"}
+
+
 def test_renames_reach_all_tables_and_never_chain(spark, warehouse):
     before = contents(warehouse)
     requests = [
@@ -166,12 +177,13 @@ def test_renames_reach_all_tables_and_never_chain(spark, warehouse):
 
 
 def test_a_reset_gives_the_same_tables_whatever_was_there(spark, warehouse, tmp_path):
-    setup.reset_warehouse(warehouse, "first")
-    assert sum(count for *_, count in rows_of(warehouse.read(setup.DROPPED_ROWS))) == 54
-    fresh = Store(spark, str(tmp_path / "fresh"))
-    setup.reset_warehouse(fresh, "first")
+    # This table is damaged on purpose.
+    (tmp_path / "commits.parquet").write_text("not Parquet")
+    fresh, damaged = Store(spark, str(tmp_path / "fresh")), Store(spark, str(tmp_path))
+    for store in (warehouse, fresh, damaged):
+        setup.reset_warehouse(store, "first")
     expected = {table.name: [] for table in WAREHOUSE_TABLES} | {"repos": [("first",)]}
-    assert contents(warehouse) == contents(fresh) == expected
+    assert contents(warehouse) == contents(fresh) == contents(damaged) == expected
 
 
 def test_the_audit_counts_each_broken_rule(spark, warehouse):

@@ -41,14 +41,14 @@ MONTHLY_LEAD_TIME = Table.declare(
 def ingest_commits(store: Store, commit_log: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Store each dated commit once, however often it arrives, and add it to its week's activity."""
 
-    def plan(batch: DataFrame) -> list[Change]:
+    def plan(batch: DataFrame, view: Store) -> list[Change]:
         commits = screen(batch.where("is_new"), "commit", F.col("commit_hash"), {"undated": F.isnull("author_ts")})
         added = commits.accepted.groupBy("repo_name", F.trunc(day_of("author_ts"), "week").alias("week_start")).agg(
             F.count("*").alias("commits"),
             F.count_if(F.size(F.array_distinct("parents")) > 1).alias("merges"),
             F.max("author_ts").alias("latest"),
         )
-        weeks = added.join(store.read(WEEKLY_ACTIVITY), WEEKLY_ACTIVITY.key, "left").withColumns(
+        weeks = added.join(view.read(WEEKLY_ACTIVITY), WEEKLY_ACTIVITY.key, "left").withColumns(
             {
                 "commit_count": F.col("commits") + F.coalesce("commit_count", F.lit(0)),
                 "merge_commits": F.col("merges") + F.coalesce("merge_commits", F.lit(0)),
@@ -58,7 +58,7 @@ def ingest_commits(store: Store, commit_log: DataFrame, interval: str | None = N
         return [
             Change("append", COMMIT_LOG, commits.accepted),
             Change("upsert", WEEKLY_ACTIVITY, weeks),
-            set_aside(store, commits.rejected),
+            set_aside(view, commits.rejected),
         ]
 
     return maintain(store, "commit_ingest", _arrivals(commit_log, COMMIT_LOG.columns), plan, interval)
@@ -77,8 +77,8 @@ def match_refs_to_commits(
     nameless row that makes the state report on its commit, and refs that are early wait in a table.
     """
 
-    def plan(batch: DataFrame) -> list[Change]:
-        waiting = store.read(WAITING_REFS)
+    def plan(batch: DataFrame, view: Store) -> list[Change]:
+        waiting = view.read(WAITING_REFS)
         known = batch.where("is_known").select(*COMMIT_KEY, "author_ts", "is_known")
         new_refs = WAITING_REFS.conform(batch.where(F.col("is_new") & F.col("ref_name").isNotNull()))
         tried = join_lookup(new_refs.union(waiting), known, COMMIT_KEY, "left")
@@ -95,7 +95,7 @@ def match_refs_to_commits(
 
 
 def track_lead_time(store: Store, commits: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep released commits and their lead time per calendar month current as commits are loaded."""
+    """Keep released commits and their lead time per calendar month current. Each commit must arrive only once."""
     monthly = (
         commit_lead_time(commits)
         .groupBy("repo_name", month_of("release_timestamp").alias("month_start"))
@@ -105,7 +105,7 @@ def track_lead_time(store: Store, commits: DataFrame, interval: str | None = Non
             F.max("lead_days").alias("longest_lead_days"),
         )
     )
-    return maintain(store, "lead_time", monthly, lambda months: [Change("upsert", MONTHLY_LEAD_TIME, months)], interval)
+    return maintain(store, "lead_time", monthly, lambda rows, _: [Change("upsert", MONTHLY_LEAD_TIME, rows)], interval)
 
 
 def _arrivals(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:

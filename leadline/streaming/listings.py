@@ -1,4 +1,8 @@
-"""Jobs fed by a stream of ref listings. Repeats, batching and arrival order never change their tables."""
+"""Jobs fed by a stream of ref listings. Repeats, batching and arrival order never change their tables.
+
+Where a job also takes ``commit_log``, a batch reads only its own repositories of it, provided that the files are
+sorted by repository, as those of a store are.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +46,18 @@ def export_snapshots(
 ) -> StreamingQuery:
     """Turn every listing into exactly one snapshot, to which its late rows are added."""
 
-    def plan(batch: DataFrame) -> list[Change]:
+    def plan(batch: DataFrame, view: Store) -> list[Change]:
         arrived = batch.where(~too_long("repo_name")).select(*LISTING_KEY).distinct()
-        known = store.read(LISTINGS)
-        opened = loading.number_snapshots(store, arrived.join(known, LISTING_KEY, "left_anti"), zone)
+        known = view.read(LISTINGS)
+        opened = loading.number_snapshots(view, arrived.join(known, LISTING_KEY, "left_anti"), zone)
         snapshots = LISTINGS.conform(opened).union(known.join(arrived, LISTING_KEY, "left_semi"))
         branches = loading.branches_by_snapshot(batch, snapshots)
         return [
-            *loading.register_repos(store, screen_repos(batch)),
+            *loading.register_repos(view, screen_repos(batch)),
             Change("append", LISTINGS, opened),
             Change("append", SNAPSHOTS, opened),
-            store.inserting(BRANCHES, branches.accepted),
-            loading.set_aside(store, branches.rejected),
+            view.inserting(BRANCHES, branches.accepted),
+            loading.set_aside(view, branches.rejected),
         ]
 
     return maintain(store, "snapshot_export", ref_scans, plan, interval)
@@ -69,18 +73,18 @@ def upsert_releases(
 ) -> StreamingQuery:
     """Keep the releases table at each tag's newest valid sighting; a late listing never undoes a newer one."""
 
-    def plan(batch: DataFrame) -> list[Change]:
-        sightings = screen_releases(batch, commit_log, release_pattern, zone)
+    def plan(batch: DataFrame, view: Store) -> list[Change]:
+        sightings = screen_releases(batch, commit_log.where(view.scope), release_pattern, zone)
         newer = (
             loading.newest_sightings(sightings.accepted)
-            .join(store.read(RELEASES_SEEN), RELEASES.key, "left")
+            .join(view.read(RELEASES_SEEN), RELEASES.key, "left")
             .where(F.col("last_seen").isNull() | (F.col("last_seen") < F.col("scanned_at")))
             .withColumn("last_seen", F.col("scanned_at"))
         )
         return [
-            store.merging(RELEASES, newer),
+            view.merging(RELEASES, newer),
             Change("upsert", RELEASES_SEEN, newer),
-            loading.set_aside(store, sightings.rejected),
+            loading.set_aside(view, sightings.rejected),
         ]
 
     return maintain(store, "release_upsert", ref_scans.where(is_release(pattern=release_pattern)), plan, interval)
@@ -100,11 +104,11 @@ def log_ref_moves(
     oldest listing in the batch onward, for which only the last earlier sighting of each ref is needed.
     """
 
-    def plan(batch: DataFrame) -> list[Change]:
+    def plan(batch: DataFrame, view: Store) -> list[Change]:
         touched = materialize(batch.groupBy("repo_name").agg(F.min("scanned_at").alias("since")))
         in_question = F.col("scanned_at") >= F.col("since")
         sightings = (
-            join_lookup(batch.union(store.read(REF_SIGHTINGS)), touched, ["repo_name"])
+            join_lookup(batch.union(view.read(REF_SIGHTINGS)), touched, ["repo_name"])
             .groupBy("repo_name", "ref_name", F.when(in_question, F.col("scanned_at")))
             .agg(F.max(F.struct("scanned_at", "commit_hash")).alias("last"))
             .select("repo_name", "ref_name", "last.*")
@@ -115,8 +119,8 @@ def log_ref_moves(
             .where(F.col("old_commit") != F.col("commit_hash"))
             .withColumns({"new_commit": F.col("commit_hash"), "ref_kind": ref_kind(pattern=release_pattern)})
         )
-        logged = join_lookup(store.read(REF_MOVES), touched, ["repo_name"]).where(in_question).drop("since")
-        return [store.inserting(REF_SIGHTINGS, batch.distinct()), Change.between(REF_MOVES, logged, moves)]
+        logged = join_lookup(view.read(REF_MOVES), touched, ["repo_name"]).where(in_question).drop("since")
+        return [view.inserting(REF_SIGHTINGS, batch.distinct()), Change.between(REF_MOVES, logged, moves)]
 
     tracked = ref_scans.where((is_branch() | is_release(pattern=release_pattern)) & F.col("commit_hash").isNotNull())
     return maintain(store, "ref_moves", REF_SIGHTINGS.conform(tracked), plan, interval)
@@ -140,10 +144,11 @@ def attribute_first_releases(
     def beats_stored(name: str) -> Column:
         return F.col(name).isNotNull() & (F.col("stored").isNull() | (F.col(name) < F.col("stored")))
 
-    def plan(batch: DataFrame) -> list[Change]:
-        stored = store.read(FIRST_RELEASES).select(*COMMIT_KEY, claim.alias("stored"))
+    def plan(batch: DataFrame, view: Store) -> list[Change]:
+        history = commit_log.where(view.scope)
+        stored = view.read(FIRST_RELEASES).select(*COMMIT_KEY, claim.alias("stored"))
         news = materialize(
-            dated(with_commit_time(batch, commit_log))
+            dated(with_commit_time(batch, history))
             .withColumnsRenamed({"scanned_at": "first_seen", "author_ts": "release_ts", "ref_name": "release_name"})
             .groupBy(*COMMIT_KEY)
             .agg(F.min(claim).alias("label"))
@@ -151,7 +156,7 @@ def attribute_first_releases(
             .where(beats_stored("label"))
         )
         earliest = news.groupBy("repo_name").agg(F.min("label").alias("earliest"))
-        candidates = join_lookup(commit_log, earliest, ["repo_name"]).join(stored, COMMIT_KEY, "left")
+        candidates = join_lookup(history, earliest, ["repo_name"]).join(stored, COMMIT_KEY, "left")
         candidates = materialize(candidates.where(beats_stored("earliest")).drop("earliest"))
         marks = news.unionByName(candidates.select(*COMMIT_KEY, "stored").dropna(), allowMissingColumns=True)
         won = dated(walk(candidates, marks)).where(beats_stored("label"))

@@ -1,6 +1,9 @@
 """Small conveniences for building and comparing DataFrames."""
 
+import json
+from collections.abc import Callable
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +33,22 @@ def in_order(rows) -> list[tuple]:
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order((result.select(*columns) if columns else result).collect())
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    """How many rows the scans of ``action`` deliver, by an event log that is written to the new ``folder``."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, settings)
+    folder.mkdir()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)

@@ -8,12 +8,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadline.cli import main
-from leadline.schemas import BRANCHES, COMMIT_LOG, COMMITS, REF_SCANS, REFS, REJECTS, RELEASES, SNAPSHOTS, Table
+from leadline.schemas import (
+    BRANCHES,
+    COMMIT_LOG,
+    COMMITS,
+    REF_SCANS,
+    REFS,
+    REJECTS,
+    RELEASES,
+    REPO_CHANGES,
+    SNAPSHOTS,
+    Table,
+)
 from leadline.sources.feeds import read_feed
-from leadline.sources.store import Store
+from leadline.sources.store import Change, Store
 from leadline.streaming import commits, delivery, listings
 from tests import demo
-from tests.helpers import arrow_table, at, rows_of
+from tests.helpers import arrow_table, at, frame, rows_of, rows_read
 
 MAIN, TAG = "refs/heads/main", "refs/tags/app@1"
 EARLY, MIDDLE, LATE = "2025-01-01 10:00:01", "2025-01-01 10:00:02", "2025-02-01 10:00:00"
@@ -35,9 +46,9 @@ class Job:
         draft.rename(self.folder / "feeds" / table.name / draft.name)
         return self
 
-    def run(self, name: str) -> None:
+    def run(self, name: str, *options: str) -> None:
         places = [f"--feeds={self.folder}/feeds", f"--history={self.folder}", f"--output={self.folder}/out"]
-        main(["stream", name, *places])
+        main(["stream", name, *places, *options])
 
     def rows(self, table: Table, *columns: str) -> list[tuple]:
         return rows_of(Store(self.spark, f"{self.folder}/out").read(table), *columns)
@@ -154,3 +165,39 @@ def test_live_figures_follow_late_commits_and_vanishing_refs(job):
     assert job.rows(delivery.DELIVERY_FIGURES) == [("demo", at("2025-01-15"), 7, 3, 1, 2, 2)]
     job.deliver(REF_SCANS, demo.listing_rows(LATE, {MAIN: "B"})).run("delivery")
     assert job.rows(delivery.DELIVERY_FIGURES) == [("demo", at(LATE), 0, 2, 0, 1, None)]
+
+
+def test_a_stream_takes_the_release_pattern_and_the_zone(job):
+    job.deliver(REF_SCANS, demo.listing_rows(MIDDLE, {"refs/tags/v1": "A", TAG: "B"}))
+    job.run("releases", "--release-pattern=refs/tags/v.*", "--zone=Asia/Tokyo")
+    assert job.rows(RELEASES, "release_name", "release_timestamp") == [("refs/tags/v1", at("2023-01-10 18:00"))]
+
+
+def test_a_late_row_of_a_deleted_repository_gets_a_new_snapshot(job):
+    job.deliver(REF_SCANS, demo.listing_rows(MIDDLE, {MAIN: "H"})).run("snapshots")
+    (job.folder / "requests.csv").write_text(",".join(REPO_CHANGES.columns) + "\n1,demo,delete,,\n")
+    main(["change-repos", f"--warehouse={job.folder}/out", f"--requests={job.folder}/requests.csv"])
+    job.deliver(REF_SCANS, demo.listing_rows(MIDDLE, {"refs/heads/late": "J"})).run("snapshots")
+    assert job.rows(BRANCHES, "snapshot_id") == job.rows(SNAPSHOTS, "snapshot_id") == [(2,)]
+
+
+def test_the_output_of_any_stream_can_be_compacted_between_runs(spark, job):
+    for count, name in enumerate("AB", start=1):
+        job.deliver(COMMITS, [("demo", name, at("2024-01-01"), at("2024-01-02"))]).run("lead-time")
+        main(["compact", f"--warehouse={job.folder}/out"])
+        (folder,) = Store(spark, f"{job.folder}/out").folders(commits.MONTHLY_LEAD_TIME).base
+        assert rows_of(spark.read.parquet(folder), "commit_count") == [(count,)]
+
+
+@pytest.mark.parametrize("name", ["snapshots", "releases", "ref-moves", "first-releases", "delivery"])
+def test_a_small_batch_reads_far_fewer_rows_than_unrelated_history_has(spark, job, name):
+    others = [f"other-{number:03}" for number in range(500)]
+    history = {f"c{number}": ("2024-01-01", []) for number in range(100)}
+    tips = {f"refs/{kind}/a@{commit[1:]}": commit for kind in ("heads", "tags") for commit in history}
+    log = [row for repo in others for row in demo.commit_rows(history, repo)] + demo.commit_rows()
+    Store(spark, str(job.folder)).commit([Change("replace", COMMIT_LOG, frame(spark, COMMIT_LOG, log))])
+    job.deliver(REF_SCANS, [row for repo in others for row in demo.listing_rows(EARLY, tips, repo)])
+    job.deliver(COMMIT_LOG, log).run(name)
+
+    job.deliver(REF_SCANS, demo.listing_rows(LATE, {MAIN: "H", TAG: "E"}))
+    assert 0 < rows_read(spark, lambda: job.run(name), job.folder / "log") < len(log) / 5

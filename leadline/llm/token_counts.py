@@ -26,8 +26,8 @@ from leadline.llm.batches import Memo, lists_of, map_texts
 from leadline.llm.documents import keyed_texts
 from leadline.llm.vocabularies import SPLIT_PATTERN, MergeList, read_merge_list
 
-# A pre-token with the rest of the white space before it. Cutting a text inside one never changes earlier ones.
-UNIT_PATTERN = rf"(?:\s+(?=\s\S))?(?:{SPLIT_PATTERN})"
+# A pre-token with any longer run of white space before it. Cutting a text inside one never changes earlier ones.
+UNIT_PATTERN = rf"(?:(?=\s\s)\s+?(?= ?\S))?(?:{SPLIT_PATTERN})"
 
 # The pre-tokens that fall apart, into an apostrophe and a letter, when they lose their last character.
 LONG_CONTRACTIONS = {"'re", "'ve", "'ll"}
@@ -123,8 +123,6 @@ class PrefixCounter:
             counts[: indent.end() + 1] = self._counts(indent.group())
         else:
             counts = self._counts(unit)
-            if unit in LONG_CONTRACTIONS:
-                counts[2] = 2
         return array("i", map(sub, counts[1:], counts)).tobytes()
 
     def _counts(self, pre_token: str) -> list[int]:
@@ -138,6 +136,8 @@ class PrefixCounter:
                     counts.append(counts[start] + 1)
                     last_tokens.append(token)
                     filled += 1
+        if pre_token in LONG_CONTRACTIONS:
+            counts[2] = 2
         if len(data) == len(pre_token):
             return counts
         return [count for count, byte in zip(counts, data + b"\0") if byte & 0xC0 != 0x80]

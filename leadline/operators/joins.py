@@ -15,11 +15,12 @@ SALTS_PER_TASK = 4
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner or a left form.
 
-    Neither side has to be small. A lookup within the session's broadcast threshold is joined where the rows are.
+    Neither side has to be small. If Spark can broadcast one within the session's threshold, this is a plain join.
     Otherwise the keys are counted first and the hot ones salted, because adaptive execution does not split a
     partition whose other side comes from an aggregation, as lookups do. Either way, each side is in the plan once.
     """
-    hot_keys = None if fits_broadcast(lookup) else _hot_keys(rows, keys)
+    is_broadcast = fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows))
+    hot_keys = None if is_broadcast else _hot_keys(rows, keys)
     if hot_keys is None:
         return rows.join(lookup, keys, how)
     salts = F.coalesce("_salts", F.lit(1))

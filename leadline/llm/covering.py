@@ -62,11 +62,13 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_rows: int = 2
     def forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_forest(batch["members"], radius) for batch in batches)
 
-    members = fingerprints.toDF("fingerprint").withColumn("mask", F.lit(0).cast("long"))
+    def split(members: DataFrame) -> DataFrame:
+        finer = members.select("fingerprint", F.explode(finer_masks("mask")).alias("mask"))
+        return finer.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+    entries = split(fingerprints.toDF("fingerprint").withColumn("mask", F.lit(0).cast("long")))
     links = []
     while True:
-        entries = members.select("fingerprint", F.explode(finer_masks("mask")).alias("mask"))
-        entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = materialize(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows).select(*_BUCKET))
         buckets = (
             join_lookup(entries, crowded, _BUCKET, "left_anti")
@@ -78,7 +80,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_rows: int = 2
         links.append(materialize(buckets.select("members").mapInArrow(forests, "one long, other long")))
         if crowded.isEmpty():
             return reduce(DataFrame.union, links)
-        members = materialize(join_lookup(entries, crowded, _BUCKET, "left_semi").drop("bits"))
+        # Different buckets can lead to the same finer one, which would never shrink if it counted them all.
+        entries = materialize(split(join_lookup(entries, crowded, _BUCKET, "left_semi")).distinct())
 
 
 def _spanning_forest(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:

@@ -1,7 +1,10 @@
 """Joins that spread hot keys over many tasks and spare large tables a shuffle."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from leadline.cluster import fits_broadcast, task_count
 
@@ -51,8 +54,11 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
     share = counts.agg(F.sum("count")).scalar() / (SALTS_PER_TASK * task_count(spark))
     rows_per_salt = F.greatest(share, F.lit(int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))))
-    hot = counts.select("_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where("_salts > 1").toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    hot = counts.select("_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    if not (found := hot.collect()):
+        return None
+    listed = F.from_json(F.lit(json.dumps([row.asDict() for row in found])), ArrayType(hot.schema))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def _spread(rows: DataFrame) -> Column:

@@ -31,6 +31,10 @@ class Progress:
     def reaching(self, graph: Graph) -> "Progress":
         return Progress((*self.sizes, graph.largest))
 
+    @property
+    def slowing(self) -> bool:
+        return len(self.sizes) > 1 and self.sizes[-1] > STALLED_SHARE * self.sizes[-2]
+
     @property
     def stalled(self) -> bool:
         return len(self.sizes) > 2 and self.sizes[-1] > STALLED_SHARE * self.sizes[-3]

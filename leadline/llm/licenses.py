@@ -15,7 +15,9 @@ from leadline.operators.joins import join_lookup
 # SPDX's word for terms that exist but were not identified.
 UNRECOGNIZED = "NOASSERTION"
 
-LICENSE_FILE = r"(?i)\A((un)?licen[cs]e|copying)([-_](?:[a-z0-9-]|\.[0-9])++)?(\.(txt|md|rst|lesser|lib))?\z"
+LICENSE_FILE = (
+    r"(?i)\A((un)?licen[cs]e|copying)([-_](?:[a-z0-9-]|\.[0-9])++)?(\.(txt|md|rst|lesser|lib|apache|bsd|mit))?\z"
+)
 NOTICE_WORDS = r"(?i)licen[cs]|copyright|rights reserved|public domain|redistribut|permission"
 
 _COMMENT_MARK = r"(?:#|//|/?\*|--|;)"

@@ -11,6 +11,7 @@ from tests.helpers import frame, rows_of
 from tests.llm.samples import ODD_TEXTS, prose, with_clashes
 
 CODE = "def area(width, height):\n    return width * height\n"
+APACHE_TITLE = "  Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/"
 
 
 def scan(spark, files, **options):
@@ -56,6 +57,7 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_own_repository(spa
         ("b", "two/LICENSE-MIT", WORDINGS["MIT"][2]): ("MIT", "license_file", "two/LICENSE-ISC"),
         ("b", "two/LICENSE-ISC", WORDINGS["ISC"][1]): ("ISC", "license_file", "two/LICENSE-ISC"),
         ("b", "two/tie.c", CODE): ("ISC", "inherited", "two/LICENSE-ISC"),
+        ("c", "LICENSE.APACHE", f"{APACHE_TITLE}\n\n{CODE}"): ("Apache-2.0", "license_file", "LICENSE.APACHE"),
         ("b", "main.py", CODE): (None, "none", None),
         (None, "main.py", CODE): (None, "none", None),
         ("a", None, CODE): (None, "none", None),

@@ -39,6 +39,9 @@ STRUCTURE_FEATURES = len(SHARES) + 3
 METADATA_BUCKETS = 1 << 10
 FIRST_WORD_FEATURE = STRUCTURE_FEATURES + METADATA_BUCKETS
 
+# The words of any text make a vector of this length, at which a single word among hundreds can still tip the score.
+WORD_VECTOR_LENGTH = 8
+
 
 @dataclass(frozen=True)
 class Training:
@@ -52,11 +55,11 @@ class Training:
     factors: int = 8
     shards: int = 4
     mixes: int = 4
-    min_steps: int = 60
+    min_steps: int = 40
     batch_size: int = 32
     weight_step: float = 0.3
-    factor_step: float = 0.02
-    word_penalty: float = 0.003
+    factor_step: float = 0.005
+    word_penalty: float = 0.0001
     seed: int = 0
 
 
@@ -148,7 +151,7 @@ def score_quality(docs: DataFrame, model: FactorizationMachine, metadata: Sequen
 
 
 def extract_features(chunk: pa.RecordBatch, word_buckets: int) -> Features:
-    """The vectors of a chunk with ``text`` and ``metadata``. The words of a text make a vector of length 1."""
+    """The vectors of a chunk with ``text`` and ``metadata``."""
     counts = text_statistics(chunk["text"])
     structure = np.column_stack(
         [
@@ -166,7 +169,7 @@ def extract_features(chunk: pa.RecordBatch, word_buckets: int) -> Features:
     blocks = [
         (*np.indices(structure.shape).reshape(2, -1), structure.ravel()),
         (pc.list_parent_indices(chunk["metadata"]).to_numpy(), STRUCTURE_FEATURES + metadata, np.ones(len(metadata))),
-        (word_owner, FIRST_WORD_FEATURE + bucket, np.sqrt(uses / words.counts[word_owner])),
+        (word_owner, FIRST_WORD_FEATURE + bucket, WORD_VECTOR_LENGTH * np.sqrt(uses / words.counts[word_owner])),
     ]
     owner, ids, values = map(np.concatenate, zip(*blocks))
     order = np.argsort(owner, kind="stable")

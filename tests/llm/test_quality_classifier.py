@@ -43,6 +43,13 @@ def test_it_learns_what_only_an_interaction_of_words_and_metadata_explains(spark
     assert [round(score) for _, score in scores[200:]] == good[200:]
 
 
+def test_it_learns_a_single_telling_word_among_many(spark):
+    docs = documents(spark, [(number, prose(number, 60) + " jackpot" * (number % 3 == 0)) for number in range(900)])
+    labels = frame(spark, "doc_id long, quality int", [(number, int(number % 3 > 0)) for number in range(800)])
+    scores = rows_of(score_quality(docs.where("doc_id >= 800"), fit_quality_model(docs, labels)), "doc_id", "score")
+    assert sum(round(score) == (number % 3 > 0) for number, score in scores) >= 90
+
+
 def test_odd_rows_are_scored_and_the_model_does_not_depend_on_partitions_or_repeats(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000)]), (None, "one")]
     labels = frame(spark, "doc_id long, quality int", [(number, number % 2) for number in range(7)])

@@ -27,7 +27,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     if hot_keys is None:
         return rows.join(lookup, keys, how)
     salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.when(salts > 1, F.pmod(_spread(rows), salts)).otherwise(0)
+    one_salt = F.when(salts > 1, F.pmod(_spread(rows, keys), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     key = F.xxhash64(*[F.col(name).cast(rows.schema.toNullable()[name].dataType) for name in keys])
     left, right = (
@@ -61,10 +61,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def _spread(rows: DataFrame) -> Column:
+def _spread(rows: DataFrame, keys: list[str]) -> Column:
     """A number that tells the rows of one key apart, and that a retried task finds again.
 
-    Copies differ by their partition. Nested columns are left out, being the widest and not all hashable.
+    It comes from the row's partition and a single further column, so that the others can still be pruned.
     """
-    plain = [name for name, kind in rows.dtypes if "<" not in kind]
-    return F.xxhash64(F.spark_partition_id(), *plain)
+    plain = [name for name, kind in rows.dtypes if name not in keys and "<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *plain[:1])

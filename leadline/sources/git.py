@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize, task_count
 from leadline.functions.ref_names import is_tag
 from leadline.history.objects import parse_commits
+from leadline.history.refs import repo_names
 from leadline.history.walks import walk
 from leadline.operators.joins import join_lookup
 from leadline.schemas import COMMIT_KEY, COMMIT_LOG, MIRRORS, REFS
@@ -53,7 +54,8 @@ class MirrorScan:
             steps.append(self._read(steps[-1] if commits == "all" else self._refs.where(is_tag())))
         self._commits = COMMIT_LOG.empty(manifest.sparkSession) if commits == "none" else steps[-1]
         failures = [step.where("is_damaged").select(*MIRRORS.columns) for step in steps]
-        self._damaged = materialize(reduce(DataFrame.union, failures).distinct())
+        self._damaged = reduce(DataFrame.union, failures).distinct()
+        self._all_sound = self._damaged.isEmpty()
 
     def found(self) -> DataFrame:
         """The mirrors that Git can read, empty ones included."""
@@ -84,7 +86,7 @@ class MirrorScan:
         return COMMIT_LOG.conform(walk(self.commits(), tips).where("label"))
 
     def _sound(self, rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, self._damaged.select("repo_name"), ["repo_name"], "left_anti")
+        return rows if self._all_sound else join_lookup(rows, repo_names(self._damaged), ["repo_name"], "left_anti")
 
     def _spread(self, mirrors: DataFrame) -> DataFrame:
         """A manifest is tiny for the work that it stands for, so Spark would otherwise give it one task."""

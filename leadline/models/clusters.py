@@ -10,7 +10,9 @@ from leadline.functions.measures import is_released, lead_days
 
 # k-means finds a local optimum, so it starts from several seeds and keeps the best.
 SEEDS = (1, 2, 3, 4)
-REPOS_PER_PARTITION = 250_000
+
+# A repository is four numbers here, so these are enough for hundreds of millions of them.
+PARTITIONS = 16
 
 
 def delivery_habits(commits: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def delivery_clusters(commits: DataFrame, clusters: int = 4) -> DataFrame:
     point = array_to_vector(F.array(*map(_standardized, axes, means, deviations)))
 
     # k-means draws its starting points by position, so positions must depend on the data alone.
-    placed = habits.repartition(1 + repos // REPOS_PER_PARTITION, "repo_name").sortWithinPartitions("repo_name")
+    placed = habits.repartition(PARTITIONS, "repo_name").sortWithinPartitions("repo_name")
     points = placed.withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:

@@ -1,44 +1,44 @@
-"""Small\u0020corpora\u0020for\u0020the\u0020tests.\u0020All\u0020text\u0020here\u0020is\u0020made\u0020up."""
+"""Small corpora for the tests. All text here is made up."""
 
-import\u0020random
+import random
 
-from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from\u0020tests.helpers\u0020import\u0020frame
+from tests.helpers import frame
 
-#\u0020Names\u0020that\u0020the\u0020operators\u0020use\u0020themselves,\u0020and\u0020some\u0020that\u0020are\u0020awkward\u0020to\u0020refer\u0020to.
-CLASHING_NAMES\u0020=\u0020[
-\u0020\u0020\u0020\u0020*("doc_key",\u0020"row",\u0020"words",\u0020"start",\u0020"end",\u0020"count",\u0020"label",\u0020"kept",\u0020"score",\u0020"fingerprint",\u0020"n_words"),
-\u0020\u0020\u0020\u0020*("token_ids",\u0020"item_id",\u0020"stratum",\u0020"quality",\u0020"cuts",\u0020"part",\u0020"said",\u0020"file",\u0020"match",\u0020"a.b",\u0020"two\u0020words"),
+# Names that the operators use themselves, and some that are awkward to refer to.
+CLASHING_NAMES = [
+    *("doc_key", "row", "words", "start", "end", "count", "label", "kept", "score", "fingerprint", "n_words"),
+    *("token_ids", "item_id", "stratum", "quality", "cuts", "part", "said", "file", "match", "a.b", "two words"),
 ]
 
-ODD_TEXTS\u0020=\u0020[
-\u0020\u0020\u0020\u0020None,
-\u0020\u0020\u0020\u0020"",
-\u0020\u0020\u0020\u0020"\u0020\t\n\x0b\x0c\r\u0020",
-\u0020\u0020\u0020\u0020"one",
-\u0020\u0020\u0020\u0020"It's\u0020'RE\u0020we'll\u0020\u0020they've\n\n\u0020\u0020x\u00a0y z\u0020\x1c\x85\u0020end\u0020\u0020",
-\u0020\u0020\u0020\u0020"Größe\u0020ÉTÉ\u0020東京\u0020\U0001f680\U0001f3fd\u0020e\u0301\u0020٣½\u0020\x00\u0020<|endoftext|>\u0020#*$%&|<>",
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n\x0b\x0c\r ",
+    "one",
+    "It's 'RE we'll  they've\n\n  x\u00a0y z \x1c\x85 end  ",
+    "Größe ÉTÉ 東京 \U0001f680\U0001f3fd e\u0301 ٣½ \x00 <|endoftext|> #*$%&|<>",
 ]
 
 
-def\u0020prose(seed:\u0020int,\u0020words:\u0020int)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""Sentences\u0020of\u0020invented\u0020words,\u0020too\u0020varied\u0020for\u0020any\u0020long\u0020run\u0020to\u0020come\u0020twice."""
-\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(seed)
-\u0020\u0020\u0020\u0020syllables\u0020=\u0020["ka",\u0020"lo",\u0020"mi",\u0020"ren",\u0020"tu",\u0020"sha",\u0020"vel",\u0020"or",\u0020"din",\u0020"pe",\u0020"as",\u0020"th"]
-\u0020\u0020\u0020\u0020made\u0020=\u0020("".join(rng.choices(syllables,\u0020k=rng.randint(1,\u00204)))\u0020for\u0020_\u0020in\u0020range(words))
-\u0020\u0020\u0020\u0020return\u0020"".join(word\u0020+\u0020rng.choice(["\u0020"]\u0020*\u002012\u0020+\u0020[",\u0020",\u0020".\u0020",\u0020".\n"])\u0020for\u0020word\u0020in\u0020made).strip()
+def prose(seed: int, words: int) -> str:
+    """Sentences of invented words, too varied for any long run to come twice."""
+    rng = random.Random(seed)
+    syllables = ["ka", "lo", "mi", "ren", "tu", "sha", "vel", "or", "din", "pe", "as", "th"]
+    made = ("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
+    return "".join(word + rng.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in made).strip()
 
 
-def\u0020documents(spark:\u0020SparkSession,\u0020rows:\u0020list[tuple],\u0020more:\u0020str\u0020=\u0020"")\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""Rows\u0020of\u0020id,\u0020text\u0020and\u0020``more``,\u0020beside\u0020columns\u0020with\u0020clashing\u0020names."""
-\u0020\u0020\u0020\u0020return\u0020with_clashes(frame(spark,\u0020f"doc_id\u0020long,\u0020text\u0020string{more}",\u0020rows))
+def documents(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFrame:
+    """Rows of id, text and ``more``, beside columns with clashing names."""
+    return with_clashes(frame(spark, f"doc_id long, text string{more}", rows))
 
 
-def\u0020with_clashes(rows:\u0020DataFrame)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020return\u0020rows.select("*",\u0020*[F.lit(name).alias(name)\u0020for\u0020name\u0020in\u0020CLASHING_NAMES\u0020if\u0020name\u0020not\u0020in\u0020rows.columns])
+def with_clashes(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *[F.lit(name).alias(name) for name in CLASHING_NAMES if name not in rows.columns])
 
 
-def\u0020numbered(texts:\u0020list[str\u0020|\u0020None])\u0020->\u0020list[tuple]:
-\u0020\u0020\u0020\u0020return\u0020list(enumerate(texts))
+def numbered(texts: list[str | None]) -> list[tuple]:
+    return list(enumerate(texts))

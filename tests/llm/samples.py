@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "",
     " \t\n\x0b\x0c\r ",
     "one",
-    "It's 'RE we'll  they've\n\n  x\u00a0y z \x1c\x85 end  ",
+    "It's 'RE we'll  they've\n\n  x\u00a0y\u2003z \x1c\x85 end  ",
     "Größe ÉTÉ 東京 \U0001f680\U0001f3fd e\u0301 ٣½ \x00 <|endoftext|> #*$%&|<>",
 ]
 

@@ -49,15 +49,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     - Empty and ``.`` steps of a path are skipped. Repeated rows each get the result; other columns are ignored.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
-    listing = materialize(_listing(files))
-    passages = listing.select("file", F.explode("passages").alias("text")).withColumn("passage", F.sha2("text", 256))
-    scored = materialize(_best_matches(passages.select("passage", "text").distinct(), templates, min_similarity))
-    own = join_lookup(passages.select("file", "passage"), scored, ["passage"]).groupBy("file").agg(_best("match"))
-    unrecognized = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNIZED), F.lit(False), F.lit(0.0)))
-    judged = materialize(
-        listing.drop("passages").join(own, "file", "left").withColumn("match", F.coalesce("match", unrecognized))
-    )
-
+    judged = materialize(_with_own_match(materialize(_listing(files)), templates, min_similarity))
     governing = F.coalesce("match", "above.match")
     origin = (
         F.when(F.col("is_license_file"), "license_file")
@@ -98,6 +90,21 @@ def _listing(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_own_match(listing: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """Replace each file's ``passages`` by their best ``match``. Files without any are not shuffled for this."""
+    passages = listing.withColumn("text", F.explode("passages")).withColumn("passage", F.sha2("text", 256))
+    scored = materialize(_best_matches(passages.select("passage", "text").distinct(), templates, min_similarity))
+    silent = listing.where(F.get("passages", 0).isNull()).drop("passages")
+    unrecognized = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNIZED), F.lit(False), F.lit(0.0)))
+    return (
+        join_lookup(passages.drop("passages", "text"), scored, ["passage"], "left")
+        .groupBy(*silent.columns)
+        .agg(_best("match"))
+        .withColumn("match", F.coalesce("match", unrecognized))
+        .unionByName(silent, allowMissingColumns=True)
+    )
+
+
 def _terms(text: Column) -> Column:
     """Each word and word pair of the text as ``term``, with a damped count as ``tf``. Holders' names are left out."""
 

@@ -67,7 +67,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of ``docs`` for each of its ``near_duplicate_groups``: the first document, once even if repeated."""
     later = near_duplicate_groups(docs, shingle_words, max_distance).where(~F.col("is_first")).select("doc_key")
-    return keyed_rows(docs).dropDuplicates(["doc_key"]).join(later.distinct(), "doc_key", "left_anti").select("row.*")
+    # With keys of exactly one type, the join reuses the shuffle that drops the repeats.
+    rows = keyed_rows(docs).withColumn("doc_key", F.col("doc_key").cast(later.schema["doc_key"].dataType))
+    return rows.dropDuplicates(["doc_key"]).join(later.distinct(), "doc_key", "left_anti").select("row.*")
 
 
 def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:

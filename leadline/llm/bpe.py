@@ -11,12 +11,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.llm.batches import Memo, lists_of, map_texts, offsets_of, spans_of_size
 from leadline.llm.documents import keyed_texts
+from leadline.llm.pre_tokens import splitter
 from leadline.llm.rank_queue import RankQueue
 from leadline.llm.vocabularies import SPLIT_PATTERN, read_ranks
 
@@ -64,7 +64,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
+        self._split = splitter(pattern)
         self._queue = RankQueue(max(ranks.values()) + 1)
         self._memo = Memo(self._encode_pre_tokens)
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)

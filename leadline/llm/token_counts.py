@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from leadline.llm.batches import Memo, lists_of, map_texts
 from leadline.llm.documents import keyed_texts
+from leadline.llm.pre_tokens import splitter
 from leadline.llm.vocabularies import SPLIT_PATTERN, MergeList, read_merge_list
 
 # A pre-token with any longer run of white space before it. Cutting a text inside one never changes earlier ones.
@@ -93,8 +94,8 @@ class PrefixCounter:
             self._endings.add_word(token.decode("latin-1"), (number, len(token)))
         self._endings.make_automaton()
 
-        self._units = regex.compile(UNIT_PATTERN).findall
-        self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
+        self._units = splitter(UNIT_PATTERN)
+        self._pre_tokens = splitter(SPLIT_PATTERN)
         self._indent = regex.compile(r"\s\s+").match
         self._special = regex.compile(r"(\L<any>)", any=model.special_strings) if model.special_strings else None
         self._memo = Memo(lambda units: [self._steps(unit) for unit in units])

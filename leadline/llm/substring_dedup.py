@@ -101,11 +101,7 @@ def drop_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
 def _passages(texts: DataFrame, window: int) -> DataFrame:
     """The numbered stretches whose windows share their minimizer with another place, with their words as ``text``."""
-
-    def run(chunk: pa.RecordBatch) -> dict:
-        return _minimizer_runs(Words(chunk["text"]), window)
-
-    runs = map_texts(texts, "minimizer long, shared boolean, start int, end int", lambda: run)
+    runs = _runs(texts, window)
     meeting = Window.partitionBy(F.coalesce("minimizer", F.xxhash64("doc_key")))
     shared = runs.withColumn("shared", F.col("shared") | (F.count("*").over(meeting) > 1)).where("shared")
     stretches = (
@@ -128,6 +124,20 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _runs(texts: DataFrame, window: int) -> DataFrame:
+    """The ``_minimizer_runs`` of all texts.
+
+    Where a run is sent depends on what else is in its chunk. The sort gives a retried task the same chunks, in
+    whatever order its rows arrive, so tasks that read from different attempts lose no run between them.
+    """
+
+    def run(chunk: pa.RecordBatch) -> dict:
+        return _minimizer_runs(Words(chunk["text"]), window)
+
+    ordered = texts.sortWithinPartitions("doc_key.text_hash", "doc_key")
+    return map_texts(ordered, "minimizer long, shared boolean, start int, end int", lambda: run)
+
+
 def _minimizer_runs(words: Words, window: int) -> dict:
     """The runs of consecutive windows, from ``start`` to before ``end``, whose least m-gram is at the same place.
 

@@ -170,9 +170,9 @@ def _minimizer_runs(words: Words, window: int) -> dict:
 
 
 def _occurrences(passages: DataFrame, window: int) -> DataFrame:
-    """Each window's ``edge`` and ``coordinate``, and hashes of the words ``before`` and ``after`` it.
+    """Each window's ``edge`` and ``coordinate``, and a hash of the word ``before`` it.
 
-    At the end of a passage the coordinate stands in for the word, which makes that end a branch.
+    At the start of a passage the coordinate stands in for the word, which makes that start a branch.
     """
     words, place = F.col("words"), F.col("place")
     coordinate = F.col("passage") * PASSAGE_STRIDE + place
@@ -183,23 +183,20 @@ def _occurrences(passages: DataFrame, window: int) -> DataFrame:
             F.xxhash64(F.slice(words, place + 1, window)).alias("edge"),
             coordinate.alias("coordinate"),
             F.coalesce(F.get(words, place - 1), coordinate).alias("before"),
-            F.coalesce(F.get(words, place + window), coordinate).alias("after"),
         )
     )
 
 
 def _repeated_edges(occurrences: DataFrame) -> DataFrame:
-    """Each ``edge`` that occurs again, its ``first`` coordinate, and whether one word always precedes or follows it."""
+    """Each ``edge`` that occurs again, its ``uses``, ``first`` coordinate, and whether one word always precedes it."""
     return (
         occurrences.groupBy("edge")
         .agg(
             F.count("*").alias("uses"),
             F.min("coordinate").alias("first"),
             (F.min("before") == F.max("before")).alias("one_way_in"),
-            (F.min("after") == F.max("after")).alias("one_way_out"),
         )
         .where(F.col("uses") > 1)
-        .drop("uses")
     )
 
 
@@ -207,11 +204,12 @@ def _compact(edges: DataFrame) -> DataFrame:
     """The longest nonbranching paths: their first ``edge``, its first ``coordinate`` and their length in ``windows``.
 
     The edges of such a path always occur together, so their first occurrences are consecutive. Nodes can therefore be
-    named by coordinate, and a path runs from one branch to the next without any walk along it.
+    named by coordinate, and a path runs from one branch to the next without any walk along it. A node with one way in
+    has one way out too if the edge that leaves it is used as often as the one that arrives.
     """
-    arriving = edges.select((F.col("first") + 1).alias("coordinate"), "one_way_out")
-    leaving = edges.select(F.col("first").alias("coordinate"), "edge", "one_way_in")
-    passes_through = F.coalesce(F.col("one_way_out") & F.col("one_way_in"), F.lit(False))
+    arriving = edges.select((F.col("first") + 1).alias("coordinate"), F.col("uses").alias("arrivals"))
+    leaving = edges.select(F.col("first").alias("coordinate"), "edge", "uses", "one_way_in")
+    passes_through = F.coalesce(F.col("one_way_in") & (F.col("uses") == F.col("arrivals")), F.lit(False))
     branches = arriving.join(leaving, "coordinate", "full").where(~passes_through)
     next_branch = F.lead("coordinate").over(Window.partitionBy(_passage_number()).orderBy("coordinate"))
     paths = branches.select("edge", "coordinate", (next_branch - F.col("coordinate")).cast("int").alias("windows"))

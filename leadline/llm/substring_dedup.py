@@ -142,7 +142,8 @@ def _minimizer_runs(words: Words, window: int) -> dict:
     """The runs of consecutive windows, from ``start`` to before ``end``, whose least m-gram is at the same place.
 
     A minimizer that this chunk has several times is ``shared`` already. Only its first run names it, so that a
-    frequent minimizer sends one row per chunk to the task that compares it.
+    frequent minimizer sends one row per chunk to the task that compares it. Neighbouring runs without a name are
+    joined, which leaves a single row of a copy whose original is in the chunk.
     """
     hashes, size = words.hashes(), min(MINIMIZER_WORDS, window)
     grams = np.zeros(len(hashes) + window, np.uint64)
@@ -160,12 +161,14 @@ def _minimizer_runs(words: Words, window: int) -> dict:
     owner = words.owner[places]
     starts = windows[firsts] - offsets_of(words.counts)[owner]
     minimizers = pd.Series(grams[places].view(np.int64))
+    named = ~minimizers.duplicated().to_numpy()
+    opening = np.flatnonzero(named | np.roll(named, 1) | (starts == 0))
     return {
-        "owner": owner,
-        "minimizer": pa.array(minimizers, mask=minimizers.duplicated()),
-        "shared": minimizers.duplicated(keep=False),
-        "start": starts,
-        "end": starts + lengths,
+        "owner": owner[opening],
+        "minimizer": pa.array(minimizers, mask=~named).take(opening),
+        "shared": minimizers.duplicated(keep=False).to_numpy()[opening],
+        "start": starts[opening],
+        "end": starts[opening] + np.add.reduceat(lengths, opening),
     }
 
 

@@ -24,6 +24,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), F.struct("*").alias("row"))
 
 
+def keyed_like(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Give ``doc_key`` exactly the type that it has in ``other``, so that their join can share a grouping's shuffle."""
+    return rows.withColumn("doc_key", F.col("doc_key").cast(other.schema["doc_key"].dataType))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_key`` is not in ``unwanted``."""
     return keyed_rows(docs).join(unwanted.select("doc_key"), "doc_key", "left_anti").select("row.*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize
 from leadline.llm.batches import lists_of, map_texts, offsets_of
 from leadline.llm.covering import link_fingerprints
-from leadline.llm.documents import doc_order, keyed_rows, keyed_texts
+from leadline.llm.documents import doc_order, keyed_like, keyed_rows, keyed_texts
 from leadline.llm.words import Words
 from leadline.operators.graph.components import connected_components
 from leadline.operators.joins import join_lookup
@@ -67,8 +67,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row of ``docs`` for each of its ``near_duplicate_groups``: the first document, once even if repeated."""
     later = near_duplicate_groups(docs, shingle_words, max_distance).where(~F.col("is_first")).select("doc_key")
-    # With keys of exactly one type, the join reuses the shuffle that drops the repeats.
-    rows = keyed_rows(docs).withColumn("doc_key", F.col("doc_key").cast(later.schema["doc_key"].dataType))
+    rows = keyed_like(keyed_rows(docs), later)
     return rows.dropDuplicates(["doc_key"]).join(later.distinct(), "doc_key", "left_anti").select("row.*")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from leadline.cluster import materialize, prompt_shuffle_cleanup
 from leadline.llm.batches import map_texts, offsets_of
-from leadline.llm.documents import doc_order, keyed_rows, keyed_texts
+from leadline.llm.documents import doc_order, keyed_like, keyed_rows, keyed_texts
 from leadline.llm.expressions import indices, matches, merge_spans, probably_in
 from leadline.llm.words import WHITE_SPACE, WORD, Words
 from leadline.operators.ordering import with_row_number
@@ -109,13 +109,14 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
         .withColumn("start", F.explode(F.sequence("start", F.col("end") - 1, F.lit(PASSAGE_WINDOWS))))
         .withColumn("length", F.least(F.col("end") - F.col("start"), F.lit(PASSAGE_WINDOWS)) + window - 1)
     )
-    wanted = (
+    wanted = materialize(
         with_row_number(materialize(stretches), [], [doc_order(), "start"], "passage")
         .groupBy("doc_key")
         .agg(F.collect_list(F.struct("passage", "start", "length")).alias("wanted"))
     )
     return (
-        texts.join(materialize(wanted), "doc_key")
+        keyed_like(texts, wanted)
+        .join(wanted, "doc_key")
         .select("doc_key", "wanted", matches("text", WORD).alias("words"))
         .select("doc_key", "words", F.inline("wanted"))
         .withColumn("text", F.array_join(F.slice("words", F.col("start") + 1, "length"), " "))

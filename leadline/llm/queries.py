@@ -6,13 +6,17 @@ Each runs one operator over whole tables. Long outputs are given as SHA-256 dige
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadline.cluster import scratch_folder
 from leadline.llm import bpe
 from leadline.llm.chat import rotate_perspectives
 from leadline.llm.decontamination import contamination
 from leadline.llm.expressions import matches
+from leadline.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_verdicts
 from leadline.llm.language_id import fit_language_model, identify_language
 from leadline.llm.quality_classifier import fit_quality_model, score_quality
 from leadline.llm.quality_rules import judge_quality
+from leadline.llm.resampling import resample
+from leadline.llm.sharding import SlotMaps, assign_shards
 from leadline.llm.simhash import near_duplicate_groups
 from leadline.llm.substring_dedup import cut_repeats
 from leadline.llm.token_counts import count_tokens
@@ -126,6 +130,39 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Each document's place in shards of near-equal bytes. ``slot`` is its position within its shard.
+
+    The balance is by ``bytes`` and not by key alone, so there is no ``grown_shard``: a further shard takes a new map.
+    """
+    maps = SlotMaps(spark, scratch_folder(spark, "slot-maps"))
+    return assign_shards(read_corpus_table(spark, folder, "documents"), maps, shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source, what each of the five standard filters removes at every step of all their 120 orders."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    audit = audit_filters(standard_verdicts(docs, labels), STANDARD_FILTERS, ["good", "toxic"])
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight toward the benchmark's wording, and its rank if it is among the 5% that are drawn."""
+    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    drawn = resample(docs, benchmark, share=0.05, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")
 

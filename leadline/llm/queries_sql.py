@@ -44,3 +44,37 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words, quality = 1 AS good, toxic = 1 AS is_toxic
+    FROM documents LEFT JOIN labels USING (doc_id)),
+judged AS (
+    SELECT part, good, is_toxic,
+           if(len(words) < 50, 'A', '') || if(100 * len(list_distinct(words)) < 65 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', '')
+           || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS fails
+    FROM texts),
+kinds AS (SELECT *, count(*) AS n FROM judged GROUP BY ALL),
+orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+tried AS (
+    SELECT *, filter_order[step] AS letter, contains(fails, letter) AS failing,
+           translate(fails, left(filter_order, step - 1), '') <> fails AS gone
+    FROM kinds, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5),
+counted AS (
+    SELECT part, filter_order, step::INT AS step, letter,
+           sum(if(NOT gone AND NOT failing, n, 0))::BIGINT AS kept,
+           sum(if(NOT gone AND failing, n, 0))::BIGINT AS removed,
+           sum(if(gone AND failing, n, 0))::BIGINT AS redundant,
+           sum(if(fails = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(NOT gone AND failing AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(NOT gone AND failing AND is_toxic, n, 0))::BIGINT AS toxic_lost
+    FROM tried GROUP BY ALL)
+SELECT * EXCLUDE letter, (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted
+"""

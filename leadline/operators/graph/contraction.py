@@ -5,12 +5,9 @@ their leader. What is left is again a commit graph, for a narrow history a small
 If that is still too large it is cut and contracted again.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
-
 from leadline.cluster import materialize
 from leadline.operators.graph.blocks import PLACEMENT_COLUMNS, Graph
 from leadline.operators.graph.chains import first_parent_chains
@@ -39,17 +36,16 @@ class Progress:
     def stalled(self) -> bool:
         return len(self.sizes) > 2 and self.sizes[-1] > STALLED_SHARE * self.sizes[-3]
 
-    def cut(self, graph: Graph, multiply: Callable[[DataFrame], DataFrame] = lambda commits: commits) -> Graph:
+    def cut(self, graph: Graph) -> Graph:
         """Cut a contracted graph, by author time or by first-parent depth, changing over after each poor pass.
 
         Time keeps parallel lines of work together. Depth gathers what wrong or missing clocks scatter.
-        ``multiply`` may copy the large repositories, once their order is known.
         """
         if graph.large is None:
             return graph
         poor_passes = sum(after > POOR_SHARE * before for before, after in pairwise(self.sizes))
         if poor_passes % 2 == 0:
-            return replace(graph, large=multiply(graph.large)).cut("author_ts")
+            return graph.cut("author_ts")
         depth = ["chain_end", "chain_length"]
         measured = materialize(first_parent_chains(graph.cut("author_ts")).large.drop(*PLACEMENT_COLUMNS))
-        return replace(graph, large=multiply(measured)).cut(*depth).transform(lambda part: part.drop(*depth))
+        return replace(graph, large=measured).cut(*depth).transform(lambda part: part.drop(*depth))

@@ -1,11 +1,19 @@
 """What a task does with one block of commits. Links that leave the block are left to Spark."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A set of numbers as the bounds of its runs: where the first starts, one past where it ends, and so on.
+Runs = Sequence[int]
+
+# The base's number among the tips, and two numbers beyond all that a run can hold.
+BASE_NUMBER = 0
+BELOW_ALL, ABOVE_ALL = -1, 1 << 62
+
 
 class _Links:
     """A block's parent links, as arrays with one element per link.
@@ -43,11 +51,8 @@ class _Links:
         shares that child's leader; any other commit leads itself.
         """
         bit_of = {row: bit for bit, row in enumerate(sources.tolist())}
-        waiting = np.bincount(self.parent[self.parent >= 0], minlength=self.size).tolist()
-        ready = [row for row, children in enumerate(waiting) if not children]
         offered = {}
-        while ready:
-            row = ready.pop()
+        for row in self.children_first():
             bits, leader = offered.pop(row, (0, row))
             if row in bit_of:
                 bits, leader = bits | 1 << bit_of[row], row
@@ -60,6 +65,14 @@ class _Links:
                     offered[parent] = (bits, leader)
                 elif merged != earlier:
                     offered[parent] = (merged, parent)
+
+    def children_first(self) -> Iterator[int]:
+        """Every row, each after all of its children."""
+        waiting = np.bincount(self.parent[self.parent >= 0], minlength=self.size).tolist()
+        ready = [row for row, children in enumerate(waiting) if not children]
+        while ready:
+            yield (row := ready.pop())
+            for parent in self.parents_of(row):
                 waiting[parent] -= 1
                 if not waiting[parent]:
                     ready.append(parent)
@@ -182,6 +195,92 @@ def meet_base(block: pa.Table) -> pa.Table:
     return found.append_column("base_hash", shared["commit_hash"]).append_column("base_ts", shared["author_ts"])
 
 
+def spread_runs(block: pa.Table) -> pa.Table:
+    """Give each commit, as its ``label``, the union of its own runs and those of its descendants in the block."""
+    return _replace(block, label=_runs_array(_reaching_runs(block, _Links(block))))
+
+
+def contract_runs(block: pa.Table) -> pa.Table:
+    """The leaders with their runs, and for each parent outside the block one row that offers it its children's."""
+    links = _Links(block)
+    runs = _reaching_runs(block, links)
+    leaders = contract(block.append_column("row", pa.array(np.arange(links.size))), [])
+    labels = _runs_array([runs[row] for row in leaders["row"].to_pylist()])
+    return pa.concat_tables([_replace(leaders.drop_columns("row"), label=labels), _offer_runs(block, links, runs)])
+
+
+def tally_runs(block: pa.Table, weights: list[str]) -> pa.Table:
+    """By how much the block's weights under each tip ``number`` exceed those under the number before it."""
+    runs = _reaching_runs(block, _Links(block))
+    # Runs are handed down as they are, so commits with the very same object lie in one repository and count as one.
+    first_holder = {}
+    leaders = np.array([first_holder.setdefault(id(own), row) if own else -1 for row, own in enumerate(runs)])
+    holders = list(first_holder.values())
+    rows = np.repeat(np.array(holders, np.int64), [len(runs[row]) for row in holders])
+    steps = _sums_by_leader(block, leaders, weights)[rows]
+    steps[1::2] *= -1
+    numbers = pa.array([bound for row in holders for bound in runs[row]], pa.int64())
+    return pa.table([block["repo_name"].take(rows), numbers, *steps.T], ["repo_name", "number", *weights])
+
+
+def meeting_runs(block: pa.Table) -> pa.Table:
+    """Each ancestor of the base with the tips that reach it and no child of it in the block that is one too.
+
+    Such a child may also lie in another block, which then offers its runs in a row without ``parents``.
+    """
+    links = _Links(block)
+    shared = [own if own and own[0] == BASE_NUMBER else None for own in _reaching_runs(block, links)]
+    met_above = defaultdict(list)
+    for child, parent in zip(links.child.tolist(), links.parent.tolist()):
+        if shared[child]:
+            met_above[parent].append(shared[child])
+    arriving = {row: new for row, own in enumerate(shared) if own and (new := _without(own, _union(met_above[row])))}
+    meetings = _replace(block.take(np.array(list(arriving), np.int64)), label=_runs_array(list(arriving.values())))
+    return pa.concat_tables([meetings, _offer_runs(block, links, shared)])
+
+
+def _reaching_runs(block: pa.Table, links: _Links) -> list[Runs | None]:
+    seeds = _rows_where(block["label"].is_valid())
+    offered = defaultdict(list, zip(seeds.tolist(), ([own] for own in block["label"].take(seeds).to_pylist())))
+    runs = [None] * links.size
+    for row in links.children_first():
+        if row in offered:
+            runs[row] = _union(offered.pop(row))
+            for parent in links.parents_of(row):
+                offered[parent].append(runs[row])
+    return runs
+
+
+def _offer_runs(block: pa.Table, links: _Links, runs: list[Runs | None]) -> pa.Table:
+    by_parent = defaultdict(list)
+    for link in np.flatnonzero(links.parent < 0).tolist():
+        if runs[links.child[link]]:
+            by_parent[links.target[link]].append(link)
+    firsts = np.array([leaving[0] for leaving in by_parent.values()], np.int64)
+    labels = _runs_array([_union([runs[row] for row in links.child[leaving]]) for leaving in by_parent.values()])
+    unknown = {name: pa.nulls(len(firsts), block[name].type) for name in ("parents", "author_ts")}
+    children = block.take(links.child[firsts])
+    return _replace(children, commit_hash=links.parent_hash.take(firsts), label=labels, **unknown)
+
+
+def _union(sets: list[Runs]) -> Runs:
+    """With starts and ends sorted apart, a gap is wherever an end comes before the next start."""
+    if len(sets) < 2:
+        return sets[0] if sets else []
+    starts, ends = (sorted(bound for runs in sets for bound in runs[side::2]) for side in (0, 1))
+    gaps = [bound for end, start in zip(ends, starts[1:]) if end < start for bound in (end, start)]
+    return [starts[0], *gaps, ends[-1]]
+
+
+def _without(runs: Runs, unwanted: Runs) -> Runs:
+    """Two more bounds turn runs into their gaps, and taking those off turns them back."""
+    return [] if runs is unwanted else _union([[BELOW_ALL, *runs, ABOVE_ALL], unwanted])[1:-1]
+
+
+def _runs_array(sets: list[Runs | None]) -> pa.Array:
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     held = []
     for batch in batches:

@@ -2,49 +2,71 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.cluster import materialize
 from leadline.operators.graph import kernels
-from leadline.operators.graph.blocks import GRAPH_COLUMNS, Graph, per_block
+from leadline.operators.graph.blocks import GRAPH_COLUMNS, PLACEMENT_COLUMNS, Graph, per_block
 from leadline.operators.graph.contraction import Progress
 from leadline.schemas import COMMIT_KEY
 
 
+class Labelling(NamedTuple):
+    """How labels combine where paths meet: in the kernels that ``spread`` and ``contract``, and in Spark.
+
+    ``gather`` aggregates labels, and ``merge`` combines two in the same way. Order and repetition must not matter.
+    """
+
+    spread: Callable[[pa.Table], pa.Table]
+    contract: Callable[[pa.Table], pa.Table]
+    gather: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+LOWEST = Labelling(kernels.spread_labels, kernels.contract_labelled, F.min, F.least)
+
+
 def lowest_labels(graph: Graph) -> Graph:
     """Set each commit's ``label`` to the lowest among itself and all commits that reach it.
 
     A label is a number, text, time or a flat struct of those, and null where there is none. Other
     columns pass through.
     """
-    return _lowest_labels(graph, Progress().reaching(graph))
+    return _spread(graph, LOWEST, Progress().reaching(graph))
+
+
+def with_entry_labels(graph: Graph, labelling: Labelling, progress: Progress) -> Graph:
+    """Give the entries of the large repositories their final labels, after which a block can be finished on its own."""
+    if graph.large is None:
+        return graph
+    offers = _entry_labels(graph, labelling, progress).select(*COMMIT_KEY, F.col("label").alias("_offer")).dropna()
+    informed = graph.large.join(materialize(offers), COMMIT_KEY, "left")
+    label = labelling.merge(F.col("label"), F.col("_offer"))
+    return replace(graph, large=informed.withColumn("label", label).drop("_offer"))
 
 
-def _lowest_labels(graph: Graph, progress: Progress) -> Graph:
-    """Once its entries have their final labels, a block can be finished on its own."""
-    if graph.large is not None:
-        offers = _entry_labels(graph, progress).select(*COMMIT_KEY, F.col("label").alias("_offer")).dropna()
-        informed = graph.large.join(materialize(offers), COMMIT_KEY, "left")
-        graph = replace(graph, large=informed.withColumn("label", F.least("label", "_offer")).drop("_offer"))
-    return graph.transform(lambda blocks: per_block(blocks, kernels.spread_labels))
+def _spread(graph: Graph, labelling: Labelling, progress: Progress) -> Graph:
+    return with_entry_labels(graph, labelling, progress).transform(lambda blocks: per_block(blocks, labelling.spread))
 
 
-def _entry_labels(graph: Graph, progress: Progress) -> DataFrame:
-    """Label the contracted graph, which has all the entries of the large repositories."""
+def _entry_labels(graph: Graph, labelling: Labelling, progress: Progress) -> DataFrame:
+    """Label the contracted graph. It has all the entries of the large repositories, and no commit twice."""
     leaders = (
-        per_block(graph.select(*GRAPH_COLUMNS, "label").large, kernels.contract_labelled)
+        per_block(graph.large.select(*PLACEMENT_COLUMNS, *GRAPH_COLUMNS, "label"), labelling.contract)
         .groupBy(*COMMIT_KEY)
-        .agg(F.max("parents").alias("parents"), F.max("author_ts").alias("author_ts"), F.min("label").alias("label"))
+        .agg(*[F.max(name).alias(name) for name in ("parents", "author_ts")], labelling.gather("label").alias("label"))
         .where(F.col("parents").isNotNull())
     )
     skeleton = Graph.by_size(materialize(leaders), contracted=True)
     progress = progress.reaching(skeleton)
     if skeleton.large is None or not progress.stalled:
-        return _lowest_labels(progress.cut(skeleton), progress).rows()
-    tangled = spread_by_doubling(skeleton.large, F.min, F.least)
-    return replace(skeleton, packed=per_block(skeleton.packed, kernels.spread_labels), large=tangled).rows()
+        return _spread(progress.cut(skeleton), labelling, progress).rows()
+    tangled = spread_by_doubling(skeleton.large, labelling.gather, labelling.merge)
+    return replace(skeleton, packed=per_block(skeleton.packed, labelling.spread), large=tangled).rows()
 
 
 def spread_by_doubling(

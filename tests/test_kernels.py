@@ -80,3 +80,42 @@ def test_stretches_are_full_and_know_their_exits(rows, size, batch_size):
     assert list(block_of.values()) == [rows[position // size * size]["block"] for position in range(len(rows))]
     for row in cut:
         assert row["exits"] == [parent for parent in row["parents"] if block_of.get(parent) != row["block"]]
+
+
+def with_tip_runs(rows: list[dict]) -> tuple[pa.Table, dict[str, set[int]]]:
+    """The block in which each labelled commit is the tip with that number, and the tips that reach each commit."""
+    graph = graph_of(rows)
+    reaching = {commit: set() for commit in graph}
+    for row in rows:
+        for commit in graphs.history(graph, row["commit_hash"]) if row["label"] is not None else []:
+            reaching[commit].add(row["label"])
+    runs = [row | {"label": None if row["label"] is None else [row["label"], row["label"] + 1]} for row in rows]
+    schema = SCHEMA.set(SCHEMA.get_field_index("label"), pa.field("label", pa.list_(pa.int64())))
+    return pa.Table.from_pylist(runs, schema), reaching
+
+
+def numbers_in(runs: list[int] | None) -> set[int]:
+    return {number for start, end in zip((runs or [])[::2], (runs or [])[1::2]) for number in range(start, end)}
+
+
+@thorough
+@given(commits())
+def test_runs_name_exactly_the_tips_that_reach_a_commit_and_their_steps_add_up_to_totals(rows):
+    block, reaching = with_tip_runs(rows)
+    spread = kernels.spread_runs(block).to_pylist()
+    assert {row["commit_hash"]: numbers_in(row["label"]) for row in spread} == reaching
+    steps = kernels.tally_runs(block, ["weight"]).to_pylist()
+    for tip in range(11):
+        total = sum(row["weight"] for row in rows if tip in reaching[row["commit_hash"]])
+        assert sum(step["weight"] for step in steps if step["number"] <= tip) == total
+
+
+@thorough
+@given(commits())
+def test_a_parent_outside_gets_one_offer_with_the_tips_of_all_its_children(rows):
+    block, reaching = with_tip_runs(rows)
+    offers = [row for row in kernels.contract_runs(block).to_pylist() if row["parents"] is None]
+    outside = sorted({parent for row in rows for parent in row["parents"]} - reaching.keys())
+    expected = {p: set().union(*[reaching[row["commit_hash"]] for row in rows if p in row["parents"]]) for p in outside}
+    found = sorted((row["commit_hash"], numbers_in(row["label"])) for row in offers)
+    assert found == [(parent, tips) for parent, tips in expected.items() if tips]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize, scratch_folder
 from leadline.functions.ref_names import MAIN_BRANCH, RELEASE_PATTERN, is_branch, is_release, is_tag, matches_fully
 from leadline.functions.times import stored_time
-from leadline.history import attribution, forks, mainline, objects, quality, refs, releases, walks
+from leadline.history import attribution, forks, mainline, objects, quality, refs, releases, rewrites, walks
 from leadline.plans.common import RUN_TIME, empty_store
 from leadline.reports import delivery, fleet
-from leadline.schemas import COMMIT_KEY, COMMIT_LOG, GIT_OBJECTS, REF_SCANS, REFS
+from leadline.schemas import COMMIT_KEY, COMMIT_LOG, GIT_OBJECTS, REF_SCANS, REFS, RESCAN_COMMITS, RESCAN_REFS
 from leadline.sources.tables import read_table, read_tables
 from leadline.warehouse.attribution import refresh_attribution
 
@@ -160,6 +160,12 @@ def branch_merge_base(spark: SparkSession, folder: str) -> DataFrame:
     return mainline.branch_merge_bases(*_history(spark, folder))
 
 
+def branch_rewrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Every move of a branch from one listing to the next, with the commits it gained and lost: force pushes lose."""
+    *scans, commit_log, later = read_tables(spark, folder, REF_SCANS, REFS, RESCAN_REFS, COMMIT_LOG, RESCAN_COMMITS)
+    return rewrites.branch_rewrites(rewrites.branch_moves(*scans), rewrites.with_later_commits(commit_log, later))
+
+
 def annotated_tag_peel(spark: SparkSession, folder: str) -> DataFrame:
     """Annotated tags with their final targets."""
     return objects.peel_tags(read_table(spark, folder, GIT_OBJECTS))

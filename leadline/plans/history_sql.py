@@ -226,3 +226,32 @@ totals AS (
 SELECT repo_name, family, family_size, family_commits, count(*) FILTER (holders = 1) AS own_commits
 FROM members JOIN totals USING (family) JOIN log USING (repo_name) GROUP BY 1, 2, 3, 4
 """
+
+BRANCH_REWRITES = f"""
+WITH RECURSIVE
+log AS (FROM commit_log UNION FROM rescan_commits ANTI JOIN commit_log USING (repo_name, commit_hash)),
+links AS (SELECT repo_name, commit_hash, unnest(parents) AS parent FROM log),
+listed AS (
+    SELECT DISTINCT repo_name, ref_name, commit_hash,
+        dense_rank() OVER (PARTITION BY repo_name ORDER BY scan, scanned_at) AS listing_number
+    FROM (SELECT *, 0 AS scan FROM ref_scans UNION ALL BY NAME SELECT *, 1 AS scan FROM refs
+          UNION ALL BY NAME SELECT *, 2 AS scan FROM rescan_refs)),
+moves AS (
+    SELECT repo_name, ref_name AS branch_name, n.listing_number, o.commit_hash AS old_commit,
+        n.commit_hash AS new_commit
+    FROM listed o JOIN listed n USING (repo_name, ref_name)
+    WHERE {IS_BRANCH} AND n.listing_number = o.listing_number + 1 AND n.commit_hash <> o.commit_hash),
+walked(repo_name, old_commit, new_commit, side, commit_hash) AS (
+    SELECT repo_name, old_commit, new_commit, unnest([1, 2]), unnest([old_commit, new_commit]) FROM moves
+    UNION
+    SELECT repo_name, old_commit, new_commit, side, parent FROM walked JOIN links USING (repo_name, commit_hash)),
+counted AS (
+    SELECT repo_name, old_commit, new_commit, count(*) FILTER (sides = 2) AS commits_gained,
+        count(*) FILTER (sides = 1) AS commits_lost
+    FROM (SELECT * EXCLUDE side, bit_or(side) AS sides FROM walked SEMI JOIN log USING (repo_name, commit_hash)
+          GROUP BY ALL)
+    GROUP BY ALL HAVING bit_or(sides) = 3)
+SELECT *, CASE WHEN commits_lost IS NULL THEN 'unknown' WHEN commits_lost = 0 THEN 'fast_forward'
+    WHEN commits_gained = 0 THEN 'rewind' ELSE 'rewrite' END AS move_kind
+FROM moves LEFT JOIN counted USING (repo_name, old_commit, new_commit)
+"""

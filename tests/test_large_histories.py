@@ -18,7 +18,7 @@ WALKING_QUERIES = """
     attribution_refresh branch_ahead_behind branch_attribution branch_merge_base commit_ancestors commit_load
     commit_parent_edges commit_range commits_per_root full_export history_to_lead_time mainline_integration
     package_attribution release_attribution release_history_size release_lineage stored_release_audit
-    unreachable_commits
+    unreachable_commits branch_rewrites
 """.split()
 
 
@@ -32,7 +32,7 @@ def large_and_small_history() -> dict[str, list[tuple]]:
         tips = dict(zip(names, rng.choices(list(graph), k=len(names)))) | {"refs/heads/main": list(graph)[-9]}
         rows["commit_log"] += [(repo, commit, times[commit], parents) for commit, parents in graph.items()]
         rows["refs"] += [(repo, name, tip, tip) for name, tip in tips.items()]
-        rows["ref_scans"] += [(repo, graphs.clock(rng, 0, 0), name, "c20", "c20") for name in names[:2]]
+        rows["ref_scans"] += [(repo, graphs.clock(rng, 0, 0), name, "c20", "c20") for name in names[:2] + names[10:]]
         rows["commits"] += [(repo, commit, time, None) for commit, time in times.items() if time]
         rows["commits_parent_child"] += [(repo, commit, parent) for commit in graph for parent in set(graph[commit])]
         tagged = {name: tip for name, tip in tips.items() if "@" in name and times[tip]}

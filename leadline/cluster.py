@@ -1,7 +1,8 @@
 """What the jobs need from the cluster: a session, a shared folder and durable intermediate results."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+import warnings
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -56,8 +57,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Without that setting it is the context's checkpoint folder, or else a folder in the session's SQL warehouse.
     """
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/leadline-scratch"
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return configured
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/leadline-scratch"
+    if folder.startswith(("file:", "/")) and spark.sparkContext.master.partition("[")[0] != "local":
+        warnings.warn(f"Set {CHECKPOINT_SETTING}: {folder} only works if every executor mounts it", stacklevel=2)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -89,6 +94,24 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(outer)
 
 
+def run_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the ``stages`` in turn, each to a table of the last one's result.
+
+    Once a stage's result is written, its own intermediate tables and the table before it are removed.
+    """
+    spark, previous = rows.sparkSession, None
+    home = SharedPath(spark, scratch_folder(spark, "stages"))
+    for stage in stages:
+        folder = home.new_folder("result")
+        with temporary_steps(spark):
+            result = stage(rows)
+            result.write.parquet(str(folder.path))
+        if previous is not None:
+            previous.remove()
+        rows, previous = spark.read.schema(result.schema).parquet(str(folder.path)), folder
+    return rows
+
+
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as soon as it ends, rather than at some later garbage collection.
@@ -103,7 +126,7 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def run_together(spark: SparkSession, action: Callable, items: Sequence) -> list:
+def run_together(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Apply ``action`` to a handful of items at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import warnings
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, time
 
@@ -12,13 +13,36 @@ from leadline.cluster import build_session, materialize, temporary_steps
 from leadline.functions.ref_names import RELEASE_PATTERN
 from leadline.functions.times import utc_now
 from leadline.plans import history, loads, predictions, reports, streams
-from leadline.schemas import COMMIT_LOG, COMMITS, MIRRORS, REF_SCANS, REFS, REJECTS, REPO_CHANGES, REPOS, Table
+from leadline.schemas import (
+    COMMIT_LOG,
+    COMMITS,
+    MIRRORS,
+    REF_SCANS,
+    REFS,
+    REJECTS,
+    RELEASES,
+    REPO_CHANGES,
+    REPOS,
+    Table,
+)
 from leadline.sources.feeds import read_feed
 from leadline.sources.jdbc import Database
 from leadline.sources.store import ConcurrentWriteError, Store
-from leadline.sources.tables import read_table, read_tables
-from leadline.streaming import commits, delivery, listings
-from leadline.warehouse import audit, catalog, database, export, incremental, maintenance, publishing, scanning, setup
+from leadline.sources.tables import read_tables
+from leadline.streaming import commits, delivery, listings, requests
+from leadline.warehouse import (
+    audit,
+    catalog,
+    database,
+    export,
+    incremental,
+    maintenance,
+    publishing,
+    retention,
+    run_log,
+    scanning,
+    setup,
+)
 
 QUERIES = {
     name: query
@@ -27,18 +51,21 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Each streaming job with the tables that it takes as streams, and then those that it takes whole.
+# Each streaming job with the tables that it takes as streams, and the one that tells which repositories it holds.
 STREAMS = {
-    "snapshots": (listings.export_snapshots, [REF_SCANS], []),
-    "releases": (listings.upsert_releases, [REF_SCANS], [COMMIT_LOG]),
-    "ref-moves": (listings.log_ref_moves, [REF_SCANS], []),
-    "first-releases": (listings.attribute_first_releases, [REF_SCANS], [COMMIT_LOG]),
-    "commits": (commits.ingest_commits, [COMMIT_LOG], []),
-    "dated-refs": (commits.match_refs_to_commits, [REFS, COMMIT_LOG], []),
-    "lead-time": (commits.track_lead_time, [COMMITS], []),
-    "delivery": (delivery.track_delivery, [REF_SCANS, COMMIT_LOG], []),
+    "snapshots": (listings.export_snapshots, [REF_SCANS], REPOS),
+    "releases": (listings.upsert_releases, [REF_SCANS], RELEASES),
+    "ref-moves": (listings.log_ref_moves, [REF_SCANS], listings.REF_SIGHTINGS),
+    "first-releases": (listings.attribute_first_releases, [REF_SCANS], listings.FIRST_RELEASES),
+    "commits": (commits.ingest_commits, [COMMIT_LOG], COMMIT_LOG),
+    "dated-refs": (commits.match_refs_to_commits, [REFS, COMMIT_LOG], commits.COMMIT_TIMES),
+    "lead-time": (commits.track_lead_time, [COMMITS], commits.MONTHLY_LEAD_TIME),
+    "delivery": (delivery.track_delivery, [REF_SCANS, COMMIT_LOG], delivery.DELIVERY_FIGURES),
 }
 
+# The exit status of a command that was to get rid of rows, while files of earlier runs may still hold them.
+ROWS_REMAIN = 3
+
 OPTIONS = {
     "--warehouse": {"required": True, "help": "location of the warehouse"},
     "--output": {"required": True, "help": "location to write to"},
@@ -50,31 +77,35 @@ OPTIONS = {
     "--zone": {"help": "the time zone whose wall clock is stored (default: UTC)"},
     "--release-pattern": {"help": f"what the full name of a release tag matches (default: {RELEASE_PATTERN})"},
     "--skip-commits": {"action": "store_true", "help": "leave out the commit history"},
+    "--keep-log": {"action": "store_true", "help": "count and time each step, for the log command"},
+    "--only": {"action": "append", "metavar": "REPO", "help": "open only the mirror of this name (default: all)"},
     "--first-repo": {"required": True, "help": "the repository to register"},
     "--requests": {"required": True, "help": "Parquet, or CSV with a header, in the form of repo_changes"},
     "--connection-file": {"required": True, "help": "a file that holds the JDBC connection string"},
 }
-MIRROR_OPTIONS = ["--manifest", "--mirror-root"]
+MIRROR_OPTIONS = ["--manifest", "--mirror-root", "--only"]
 HISTORY_OPTIONS = ["--zone", "--release-pattern"]
-EXPORT_OPTIONS = ["--warehouse", "--run-time", *HISTORY_OPTIONS, "--skip-commits"]
+EXPORT_OPTIONS = ["--warehouse", "--run-time", *HISTORY_OPTIONS, "--skip-commits", "--keep-log"]
 
 
-def init(spark: SparkSession, args: argparse.Namespace) -> None:
+def init(spark: SparkSession, args: argparse.Namespace) -> int:
     """Create the warehouse tables empty, dropping what they held."""
-    setup.reset_warehouse(Store(spark, args.warehouse), args.first_repo)
+    warehouse = Store(spark, args.warehouse)
+    setup.reset_warehouse(warehouse, args.first_repo)
+    return ROWS_REMAIN if _show_leftovers(warehouse) else 0
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export Git mirrors into the warehouse and publish the five reports."""
     warehouse = Store(spark, args.warehouse)
-    manifest, options = _read_file(spark, args.manifest, MIRRORS), _export_options(args)
+    manifest, options = _manifest(spark, args), _export_options(args)
     publishing.report_on_mirrors(warehouse, args.output, manifest, args.mirror_root, args.run_time, options)
     _show_outcome(warehouse)
 
 
 def export_mirrors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export Git mirrors into the warehouse."""
-    manifest = _read_file(spark, args.manifest, MIRRORS)
+    manifest = _manifest(spark, args)
     warehouse = Store(spark, args.warehouse)
     export.export_mirrors(warehouse, manifest, args.mirror_root, args.run_time, _export_options(args))
     _show_outcome(warehouse)
@@ -82,7 +113,7 @@ def export_mirrors(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def scan(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the refs and commits of Git mirrors as tables."""
-    manifest = _read_file(spark, args.manifest, MIRRORS)
+    manifest = _manifest(spark, args)
     output = Store(spark, args.output)
     scanning.scan_mirrors(output, manifest, args.mirror_root, not args.skip_commits)
     _show_outcome(output)
@@ -90,17 +121,16 @@ def scan(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export scanned refs and commits into the warehouse."""
-    refs, commit_log = read_tables(spark, args.tables, REFS, COMMIT_LOG)
     warehouse = Store(spark, args.warehouse)
-    export.export_history(warehouse, refs, commit_log, args.run_time, _export_options(args))
+    export.export_files(warehouse, Store(spark, args.tables), args.run_time, _export_options(args))
     _show_outcome(warehouse)
 
 
 def load_commits(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the stored commits up to date, walking only the repositories that have changed."""
-    warehouse, scanned = Store(spark, args.warehouse), read_tables(spark, args.tables, REFS, COMMIT_LOG)
-    walked = incremental.load_commits(warehouse, *scanned, **_given(args, incremental.load_commits))
-    print(f"Walked {walked.count()} repositories.")
+    """Bring the stored commits up to date, reading only new files and walking only the history that they affect."""
+    warehouse, scanned = Store(spark, args.warehouse), Store(spark, args.tables).require(REFS)
+    load = incremental.load_commit_files
+    print(f"{load(warehouse, scanned.read(REFS), scanned, **_given(args, load)).count()} repositories have changed.")
     _show_outcome(warehouse)
 
 
@@ -114,7 +144,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the five reports, in place of earlier ones."""
-    publishing.publish_reports(_existing_warehouse(spark, args), args.output, args.as_of)
+    publishing.publish_reports(_existing_warehouse(spark, args), args.output, args.as_of, keep_totals=True)
 
 
 def open_to_sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,15 +167,32 @@ def import_database(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_outcome(warehouse)
 
 
-def change_repos(spark: SparkSession, args: argparse.Namespace) -> None:
+def change_repos(spark: SparkSession, args: argparse.Namespace) -> int:
     """Carry out requests to delete repositories, and then those to rename them."""
     warehouse = _existing_warehouse(spark, args)
-    requests = _read_file(spark, args.requests, REPO_CHANGES)
+    asked = _read_file(spark, args.requests, REPO_CHANGES)
     if args.connection_file:
-        database.change_repos_in_database(Database.from_file(spark, args.connection_file), requests, warehouse)
-    maintenance.delete_repos(warehouse, requests, args.erase)
-    maintenance.rename_repos(warehouse, requests)
+        database.change_repos_in_database(Database.from_file(spark, args.connection_file), asked, warehouse)
+    maintenance.delete_repos(warehouse, asked, args.erase)
+    maintenance.rename_repos(warehouse, asked)
     _show_outcome(warehouse)
+    return ROWS_REMAIN if args.erase and _show_leftovers(warehouse) else 0
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old snapshots, and the unreleased commits that only they reach, to an archive."""
+    warehouse, as_of = _existing_warehouse(spark, args), args.as_of and datetime.combine(args.as_of, time())
+    spared = retention.archive_old_rows(warehouse, Store(spark, args.output), as_of, args.days_to_keep).spared
+    for (name,) in spared.orderBy("repo_name").toLocalIterator():
+        print(f"{name} keeps all its commits, as one of its tips is not loaded.")
+    _show_leftovers(warehouse)
+
+
+def log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the last export runs that kept a log, step by step."""
+    runs, steps = Store(spark, args.warehouse).read_all(run_log.EXPORT_RUNS, run_log.EXPORT_STEPS)
+    logged = runs.withColumnRenamed("seconds", "run_seconds").join(steps, "run_number", "left")
+    logged.orderBy(F.desc("run_number"), "step").show(100, truncate=False)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,9 +201,9 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = [table for table in maintenance.all_tables(store) if not args.table or table.name in args.table]
     if len(tables) < max(1, len(set(args.table))):
         raise FileNotFoundError(f"{store.location} lacks the tables to compact")
-    folders = maintenance.compact(store, tables)
-    for table in tables:
-        print(f"{table.name} is now {folders[table.name]}", *store.unused_folders(table), sep="\n  no longer used: ")
+    for name, folder in maintenance.compact(store, tables, args.join_buckets).items():
+        print(f"{name} is in {folder}")
+    _show_leftovers(store)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -182,10 +229,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    start, streamed, whole = STREAMS[args.name]
+    start, streamed, holding = STREAMS[args.name]
+    store, options = Store(spark, args.output), _given(args, start)
+    if "history" in inspect.signature(start).parameters:
+        options["history"] = Store(spark, args.history or args.feeds).require(COMMIT_LOG)
+    if args.requests:
+        requests.apply_requests(store, _read_file(spark, args.requests, REPO_CHANGES), holding)
     feeds = [read_feed(spark, f"{args.feeds}/{table.name}", table, args.files_per_batch) for table in streamed]
-    tables = [read_table(spark, args.history or args.feeds, table) for table in whole]
-    start(Store(spark, args.output), *feeds, *tables, interval=args.interval, **_given(args, start)).awaitTermination()
+    start(store, *feeds, interval=args.interval, **options).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -210,8 +261,15 @@ def build_parser() -> argparse.ArgumentParser:
     add(copy_to_database, "--warehouse", "--connection-file")
     add(import_database, "--connection-file", "--tables", "--warehouse")
     add(open_to_sql, "--warehouse", "--as-of").add_argument("--schema", required=True, help="where the views go")
-    add(compact, "--warehouse").add_argument("--table", action="append", default=[], help="only this (default: all)")
     add(check, "--warehouse")
+    add(log, "--warehouse")
+
+    compacting = add(compact, "--warehouse")
+    compacting.add_argument("--table", action="append", default=[], help="only this (default: all)")
+    compacting.add_argument("--join-buckets", type=int, help="bucket branches and commits, to join without a shuffle")
+
+    archiving = add(archive, "--warehouse", "--output", "--as-of")
+    archiving.add_argument("--days-to-keep", type=int, default=retention.DAYS_TO_KEEP)
 
     changing = add(change_repos, "--warehouse", "--requests")
     changing.add_argument("--erase", action="store_true", help="rewrite the tables without the deleted rows")
@@ -228,6 +286,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--feeds", required=True, help="holds a folder per table, in which Parquet files land")
     streaming.add_argument("--history", help="where commit_log is, for the jobs that take it whole")
+    streaming.add_argument("--requests", help="first delete and rename as this file asks, each request only once")
     streaming.add_argument("--files-per-batch", type=int)
     streaming.add_argument("--interval", help='keep running, such as "1 minute" (default: stop once caught up)')
     return parser
@@ -237,23 +296,38 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        with temporary_steps(spark):
+        with temporary_steps(spark), warnings.catch_warnings(action="ignore", category=maintenance.LeftoverWarning):
             return args.job(spark, args) or 0
     except (OSError, ConcurrentWriteError) as error:
         raise SystemExit(f"leadline: {error}") from None
 
 
 def _show_outcome(store: Store) -> None:
-    print(f"{store.location} is at version {store.version}. Its rejects table holds:")
+    unused = sum(len(store.unused_folders(table)) for table in store.tables())
+    print(f"{store.location} is at version {store.version}, with {unused} unused folders. Its rejects table holds:")
     store.read(REJECTS).groupBy("item_kind", "reason").count().orderBy("item_kind", "reason").show(100, truncate=False)
 
 
+def _show_leftovers(store: Store) -> bool:
+    """Whether there are any."""
+    if left := store.leftovers():
+        print(f"Earlier runs have left {sum(left.values())} bytes that no table uses. Removed rows may remain there:")
+        print(*[f"  {folder} ({size} bytes)" for folder, size in left.items()], sep="\n")
+    return bool(left)
+
+
+def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    manifest = _read_file(spark, args.manifest, MIRRORS)
+    return manifest.where(F.col("repo_name").isin(args.only)) if args.only else manifest
+
+
 def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.warehouse).require(REPOS)
 
 
 def _export_options(args: argparse.Namespace) -> export.ExportOptions:
-    return export.ExportOptions(load_commits=not args.skip_commits, **_given(args, export.ExportOptions))
+    given = _given(args, export.ExportOptions)
+    return export.ExportOptions(load_commits=not args.skip_commits, keep_log=args.keep_log, **given)
 
 
 def _given(args: argparse.Namespace, job: Callable) -> dict:

@@ -10,9 +10,6 @@ from leadline.operators.joins import join_lookup, narrowed
 from leadline.operators.ordering import with_row_number
 from leadline.schemas import COMMIT_KEY
 
-# The longest list of repositories that is handed to a scan.
-MAX_FILTER_NAMES = 1000
-
 
 def select_refs(refs: DataFrame, wanted: Column) -> DataFrame:
     return refs.where(wanted).distinct()
@@ -101,11 +98,5 @@ def repo_names(rows: DataFrame) -> DataFrame:
     return materialize(rows.select("repo_name").distinct())
 
 
-def repo_filter(rows: DataFrame) -> Column:
-    """A condition that holds at least for the repositories in ``rows``, and lets a scan skip the pages of others."""
-    names = [name for (name,) in rows.select("repo_name").distinct().take(MAX_FILTER_NAMES + 1)]
-    return F.col("repo_name").isin(names) if len(names) <= MAX_FILTER_NAMES else F.lit(True)
-
-
 def in_repos(rows: DataFrame, names: DataFrame) -> DataFrame:
     return join_lookup(rows, names, ["repo_name"], "left_semi")

@@ -1,6 +1,6 @@
 """Dry runs of the jobs that write. Each returns what the job did, as read back from its tables."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,18 @@ from leadline.schemas import (
 )
 from leadline.sources.store import Store
 from leadline.sources.tables import read_table, read_tables
-from leadline.warehouse import audit, export, incremental, loading, maintenance, publishing, screening, setup
+from leadline.warehouse import (
+    audit,
+    export,
+    incremental,
+    loading,
+    maintenance,
+    publishing,
+    retention,
+    run_log,
+    screening,
+    setup,
+)
 from leadline.warehouse.database import copy_to_database, merge_releases_into_database, prepare_database
 
 
@@ -114,11 +125,11 @@ def incremental_commit_load(
 ) -> DataFrame:
     """Load the history, load it again after the next scan, and say what that second load did to every commit."""
     store = empty_store(spark)
-    refs, commit_log, *rescan = read_tables(spark, folder, REFS, COMMIT_LOG, RESCAN_REFS, RESCAN_COMMITS)
-    incremental.load_commits(store, refs, commit_log, release_pattern, zone)
-    before = store.read(COMMITS)
-    current = incremental.after_rescan(refs, commit_log, *rescan)
-    walked = incremental.load_commits(store, *current, release_pattern, zone).withColumn("was_walked", F.lit(True))
+    source, (refs, relisted) = Store(spark, folder), read_tables(spark, folder, REFS, RESCAN_REFS)
+    incremental.load_commit_files(store, refs, source, (COMMIT_LOG,), release_pattern, zone)
+    before, refs = store.read(COMMITS), incremental.after_relisting(refs, relisted)
+    walked = incremental.load_commit_files(store, refs, source, (COMMIT_LOG, RESCAN_COMMITS), release_pattern, zone)
+    walked = walked.withColumn("was_walked", F.lit(True))
     commits = join_lookup(_loaded_commits(store, before), walked, ["repo_name"], "left")
     outcome = F.when(F.col("was_walked"), F.col("outcome")).otherwise("skipped")
     return commits.withColumn("outcome", outcome).drop("was_walked")
@@ -188,6 +199,38 @@ def export_backfill(
     return export.export_backlog(store, *read_tables(spark, folder, REF_SCANS, COMMIT_LOG), release_pattern, zone)
 
 
+def export_run_log(
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = RUN_TIME,
+    release_pattern: str = RELEASE_PATTERN,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Export the history twice into a filled warehouse, and list what each step saw, rejected, added and took."""
+    store = copied_store(spark, folder, *WAREHOUSE_TABLES)
+    options = export.ExportOptions(release_pattern, zone, keep_log=True)
+    for _ in range(2):
+        export.export_files(store, Store(spark, folder), run_time, options)
+    return store.read(run_log.EXPORT_STEPS)
+
+
+def warehouse_retention(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, days_to_keep: int = retention.DAYS_TO_KEEP
+) -> DataFrame:
+    """Archive old snapshots and the commits that only they reach, and count each repository's rows on either side."""
+    tables = (SNAPSHOTS, BRANCHES, RELEASES, COMMITS, COMMIT_EDGES)
+    store, archive = copied_store(spark, folder, *tables), empty_store(spark)
+    retention.archive_old_rows(store, archive, datetime.combine(as_of, time()), days_to_keep)
+    places = {"rows_kept": store, "rows_archived": archive}
+    rows = [
+        place.read(table).distinct().select(F.lit(table.name).alias("table_name"), "repo_name", F.lit(name).alias("at"))
+        for name, place in places.items()
+        for table in tables
+    ]
+    counts = [F.count_if(F.col("at") == name).alias(name) for name in places]
+    return reduce(DataFrame.union, rows).groupBy("table_name", "repo_name").agg(*counts)
+
+
 def repo_delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out the delete requests, and count each repository's rows before and after."""
     store = copied_store(spark, folder, *WAREHOUSE_TABLES)

@@ -221,3 +221,57 @@ JDBC_EXPORT = " UNION ALL ".join(
         _profile("commits_parent_child", _DISTINCT_EDGES, "commit_child_hash || commit_parent_hash"),
     ]
 )
+
+# The log without its times, which no statement can give.
+STEP_COUNTS = f"""{history()},
+names AS (SELECT DISTINCT repo_name FROM refs),
+valid_names AS (FROM names WHERE length(repo_name) <= 100),
+reached AS (
+    SELECT DISTINCT h.repo_name, h.commit_hash
+    FROM reach h JOIN roots r ON r.repo_name = h.repo_name AND r.commit_hash = h.tip),
+steps(step, seen, storable, lacking, is_always_new) AS (VALUES
+    ('repos', (SELECT count(*) FROM names), (SELECT count(*) FROM valid_names),
+        (SELECT count(*) FROM valid_names ANTI JOIN repos USING (repo_name)), false),
+    ('snapshots', (SELECT count(*) FROM names), (SELECT count(*) FROM valid_names), NULL, true),
+    ('branches', (SELECT count(*) FROM timed_refs WHERE {IS_BRANCH}), (SELECT count(*) FROM valid_branches),
+        NULL, true),
+    ('releases', (SELECT count(*) FROM timed_refs WHERE {IS_RELEASE}), (SELECT count(*) FROM valid_releases),
+        (SELECT count(*) FROM valid_releases ANTI JOIN releases USING (repo_name, release_name)), false),
+    ('commits', (SELECT count(*) FROM reached), (SELECT count(*) FROM valid_commits),
+        (SELECT count(*) FROM valid_commits ANTI JOIN commits USING (repo_name, commit_hash)), false))
+SELECT run_number, step, seen AS rows_seen, seen - storable AS rows_rejected,
+    CASE WHEN is_always_new THEN storable WHEN run_number = 1 THEN lacking ELSE 0 END AS rows_added
+FROM steps, (VALUES (1), (2)) runs(run_number)
+"""
+
+WAREHOUSE_RETENTION = """
+WITH RECURSIVE
+latest AS (
+    SELECT repo_name, max(snapshot_id) AS snapshot_id
+    FROM snapshots SEMI JOIN branches USING (repo_name, snapshot_id) GROUP BY ALL),
+judged AS (
+    SELECT s.*, s.snapshot_id < l.snapshot_id AND snapshot_timestamp < DATE '2025-06-15' - INTERVAL 90 DAY AS goes
+    FROM snapshots s LEFT JOIN latest l USING (repo_name)),
+tips AS (SELECT b.*, coalesce(goes, false) AS goes FROM branches b LEFT JOIN judged USING (repo_name, snapshot_id)),
+reach(repo_name, commit_hash, goes) AS (
+    (SELECT repo_name, commit_hash, goes FROM tips UNION SELECT repo_name, commit_hash, false FROM releases)
+    UNION
+    SELECT r.repo_name, commit_parent_hash, goes
+    FROM reach r JOIN commits_parent_child e ON e.repo_name = r.repo_name AND commit_child_hash = commit_hash),
+spared AS (
+    SELECT repo_name
+    FROM branches SEMI JOIN latest USING (repo_name, snapshot_id) ANTI JOIN commits USING (repo_name, commit_hash)),
+abandoned AS (
+    SELECT repo_name, commit_hash, true AS goes
+    FROM reach JOIN commits USING (repo_name, commit_hash) ANTI JOIN spared USING (repo_name)
+    WHERE release_timestamp IS NULL GROUP BY 1, 2 HAVING bool_and(reach.goes))
+SELECT table_name, repo_name, count(*) FILTER (goes IS NOT true) AS rows_kept, count(*) FILTER (goes) AS rows_archived
+FROM (
+    SELECT 'snapshots' AS table_name, * FROM judged
+    UNION BY NAME SELECT 'branches' AS table_name, * FROM tips
+    UNION BY NAME SELECT 'releases' AS table_name, * FROM releases
+    UNION BY NAME SELECT 'commits' AS table_name, * FROM commits LEFT JOIN abandoned USING (repo_name, commit_hash)
+    UNION BY NAME SELECT 'commits_parent_child' AS table_name, e.*, goes FROM commits_parent_child e
+        LEFT JOIN abandoned a ON a.repo_name = e.repo_name AND commit_hash = commit_child_hash)
+GROUP BY ALL
+"""

@@ -54,26 +54,6 @@ def inactive_branch_count(
     return _count_tips(snapshots, branches, commits.where(~is_released()), scope, "inactive_branch_count")
 
 
-def branch_counts(snapshots: DataFrame, branches: DataFrame, commits: DataFrame) -> DataFrame:
-    """Both of those counts from one join."""
-    states = commits.select(*COMMIT_KEY, is_released().alias("released"))
-    counts = (
-        join_lookup(branches.drop("branch_name"), states, COMMIT_KEY)
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(
-            F.count_if(F.col("released")).alias("active_branch_count"),
-            F.count_if(~F.col("released")).alias("inactive_branch_count"),
-        )
-    )
-    return snapshots.select(*SNAPSHOT_KEY).join(counts, SNAPSHOT_KEY, "left").fillna(0)
-
-
-def monthly_totals(commits: DataFrame) -> DataFrame:
-    """Commits and their summed ``lead_days`` by month of release, which is null for the unreleased ones."""
-    by_month = commits.groupBy("repo_name", month_of("release_timestamp").alias("month_start"))
-    return by_month.agg(F.count("*").alias("commit_count"), F.sum(lead_days()).alias("lead_days"))
-
-
 def unreleased_commit_count(repos: DataFrame, commits: DataFrame, repo_name: str | None = None) -> DataFrame:
     """Per registered repository, the stored commits that no release contains yet."""
     scope = {"repo_name": repo_name}

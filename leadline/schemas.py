@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
+    DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -20,6 +23,10 @@ TEXT = StringType()
 TIME = TimestampNTZType()
 DATE = DateType()
 NUMBER = LongType()
+SMALL_NUMBER = IntegerType()
+REAL = DoubleType()
+FLAG = BooleanType()
+PARENTS = ArrayType(TEXT)
 
 # What the warehouse's text and time columns can hold.
 MAX_TEXT_LENGTH = 100
@@ -86,7 +93,7 @@ GIT_OBJECTS = Table.declare(
 COMMIT_LOG = Table.declare(
     "commit_log",
     key={"repo_name": TEXT, "commit_hash": TEXT},
-    optional={"author_ts": TIME, "parents": ArrayType(TEXT)},
+    optional={"author_ts": TIME, "parents": PARENTS},
 )
 REFS = Table.declare(
     "refs",

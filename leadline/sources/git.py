@@ -1,7 +1,7 @@
 """Scan many bare Git mirrors into the ``refs`` and ``commit_log`` tables.
 
 Git only lists and reads objects; Spark parses them and walks the graph. A large mirror is therefore
-read by many tasks. Executors need the ``git`` program and the mirrors at the same path.
+listed and read by many tasks. Executors need the ``git`` program and the mirrors at the same path.
 """
 
 import os
@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize, task_count
 from leadline.functions.ref_names import is_tag
 from leadline.history.objects import parse_commits
-from leadline.history.refs import repo_names
+from leadline.history.refs import in_repos, repo_names
 from leadline.history.walks import walk
 from leadline.operators.joins import join_lookup
-from leadline.schemas import COMMIT_KEY, COMMIT_LOG, MIRRORS, REFS
+from leadline.schemas import COMMIT_KEY, COMMIT_LOG, MIRRORS, REFS, TEXT, Table
 from leadline.sources import git_cli
 
 # What every row from Git starts with.
 ORIGIN = "repo_name string, git_dir string, shard long, is_damaged boolean"
 
+# Commits whose whole history has been read, as far as it went while their mirror had this ``boundary``.
+HANDLED_TIPS = Table.declare("handled_tips", key={"repo_name": TEXT, "commit_hash": TEXT}, required={"boundary": TEXT})
+
 # The tasks' code travels with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(git_cli)
 
@@ -35,21 +38,30 @@ class MirrorScan:
     The refs are listed once and before any commit is read, so a fetch that runs meanwhile cannot
     leave a ref without its history. ``commits`` says which to read; the tagged ones are enough to date
     the releases. A mirror in which any of this meets a damaged object gives no rows at all.
+
+    With ``handled``, the ``tips`` of an earlier scan, only the commits beyond those are read, and none of a mirror that
+    has no new tip. Only the mirrors in the manifest are opened, so filter that to scan some of them.
     """
 
-    def __init__(self, manifest: DataFrame, root: str = "", commits: Literal["all", "tagged", "none"] = "all"):
+    def __init__(
+        self,
+        manifest: DataFrame,
+        root: str = "",
+        commits: Literal["all", "tagged", "none"] = "all",
+        handled: DataFrame | None = None,
+    ):
         self._tasks = task_count(manifest.sparkSession)
         root = os.path.abspath(root)
-        checked = self._spread(manifest).mapInArrow(
-            lambda batches: git_cli.check_folders(batches, root), "repo_name string, git_dir string, problem string"
+        checked = self._spread(MIRRORS.conform(manifest)).mapInArrow(
+            lambda batches: git_cli.check_folders(batches, root),
+            "repo_name string, git_dir string, problem string, boundary string",
         )
         self._folders = materialize(checked)
         self._opened = self._folders.where(F.col("problem").isNull()).drop("problem")
-        self._refs = self._list(self._opened, git_cli.list_refs, "commit_hash", "ref_name", "object_id")
+        self._refs = self._list(self._spread(self._opened), git_cli.list_refs, "commit_hash", "ref_name", "object_id")
         steps = [self._refs]
         if commits == "all":
-            with_refs = self._refs.select(*MIRRORS.columns).distinct()
-            steps.append(self._list(with_refs, git_cli.list_commits, "commit_hash"))
+            steps += self._list_commits(handled)
         if commits != "none":
             steps.append(self._read(steps[-1] if commits == "all" else self._refs.where(is_tag())))
         self._commits = COMMIT_LOG.empty(manifest.sparkSession) if commits == "none" else steps[-1]
@@ -59,12 +71,12 @@ class MirrorScan:
 
     def found(self) -> DataFrame:
         """The mirrors that Git can read, empty ones included."""
-        return self._sound(self._opened)
+        return self._sound(MIRRORS.conform(self._opened))
 
     def missing(self) -> DataFrame:
         """The absent, unreadable and damaged mirrors, as rows for the rejects table."""
         damaged = self._damaged.withColumn("problem", F.lit("damaged"))
-        problems = self._folders.where(F.col("problem").isNotNull()).union(damaged)
+        problems = self._folders.where(F.col("problem").isNotNull()).drop("boundary").union(damaged)
         return problems.select(
             "repo_name",
             F.lit("mirror").alias("item_kind"),
@@ -85,16 +97,42 @@ class MirrorScan:
         tips = self.refs().select(*COMMIT_KEY, F.lit(True).alias("label"))
         return COMMIT_LOG.conform(walk(self.commits(), tips).where("label"))
 
+    def tips(self) -> DataFrame:
+        """The commits that refs point at, as rows of ``HANDLED_TIPS``."""
+        return self._sound(HANDLED_TIPS.conform(self._tips()))
+
+    def _tips(self) -> DataFrame:
+        return join_lookup(self._refs.select(*COMMIT_KEY).dropna().distinct(), self._opened, ["repo_name"])
+
+    def _list_commits(self, handled: DataFrame | None) -> list[DataFrame]:
+        """The pieces of the mirrors that are new, and then the ids of all commits to be read.
+
+        Git follows the links from a known mirror's new tips, as it can stop at the handled ones.
+        """
+        unseen, listed = self._refs.select(*MIRRORS.columns).distinct(), []
+        if handled is not None:
+            trusted = materialize(join_lookup(handled, self._opened, ["repo_name", "boundary"]))
+            known = repo_names(trusted)
+            unseen = join_lookup(unseen, known, ["repo_name"], "left_anti")
+            fresh = materialize(in_repos(self._tips(), known).join(trusted, COMMIT_KEY, "left_anti"))
+            stops = in_repos(trusted, repo_names(fresh)).withColumn("commit_hash", F.concat(F.lit("^"), "commit_hash"))
+            revisions = fresh.unionByName(stops).withColumnRenamed("commit_hash", "revision")
+            by_mirror = self._spread(revisions).sortWithinPartitions("repo_name")
+            listed.append(self._list(by_mirror, git_cli.list_new_commits, "commit_hash"))
+        pieces = self._list(self._spread(unseen), git_cli.list_pieces, *git_cli.PIECE_COLUMNS)
+        shares = self._spread(pieces.dropna(), *git_cli.PIECE_COLUMNS)
+        return [pieces, reduce(DataFrame.union, listed, self._list(shares, git_cli.list_commits, "commit_hash"))]
+
     def _sound(self, rows: DataFrame) -> DataFrame:
         return rows if self._all_sound else join_lookup(rows, repo_names(self._damaged), ["repo_name"], "left_anti")
 
-    def _spread(self, mirrors: DataFrame) -> DataFrame:
+    def _spread(self, mirrors: DataFrame, *keys: str) -> DataFrame:
         """A manifest is tiny for the work that it stands for, so Spark would otherwise give it one task."""
-        return MIRRORS.conform(mirrors).repartition(self._tasks, "repo_name")
+        return mirrors.repartition(self._tasks, "repo_name", *keys)
 
     def _list(self, mirrors: DataFrame, task: Callable, *columns: str) -> DataFrame:
         schema = ", ".join([ORIGIN, *[f"{column} string" for column in columns]])
-        return materialize(self._spread(mirrors).mapInArrow(task, schema))
+        return materialize(mirrors.mapInArrow(task, schema))
 
     def _read(self, ids: DataFrame) -> DataFrame:
         """The ``ids`` must be materialized: listed again after a lost task, they could fall into other shards."""

@@ -3,10 +3,15 @@
 When Git stumbles over a damaged object, a task says so in a row with ``is_damaged`` and goes on to the next mirror.
 """
 
+import hashlib
 import itertools
 import os
+import re
 import subprocess
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
+from typing import IO
 
 import pyarrow as pa
 
@@ -15,16 +20,23 @@ Batches = Iterator[pa.RecordBatch]
 # A mirror's ids are dealt into shards of this many, which different tasks then read.
 IDS_PER_SHARD = 10_000
 
+# A task looks through this many bytes of a pack's index, which is about two million objects.
+INDEX_BYTES_PER_PIECE = 64 << 20
+
+PIECE_COLUMNS = ["piece", "share"]
+
 _ID_AND_TYPE = "--batch-check=%(objectname) %(objecttype)"
 
 
 def check_folders(manifest: Batches, root: str) -> Batches:
-    """Resolve each ``git_dir`` against ``root`` and name its problem, if it has one."""
+    """Resolve each ``git_dir`` against ``root`` and name its problem, if it has one.
+
+    ``boundary`` is a digest of where a shallow mirror's history is cut off, and empty for a whole one.
+    """
     for batch in manifest:
         folders = [os.path.join(root, git_dir) for git_dir in batch["git_dir"].to_pylist()]
-        yield pa.record_batch(
-            {"repo_name": batch["repo_name"], "git_dir": _text(folders), "problem": _text(map(_problem, folders))}
-        )
+        found = {"git_dir": folders, "problem": map(_problem, folders), "boundary": map(_boundary, folders)}
+        yield pa.record_batch({"repo_name": batch["repo_name"]} | {name: _text(found[name]) for name in found})
 
 
 def list_refs(mirrors: Batches) -> Batches:
@@ -38,18 +50,51 @@ def list_refs(mirrors: Batches) -> Batches:
     return _per_mirror(_each(mirrors), shards, ["commit_hash", "ref_name", "object_id"])
 
 
-def list_commits(mirrors: Batches) -> Batches:
-    """The ids of all commits. Trees and blobs, which far outnumber them, never leave this task."""
+def list_pieces(mirrors: Batches) -> Batches:
+    """Divide each mirror's objects, and those that it borrows, into pieces that tasks can list on their own.
+
+    A ``piece`` is a pack's index with a ``share`` such as ``2/5``, or a folder of loose objects with the names of the
+    packs that have pieces of their own.
+    """
+
+    def pieces(git_dir: str) -> Iterator[list]:
+        found = []
+        for folder in _object_folders(Path(git_dir, "objects"), set()):
+            indexes = sorted(folder.glob("pack/*.idx"))
+            found.append((str(folder), " ".join(index.name for index in indexes)))
+            for index in indexes:
+                parts = 1 + index.stat().st_size // INDEX_BYTES_PER_PIECE
+                found += [(str(index), f"{part}/{parts}") for part in range(parts)]
+        yield list(zip(*found))
+
+    return _per_mirror(_each(mirrors), pieces, PIECE_COLUMNS)
+
+
+def list_commits(pieces: Batches) -> Batches:
+    """The ids of the commits in each piece. Trees and blobs, which far outnumber them, never leave this task."""
+
+    def commit_ids(git_dir: str, piece: str, share: str) -> Iterator[str]:
+        for object_ids in _shards(_object_ids(git_dir, Path(piece), share)):
+            answers = _ask(git_dir, _ID_AND_TYPE, object_ids).decode().splitlines()
+            if any(answer.endswith(" missing") for answer in answers):
+                raise subprocess.SubprocessError(piece)
+            yield from (answer.removesuffix(" commit") for answer in answers if answer.endswith(" commit"))
+
+    return _per_mirror(_each(pieces, *PIECE_COLUMNS), lambda *piece: zip(_shards(commit_ids(*piece))), ["commit_hash"])
 
-    def commit_ids(git_dir: str) -> Iterator[str]:
-        for line in _lines(git_dir, "cat-file", "--batch-all-objects", "--unordered", _ID_AND_TYPE):
-            object_id, _, kind = line.partition(" ")
-            if kind == "missing":
-                raise subprocess.SubprocessError(line)
-            if kind == "commit":
-                yield object_id
 
-    return _per_mirror(_each(mirrors), lambda git_dir: zip(_shards(commit_ids(git_dir))), ["commit_hash"])
+def list_new_commits(revisions: Batches) -> Batches:
+    """The ids of the commits that a mirror's plain ``revision`` rows reach and those with a leading ``^`` do not.
+
+    A mirror's rows must lie together. An id that it no longer has is passed over, which can only lengthen the list.
+    """
+
+    def commit_ids(git_dir: str, rows: Iterable[tuple]) -> Iterator[list]:
+        request = (f"{revision}\n" for _, _, revision in rows)
+        return zip(_shards(_lines(git_dir, "rev-list", "--ignore-missing", "--stdin", request=request)))
+
+    mirrors = itertools.groupby(_each(revisions, "revision"), lambda row: row[:2])
+    return _per_mirror(((*mirror, rows) for mirror, rows in mirrors), commit_ids, ["commit_hash"])
 
 
 def read_headers(wanted: Batches) -> Batches:
@@ -74,9 +119,9 @@ def _per_mirror(mirrors: Iterable[tuple], shards: Callable[..., Iterable], colum
 
     for repo_name, git_dir, *arguments in mirrors:
         try:
-            for shard, values in enumerate(shards(git_dir, *arguments)):
-                yield batch(shard, False, values)
-        except subprocess.SubprocessError as error:
+            for values in shards(git_dir, *arguments):
+                yield batch(zlib.crc32(repr([column[0] for column in values]).encode()), False, values)
+        except (subprocess.SubprocessError, FileNotFoundError, BrokenPipeError) as error:
             # A process that was killed says nothing about the mirror, so the task fails and is tried again.
             if getattr(error, "returncode", 0) < 0:
                 raise
@@ -90,12 +135,50 @@ def _problem(folder: str) -> str | None:
     return "unreadable" if subprocess.run(probe, stdin=subprocess.DEVNULL, capture_output=True).returncode else None
 
 
+def _boundary(git_dir: str) -> str:
+    cut = os.path.join(git_dir, "shallow")
+    return hashlib.sha256(Path(cut).read_bytes()).hexdigest() if os.path.isfile(cut) else ""
+
+
+def _object_folders(folder: Path, seen: set[Path]) -> Iterator[Path]:
+    """A folder of objects, and those that it names as alternates."""
+    if (folder := folder.resolve()) in seen:
+        return
+    seen.add(folder)
+    yield folder
+    alternates = folder / "info" / "alternates"
+    for line in alternates.read_text().splitlines() if alternates.is_file() else []:
+        if line and not line.startswith("#"):
+            yield from _object_folders(folder / line, seen)
+
+
+def _object_ids(git_dir: str, piece: Path, share: str) -> Iterator[str]:
+    """Loose objects may have been packed since the pieces were made, so their piece also covers any new pack."""
+    if piece.suffix == ".idx":
+        part, parts = map(int, share.split("/"))
+        (hash_name,) = _lines(git_dir, "rev-parse", "--show-object-format")
+        with piece.open("rb") as index:
+            entries = _lines(git_dir, "show-index", f"--object-format={hash_name}", source=index)
+            yield from (entry.split()[1] for entry in itertools.islice(entries, part, None, parts))
+        return
+    names = (path.parent.name + path.name for path in piece.glob("??/*"))
+    yield from (name for name in names if re.fullmatch("[0-9a-f]+", name))
+    for index in piece.glob("pack/*.idx"):
+        if index.name not in share.split():
+            yield from _object_ids(git_dir, index, "0/1")
+
+
 def _git(git_dir: str, *arguments: str) -> list[str]:
     return ["git", "--no-replace-objects", f"--git-dir={git_dir}", *arguments]
 
 
-def _lines(git_dir: str, *arguments: str) -> Iterator[str]:
-    with subprocess.Popen(_git(git_dir, *arguments), stdin=subprocess.DEVNULL, stdout=subprocess.PIPE) as process:
+def _lines(git_dir: str, *arguments: str, request: Iterable[str] = (), source: IO | None = None) -> Iterator[str]:
+    """What Git answers to the file ``source``, or to a ``request`` that it reads whole before it answers."""
+    command = _git(git_dir, *arguments)
+    with subprocess.Popen(command, stdin=source or subprocess.PIPE, stdout=subprocess.PIPE) as process:
+        if process.stdin:
+            process.stdin.writelines(map(str.encode, request))
+            process.stdin.close()
         for line in process.stdout:
             yield line.rstrip(b"\n").decode(errors="replace")
     if process.returncode:
@@ -130,9 +213,9 @@ def _headers(output: bytes) -> Iterator[str]:
         position = end + 1
 
 
-def _each(mirrors: Batches) -> Iterator[tuple[str, str]]:
+def _each(mirrors: Batches, *more: str) -> Iterator[tuple[str, ...]]:
     for batch in mirrors:
-        yield from zip(batch["repo_name"].to_pylist(), batch["git_dir"].to_pylist())
+        yield from zip(*batch.select(["repo_name", "git_dir", *more]).to_pydict().values())
 
 
 def _shards(lines: Iterator[str]) -> Iterator[list[str]]:

@@ -1,44 +1,87 @@
-"""How a table's rows lie in Parquet folders, and how they are read from there: as a DataFrame or by SQL."""
+"""How a table's rows lie in Parquet folders, and how they are read from there: as a DataFrame or by SQL.
 
+Files are sorted by key. A folder is partitioned into as many buckets of repositories as its size calls for, so a small
+one is plain. A table that is mostly joined can be bucketed on repository and commit instead.
+"""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.schemas import Table
+from leadline.schemas import COMMIT_KEY, Table
+from leadline.sources.scope import MAX_BUCKET_BITS, REPO_BUCKET, Scope, repo_bucket
+
+BUCKET_BYTES_SETTING = "spark.leadline.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 << 20
 
 # A scan for a few repositories skips all pages of a sorted file but theirs.
 PAGE_ROWS = 1000
 
+# The word in the name of a folder that is partitioned by repository bucket.
+BY_REPO = "by-repo"
+
 
 class Folders(NamedTuple):
     """Where a table's rows are. A row in ``patches`` overrides all earlier rows with its key.
 
-    ``last_serial`` is the highest number that its serial column has held, if that is known.
+    ``last_serial`` is the highest number that its serial column has held, if that is known. With ``join_buckets``,
+    all its folders have that many buckets on repository and commit. ``is_compact`` lasts until the next change.
     """
 
     base: tuple[str, ...] = ()
     patches: tuple[str, ...] = ()
     last_serial: int | None = None
+    join_buckets: int = 0
+    is_compact: bool = False
+
+
+def bucket_bits(spark: SparkSession, size: int) -> int:
+    """How often a folder of ``size`` bytes must be halved to get down to the size of a bucket."""
+    bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    return min(MAX_BUCKET_BITS, (size // bucket_bytes).bit_length())
 
 
-def write_sorted(rows: DataFrame, table: Table, path: str) -> None:
-    rows.sortWithinPartitions(*table.key).write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+def in_order(rows: DataFrame, table: Table, bits: int) -> DataFrame:
+    """Deal the rows by ranges of bucket and key, so that a large repository is written by many tasks."""
+    if not bits:
+        return rows.repartitionByRange(*table.key)
+    return rows.withColumn(REPO_BUCKET, repo_bucket(bits)).repartitionByRange(1 << bits, REPO_BUCKET, *table.key)
 
 
-def read_rows(spark: SparkSession, table: Table, folders: Folders) -> DataFrame:
+def write_sorted(rows: DataFrame, table: Table, path: str, join_buckets: int = 0) -> None:
+    """Write a new folder, which is partitioned if the rows have a bucket column."""
+    options = {"parquet.page.row.count.limit": PAGE_ROWS, "path": path}
+    if join_buckets:
+        writer = rows.repartition(join_buckets, *COMMIT_KEY).write.bucketBy(join_buckets, *COMMIT_KEY)
+        with _passing_table_name(rows.sparkSession) as name:
+            writer.sortBy(*table.key).saveAsTable(name, "parquet", **options)
+    else:
+        partitions = [column for column in rows.columns if column == REPO_BUCKET]
+        writer = rows.sortWithinPartitions(*partitions, *table.key).write
+        writer.partitionBy(*partitions).save(format="parquet", **options)
+
+
+def read_rows(spark: SparkSession, table: Table, folders: Folders, scope: Scope | None = None) -> DataFrame:
+    """The table's rows, or at least those in ``scope``."""
     if not folders.base:
         return table.empty(spark)
-    rows = spark.read.schema(table.schema).parquet(*folders.base)
+    rows = _scan(spark, table, table.schema.toNullable().toDDL(), folders.base, folders.join_buckets, scope)
     if not folders.patches:
         return rows
-    patch = read_patch(spark, table, folders)
+    patch = read_patch(spark, table, folders, scope)
     return rows.join(patch, table.key, "left_anti").unionByName(patch.where(~F.col("_removed")).drop("_removed"))
 
 
-def read_patch(spark: SparkSession, table: Table, folders: Folders) -> DataFrame:
+def read_patch(spark: SparkSession, table: Table, folders: Folders, scope: Scope | None = None) -> DataFrame:
     """The last word that the patches have on each key, with ``_removed``."""
-    rows = spark.read.schema(f"{table.schema.toDDL()}, _removed BOOLEAN, _patch INT").parquet(*folders.patches)
+    columns = f"{table.schema.toNullable().toDDL()}, _removed BOOLEAN, _patch INT"
+    rows = _scan(spark, table, columns, folders.patches, folders.join_buckets, scope)
     if len(folders.patches) == 1:
         return rows.drop("_patch")
     newest = F.max_by(F.struct(*table.values, "_removed"), "_patch").alias("newest")
@@ -65,3 +108,40 @@ def create_view(spark: SparkSession, schema: str, table: Table, folders: Folders
 
 def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def _scan(
+    spark: SparkSession, table: Table, columns: str, paths: tuple[str, ...], join_buckets: int, scope: Scope | None
+) -> DataFrame:
+    def pruned(path: str) -> DataFrame:
+        rows = spark.read.schema(f"{columns}, {REPO_BUCKET} INT").parquet(path)
+        return (rows.where(scope.partitions()) if scope else rows).drop(REPO_BUCKET)
+
+    if join_buckets:
+        parts = [_scan_bucketed(spark, columns, path, join_buckets) for path in paths]
+    else:
+        partitioned = [path for path in paths if re.search(rf"/\d+-{BY_REPO}-\w+\Z", path)]
+        plain = [path for path in paths if path not in partitioned]
+        parts = [*map(pruned, partitioned), *([spark.read.schema(columns).parquet(*plain)] if plain else [])]
+    rows = reduce(DataFrame.union, parts)
+    return rows.where(scope.rows(table)) if scope else rows
+
+
+def _scan_bucketed(spark: SparkSession, columns: str, path: str, buckets: int) -> DataFrame:
+    """A union keeps the buckets of filtered scans only through aliases, and only aliases with metadata are kept."""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    clustering = f"CLUSTERED BY ({', '.join(COMMIT_KEY)}) INTO {buckets} BUCKETS"
+    with _passing_table_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustering} LOCATION '{location}'")
+        rows = spark.table(name)
+    return rows.select(*[F.col(column).alias(column, metadata={"buckets": buckets}) for column in rows.columns])
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark learns of buckets only from its catalog. The table is external, so its files outlast the name."""
+    name = f"leadline_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

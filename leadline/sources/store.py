@@ -11,12 +11,13 @@ tables can be opened as a store.
 import copy
 import json
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from typing import Literal
+from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +26,17 @@ from leadline.operators.joins import narrowed
 from leadline.operators.merging import changed_rows
 from leadline.schemas import Table
 from leadline.sources.files import OwnFolder, SharedPath
-from leadline.sources.layout import Folders, create_view, read_patch, read_rows, write_sorted
+from leadline.sources.layout import (
+    BY_REPO,
+    Folders,
+    bucket_bits,
+    create_view,
+    in_order,
+    read_patch,
+    read_rows,
+    write_sorted,
+)
+from leadline.sources.scope import REPO_BUCKET, Scope
 
 # An upsert writes only the rows that it changes, as a patch. This many patches are folded into one.
 MAX_PATCHES = 16
@@ -61,8 +72,8 @@ class Change:
 class Store:
     """The tables at ``location``, as of opening it or of the last commit made through this object.
 
-    ``progress`` holds the last batch that each stream has committed, and ``sql_schemas`` the catalog schemas
-    whose views every commit brings up to date. There is one writer at a time.
+    ``progress`` holds how far each job has come, such as the last batch of a stream, and ``sql_schemas`` the catalog
+    schemas whose views every commit brings up to date. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -73,13 +84,15 @@ class Store:
         self._written: list[OwnFolder] = []
         self._scanned_serials: dict[Folders, int] = {}
         self.location = str(self._root)
-        self.scope = F.lit(True)
+        self.scope: Scope | None = None
         numbers = [int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")]
-        self.version = max(numbers, default=0)
-        state = json.loads(self._version_file(self.version).read_text()) if self.version else {}
-        self._entries: dict[str, dict] = state.get("tables", {})
-        self.progress: dict[str, int] = state.get("progress", {})
-        self.sql_schemas: set[str] = set(state.get("sql_schemas", []))
+        self._open(max(numbers, default=0))
+
+    def refresh(self) -> None:
+        """Move on to what other writers have committed since."""
+        with self._committing:
+            while self._version_file(self.version + 1).exists():
+                self._open(self.version + 1)
 
     def check_reachable(self) -> None:
         """Raise ``OSError`` if the location cannot be written, before any work is spent on it."""
@@ -99,28 +112,37 @@ class Store:
             return tuple(self.location + path[1:] if path.startswith("./") else path for path in paths)
 
         if entry := self._entries.get(table.name):
-            return Folders(resolved(entry["base"]), resolved(entry["patches"]), entry.get("last_serial"))
+            listed = Folders(**{name: entry[name] for name in Folders._fields if name in entry})
+            return listed._replace(base=resolved(listed.base), patches=resolved(listed.patches))
         plain = self._root / f"{table.name}.parquet"
         return Folders((str(plain),)) if plain.exists() else Folders(last_serial=0)
 
     def has(self, table: Table) -> bool:
         return bool(self.folders(table).base)
 
+    def manages(self, table: Table) -> bool:
+        """Whether the table was committed here, so that its files never change. Those of a plain table may."""
+        return table.name in self._entries
+
     def require(self, *tables: Table) -> "Store":
         """This store, if it has the tables. A mistyped location then fails instead of reading as empty."""
         if missing := [table.name for table in tables if not self.has(table)]:
             raise FileNotFoundError(f"{self.location} has no table {', '.join(missing)}")
         return self
 
-    def within(self, scope: Column) -> "Store":
-        """A view for planning changes that only concern the rows in ``scope``. It reads no others."""
+    def within(self, scope: Scope) -> "Store":
+        """A view for planning changes that only concern the rows in ``scope``. It reads few others."""
         view = copy.copy(self)
         view.scope = scope
         return view
 
+    def around(self, commits: DataFrame) -> "Store":
+        """The view for some ``commits``, given by repository and hash."""
+        return self.within(Scope(commits, "commit_hash"))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
-        return read_rows(self.spark, table, self.folders(table)).where(self.scope)
+        return read_rows(self.spark, table, self.folders(table), self.scope)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
@@ -144,7 +166,7 @@ class Store:
         source.require(*tables)
         self.publish({table: source.folders(table) for table in tables})
 
-    def commit(self, changes: Iterable[Change], progress: dict[str, int] | None = None) -> None:
+    def commit(self, changes: Iterable[Change], progress: dict[str, Any] | None = None) -> None:
         with self._committing:
             self.publish(self.stage(changes), progress)
 
@@ -157,15 +179,37 @@ class Store:
         for change in changes:
             by_table.setdefault(change.table.name, []).append(change)
         combined = [_combined(group) for group in by_table.values()]
+        with self.tentatively():
+            return dict(zip([change.table for change in combined], run_together(self.spark, self._write, combined)))
+
+    @contextmanager
+    def tentatively(self) -> Iterator[None]:
+        """If this block fails, remove what was staged in it."""
         earlier = len(self._written)
         try:
-            return dict(zip([change.table for change in combined], run_together(self.spark, self._write, combined)))
+            yield
         except Exception:
             while len(self._written) > earlier:
                 self._written.pop().remove()
             raise
 
-    def publish(self, staged: dict[Table, Folders], progress: dict[str, int] | None = None) -> None:
+    def compact(self, join_buckets: dict[Table, int]) -> None:
+        """Rewrite each of these tables as one folder in key order without repeats, with that many buckets or none."""
+
+        def rewrite(table: Table) -> Folders:
+            current, rows, buckets = self.folders(table), self.read(table), join_buckets[table]
+            if not buckets:
+                bits = bucket_bits(self.spark, self._size(current.base + current.patches))
+                rows = in_order(rows, table, 0 if bits and rows.isEmpty() else bits)
+            path = str(self._save_as_given(table, rows.distinct(), buckets).path)
+            return Folders((path,), (), current.last_serial, buckets, is_compact=True)
+
+        with self._committing:
+            with self.tentatively():
+                staged = dict(zip(join_buckets, run_together(self.spark, rewrite, list(join_buckets))))
+            self.publish(staged)
+
+    def publish(self, staged: dict[Table, Folders], progress: dict[str, Any] | None = None) -> None:
         """Show staged tables to readers, all at once."""
         entries = self._entries | {table.name: self._entry(table, folders) for table, folders in staged.items()}
         progress = self.progress | (progress or {})
@@ -184,7 +228,7 @@ class Store:
     def expire(self) -> None:
         """Remove the folders that were written through this object and are no longer part of any table.
 
-        Those of earlier runs are left to a retention policy; ``unused_folders`` lists them.
+        Those of earlier runs are left to a retention policy; ``leftovers`` lists them.
         """
         unused = {path for table in self.tables() for path in self.unused_folders(table)}
         for folder in [folder for folder in self._written if str(folder.path) in unused]:
@@ -197,6 +241,22 @@ class Store:
         current = self.folders(table)
         return sorted({f"{home}/{name}" for name in home.names()} - {*current.base, *current.patches})
 
+    def leftovers(self) -> dict[str, int]:
+        """The bytes of every folder here that no table uses any more. They may hold rows that were since deleted."""
+        paths = []
+        for table in self.tables():
+            plain = self._root / f"{table.name}.parquet"
+            is_superseded = plain.exists() and str(plain) not in self.folders(table).base
+            paths += [*self.unused_folders(table), *([str(plain)] if is_superseded else [])]
+        return {path: self._size((path,)) for path in sorted(paths)}
+
+    def _open(self, version: int) -> None:
+        state = json.loads(self._version_file(version).read_text()) if version else {}
+        self.version = version
+        self._entries: dict[str, dict] = state.get("tables", {})
+        self.progress: dict[str, Any] = state.get("progress", {})
+        self.sql_schemas: set[str] = set(state.get("sql_schemas", []))
+
     def _version_file(self, version: int) -> SharedPath:
         return self._log / f"{version:010}.json"
 
@@ -204,7 +264,7 @@ class Store:
         """The store's own folders are listed relative to it, so that it can be moved."""
         base, patches = ([path.replace(f"{self.location}/", "./", 1) for path in paths] for paths in folders[:2])
         definition = {"schema": table.schema.jsonValue(), "key": table.key, "serial": table.serial}
-        return definition | {"base": base, "patches": patches, "last_serial": folders.last_serial}
+        return definition | folders._asdict() | {"base": base, "patches": patches}
 
     def _last_serial(self, table: Table, folders: Folders) -> int:
         if folders.last_serial is None and folders not in self._scanned_serials:
@@ -213,33 +273,54 @@ class Store:
         return self._scanned_serials.get(folders, folders.last_serial)
 
     def _save(self, table: Table, rows: DataFrame) -> str:
-        folder = (self._root / table.name).new_folder(f"{self.version + 1:010}")
+        """Only written rows have a known size. If that calls for several buckets, they are dealt into those."""
+        join_buckets = self.folders(table).join_buckets
+        folder = self._save_as_given(table, rows, join_buckets)
+        if join_buckets or not (bits := bucket_bits(self.spark, folder.path.size())):
+            return str(folder.path)
+        draft = self.spark.read.schema(rows.schema).parquet(str(folder.path))
+        partitioned = self._save_as_given(table, in_order(draft, table, bits))
+        self._discard(str(folder.path))
+        return str(partitioned.path)
+
+    def _save_as_given(self, table: Table, rows: DataFrame, join_buckets: int = 0) -> OwnFolder:
+        suffix = f"-{BY_REPO}" if REPO_BUCKET in rows.columns else ""
+        folder = (self._root / table.name).new_folder(f"{self.version + 1:010}{suffix}")
         self._written.append(folder)
-        write_sorted(rows, table, str(folder.path))
-        return str(folder.path)
+        write_sorted(rows, table, str(folder.path), join_buckets)
+        return folder
 
     def _write(self, change: Change) -> Folders:
         table, rows = change.table, change.table.conform(change.rows)
-        current = Folders(last_serial=0) if change.kind == "replace" else self.folders(table)
+        blank = Folders(join_buckets=self.folders(table).join_buckets)
+        current = blank._replace(last_serial=0) if change.kind == "replace" else self.folders(table)
         if not current.base or (change.kind == "append" and not current.patches):
             path = self._save(table, rows)
-            written = Folders((*current.base, path))
+            written = blank._replace(base=(*current.base, path))
         else:
             rows, earlier = _as_patch(rows, change), current.patches
             if len(earlier) >= MAX_PATCHES:
                 rows = rows.unionByName(read_patch(self.spark, table, current).join(rows, table.key, "left_anti"))
                 earlier = ()
             path = self._save(table, rows.withColumn("_patch", F.lit(len(earlier))))
-            written = Folders(current.base, (*earlier, path))
+            written = blank._replace(base=current.base, patches=(*earlier, path))
         added = Folders((path,))
         if current.base and read_rows(self.spark, table, added).isEmpty():
+            self._discard(path)
             return current
-        if current.patches and self._size(written.patches) > MAX_PATCH_SHARE * self._size(written.base):
-            written = Folders((self._save(table, read_rows(self.spark, table, written)),))
         if table.serial:
-            return written._replace(last_serial=max(self._last_serial(table, part) for part in (current, added)))
+            written = written._replace(last_serial=max(self._last_serial(table, part) for part in (current, added)))
+        if current.patches and self._size(written.patches) > MAX_PATCH_SHARE * self._size(written.base):
+            written = written._replace(base=(self._save(table, read_rows(self.spark, table, written)),), patches=())
+            self._discard(path)
         return written
 
+    def _discard(self, path: str) -> None:
+        """Remove a folder that this object has just written and that no version will list."""
+        (folder,) = [folder for folder in tuple(self._written) if str(folder.path) == path]
+        folder.remove()
+        self._written.remove(folder)
+
     def _size(self, paths: tuple[str, ...]) -> int:
         return sum(SharedPath(self.spark, path).size() for path in paths)
 

@@ -1,17 +1,18 @@
 """Jobs fed by streams of commits.
 
-To recognize a commit however late it comes again, they keep state for every commit. On a cluster that
-belongs in Spark's RocksDB state store.
+All that a job remembers lies in its store's tables, keyed by repository, and nothing in Spark's own state, which cannot
+be edited from outside. Deleting or renaming a repository there therefore changes what the job has seen.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadline.functions.measures import whole_mean
+from leadline.cluster import materialize
+from leadline.functions.measures import whole_quotient
 from leadline.functions.ref_names import RELEASE_PATTERN, is_branch, is_release, ref_kind
 from leadline.functions.times import day_of, month_of
-from leadline.operators.joins import join_lookup
+from leadline.operators.joins import join_lookup, narrowed
 from leadline.reports.delivery import commit_lead_time
 from leadline.schemas import COMMIT_KEY, COMMIT_LOG, DATE, NUMBER, TEXT, TIME, Table
 from leadline.sources.store import Change, Store
@@ -24,6 +25,7 @@ WEEKLY_ACTIVITY = Table.declare(
     key={"repo_name": TEXT, "week_start": DATE},
     required={"commit_count": NUMBER, "merge_commits": NUMBER, "last_commit": TIME},
 )
+COMMIT_TIMES = Table.declare("commit_times", key={"repo_name": TEXT, "commit_hash": TEXT}, optional={"author_ts": TIME})
 DATED_REFS = Table.declare(
     "dated_refs",
     key={"repo_name": TEXT, "ref_name": TEXT},
@@ -37,13 +39,28 @@ MONTHLY_LEAD_TIME = Table.declare(
     required={"commit_count": NUMBER, "average_lead_time": NUMBER, "longest_lead_days": NUMBER},
 )
 
+# The exact sums behind the truncated means.
+MONTHLY_LEAD_DAYS = Table.declare(
+    "monthly_lead_days",
+    key={"repo_name": TEXT, "month_start": DATE},
+    required={"commit_count": NUMBER, "lead_days": NUMBER, "longest_lead_days": NUMBER},
+)
+
+
+def ingest_commits(
+    store: Store, commit_log: DataFrame, interval: str | None = None, table: Table = COMMIT_LOG
+) -> StreamingQuery:
+    """Store each dated commit once, however often it arrives, and add it to its week's activity.
 
-def ingest_commits(store: Store, commit_log: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Store each dated commit once, however often it arrives, and add it to its week's activity."""
+    ``table`` may have further columns of the stream. Of the rows for one commit in a batch, the lowest is held.
+    """
 
     def plan(batch: DataFrame, view: Store) -> list[Change]:
-        commits = screen(batch.where("is_new"), "commit", F.col("commit_hash"), {"undated": F.isnull("author_ts")})
-        added = commits.accepted.groupBy("repo_name", F.trunc(day_of("author_ts"), "week").alias("week_start")).agg(
+        dated, undated = screen(batch, "commit", F.col("commit_hash"), {"undated": F.isnull("author_ts")})
+        arrived = dated.groupBy(*COMMIT_KEY).agg(F.min(F.struct(*table.values)).alias("row"))
+        held = narrowed(store.around(dated).read(table), dated, COMMIT_KEY)
+        new = materialize(arrived.join(held, COMMIT_KEY, "left_anti").select(*COMMIT_KEY, "row.*"))
+        added = new.groupBy("repo_name", F.trunc(day_of("author_ts"), "week").alias("week_start")).agg(
             F.count("*").alias("commits"),
             F.count_if(F.size(F.array_distinct("parents")) > 1).alias("merges"),
             F.max("author_ts").alias("latest"),
@@ -55,13 +72,9 @@ def ingest_commits(store: Store, commit_log: DataFrame, interval: str | None = N
                 "last_commit": F.greatest("latest", "last_commit"),
             }
         )
-        return [
-            Change("append", COMMIT_LOG, commits.accepted),
-            Change("upsert", WEEKLY_ACTIVITY, weeks),
-            set_aside(view, commits.rejected),
-        ]
+        return [Change("append", table, new), Change("upsert", WEEKLY_ACTIVITY, weeks), set_aside(view, undated)]
 
-    return maintain(store, "commit_ingest", _arrivals(commit_log, COMMIT_LOG.columns), plan, interval)
+    return maintain(store, "commit_ingest", commit_log, plan, interval)
 
 
 def match_refs_to_commits(
@@ -73,45 +86,39 @@ def match_refs_to_commits(
 ) -> StreamingQuery:
     """Date each branch and release as soon as both it and its commit have arrived, in either order.
 
-    A join of the two streams would put all refs of one commit in one task. Instead each ref sends a
-    nameless row that makes the state report on its commit, and refs that are early wait in a table.
+    A new ref looks its commit up among all that have come. If it is early, it waits in a table for the new ones.
     """
 
     def plan(batch: DataFrame, view: Store) -> list[Change]:
-        waiting = view.read(WAITING_REFS)
-        known = batch.where("is_known").select(*COMMIT_KEY, "author_ts", "is_known")
-        new_refs = WAITING_REFS.conform(batch.where(F.col("is_new") & F.col("ref_name").isNotNull()))
-        tried = join_lookup(new_refs.union(waiting), known, COMMIT_KEY, "left")
-        matches = tried.where("is_known").withColumn("ref_kind", ref_kind(pattern=release_pattern))
-        still_waiting = tried.where(F.isnull("is_known"))
-        return [Change("append", DATED_REFS, matches), Change.between(WAITING_REFS, waiting, still_waiting)]
+        is_ref, waiting = F.col("ref_name").isNotNull(), view.read(WAITING_REFS)
+        held = materialize(narrowed(store.around(batch).read(COMMIT_TIMES), batch, COMMIT_KEY))
+        arrived = batch.where(~is_ref).groupBy(*COMMIT_KEY).agg(F.max("author_ts").alias("author_ts"))
+        new_commits = materialize(arrived.join(held, COMMIT_KEY, "left_anti"))
+        undated = view.inserting(DATED_REFS, WAITING_REFS.conform(batch.where(is_ref))).rows.union(waiting).distinct()
+        known = held.unionByName(new_commits).withColumn("is_known", F.lit(True))
+        tried = materialize(join_lookup(undated, known, COMMIT_KEY, "left"))
+        return [
+            Change("append", COMMIT_TIMES, new_commits),
+            Change("append", DATED_REFS, tried.where("is_known").withColumn("ref_kind", kind)),
+            Change.between(WAITING_REFS, waiting, tried.where(F.isnull("is_known"))),
+        ]
 
+    kind = ref_kind(pattern=release_pattern)
     tracked = refs.where((is_branch() | is_release(pattern=release_pattern)) & F.col("commit_hash").isNotNull())
-    asking = tracked.select(*COMMIT_KEY, F.explode(F.array("ref_name", F.lit(None))).alias("ref_name"))
-    telling = commit_log.select(*COMMIT_KEY, "author_ts", F.lit(True).alias("is_known"))
-    facts = [F.max(name).alias(name) for name in ("author_ts", "is_known")]
-    arrivals = _arrivals(telling.unionByName(asking, allowMissingColumns=True), [*COMMIT_KEY, "ref_name"], *facts)
+    arrivals = COMMIT_TIMES.conform(commit_log).unionByName(WAITING_REFS.conform(tracked), allowMissingColumns=True)
     return maintain(store, "ref_commit_match", arrivals, plan, interval)
 
 
 def track_lead_time(store: Store, commits: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep released commits and their lead time per calendar month current. Each commit must arrive only once."""
-    monthly = (
-        commit_lead_time(commits)
-        .groupBy("repo_name", month_of("release_timestamp").alias("month_start"))
-        .agg(
-            F.count("*").alias("commit_count"),
-            whole_mean(F.col("lead_days")).alias("average_lead_time"),
-            F.max("lead_days").alias("longest_lead_days"),
-        )
-    )
-    return maintain(store, "lead_time", monthly, lambda rows, _: [Change("upsert", MONTHLY_LEAD_TIME, rows)], interval)
-
+    key = MONTHLY_LEAD_DAYS.key
 
-def _arrivals(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """In each batch, one row per key that it holds, with ``is_new`` unless an earlier batch held it too.
-
-    Unlike ``dropDuplicates`` on a stream, an aggregation combines copies before they are shuffled.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *aggregates)
+    def plan(batch: DataFrame, view: Store) -> list[Change]:
+        so_far = view.read(MONTHLY_LEAD_DAYS).join(batch.select(*key).distinct(), key, "left_semi")
+        sums = F.sum("commit_count"), F.sum("lead_days"), F.max("longest_lead_days")
+        months = materialize(so_far.unionByName(batch).groupBy(*key).agg(*sums).toDF(*MONTHLY_LEAD_DAYS.columns))
+        means = months.withColumn("average_lead_time", whole_quotient(F.col("lead_days"), F.col("commit_count")))
+        return [Change("upsert", MONTHLY_LEAD_DAYS, months), Change("upsert", MONTHLY_LEAD_TIME, means)]
+
+    ones = commit_lead_time(commits).select("repo_name", month_of("release_timestamp"), F.lit(1), *2 * ["lead_days"])
+    return maintain(store, "lead_time", ones.toDF(*MONTHLY_LEAD_DAYS.columns), plan, interval)

@@ -1,7 +1,7 @@
 """Jobs fed by a stream of ref listings. Repeats, batching and arrival order never change their tables.
 
-Where a job also takes ``commit_log``, a batch reads only its own repositories of it, provided that the files are
-sorted by repository, as those of a store are.
+Where a job also takes ``history``, a batch reads only its own repositories of the ``commit_log`` there, provided that
+the files are partitioned or sorted by repository, as those that a store has written are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,18 @@ from leadline.history.refs import with_commit_time
 from leadline.history.walks import walk
 from leadline.operators.joins import join_lookup
 from leadline.operators.ordering import with_previous
-from leadline.schemas import BRANCHES, COMMIT_KEY, LISTING_KEY, NUMBER, RELEASES, SNAPSHOTS, TEXT, TIME, Table
+from leadline.schemas import (
+    BRANCHES,
+    COMMIT_KEY,
+    COMMIT_LOG,
+    LISTING_KEY,
+    NUMBER,
+    RELEASES,
+    SNAPSHOTS,
+    TEXT,
+    TIME,
+    Table,
+)
 from leadline.sources.store import Change, Store
 from leadline.streaming.sink import maintain
 from leadline.warehouse import loading
@@ -66,7 +77,7 @@ def export_snapshots(
 def upsert_releases(
     store: Store,
     ref_scans: DataFrame,
-    commit_log: DataFrame,
+    history: Store,
     release_pattern: str = RELEASE_PATTERN,
     zone: str = "UTC",
     interval: str | None = None,
@@ -74,7 +85,7 @@ def upsert_releases(
     """Keep the releases table at each tag's newest valid sighting; a late listing never undoes a newer one."""
 
     def plan(batch: DataFrame, view: Store) -> list[Change]:
-        sightings = screen_releases(batch, commit_log.where(view.scope), release_pattern, zone)
+        sightings = screen_releases(batch, history.within(view.scope).read(COMMIT_LOG), release_pattern, zone)
         newer = (
             loading.newest_sightings(sightings.accepted)
             .join(view.read(RELEASES_SEEN), RELEASES.key, "left")
@@ -129,7 +140,7 @@ def log_ref_moves(
 def attribute_first_releases(
     store: Store,
     ref_scans: DataFrame,
-    commit_log: DataFrame,
+    history: Store,
     release_pattern: str = RELEASE_PATTERN,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -145,10 +156,10 @@ def attribute_first_releases(
         return F.col(name).isNotNull() & (F.col("stored").isNull() | (F.col(name) < F.col("stored")))
 
     def plan(batch: DataFrame, view: Store) -> list[Change]:
-        history = commit_log.where(view.scope)
+        commit_log = history.within(view.scope).read(COMMIT_LOG)
         stored = view.read(FIRST_RELEASES).select(*COMMIT_KEY, claim.alias("stored"))
         news = materialize(
-            dated(with_commit_time(batch, history))
+            dated(with_commit_time(batch, commit_log))
             .withColumnsRenamed({"scanned_at": "first_seen", "author_ts": "release_ts", "ref_name": "release_name"})
             .groupBy(*COMMIT_KEY)
             .agg(F.min(claim).alias("label"))
@@ -156,7 +167,7 @@ def attribute_first_releases(
             .where(beats_stored("label"))
         )
         earliest = news.groupBy("repo_name").agg(F.min("label").alias("earliest"))
-        candidates = join_lookup(history, earliest, ["repo_name"]).join(stored, COMMIT_KEY, "left")
+        candidates = join_lookup(commit_log, earliest, ["repo_name"]).join(stored, COMMIT_KEY, "left")
         candidates = materialize(candidates.where(beats_stored("earliest")).drop("earliest"))
         marks = news.unionByName(candidates.select(*COMMIT_KEY, "stored").dropna(), allowMissingColumns=True)
         won = dated(walk(candidates, marks)).where(beats_stored("label"))

@@ -4,6 +4,7 @@ A run is one commit. If it stops, readers see nothing of it, and running it agai
 """
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -11,25 +12,33 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import run_together
-from leadline.functions.ref_names import RELEASE_PATTERN
+from leadline.cluster import materialize, run_together
+from leadline.functions.ref_names import RELEASE_PATTERN, is_release
 from leadline.functions.times import utc_now
+from leadline.history.refs import in_repos
 from leadline.operators.ordering import with_previous, with_running_total
-from leadline.schemas import BRANCHES, LISTING_KEY, RELEASES, SNAPSHOT_KEY, SNAPSHOTS
-from leadline.sources.git import MirrorScan
+from leadline.schemas import BRANCHES, COMMIT_LOG, COMMITS, LISTING_KEY, REFS, RELEASES, REPOS, SNAPSHOT_KEY, SNAPSHOTS
+from leadline.sources.git import HANDLED_TIPS, MirrorScan
+from leadline.sources.manifest import unread_rows
 from leadline.sources.store import Change, Store
 from leadline.warehouse import loading
-from leadline.warehouse.incremental import plan_commit_load
+from leadline.warehouse.incremental import REPO_LOADS, plan_commit_load
+from leadline.warehouse.known_history import tagged_times
+from leadline.warehouse.run_log import RunLog, Step
 from leadline.warehouse.screening import Screened, screen_releases, screen_repos, too_long
 
 
 @dataclass(frozen=True)
 class ExportOptions:
-    """Which tags are releases, whose wall clock times are stored in, and whether commits are walked."""
+    """Which tags are releases, whose wall clock times are stored in, and whether commits are walked.
+
+    With ``keep_log`` the run counts and times its steps, which then go one after another instead of side by side.
+    """
 
     release_pattern: str = RELEASE_PATTERN
     zone: str = "UTC"
     load_commits: bool = True
+    keep_log: bool = False
 
 
 @dataclass
@@ -56,29 +65,50 @@ class Export:
     @cached_property
     def releases(self) -> Screened:
         """Every sighting of a release tag."""
-        return screen_releases(self.listed_refs, self.commit_log, self.options.release_pattern, self.options.zone)
+        pattern = self.options.release_pattern
+        times = tagged_times(self.store, self.listed_refs.where(is_release(pattern=pattern)), self.commit_log)
+        return screen_releases(self.listed_refs, times, pattern, self.options.zone)
 
-    def snapshot_changes(self) -> list[Change]:
-        return [
-            *loading.register_repos(self.store, screen_repos(self.listings)),
-            Change("append", SNAPSHOTS, self.snapshots),
-            *loading.append_branches(self.store, self.listed_refs, self.snapshots),
-        ]
+    def repo_step(self) -> Step:
+        repos = screen_repos(self.listings)
+        return Step.screening(repos, loading.register_repos(self.store, repos))
+
+    def snapshot_step(self) -> Step:
+        return Step.screening(screen_repos(self.listings), [Change("append", SNAPSHOTS, self.snapshots)])
 
-    def release_changes(self) -> list[Change]:
-        newest = loading.newest_sightings(self.releases.accepted)
-        return loading.upsert_releases(self.store, Screened(newest, self.releases.rejected))
+    def branch_step(self) -> Step:
+        branches = loading.branches_by_snapshot(self.listed_refs, self.snapshots)
+        return Step.screening(branches, loading.append_branches(self.store, branches))
 
-    def commit_changes(self) -> list[Change]:
+    def release_step(self) -> Step:
+        newest = Screened(loading.newest_sightings(self.releases.accepted), self.releases.rejected)
+        return Step.screening(newest, loading.upsert_releases(self.store, newest))
+
+    def commit_step(self) -> Step:
         """Only for runs with one listing per repository, as all the listed refs claim commits together."""
-        if not self.options.load_commits:
-            return []
         pattern, zone = self.options.release_pattern, self.options.zone
-        return plan_commit_load(self.store, self.listed_refs, self.commit_log, pattern, zone).changes
+        load = plan_commit_load(self.store, self.listed_refs, self.commit_log, pattern, zone)
+
+        def tally() -> DataFrame:
+            loads = self.store.read(REPO_LOADS).join(load.walked, "repo_name", "left_anti").unionByName(load.loads)
+            listed = loads.join(self.listings.select("repo_name").distinct(), "repo_name", "left_semi")
+            return listed.withColumnsRenamed({"reached_commits": "rows_seen", "rejected_commits": "rows_rejected"})
 
-    def changes(self) -> list[Change]:
-        steps = [self.snapshot_changes, self.release_changes, self.commit_changes]
-        return [change for planned in run_together(self.store.spark, operator.call, steps) for change in planned]
+        return Step(load.changes, tally)
+
+    def snapshot_changes(self) -> list[Change]:
+        return [change for plan in (self.repo_step, self.snapshot_step, self.branch_step) for change in plan().changes]
+
+    def commit(self, log: RunLog | None = None, more: Sequence[Change] = ()) -> None:
+        """Write all steps and any ``more`` changes, and show them to readers at once."""
+        lengthy = {RELEASES: self.release_step} | ({COMMITS: self.commit_step} if self.options.load_commits else {})
+        if log is not None:
+            steps = {REPOS: self.repo_step, SNAPSHOTS: self.snapshot_step, BRANCHES: self.branch_step} | lengthy
+            log.finish(steps, lambda: self.snapshots, *more)
+            return
+        plans = [self.snapshot_changes, *[lambda plan=plan: plan().changes for plan in lengthy.values()]]
+        planned = run_together(self.store.spark, operator.call, plans)
+        self.store.commit(change for changes in [*planned, more] for change in changes)
 
 
 def export_history(
@@ -87,18 +117,30 @@ def export_history(
     commit_log: DataFrame,
     run_time: datetime | None = None,
     options: ExportOptions = ExportOptions(),
+    more: Sequence[Change] = (),
 ) -> DataFrame:
     """Register each repository in ``refs``, snapshot its branches, and merge its releases and commits.
 
-    Returns the new snapshots. Only repositories whose refs or commits have changed are walked,
-    so a further run on the same input adds snapshots and branch rows only.
+    Returns the new snapshots. Only history that the new refs and commits can affect is walked, so a further run on
+    the same input adds snapshots and branch rows only. ``commit_log`` may leave out what earlier loads were given.
+    Any ``more`` changes are committed with the run.
     """
-    listed_refs = loading.as_listing(refs, run_time or utc_now())
+    run_time = run_time or utc_now()
+    listed_refs = loading.as_listing(refs, run_time)
     export = Export(store, listed_refs, listed_refs, commit_log, options)
-    store.commit(export.changes())
+    export.commit(RunLog(store, run_time) if options.keep_log else None, more)
     return SNAPSHOTS.conform(export.snapshots)
 
 
+def export_files(
+    store: Store, source: Store, run_time: datetime | None = None, options: ExportOptions = ExportOptions()
+) -> DataFrame:
+    """``export_history`` for the tables in ``source``, of whose commit log only new and changed files are read."""
+    unread = unread_rows(store, source, COMMIT_LOG)
+    marks = unread.changes if options.load_commits else []
+    return export_history(store, source.require(REFS).read(REFS), unread.rows, run_time, options, marks)
+
+
 def export_mirrors(
     store: Store,
     manifest: DataFrame,
@@ -106,13 +148,24 @@ def export_mirrors(
     run_time: datetime | None = None,
     options: ExportOptions = ExportOptions(),
 ) -> DataFrame:
-    """Like ``export_history``, straight from Git. An empty mirror gets a snapshot; a broken one is set aside."""
+    """Like ``export_history``, straight from Git. An empty mirror gets a snapshot; a broken one is set aside.
+
+    The warehouse remembers the tips that it has handled, so a further run reads only the commits beyond them.
+    """
     store.check_reachable()
-    scan = MirrorScan(manifest, mirror_root, "all" if options.load_commits else "tagged")
     run_time = run_time or utc_now()
+    log = RunLog(store, run_time) if options.keep_log else None
+    if options.load_commits:
+        handled = store.read(HANDLED_TIPS)
+        scan = MirrorScan(manifest, mirror_root, handled=handled if store.has(HANDLED_TIPS) else None)
+        commits = materialize(scan.commit_log())
+        more = [Change.between(HANDLED_TIPS, in_repos(handled, scan.found().select("repo_name")), scan.tips())]
+    else:
+        scan = MirrorScan(manifest, mirror_root, "tagged")
+        commits, more = scan.commits(), []
     listed_refs, listings = (loading.as_listing(rows, run_time) for rows in (scan.refs(), scan.found()))
-    export = Export(store, listings, listed_refs, scan.commits(), options)
-    store.commit([*export.changes(), loading.set_aside(store, scan.missing())])
+    export = Export(store, listings, listed_refs, commits, options)
+    export.commit(log, [*more, loading.set_aside(store, scan.missing())])
     return SNAPSHOTS.conform(export.snapshots)
 
 
@@ -125,7 +178,7 @@ def export_backlog(
     """
     export = Export(store, ref_scans, ref_scans, commit_log, ExportOptions(release_pattern, zone, load_commits=False))
     releases_before = store.read(RELEASES)
-    store.commit(export.changes())
+    export.commit()
     return _ledger(export.snapshots, store.read(BRANCHES), export.releases.accepted, releases_before)
 
 

@@ -1,75 +1,133 @@
-"""Load commits for only those repositories whose refs or commits have changed since their last load.
+"""Load commits at a cost that follows what has changed, leaving the tables as a full load would.
 
-The warehouse keeps a digest of each repository's input rows. It is committed together with the commits that were
-loaded from them, so a load that stops marks nothing as done.
+Three things are passed over: input files that were read before, repositories with the same refs and no new commit, and
+within the others all history that the news cannot affect. What tells these apart is committed together with the
+commits, so a load that stops marks nothing as done.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadline.cluster import materialize
 from leadline.functions.ref_names import RELEASE_PATTERN
-from leadline.history.attribution import attribute_commits
-from leadline.history.refs import in_repos, repo_filter, repo_names
-from leadline.operators.joins import join_lookup, narrowed
-from leadline.schemas import COMMIT_KEY, COMMIT_LOG, REFS, TEXT, Table
+from leadline.history.claims import LOWEST_CLAIM, ON_BRANCH, signed_claims, with_stored_times
+from leadline.history.refs import in_repos, repo_names
+from leadline.operators.joins import join_lookup
+from leadline.schemas import COMMIT_LOG, NUMBER, REFS, TEXT, Table
+from leadline.sources.manifest import unread_rows
 from leadline.sources.store import Change, Store
-from leadline.warehouse.loading import upsert_commits
+from leadline.warehouse.known_history import KNOWN_COMMITS, advance_history, unknown_commits
+from leadline.warehouse.loading import store_commits
+from leadline.warehouse.screening import commit_faults, first_fault, screen_commits
 
-LOADED_REPOS = Table.declare("loaded_repos", key={"repo_name": TEXT}, required={"input_digest": TEXT})
+# What each repository's last load went by, and how many commits its roots reach and how many of those are rejected.
+REPO_LOADS = Table.declare(
+    "repo_loads",
+    key={"repo_name": TEXT},
+    required={"refs_digest": TEXT, "settings": TEXT, "reached_commits": NUMBER, "rejected_commits": NUMBER},
+    optional={"redo_from": NUMBER},
+)
 
 
 class CommitLoad(NamedTuple):
-    """The names of the repositories that are ``walked``, and the ``changes`` to commit."""
+    """The names of the repositories that are ``walked``, their new rows of ``REPO_LOADS``, and the ``changes``."""
 
     walked: DataFrame
+    loads: DataFrame
     changes: list[Change]
 
 
 def load_commits(
     store: Store, refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
 ) -> DataFrame:
-    """Leave the commits and edges as a full load would. Returns the names of the repositories that were walked."""
-    walked, changes = plan_commit_load(store, refs, commit_log, release_pattern, zone)
-    if changes:
+    """Bring the commits and edges up to date. Returns the names of the repositories that have changed.
+
+    ``refs`` has whole listings. ``commit_log`` needs only the commits that no earlier load was given.
+    """
+    load = plan_commit_load(store, refs, commit_log, release_pattern, zone)
+    if load.changes:
+        store.commit(load.changes)
+    return load.walked
+
+
+def load_commit_files(
+    store: Store,
+    refs: DataFrame,
+    source: Store,
+    logs: tuple[Table, ...] = (COMMIT_LOG,),
+    release_pattern: str = RELEASE_PATTERN,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Like ``load_commits``, from those files of the ``logs`` in ``source`` that are new or have changed."""
+    unread = unread_rows(store, source, *logs)
+    load = plan_commit_load(store, refs, unread.rows, release_pattern, zone)
+    if changes := load.changes + unread.changes:
         store.commit(changes)
-    return walked
+    return load.walked
 
 
 def plan_commit_load(
     store: Store, refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
 ) -> CommitLoad:
-    """Any other set of rows counts as a change, and so do another pattern or zone. Repeated rows do not."""
-    changed = _input_digests(refs, commit_log, release_pattern, zone)
-    if store.has(LOADED_REPOS):
-        changed = materialize(store.merging(LOADED_REPOS, changed).rows)
+    """Any other set of refs counts as a change, and so do another pattern or zone. Repeated rows do not."""
+    new_commits = unknown_commits(store, commit_log)
+    changed = _changed_repos(store, refs, new_commits, f"{zone} {release_pattern}")
+    if store.has(KNOWN_COMMITS):
+        changed = materialize(changed)
         if changed.isEmpty():
-            return CommitLoad(changed.select("repo_name"), [])
-        in_question = repo_filter(changed)
-        refs, commit_log = (in_repos(rows.where(in_question), changed) for rows in (refs, commit_log))
-    changes = upsert_commits(store, attribute_commits(refs, commit_log, release_pattern, zone))
-    return CommitLoad(changed.select("repo_name"), [*changes, Change("upsert", LOADED_REPOS, changed)])
-
-
-def after_rescan(
-    refs: DataFrame, commit_log: DataFrame, new_listings: DataFrame, new_commits: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The refs and commits once a further scan is in: its listings replace whole ones, and known commits stay."""
-    not_listed_again = join_lookup(refs, repo_names(new_listings), ["repo_name"], "left_anti")
-    unknown = new_commits.join(narrowed(commit_log, new_commits, COMMIT_KEY), COMMIT_KEY, "left_anti")
-    return not_listed_again.unionByName(new_listings), commit_log.unionByName(materialize(unknown))
-
-
-def _input_digests(refs: DataFrame, commit_log: DataFrame, *options: str) -> DataFrame:
-    """128 bits per repository: the exclusive or of the hashes of its distinct rows. Only the hashes are shuffled."""
-    commits = COMMIT_LOG.conform(commit_log).withColumn("author_ts", F.col("author_ts").cast("string"))
-    halves = ["high", "low"]
-
-    def hashed(rows: DataFrame) -> DataFrame:
-        row = F.to_json(F.struct(*rows.drop("repo_name").columns))
-        return rows.select("repo_name", *[F.xxhash64(F.lit([half, *options]), row).alias(half) for half in halves])
-
-    digest = F.format_string("%016x%016x", *map(F.bit_xor, halves)).alias("input_digest")
-    return hashed(REFS.conform(refs)).union(hashed(commits)).distinct().groupBy("repo_name").agg(digest)
+            return CommitLoad(changed.select("repo_name"), changed, [])
+    walked, remembered = advance_history(store, changed, refs, new_commits, release_pattern)
+    stored = store_commits(store.around(walked), screen_commits(with_stored_times(walked, zone)))
+    loads = _with_new_counts(changed, walked, zone)
+    return CommitLoad(changed.select("repo_name"), loads, [*stored, *remembered, Change("upsert", REPO_LOADS, loads)])
+
+
+def reopen_unreleased(store: Store, repos: DataFrame) -> list[Change]:
+    """Have the next load walk the unreleased commits of some repositories, as some of those are no longer stored."""
+    loads = in_repos(store.read(REPO_LOADS), repos).withColumn("redo_from", F.lit(ON_BRANCH))
+    return [Change("upsert", REPO_LOADS, loads)] if store.has(REPO_LOADS) else []
+
+
+def after_relisting(refs: DataFrame, new_listings: DataFrame) -> DataFrame:
+    """The refs once a further scan is in, whose listings replace whole ones."""
+    return join_lookup(refs, repo_names(new_listings), ["repo_name"], "left_anti").unionByName(new_listings)
+
+
+def _changed_repos(store: Store, refs: DataFrame, new_commits: DataFrame, settings: str) -> DataFrame:
+    """A digest of refs has 128 bits: the exclusive or of the hashes of the distinct rows."""
+    halves, ref = ["high", "low"], F.to_json(F.struct(*REFS.columns))
+    hashed = refs.select("repo_name", *[F.xxhash64(F.lit(half), ref).alias(half) for half in halves])
+    grown = new_commits.select("repo_name", F.lit(True).alias("has_grown"))
+    digest = F.concat_ws(":", *[F.hex(F.bit_xor(half)) for half in halves])
+    is_as_before = (F.col("digest") == F.col("refs_digest")) & F.isnull("redo_from") & F.isnull("has_grown")
+    return (
+        hashed.unionByName(grown, allowMissingColumns=True)
+        .distinct()
+        .groupBy("repo_name")
+        .agg(digest.alias("digest"), F.max("has_grown").alias("has_grown"))
+        .join(store.read(REPO_LOADS), "repo_name", "left")
+        .withColumn("redo_from", F.when(F.col("settings") != settings, LOWEST_CLAIM).otherwise(F.col("redo_from")))
+        .where(~is_as_before.eqNullSafe(True))
+        .withColumns({"refs_digest": F.col("digest"), "settings": F.lit(settings)})
+        .select(*REPO_LOADS.columns)
+    )
+
+
+def _with_new_counts(loads: DataFrame, walked: DataFrame, zone: str) -> DataFrame:
+    """The counts move by what the walk has changed. A repository that was walked whole is counted afresh."""
+    sign, signed = F.col("sign"), with_stored_times(signed_claims(walked), zone)
+    counted = {"reached_commits": F.lit(True), "rejected_commits": first_fault(commit_faults(signed)).isNotNull()}
+    tallies = [
+        F.struct(F.count_if(which & (sign > 0)).alias("now"), F.count_if(which & (sign < 0)).alias("before"))
+        for which in counted.values()
+    ]
+    by_repo = signed.groupBy("repo_name").agg(F.array(*tallies).alias("tallies"))
+
+    def recounted(number: int, name: str) -> Column:
+        now, before = (F.coalesce(F.col("tallies")[number][side], F.lit(0)) for side in ("now", "before"))
+        return now + F.when(F.col("redo_from") == LOWEST_CLAIM, 0).otherwise(F.coalesce(name, F.lit(0)) - before)
+
+    counts = {name: recounted(number, name) for number, name in enumerate(counted)}
+    return REPO_LOADS.conform(loads.join(by_repo, "repo_name", "left").withColumns(counts | {"redo_from": F.lit(None)}))

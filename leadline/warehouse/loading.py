@@ -13,7 +13,7 @@ from leadline.operators.joins import join_lookup
 from leadline.operators.ordering import with_row_number
 from leadline.schemas import BRANCHES, COMMIT_EDGES, COMMITS, LISTING_KEY, REJECTS, RELEASES, REPOS, SNAPSHOTS
 from leadline.sources.store import Change, Store
-from leadline.warehouse.screening import Screened, screen, screen_branches, screen_commits
+from leadline.warehouse.screening import Screened, screen, screen_branches
 
 
 def as_listing(rows: DataFrame, scanned_at: datetime) -> DataFrame:
@@ -48,9 +48,8 @@ def number_snapshots(store: Store, listings: DataFrame, zone: str = "UTC") -> Da
     )
 
 
-def append_branches(store: Store, listed_refs: DataFrame, snapshots: DataFrame) -> list[Change]:
+def append_branches(store: Store, branches: Screened) -> list[Change]:
     """Append every branch tip, moved or not, under the snapshot of its listing."""
-    branches = branches_by_snapshot(listed_refs, snapshots)
     return [Change("append", BRANCHES, branches.accepted), set_aside(store, branches.rejected)]
 
 
@@ -65,7 +64,8 @@ def snapshot_branches(store: Store, refs: DataFrame, run_time: datetime, zone: s
     listed_refs = as_listing(refs, run_time)
     registered = listed_refs.select(*LISTING_KEY).distinct().join(store.read(REPOS), "repo_name", "left_semi")
     snapshots = number_snapshots(store, registered, zone)
-    store.commit([Change("append", SNAPSHOTS, snapshots), *append_branches(store, listed_refs, snapshots)])
+    branches = append_branches(store, branches_by_snapshot(listed_refs, snapshots))
+    store.commit([Change("append", SNAPSHOTS, snapshots), *branches])
     return SNAPSHOTS.conform(snapshots)
 
 
@@ -94,12 +94,11 @@ def insert_releases(store: Store, releases: Screened) -> DataFrame:
     return attempts.select(*RELEASES.key, "outcome")
 
 
-def upsert_commits(store: Store, attributed: DataFrame) -> list[Change]:
+def store_commits(store: Store, commits: Screened) -> list[Change]:
     """Store attributed commits, overwriting both their times, and add their missing parent edges.
 
     Nothing is deleted, so the tips of branches in old snapshots stay known.
     """
-    commits = screen_commits(materialize(attributed.select(*COMMITS.columns, "parents")))
     return [
         store.merging(COMMITS, commits.accepted),
         store.inserting(COMMIT_EDGES, parent_edges(commits.accepted)),

@@ -11,13 +11,15 @@ from leadline.functions.measures import whole_mean, whole_quotient
 from leadline.functions.times import utc_now
 from leadline.history.refs import in_repos
 from leadline.reports import delivery
-from leadline.schemas import BRANCHES, COMMITS, DATE, NUMBER, REPOS, SNAPSHOTS, TEXT, Table
+from leadline.schemas import COMMITS, DATE, NUMBER, REPOS, SNAPSHOT_KEY, SNAPSHOTS, TEXT, Table
 from leadline.sources.files import SharedPath
 from leadline.sources.store import Store
 from leadline.warehouse.export import ExportOptions, export_mirrors
+from leadline.warehouse.totals import MONTHLY_TOTALS, TIP_TOTALS, fresh_totals, updated_totals
 
-# The folder, inside the output, in which earlier editions of the reports are kept.
+# The folders, inside the output, that keep earlier editions of the reports and the totals behind the last one.
 ARCHIVE = "_earlier"
+TOTALS = "_totals"
 
 ACTIVE_BRANCHES = Table.declare(
     "active_branches", key={"repo_name": TEXT, "snapshot_id": NUMBER}, required={"active_branch_count": NUMBER}
@@ -40,15 +42,21 @@ RELEASED_COMMITS = Table.declare(
 )
 
 
-def publish_reports(warehouse: Store, output: str, as_of: date | None = None) -> None:
+def publish_reports(warehouse: Store, output: str, as_of: date | None = None, keep_totals: bool = False) -> None:
     """Write the reports of the registered repositories to ``output/<report>``, in place of those published before.
 
-    All five come from one join of the branches and one aggregation of the commits. They take their places only once
-    all are written, and the edition that they replace is kept under ``ARCHIVE``.
+    All five come from two summaries. With ``keep_totals`` those are stored too, and the next publication reads only
+    the commits and branch rows that have changed. The reports take their places only once all are written, and the
+    edition that they replace is kept under ``ARCHIVE``.
     """
     spark, root = warehouse.spark, SharedPath(warehouse.spark, output)
+    if keep_totals:
+        totals = updated_totals(warehouse, Store(spark, str(root / TOTALS)))
+    else:
+        totals = fresh_totals(warehouse)
+        totals = dict(zip(totals, run_together(spark, materialize, totals.values())))
     with root.temporary_folder() as draft:
-        reports = {table: table.conform(rows) for table, rows in _reports(warehouse, as_of).items()}
+        reports = {table: table.conform(rows) for table, rows in _reports(warehouse, totals, as_of).items()}
         run_together(spark, lambda table: reports[table].write.parquet(str(draft / table.name)), list(reports))
         earlier = (root / ARCHIVE).new_folder(f"{utc_now():%Y%m%dT%H%M%S}").path
         for table in reports:
@@ -74,7 +82,7 @@ def report_on_mirrors(
     SharedPath(warehouse.spark, output).make_folder()
     run_time = run_time or utc_now()
     export_mirrors(warehouse, manifest, mirror_root, run_time, options)
-    publish_reports(warehouse, output, run_time.date())
+    publish_reports(warehouse, output, run_time.date(), keep_totals=True)
 
 
 def published_measures(spark: SparkSession, output: str) -> DataFrame:
@@ -130,15 +138,12 @@ def headline_figures(warehouse: Store, output: str) -> DataFrame:
     )
 
 
-def _reports(warehouse: Store, as_of: date | None) -> dict[Table, DataFrame]:
-    repos, snapshots, branches, commits = warehouse.read_all(REPOS, SNAPSHOTS, BRANCHES, COMMITS)
-    summaries = [
-        delivery.branch_counts(in_repos(snapshots, repos), branches, commits),
-        delivery.monthly_totals(commits).join(repos, "repo_name"),
-    ]
-    tips, months = run_together(warehouse.spark, materialize, summaries)
-    waiting = months.where(F.isnull("month_start")).withColumnRenamed("commit_count", "unreleased_commit_count")
-    by_month = months.dropna(subset="month_start").groupBy("repo_name", F.month("month_start").alias("month"))
+def _reports(warehouse: Store, totals: dict[Table, DataFrame], as_of: date | None) -> dict[Table, DataFrame]:
+    repos, snapshots = warehouse.read_all(REPOS, SNAPSHOTS)
+    tips = in_repos(snapshots, repos).join(totals[TIP_TOTALS], SNAPSHOT_KEY, "left").fillna(0)
+    months, waiting = (totals[MONTHLY_TOTALS].where(F.col("is_released") == state) for state in (True, False))
+    waiting = waiting.withColumnRenamed("commit_count", "unreleased_commit_count")
+    by_month = months.join(repos, "repo_name").groupBy("repo_name", F.month("month_start").alias("month"))
     count = F.sum("commit_count")
     mean = whole_quotient(F.sum("lead_days"), count)
     return {

@@ -19,9 +19,14 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
+def first_fault(faults: dict[str, Column]) -> Column:
+    """The name of the first of ``faults`` that holds; null if none does."""
+    return F.coalesce(*[F.when(condition, name) for name, condition in faults.items()])
+
+
 def screen(rows: DataFrame, item_kind: str, item_name: Column, faults: dict[str, Column]) -> Screened:
     """Reject each row with the name of the first of ``faults`` that holds for it."""
-    reason = F.coalesce(*[F.when(condition, name) for name, condition in faults.items()])
+    reason = first_fault(faults)
     rejected = rows.where(reason.isNotNull()).select(
         "repo_name", F.lit(item_kind).alias("item_kind"), item_name.alias("item_name"), reason.alias("reason")
     )
@@ -68,15 +73,18 @@ def screen_releases(
     return screen(releases, "release", F.col("release_name"), faults)
 
 
-def screen_commits(commits: DataFrame) -> Screened:
-    """Commits with a ``commit_timestamp``, and a ``release_timestamp`` if they have been attributed."""
+def commit_faults(commits: DataFrame) -> dict[str, Column]:
+    """For commits with a ``commit_timestamp``, and a ``release_timestamp`` if they have been attributed."""
     times = [column for column in ("commit_timestamp", "release_timestamp") if column in commits.columns]
-    faults = {
+    return {
         "name_too_long": too_long("repo_name", "commit_hash"),
         "undated": F.col("commit_timestamp").isNull(),
         "time_out_of_range": out_of_range(*times),
     }
-    return screen(commits, "commit", F.col("commit_hash"), faults)
+
+
+def screen_commits(commits: DataFrame) -> Screened:
+    return screen(commits, "commit", F.col("commit_hash"), commit_faults(commits))
 
 
 def unstorable_items(

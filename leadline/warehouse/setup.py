@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from leadline.schemas import MAX_TEXT_LENGTH, REJECTS, REPOS, WAREHOUSE_TABLES, Table
 from leadline.sources.store import Change, Store
-from leadline.warehouse.maintenance import all_tables
+from leadline.warehouse.maintenance import all_tables, free_storage
 
 
 def reset_warehouse(store: Store, first_repo: str) -> None:
     """Drop whatever the store's tables hold, create them empty and register ``first_repo``, all in one step.
 
-    No stored row is read, so this also works on a damaged warehouse.
+    No stored row is read, so this also works on a damaged warehouse. A ``LeftoverWarning`` names the folders in which
+    earlier runs have left the dropped rows.
     """
     if len(first_repo) > MAX_TEXT_LENGTH:
         raise ValueError(f"A repository name has at most {MAX_TEXT_LENGTH} characters")
@@ -22,7 +23,7 @@ def reset_warehouse(store: Store, first_repo: str) -> None:
     contents = {table: table.empty(store.spark) for table in (*WAREHOUSE_TABLES, REJECTS, *all_tables(store))}
     contents[REPOS] = store.spark.range(1, numPartitions=1).select(F.lit(first_repo).alias("repo_name"))
     store.commit(Change("replace", table, rows) for table, rows in contents.items())
-    store.expire()
+    free_storage(store)
 
 
 def describe_tables(store: Store, tables: Iterable[Table] = WAREHOUSE_TABLES) -> DataFrame:

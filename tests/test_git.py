@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from leadline.cli import main
-from leadline.schemas import MIRRORS, REF_SCANS, REJECTS, RELEASES, REPO_CHANGES, REPOS, WAREHOUSE_TABLES
+from leadline.schemas import COMMITS, MIRRORS, REF_SCANS, REJECTS, RELEASES, REPO_CHANGES, REPOS, WAREHOUSE_TABLES
 from leadline.sources import git_cli
-from leadline.sources.git import MirrorScan
+from leadline.sources.git import HANDLED_TIPS, MirrorScan
 from leadline.sources.store import Store
 from leadline.warehouse import publishing
+from leadline.warehouse.export import export_mirrors
 from tests import demo
 from tests.helpers import at, frame, in_order, rows_of
 
@@ -97,11 +99,57 @@ def test_a_damaged_mirror_is_rejected_whole_and_the_others_are_read(spark, tmp_p
         assert rows_of(rows, "repo_name") == [("demo",)] * count
 
 
-def test_only_commit_ids_and_headers_leave_the_tasks(mirror):
-    (listed,) = git_cli.list_commits([pa.record_batch({"repo_name": ["demo"], "git_dir": [str(mirror.git_dir)]})])
-    assert sorted(listed["commit_hash"].to_pylist()) == sorted(mirror.ids.values())
-    (read,) = git_cli.read_headers([listed])
-    assert all(body.endswith(" +0000\n\n") for body in read["body"].to_pylist())
+def test_many_tasks_list_one_pack_and_only_commit_ids_and_headers_leave_them(mirror, tmp_path, monkeypatch):
+    monkeypatch.setattr(git_cli, "INDEX_BYTES_PER_PIECE", 500)
+    borrower = tmp_path / "borrower.git"
+    subprocess.run(["git", "clone", "--mirror", "--shared", "--quiet", mirror.git_dir, borrower], check=True)
+    (pieces,) = git_cli.list_pieces([pa.record_batch({"repo_name": ["demo"], "git_dir": [str(borrower)]})])
+    listed = [batch for number in range(len(pieces)) for batch in git_cli.list_commits([pieces.slice(number, 1)])]
+    assert len(listed) > 3
+    assert sorted(pa.Table.from_batches(listed)["commit_hash"].to_pylist()) == sorted(mirror.ids.values())
+    read = pa.Table.from_batches(git_cli.read_headers(listed))
+    assert len(read) == len(mirror.ids) and all(body.endswith(" +0000\n\n") for body in read["body"].to_pylist())
+
+
+def test_a_further_export_reads_only_new_commits_whatever_has_become_of_the_handled_tips(spark, tmp_path, mirror):
+    def export(name: str) -> Store:
+        export_mirrors(Store(spark, str(tmp_path / name)), manifest, str(tmp_path), at("2024-06-01"))
+        return Store(spark, str(tmp_path / name))
+
+    def unread(store: Store) -> set[str]:
+        read = rows_of(MirrorScan(manifest, str(tmp_path), handled=store.read(HANDLED_TIPS)).commits(), "commit_hash")
+        return {name for name, commit in mirror.ids.items() if (commit,) in read}
+
+    manifest = frame(spark, MIRRORS, MANIFEST)
+    warehouse = export("warehouse")
+    assert unread(warehouse) == set()
+    for arguments in (["refs/tags/app@2", mirror.ids["L"]], ["refs/tags/app@1.0", mirror.ids["A"]]):
+        mirror.git("update-ref", *arguments)
+    mirror.git("update-ref", "-d", "refs/heads/feature/open")
+    mirror.git("gc", "--prune=now", "--quiet")
+    assert unread(warehouse) == {"L"}
+
+    refreshed, fresh = export("warehouse"), export("fresh")
+    lost = F.col("commit_hash").isin(mirror.ids["I"], mirror.ids["J"])
+    assert refreshed.read(COMMITS).where(lost).count() == 2
+    for table in (COMMITS, RELEASES):
+        assert rows_of(refreshed.read(table).where(~lost)) == rows_of(fresh.read(table))
+
+
+def test_a_shallow_mirror_is_read_again_once_it_has_been_deepened(spark, tmp_path, mirror):
+    shallow, manifest = tmp_path / "shallow.git", frame(spark, MIRRORS, [("shallow", "shallow.git")])
+    clone = ["git", "clone", "--bare", "--quiet", "--depth=2", "--no-tags", "--branch=main"]
+    subprocess.run([*clone, mirror.git_dir.as_uri(), shallow], check=True)
+    first = MirrorScan(manifest, str(tmp_path))
+    subprocess.run(["git", f"--git-dir={shallow}", "fetch", "--quiet", "--unshallow", "origin", "main"], check=True)
+    second = MirrorScan(manifest, str(tmp_path), handled=first.tips())
+    assert (first.commit_log().count(), second.commit_log().count()) == (2, 8)
+
+
+def test_only_the_mirrors_asked_for_are_opened(spark, tmp_path, mirror):
+    places = {"manifest": tmp_path / "manifest.csv", "mirror_root": tmp_path, "output": tmp_path / "scan"}
+    leadline("scan", "--skip-commits", only="lost", **places)
+    assert rows_of(Store(spark, str(tmp_path / "scan")).read(REJECTS), "repo_name") == [("lost",)]
 
 
 def test_a_query_takes_the_release_pattern_and_the_zone(spark, tmp_path):

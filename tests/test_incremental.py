@@ -1,16 +1,23 @@
-"""Loads that skip unchanged repositories, against full loads of the same input."""
+"""Loads that pass over known files, repositories and history, against full loads of the same input."""
 
+import random
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from leadline.history import claims
 from leadline.history.attribution import attribute_commits
-from leadline.schemas import COMMIT_EDGES, COMMIT_LOG, COMMITS, REFS, RELEASES
+from leadline.operators.graph.blocks import BLOCK_ROWS_SETTING
+from leadline.schemas import COMMIT_EDGES, COMMIT_LOG, COMMITS, REFS, RELEASES, REPO_CHANGES
 from leadline.sources.store import Change, Store
-from leadline.warehouse import incremental
-from leadline.warehouse.loading import upsert_commits
-from tests import demo
-from tests.helpers import frame, rows_of
+from leadline.warehouse import incremental, maintenance
+from leadline.warehouse.loading import store_commits
+from leadline.warehouse.screening import screen_commits
+from tests import demo, graphs
+from tests.helpers import arrow_table, at, frame, in_order, rows_of, rows_read
 
 
 def beside_idle_fork(spark, tips: dict, commits: dict) -> tuple:
@@ -18,29 +25,109 @@ def beside_idle_fork(spark, tips: dict, commits: dict) -> tuple:
     return refs, frame(spark, COMMIT_LOG, demo.commit_rows(commits) + demo.commit_rows(repo="fork"))
 
 
-def test_every_kind_of_change_ends_as_after_full_loads_and_only_its_repository_is_walked(
-    spark, store, tmp_path, monkeypatch
-):
-    walked = []
+@pytest.fixture
+def walks(monkeypatch) -> list[list[tuple]]:
+    """The commits that each load has walked."""
+    walked, claim_commits = [], claims.claim_commits
+
+    def recording(commits, marks):
+        walked.append(rows_of(commits, "repo_name", "commit_hash"))
+        return claim_commits(commits, marks)
+
+    monkeypatch.setattr(claims, "claim_commits", recording)
+    return walked
+
+
+class ChangingRepo:
+    """A history that is delivered piecemeal while its refs come, move and go, and what full loads would store of it."""
+
+    def __init__(self, name: str, seed: int):
+        self.name, self.rng = name, random.Random(seed)
+        self.whole = graphs.random_history(self.rng, 30, self.rng.choice([2, 4, 12]))
+        self.times = {commit: graphs.clock(self.rng, place // 2, 0.15) for place, commit in enumerate(self.whole)}
+        self.known, self.tips, self.stored = {}, {}, {}
+
+    def move_on(self, step: int) -> list[tuple]:
+        """Returns the commits that are delivered, some of them late and some again."""
+        rng, due = self.rng, list(self.whole)[: 12 + 4 * step]
+        share = rng.choice([0, 0.5, 0.9, 1]) if step else rng.choice([0.8, 1])
+        delivered = [commit for commit in due if rng.random() < (0.05 if commit in self.known else share)]
+        self.known |= {commit: self.whole[commit] for commit in delivered}
+        for _ in range(rng.choice([0, 1, 1, 2, 4]) if step else 7):
+            name = rng.choice([f"refs/tags/a@{rng.randrange(6)}", f"refs/heads/b{rng.randrange(3)}"])
+            if self.tips.pop(name, None) is None or rng.random() < 0.5:
+                self.tips[name] = rng.choice(due)
+        self.tips["refs/pull/1"] = "c0"
+        self._load_in_full()
+        return [(self.name, commit, self.times[commit], self.whole[commit]) for commit in delivered]
+
+    def _load_in_full(self) -> None:
+        tips = {name: tip for name, tip in self.tips.items() if tip in self.known}
+        released = dict.fromkeys(graphs.history(self.known, *[tip for name, tip in tips.items() if "heads" in name]))
+        tags = [(self.times[tip], tip) for name, tip in tips.items() if "tags" in name and self.times[tip]]
+        for time, tip in sorted(tags, reverse=True):
+            released |= dict.fromkeys(graphs.history(self.known, tip), time)
+        self.stored |= {commit: time for commit, time in released.items() if self.times[commit]}
+
+
+def test_any_sequence_of_news_ends_as_after_full_loads(spark, store):
+    repos = [ChangingRepo(f"repo-{seed}", seed) for seed in range(600)]
+    for step in range(5):
+        commit_log = frame(spark, COMMIT_LOG, [row for repo in repos for row in repo.move_on(step)])
+        refs = frame(spark, REFS, [row for repo in repos for row in demo.ref_rows(repo.tips, repo.name)])
+        store = Store(spark, store.location)
+        incremental.load_commits(store, refs, commit_log)
+        assert rows_of(store.read(COMMITS)) == in_order(
+            (repo.name, commit, repo.times[commit], time) for repo in repos for commit, time in repo.stored.items()
+        )
+    assert rows_of(store.read(COMMIT_EDGES)) == in_order(
+        (repo.name, commit, parent) for repo in repos for commit in repo.stored for parent in set(repo.whole[commit])
+    )
 
-    def recording(refs, commit_log, *options):
-        walked.append(rows_of(commit_log.select("repo_name").distinct()))
-        return attribute_commits(refs, commit_log, *options)
 
-    monkeypatch.setattr(incremental, "attribute_commits", recording)
+def test_every_kind_of_change_ends_as_after_full_loads_and_only_what_it_can_affect_is_walked(
+    spark, store, tmp_path, walks
+):
     shallow = {name: commit for name, commit in demo.COMMITS.items() if name != "C"}
     longer, advanced = demo.COMMITS | {"M": ("2024-04-01", "H")}, demo.TIPS | {"refs/heads/main": "M"}
     moved = advanced | {"refs/tags/app@1.2": "H"}
-    untagged = {name: commit for name, commit in moved.items() if name != "refs/tags/app@1.2"}
+    untagged = {name: commit for name, commit in moved.items() if name[-3:] not in ("1.0", "1.2")}
     full = Store(spark, str(tmp_path / "full"))
     steps = [(demo.TIPS, shallow), (demo.TIPS, demo.COMMITS), (advanced, longer), (moved, longer), (untagged, longer)]
     for step in steps:
         history = beside_idle_fork(spark, *step)
         incremental.load_commits(store, *history)
-        full.commit(upsert_commits(full, attribute_commits(*history)))
+        full.commit(store_commits(full, screen_commits(attribute_commits(*history))))
         for table in (COMMITS, COMMIT_EDGES):
             assert rows_of(store.read(table)) == rows_of(full.read(table))
-    assert walked == [[("demo",), ("fork",)]] + 4 * [[("demo",)]]
+    assert walks[1:] == [[("demo", commit) for commit in walked] for walked in ("C", "M", "FGHIJM", "ABFGHIJM")]
+    assert rows_of(store.read(incremental.REPO_LOADS), "repo_name", "reached_commits") == [("demo", 11), ("fork", 10)]
+
+
+def test_one_new_commit_costs_no_more_in_a_cut_history_that_is_eight_times_as_long(spark, tmp_path, configure):
+    configure(BLOCK_ROWS_SETTING, 5000)
+
+    def cost(length: int) -> int:
+        name, older = (F.sha1((F.col("id") - step).cast("string")) for step in (0, 1))
+        time = F.lit(at("2020-01-01")).cast("timestamp_ntz") + F.col("id") * timedelta(minutes=1)
+        chain = spark.range(length + 1).select(F.lit("long"), name, time, F.array(older), "id")
+        chain = chain.toDF(*COMMIT_LOG.columns, "id")
+        tagged = chain.where(F.col("id") % (length // 20) == 0).orderBy("id").collect()
+        tags = {f"refs/tags/a@{row.id}": row.commit_hash for row in tagged[:10]}
+        newest, store = tagged[-1], Store(spark, str(tmp_path / f"{length}"))
+        before, after = (
+            frame(spark, REFS, demo.ref_rows(tags | {"refs/heads/main": tip}, "long"))
+            for tip in (newest.parents[0], newest.commit_hash)
+        )
+        incremental.load_commits(store, before, chain.where(F.col("id") < length))
+        maintenance.compact(store)
+        pushed = frame(spark, COMMIT_LOG, [newest[:4]])
+        read = rows_read(spark, lambda: incremental.load_commits(store, after, pushed), tmp_path / f"{length} log")
+        assert store.read(COMMITS).count() == length + 1
+        return read
+
+    short, long = cost(20_000), cost(160_000)
+    assert long < short + 2000 and long < 10_000
 
 
 def test_repeated_input_is_no_change_but_another_zone_is_and_a_stopped_load_counts_for_nothing(spark, store):
@@ -55,3 +142,26 @@ def test_repeated_input_is_no_change_but_another_zone_is_and_a_stopped_load_coun
     assert incremental.load_commits(store, refs.union(refs), commit_log.union(commit_log.limit(3))).isEmpty()
     assert store.version == version
     assert rows_of(incremental.load_commits(store, refs, commit_log, zone="Asia/Tokyo")) == [("demo",)]
+    assert rows_of(store.read(COMMITS))[0] == ("demo", "A", at("2023-01-10 18:00"), at("2023-01-21 09:00"))
+    assert rows_of(store.read(incremental.REPO_LOADS), "reached_commits") == [(10,)]
+
+
+def test_a_file_is_read_again_only_if_it_has_changed_or_a_repository_was_deleted(spark, store, tmp_path):
+    def deliver(name: str, rows: list[tuple]) -> None:
+        pq.write_table(arrow_table(COMMIT_LOG.schema, rows), tmp_path / "in" / "commit_log.parquet" / name)
+
+    def load() -> list[tuple]:
+        refs, source = demo.history_with_fork(spark)[0], Store(spark, str(tmp_path / "in"))
+        return rows_of(incremental.load_commit_files(store, refs, source))
+
+    (tmp_path / "in" / "commit_log.parquet").mkdir(parents=True)
+    deliver("one", demo.commit_rows(demo.COMMITS | {f"c{number}": ("2024-01-01", "") for number in range(5000)}))
+    deliver("two", demo.commit_rows(repo="fork")[:3])
+    assert load() == [("demo",), ("fork",)]
+    version = store.version
+    assert rows_read(spark, load, tmp_path / "log") < 50 and store.version == version
+
+    deliver("two", demo.commit_rows(repo="fork"))
+    assert load() == [("fork",)] and store.read(COMMITS).count() == 20
+    maintenance.delete_repos(store, frame(spark, REPO_CHANGES, [(1, "demo", "delete", None, None)]))
+    assert load() == [("demo",)] and store.read(COMMITS).count() == 20

@@ -62,6 +62,7 @@ def test_only_estimates_and_open_results_lack_sql():
         "approx_distinct_commits",
         "approx_lead_time_quantiles",
         "branch_idle_model",
+        "export_run_log",
         "release_chance_model",
         "released_commits_forecast",
         "repo_delivery_clusters",

@@ -50,6 +50,11 @@ class Job:
         places = [f"--feeds={self.folder}/feeds", f"--history={self.folder}", f"--output={self.folder}/out"]
         main(["stream", name, *places, *options])
 
+    def asking(self, *requests: str) -> str:
+        """The option that hands over requests, each given as a line of CSV."""
+        (self.folder / "requests.csv").write_text("\n".join([",".join(REPO_CHANGES.columns), *requests]))
+        return f"--requests={self.folder}/requests.csv"
+
     def rows(self, table: Table, *columns: str) -> list[tuple]:
         return rows_of(Store(self.spark, f"{self.folder}/out").read(table), *columns)
 
@@ -121,9 +126,7 @@ def test_a_job_refuses_to_start_over_on_tables_that_it_has_already_filled(spark,
         job.deliver(COMMIT_LOG, demo.commit_rows()).run("commits")
 
 
-def test_refs_and_commits_meet_whichever_comes_first(job, configure):
-    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    configure("spark.sql.streaming.stateStore.providerClass", rocksdb)
+def test_refs_and_commits_meet_whichever_comes_first(job):
     a, b = demo.commit_rows()[:2]
     job.deliver(REFS, demo.ref_rows({MAIN: "B"})).deliver(COMMIT_LOG, [a, ("fork", *b[1:])]).run("dated-refs")
     assert job.rows(commits.DATED_REFS) == []
@@ -181,6 +184,40 @@ def test_a_late_row_of_a_deleted_repository_gets_a_new_snapshot(job):
     assert job.rows(BRANCHES, "snapshot_id") == job.rows(SNAPSHOTS, "snapshot_id") == [(2,)]
 
 
+def test_a_deleted_repository_is_ingested_anew_and_a_renamed_one_not_twice(job):
+    def two_commits(*repos: str) -> list[tuple]:
+        return [row for repo in repos for row in demo.commit_rows(repo=repo)[:2]]
+
+    job.deliver(COMMIT_LOG, two_commits("gone", "old", "stuck")).run("commits")
+    requests = job.asking("1,gone,delete,,", "2,old,rename,new,", "3,stuck,rename,old,")
+    job.run("commits", requests)
+    assert job.rows(COMMIT_LOG) == two_commits("new", "stuck")
+    job.deliver(COMMIT_LOG, two_commits("gone", "new", "old")).run("commits")
+    job.run("commits", requests)
+    assert job.rows(COMMIT_LOG) == two_commits("gone", "new", "old", "stuck")
+    assert job.rows(commits.WEEKLY_ACTIVITY, "commit_count") == 8 * [(1,)]
+    assert job.rows(REJECTS) == [("stuck", "rename", "old", "name_taken")]
+
+
+def test_the_totals_of_a_deleted_repository_start_over_and_those_of_a_renamed_one_go_on(job):
+    def released(*repos: str, day: int) -> list[tuple]:
+        return [(repo, f"c{day}", at(f"2024-01-{day:02}"), at("2024-01-10")) for repo in repos]
+
+    job.deliver(COMMITS, released("gone", "old", day=1)).run("lead-time")
+    job.deliver(COMMITS, released("gone", "new", day=9))
+    job.run("lead-time", job.asking("1,gone,delete,,", "2,old,rename,new,"))
+    totals = job.rows(commits.MONTHLY_LEAD_TIME, "repo_name", "commit_count", "average_lead_time")
+    assert totals == [("gone", 1, 1), ("new", 2, 5)]
+
+
+def test_refs_find_the_commits_of_a_renamed_repository_but_not_those_of_a_deleted_one(job):
+    job.deliver(COMMIT_LOG, demo.commit_rows(repo="gone") + demo.commit_rows(repo="old")).run("dated-refs")
+    job.deliver(REFS, demo.ref_rows({MAIN: "A"}, "gone") + demo.ref_rows({MAIN: "A"}, "new"))
+    job.run("dated-refs", job.asking("1,gone,delete,,", "2,old,rename,new,"))
+    assert job.rows(commits.DATED_REFS, "repo_name") == [("new",)]
+    assert job.rows(commits.WAITING_REFS, "repo_name") == [("gone",)]
+
+
 def test_the_output_of_any_stream_can_be_compacted_between_runs(spark, job):
     for count, name in enumerate("AB", start=1):
         job.deliver(COMMITS, [("demo", name, at("2024-01-01"), at("2024-01-02"))]).run("lead-time")

@@ -5,104 +5,79 @@ from pyspark.sql import functions as F
 
 from leadline.cluster import materialize
 from leadline.operators.joins import join_lookup
-from leadline.operators.ordering import with_row_number
+from leadline.operators.ordering import with_running_total
 
 # The ChatML markers around a message.
 MESSAGE_START = "<|im_start|>"
 MESSAGE_END = "<|im_end|>"
 
+# What is percent-encoded in a name, the escape itself first, so that different speakers never look alike.
+ESCAPED_IN_NAMES = "% \t\n\x0b\x0c\r<"
 
-def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", system_speaker: str = "system", turns_per_part: int = 256
-) -> DataFrame:
+
+def rotate_perspectives(turns: DataFrame, speaker: str = "role", system_speaker: str = "system") -> DataFrame:
     """Render each dialogue in ChatML once per participant: that one as assistant, the others as named users.
 
-    ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column. The result has ``conv_id``,
-    ``perspective``, ``part``, the ``messages`` (role, name, content, trainable), their rendered ``text``, and the
-    loss mask as ``loss_spans``: character ranges of ``text``, from 0 and without their end, that hold what the
-    assistant says and its closing marker. A dialogue is cut into parts of ``turns_per_part`` turns, counted
-    from 0, whose texts add up to the whole, so no task ever holds a long dialogue.
+    ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column. The result has a row per ``conv_id``,
+    ``perspective`` and ``turn``: the message's ``role``, ``name`` and ``content``, whether it is ``trainable``, and its
+    rendered ``text``. In order of ``start``, their offset in characters, the texts make up the rendered dialogue. The
+    loss mask is given in the same offsets: from ``loss_start`` to before ``loss_end`` lie what the assistant says and
+    its closing marker. No task holds a whole dialogue, so those of any length come in this one shape.
 
-    - Turns go by ``turn``, null last; ties go by speaker and text. A repeated row counts once.
-    - A null text is empty. Markers inside a text are defused, so that it cannot forge a message.
+    - Turns go by ``turn``, null last; ties go by speaker and the SHA-256 of the text. A repeated row counts once.
+    - A null text is empty, and a long one stays whole. Markers inside it are defused, so it cannot forge a message.
     - ``system_speaker`` keeps the role ``system``, and a null speaker is a user without a name. Neither is a
       participant; a dialogue that has no other is rendered once, with a null perspective and no loss.
     - Turns with a null ``conv_id`` form one dialogue. Other columns are ignored, and no turns give no rows.
     """
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be at least 1")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     said = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.col(speaker).cast("string").alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    rows = turns.select(F.struct("conv_id").alias("dialogue"), said.alias("said"))
-    participant = F.nullif(F.col("said.speaker"), F.lit(system_speaker))
-    messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective"), system_speaker))
-    return (
-        _parts_by_perspective(rows, participant, turns_per_part)
-        .select("dialogue.conv_id", "perspective", "part", messages.alias("messages"))
-        .withColumn("text", F.array_join(F.transform("messages", _rendered), ""))
-        .withColumn("loss_spans", _loss_spans(F.col("messages")))
+        F.unhex(F.sha2(text, 256)).alias("digest"),
     )
-
-
-def _parts_by_perspective(rows: DataFrame, participant: Column, turns_per_part: int) -> DataFrame:
-    """A dialogue that fits one part takes a single shuffle. Only longer ones are numbered across tasks."""
-    sizes = rows.groupBy("dialogue").count()
-    long_ones = materialize(sizes.where(F.col("count") > turns_per_part).select("dialogue"))
-    in_order = F.sort_array(F.collect_set("said")).alias("turns")
-    whole = (
-        join_lookup(rows, long_ones, ["dialogue"], "left_anti")
-        .groupBy("dialogue")
-        .agg(in_order, F.collect_set(participant).alias("cast"), F.lit(0).cast("long").alias("part"))
-        .select("dialogue", "part", "turns", F.explode_outer("cast").alias("perspective"))
+    key = ["dialogue", "said"]
+    contents = turns.select(F.struct("conv_id"), said, _defused(text)).toDF(*key, "content")
+
+    # Offsets are worked out on lengths alone, so the texts are shuffled once however many perspectives there are.
+    sizes = materialize(contents.select(*key, F.length("content").cast("long").alias("size")).distinct())
+    participant = F.nullif(F.col("said.speaker"), F.lit(system_speaker)).alias("perspective")
+    perspectives = materialize(sizes.select("dialogue", participant).dropna().distinct())
+    own = F.coalesce(F.col("said.speaker") == F.col("perspective"), F.lit(False))
+    role = F.when(own, "assistant").when(F.col("said.speaker") == system_speaker, "system").otherwise("user")
+    messages = join_lookup(sizes, perspectives, ["dialogue"], "left").withColumns(
+        {"role": role, "name": F.when(role == "user", _escaped(F.col("said.speaker"))), "trainable": own}
     )
-    if long_ones.isEmpty():
-        return whole
-    long_rows = join_lookup(rows, long_ones, ["dialogue"], "left_semi")
-    parts = (
-        with_row_number(long_rows.distinct(), ["dialogue"], ["said"], "position")
-        .groupBy("dialogue", F.floor((F.col("position") - 1) / turns_per_part).alias("part"))
-        .agg(in_order)
+    header = F.concat(F.lit(MESSAGE_START), F.concat_ws(" name=", "role", "name"), F.lit("\n"))
+    footer = f"{MESSAGE_END}\n"
+    length, end = F.length(header) + F.col("size") + len(footer), F.col("end")
+    messages = messages.withColumn("sample", F.struct("dialogue", "perspective"))
+    placed = materialize(with_running_total(messages, ["sample"], ["said"], length, "end"))
+    once = contents.select(*[F.col(name).cast(placed.schema[name].dataType) for name in key], "content")
+    rendered = placed.join(once.dropDuplicates(key), key)
+    return rendered.select(
+        "dialogue.conv_id",
+        "perspective",
+        "said.turn",
+        "role",
+        "name",
+        "content",
+        "trainable",
+        F.concat(header, "content", F.lit(footer)).alias("text"),
+        (end - length).alias("start"),
+        F.when(own, end - len(footer) - F.col("size")).alias("loss_start"),
+        F.when(own, end - 1).alias("loss_end"),
     )
-    perspectives = long_rows.select("dialogue", participant.alias("perspective")).dropna().distinct()
-    return whole.unionByName(join_lookup(parts, materialize(perspectives), ["dialogue"], "left"))
 
 
-def _message(turn: Column, perspective: Column, system_speaker: str) -> Column:
-    own = F.coalesce(turn["speaker"] == perspective, F.lit(False))
-    role = F.when(own, "assistant").when(turn["speaker"] == system_speaker, "system").otherwise("user")
-    return F.struct(
-        role.alias("role"),
-        F.when(role == "user", F.regexp_replace(_defused(turn["speaker"]), r"\s", "_")).alias("name"),
-        _defused(turn["text"]).alias("content"),
-        own.alias("trainable"),
-    )
+def _escaped(name: Column) -> Column:
+    for character in ESCAPED_IN_NAMES:
+        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return name
 
 
 def _defused(text: Column) -> Column:
     for marker in (MESSAGE_START, MESSAGE_END):
         text = F.replace(text, F.lit(marker), F.lit(f"[{marker.strip('<|>')}]"))
     return text
-
-
-def _header(message: Column) -> Column:
-    title = F.concat_ws(" name=", message["role"], message["name"])
-    return F.concat(F.lit(MESSAGE_START), title, F.lit("\n"))
-
-
-def _rendered(message: Column) -> Column:
-    return F.concat(_header(message), message["content"], F.lit(f"{MESSAGE_END}\n"))
-
-
-def _loss_spans(messages: Column) -> Column:
-    def advance(state: Column, message: Column) -> Column:
-        following = state["position"] + F.length(_rendered(message))
-        span = F.struct((state["position"] + F.length(_header(message))).alias("start"), (following - 1).alias("end"))
-        spans = F.when(message["trainable"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(following.alias("position"), spans.alias("spans"))
-
-    start = F.struct(F.lit(0), F.array()).cast("struct<position: int, spans: array<struct<start: int, end: int>>>")
-    return F.aggregate(messages, start, advance)["spans"]

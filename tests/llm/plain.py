@@ -87,6 +87,43 @@ def simhash(text: str | None, size: int = 4) -> int:
     return int("0" + "".join("01"[2 * bits.count("1") > len(bits)] for bits in zip(*hashes)), 2)
 
 
+def statistics(text: str) -> dict[str, int]:
+    base = zip(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"], base_statistics(text))
+    patterns = {"n_capitals": "[A-Z]", "n_digits": "[0-9]", "n_exclamations": "!", "n_stops": "[.?]"}
+    counted = {name: len(re.findall(pattern, text)) for name, pattern in patterns.items()}
+    return dict(base) | counted | {"n_lines": sum(map(any, map(words_of, text.split("\n"))))}
+
+
+def rotated(turns: list[tuple]) -> dict[tuple, tuple[str, list[tuple[int, int]]]]:
+    """For each dialogue and perspective, the whole rendered text and the spans that are trained on."""
+    dialogues, samples = defaultdict(set), {}
+    for conv_id, turn, speaker, text in turns:
+        dialogues[conv_id].add((turn is None, turn, speaker is not None, speaker, sha256(text or ""), text or ""))
+    for conv_id, said in dialogues.items():
+        for perspective in {turn[3] for turn in said} - {None, "system"} or [None]:
+            whole, spans = "", []
+            for *_, speaker, _, text in sorted(said):
+                own = speaker is not None and speaker == perspective
+                name = re.sub(r"[%<\s]", lambda found: f"%{ord(found[0]):02X}", speaker or "", flags=re.ASCII)
+                title = "assistant" if own else {"system": "system", None: "user"}.get(speaker, f"user name={name}")
+                whole += f"<|im_start|>{title}\n"
+                body = re.sub(r"<\|(im_start|im_end)\|>", r"[\1]", text) + "<|im_end|>"
+                spans += [(len(whole), len(whole) + len(body))] * own
+                whole += f"{body}\n"
+            samples[conv_id, perspective] = whole, spans
+    return samples
+
+
+def joined_up(messages: list) -> dict[tuple, tuple[str, list[tuple[int, int]]]]:
+    """The same from the rows of single messages, each of which must start where the one before ends."""
+    samples = {}
+    for row in sorted(messages, key=lambda row: row.start):
+        whole, spans = samples.get((row.conv_id, row.perspective), ("", []))
+        assert row.start == len(whole)
+        samples[row.conv_id, row.perspective] = whole + row.text, spans + [row[-2:]] * row.trainable
+    return samples
+
+
 def smallest_reachable(nodes, links) -> dict:
     neighbours = defaultdict(set)
     for one, other in links:

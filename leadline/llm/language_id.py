@@ -4,10 +4,13 @@ Each language gives every piece a probability. A text's likelihood is the sum ov
 pieces, which the forward algorithm computes, so no language is judged by the cuts that suit another. The
 probabilities are learned by expectation maximization (Kudo, "Subword Regularization", 2018): Spark counts the words
 of all labelled texts once, and each iteration sums the expected piece counts of the distinct words.
+
+Languages are learned and scored a block at a time, so no process holds more than one block of their probabilities.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,49 +34,63 @@ _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") f
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """For each of the ``languages``, its log prior and a row with the log probability of every piece."""
+class LanguageBlock:
+    """Some ``languages`` with their log priors, and a table of their expected ``uses`` of each ``cell``.
+
+    A cell is a language's place in the block times the size of the vocabulary, plus a piece.
+    """
 
-    vocabulary: Vocabulary
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    uses: DataFrame
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """The log likelihood of each word, with a column per language."""
-        parts = []
-        for start, end in spans_of_size([len(word) for word in words], LATTICE_CHARS):
-            lattice = Lattice(self.vocabulary, words[start:end])
-            parts.append([lattice.log_likelihoods(row[lattice.pieces]) for row in self.log_probabilities])
-        return np.hstack(parts).T
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``blocks`` of all languages. The share ``smoothing`` of each one's probability goes evenly to all pieces."""
+
+    vocabulary: Vocabulary
+    smoothing: float
+    blocks: list[LanguageBlock]
+
+    @property
+    def languages(self) -> list[str]:
+        return [language for block in self.blocks for language in block.languages]
+
+    def log_probabilities(self, block: LanguageBlock) -> np.ndarray:
+        """A row per language of the block with the log probability of every piece."""
+        table, pieces = block.uses.toArrow(), len(self.vocabulary.pieces)
+        uses = np.bincount(table["cell"].to_numpy(), table["uses"].to_numpy(), len(block.languages) * pieces)
+        uses = uses.reshape(-1, pieces)
+        return np.log((1 - self.smoothing) * uses / uses.sum(axis=1, keepdims=True) + self.smoothing / pieces)
 
 
 def fit_language_model(
-    examples: DataFrame, pieces_path: str, iterations: int = 3, smoothing: float = 0.001, max_languages: int = 256
+    examples: DataFrame, pieces_path: str, iterations: int = 3, smoothing: float = 0.001, block_size: int = 64
 ) -> LanguageModel:
     """Learn from the whole ``text`` of all ``examples`` whose ``lang`` is not null, each row counting once.
 
-    ``pieces_path`` is a SentencePiece model, of which only the pieces are used. The share ``smoothing`` of each
-    language's probability is spread evenly over them. A language whose texts have no words is not learned.
-    More than ``max_languages`` are refused, which bounds the model that every task receives.
+    ``pieces_path`` is a SentencePiece model, of which only the pieces are used. A language whose texts have no words
+    is not learned. There may be any number of languages; ``block_size`` of them share a pass over the texts.
     """
-    vocabulary = Vocabulary(read_pieces(pieces_path))
+    if iterations < 1 or block_size < 1:
+        raise ValueError("iterations and block_size must be at least 1")
+    model = LanguageModel(Vocabulary(read_pieces(pieces_path)), smoothing, [])
     texts = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     counted = map_texts(texts, "word string, uses long", lambda: _count_words)
     words = materialize(counted.groupBy("lang", F.col("word").alias("text")).agg(F.sum("uses").alias("uses")))
-    learned = examples.groupBy(F.col("lang").cast("string").alias("lang")).count()
-    learned = sorted(learned.join(words.select("lang").distinct(), "lang").take(max_languages + 1))
-    if len(learned) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    languages = [language for language, _ in learned]
-    sizes = np.array([size for _, size in learned], float)
+    sizes = examples.groupBy(F.col("lang").cast("string").alias("lang")).count()
+    sizes = dict(sizes.join(words.select("lang").distinct(), "lang").collect())
 
-    even = 1 / len(vocabulary.pieces)
-    probabilities = np.full((len(languages), len(vocabulary.pieces)), even)
-    for _ in range(iterations if languages else 0):
-        uses = _expected_uses(words, vocabulary, languages, np.log(probabilities))
-        probabilities = (1 - smoothing) * uses / uses.sum(axis=1, keepdims=True) + smoothing * even
-    return LanguageModel(vocabulary, languages, np.log(sizes / sizes.sum()), np.log(probabilities))
+    names, pieces = sorted(sizes), len(model.vocabulary.pieces)
+    for languages in (names[start : start + block_size] for start in range(0, len(names), block_size)):
+        log_priors, block = np.log([sizes[name] for name in languages]) - np.log(sum(sizes.values())), None
+        for _ in range(iterations):
+            current = model.log_probabilities(block) if block else np.full((len(languages), pieces), -np.log(pieces))
+            uses = _expected_uses(words.where(F.col("lang").isin(languages)), model.vocabulary, languages, current)
+            block = LanguageBlock(languages, log_priors, materialize(uses))
+        model.blocks.append(block)
+    return model
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -81,32 +98,63 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts of any length are scored whole, in lower case and without ASCII digits and punctuation. A tie goes to the
     language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so is every text if
-    the model knows no language. Nothing is shuffled.
+    the model knows no language. The texts are never shuffled. Other columns are ignored, and no documents give no rows.
     """
-    names = np.array([*model.languages, UNDETERMINED], object)
+    texts = keyed_texts(docs)
+    if not model.blocks:
+        unknown = {"language": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+        return texts.select("doc_key.doc_id", "doc_key").withColumns(unknown)
+    scored = [_best_in_block(texts, model, block).withColumn("block", F.lit(n)) for n, block in enumerate(model.blocks)]
+    verdict, block = F.struct("cost", "language", "odds"), F.col("block")
+    verdicts = F.array(*[F.min(F.when(block == number, verdict)) for number in range(len(scored))])
+    best = F.array_min("verdicts")
+    odds = F.aggregate("verdicts", F.lit(0.0), lambda odds, one: odds + one["odds"] * F.exp(best["cost"] - one["cost"]))
+    return (
+        reduce(DataFrame.union, scored)
+        .groupBy("doc_key", "has_letter")
+        .agg(verdicts.alias("verdicts"), F.count_if(block == 0).alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .select(
+            "doc_key.doc_id",
+            "doc_key",
+            F.when(F.col("has_letter"), best["language"]).otherwise(UNDETERMINED).alias("language"),
+            F.when(F.col("has_letter"), 1 / odds).otherwise(0.0).alias("score"),
+        )
+    )
+
+
+def _best_in_block(texts: DataFrame, model: LanguageModel, block: LanguageBlock) -> DataFrame:
+    """Each text's best ``language``, its negated log probability, and the block's total as a multiple of that one."""
+    vocabulary, log_probabilities = model.vocabulary, model.log_probabilities(block)
+    names, log_priors = np.array(block.languages, object), block.log_priors
+
+    def word_scores(words: list[str]) -> list[bytes]:
+        parts = []
+        for start, end in spans_of_size([len(word) for word in words], LATTICE_CHARS):
+            lattice = Lattice(vocabulary, words[start:end])
+            parts.append([lattice.log_likelihoods(row[lattice.pieces]) for row in log_probabilities])
+        return [row.tobytes() for row in np.hstack(parts).T]
 
     def prepare():
-        memo = Memo(lambda words: [row.tobytes() for row in model.word_scores(words)])
+        memo = Memo(word_scores)
 
         def run(chunk: pa.RecordBatch) -> dict:
             words = _words(chunk["text"])
             distinct, places = words.distinct()
-            by_word = np.frombuffer(memo.joined([distinct])[0]).reshape(-1, len(model.languages))
+            by_word = np.frombuffer(memo.joined([distinct])[0]).reshape(-1, len(names))
             scores = np.column_stack([np.bincount(words.owner, column[places], len(chunk)) for column in by_word.T])
-            scores = scores + model.log_priors
-            has_letter = pc.match_substring_regex(chunk["text"], r"\pL").to_numpy(zero_copy_only=False)
+            scores = scores + log_priors
+            best = scores.max(axis=1)
             return {
-                "language": names[np.where(has_letter, scores.argmax(axis=1), -1)],
-                "score": has_letter / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1),
+                "has_letter": pc.match_substring_regex(chunk["text"], r"\pL"),
+                "language": names[scores.argmax(axis=1)],
+                "cost": -best,
+                "odds": np.exp(scores - best[:, None]).sum(axis=1),
             }
 
         return run
 
-    if model.languages:
-        found = map_texts(keyed_texts(docs), "language string, score double", prepare)
-    else:
-        found = keyed_texts(docs).withColumns({"language": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    return found.select("doc_key.doc_id", "doc_key", "language", "score")
+    return materialize(map_texts(texts, "has_letter boolean, language string, cost double, odds double", prepare))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -128,7 +176,7 @@ def _count_words(chunk: pa.RecordBatch) -> dict:
 
 def _expected_uses(
     words: DataFrame, vocabulary: Vocabulary, languages: list[str], log_probabilities: np.ndarray
-) -> np.ndarray:
+) -> DataFrame:
     """How often each language is expected to use each piece, by the forward-backward algorithm."""
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +190,4 @@ def _expected_uses(
             np.add.at(totals, cells, shares * chunk["uses"].to_numpy()[word])
         yield pa.record_batch({"cell": np.flatnonzero(totals), "uses": totals[totals != 0]})
 
-    by_task = words.mapInArrow(expect, "cell long, uses double")
-    summed = by_task.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.bincount(summed["cell"].to_numpy(), summed["uses"].to_numpy(), log_probabilities.size)
-    return uses.reshape(log_probabilities.shape)
+    return words.mapInArrow(expect, "cell long, uses double").groupBy("cell").agg(F.sum("uses").alias("uses"))

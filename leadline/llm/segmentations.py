@@ -8,6 +8,9 @@ import pandas as pd
 
 from leadline.llm.batches import offsets_of
 
+# A longer stretch is cut into chunks of this many bytes, which advance side by side.
+CHUNK_BYTES = 256
+
 
 class Vocabulary:
     """The given pieces and all single bytes, so that anything can be spelled. Only a word's first piece has a space."""
@@ -47,9 +50,7 @@ class Vocabulary:
 class Lattice:
     """Every occurrence of every piece in some words, each word with a space before it.
 
-    The sum over segmentations is a product over the stretches between the points that no piece spans. All stretches
-    advance together, a byte per step, so the steps are as many as the longest stretch has bytes. Node ``n`` lies
-    after byte ``n - 1``, and node 0 stands for the start of every stretch.
+    The sum over segmentations is a product over the stretches between the points that no piece spans.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: list[str]):
@@ -58,47 +59,105 @@ class Lattice:
         longest = vocabulary.longest_endings(data)
         places = np.arange(len(data))
         opens = np.minimum.accumulate((places + 1 - vocabulary.lengths[longest])[::-1])[::-1] == places
-        depths = places - np.maximum.accumulate(places * opens)
-        self._final_nodes = np.append(np.flatnonzero(opens)[1:], len(data))
-
-        order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-        self._nodes = order + 1
-        self._steps = offsets_of(np.bincount(depths))
-        degrees = vocabulary.suffix_counts[longest[order]]
-        self._first_edges = offsets_of(degrees)
-        shifts = np.repeat(vocabulary.suffix_offsets[longest[order]] - self._first_edges[:-1], degrees)
-        self.pieces = vocabulary.suffixes[np.arange(len(shifts)) + shifts]
-        self._targets = np.repeat(self._nodes, degrees)
-        lengths = vocabulary.lengths[self.pieces]
-        self._sources = np.where(lengths > np.repeat(depths[order], degrees), 0, self._targets - lengths)
+        self._closes = np.roll(opens, -1)
+
+        degrees = vocabulary.suffix_counts[longest]
+        shifts = np.repeat(vocabulary.suffix_offsets[longest] - offsets_of(degrees)[:-1], degrees)
+        pieces = vocabulary.suffixes[np.arange(len(shifts)) + shifts]
+        self._forward = _Sweep(opens, degrees, vocabulary.lengths[pieces])
+        self.pieces = pieces[self._forward.order]
 
     def words(self) -> np.ndarray:
         """The word that each of the ``pieces`` occurs in."""
-        return self._word_of_byte[self._targets - 1]
+        return self._word_of_byte[self._forward.targets - 1]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's log probability over all its segmentations, given that of each of the ``pieces``."""
-        reached = self._forward(log_probabilities)
-        return np.bincount(self._word_of_byte[self._final_nodes - 1], reached[self._final_nodes])
+        return np.bincount(self._word_of_byte[self._closes], self._forward.sums(log_probabilities)[1:][self._closes])
 
     def posteriors(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """For each of the ``pieces``, the probability that its word's segmentation uses it."""
-        reached = self._forward(log_probabilities)
-        shares = np.exp(reached[self._sources] + log_probabilities - reached[self._targets])
-        visits = np.zeros(len(reached))
-        visits[self._final_nodes] = 1
-        for end, start in pairwise(self._steps[::-1]):
-            edges = slice(self._first_edges[start], self._first_edges[end])
-            shares[edges] *= visits[self._targets[edges]]
-            visits[self._sources[edges]] += shares[edges]
-        return shares
+        """For each of the ``pieces``, the probability that its word's segmentation uses it.
+
+        What can follow a piece is summed by the same sweep over the mirrored words.
+        """
+        forward, size = self._forward, len(self._closes)
+        mirrored_ends = size - 1 - (forward.targets - forward.lengths)
+        by_end = np.argsort(mirrored_ends, kind="stable")
+        backward = _Sweep(self._closes[::-1], np.bincount(mirrored_ends), forward.lengths[by_end])
+        mirrored = by_end[backward.order]
+        reached = forward.sums(log_probabilities)
+        stretch_totals = reached[1:][self._closes][np.cumsum(self._closes) - self._closes]
+        shares = reached[forward.sources] + log_probabilities - stretch_totals[forward.targets - 1]
+        shares[mirrored] += backward.sums(log_probabilities[mirrored])[backward.sources]
+        return np.exp(shares)
+
+
+class _Sweep:
+    """The forward algorithm over edges of the given ``lengths``, of which ``degrees`` end at each byte in turn.
+
+    All chunks of all stretches advance together, a byte per step, so no text takes more steps than a chunk has bytes.
+    Node ``n`` lies after byte ``n - 1``, and node 0 stands for the start of every stretch. The edges are kept in the
+    ``order`` of their steps, and their weights must be given so.
+    """
 
-    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """The log probability of reaching each node from the start of its stretch."""
+    def __init__(self, opens: np.ndarray, degrees: np.ndarray, lengths: np.ndarray):
+        self._chunk = max(CHUNK_BYTES, int(lengths.max()))
+        places = np.arange(len(opens))
+        depths = places - np.maximum.accumulate(places * opens)
+        steps = (depths % self._chunk).astype(np.uint16)
+        by_step = np.argsort(steps, kind="stable")
+        self._nodes = by_step + 1
+        self._steps = offsets_of(np.bincount(steps))
+        self._first_edges = offsets_of(degrees[by_step])
+        shifts = offsets_of(degrees)[by_step] - self._first_edges[:-1]
+        self.order = np.arange(len(lengths)) + np.repeat(shifts, degrees[by_step])
+        self.targets, self.lengths = np.repeat(self._nodes, degrees[by_step]), lengths[self.order]
+        self.sources = np.where(self.lengths > depths[self.targets - 1], 0, self.targets - self.lengths)
+
+        # The first bytes of the chunks that have a successor, and which of those chunks open their stretch.
+        self._inner_starts = np.flatnonzero((steps == 0) & ~opens) - self._chunk
+        self._inner_opens = opens[self._inner_starts]
+
+    def sums(self, log_weights: np.ndarray) -> np.ndarray:
+        """The log of the summed weight of all ways to each node from the start of its stretch."""
         reached = np.zeros(len(self._nodes) + 1)
+        if len(self._inner_starts):
+            self._fill_chunk_ends(reached, log_weights)
         for start, end in pairwise(self._steps):
             edges = slice(self._first_edges[start], self._first_edges[end])
-            arrivals = reached[self._sources[edges]] + log_probabilities[edges]
+            arrivals = reached[self.sources[edges]] + log_weights[edges]
             firsts = self._first_edges[start:end] - edges.start
             reached[self._nodes[start:end]] = np.logaddexp.reduceat(arrivals, firsts)
         return reached
+
+    def _fill_chunk_ends(self, reached: np.ndarray, log_weights: np.ndarray) -> None:
+        """A chunk needs the last few nodes of the one before. Those follow from a chain of small transfer matrices."""
+        transfers = self._transfers(log_weights)
+        width = transfers.shape[1]
+        for start, opens, transfer in zip(self._inner_starts + 1, self._inner_opens, transfers):
+            before = 0 if opens else reached[start - width : start]
+            reached[start + self._chunk - width : start + self._chunk] = np.logaddexp.reduce(transfer + before, axis=1)
+
+    def _transfers(self, log_weights: np.ndarray) -> np.ndarray:
+        """For each chunk with a successor, the log weight of the ways to each of its last nodes from each before it.
+
+        Only as many nodes are kept as the longest edge spans, in a ring, each as shares of a total that is a log.
+        """
+        chunk_of = np.full(len(self._nodes) + 1, -1)
+        chunk_of[self._inner_starts[:, None] + np.arange(1, self._chunk + 1)] = np.c_[: len(self._inner_starts)]
+        chunks = chunk_of[self.targets]
+        width = self.lengths[chunks >= 0].max()
+        shares = np.tile(np.eye(width), (len(self._inner_starts), 1, 1))
+        totals = np.zeros(shares.shape[:2])
+        for step, (start, end) in enumerate(pairwise(self._first_edges[self._steps])):
+            edges = start + np.flatnonzero(chunks[start:end] >= 0)
+            arrivals = np.full(totals.shape, -np.inf)
+            arrivals[chunks[edges], (step - self.lengths[edges]) % width] = log_weights[edges]
+            arrivals += totals
+            peak = arrivals.max(axis=1, keepdims=True)
+            scaled = np.exp(arrivals - peak)
+            summed = scaled.sum(axis=1, keepdims=True)
+            shares[:, step % width] = np.einsum("ck,ckj->cj", scaled / summed, shares)
+            totals[:, step % width] = (peak + np.log(summed))[:, 0]
+        with np.errstate(divide="ignore"):
+            return np.roll(np.log(shares) + totals[:, :, None], -self._chunk, axis=1)

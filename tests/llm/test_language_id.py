@@ -1,4 +1,6 @@
 import random
+import string
+import time
 from collections import Counter
 from math import log, prod
 
@@ -8,7 +10,7 @@ import pytest
 from leadline.llm.language_id import fit_language_model, identify_language
 from leadline.llm.queries import LANGUAGE_PIECES
 from leadline.llm.segmentations import Lattice, Vocabulary
-from leadline.llm.vocabularies import vocabulary_path
+from leadline.llm.vocabularies import read_pieces, vocabulary_path
 from tests.helpers import rows_of
 from tests.llm.samples import documents, numbered
 
@@ -26,11 +28,13 @@ def fit(spark, rows, **options):
     return fit_language_model(documents(spark, rows, ", lang string"), vocabulary_path(LANGUAGE_PIECES), **options)
 
 
-def test_forward_and_backward_sums_equal_those_over_listed_segmentations():
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 256])
+def test_forward_and_backward_sums_equal_those_over_listed_segmentations(monkeypatch, chunk_bytes):
+    monkeypatch.setattr("leadline.llm.segmentations.CHUNK_BYTES", chunk_bytes)
     vocabulary = Vocabulary([b" a", b"ab", b"ba", b"aba", b" abab", b"bb", "é".encode(), b"a b"])
     rng = random.Random(1)
     chances = {piece: rng.uniform(0.01, 0.3) for piece in vocabulary.pieces}
-    words = ["".join(rng.choices("aabbcé", k=rng.randint(1, 9))) for _ in range(60)]
+    words = ["".join(rng.choices("aabbcé", k=rng.randint(1, 9))) for _ in range(60)] + ["ab" * 8, "b" * 17]
 
     def segmentations(data):
         firsts = [data[:end] for end in range(1, len(data) + 1) if data[:end] in chances]
@@ -54,7 +58,8 @@ def test_forward_and_backward_sums_equal_those_over_listed_segmentations():
 
 def test_new_odd_and_very_long_texts(spark):
     model = fit(spark, EXAMPLES + EXAMPLES[:1])
-    assert model.languages == ["de", "en", "ru"] and np.exp(model.log_probabilities).sum(axis=1) == pytest.approx(1)
+    assert model.languages == ["de", "en", "ru"]
+    assert np.exp(model.log_probabilities(*model.blocks)).sum(axis=1) == pytest.approx(1)
     expected = {
         "THEIR TOWN IS FINE!": "en",
         "die Stadt ist schön": "de",
@@ -75,8 +80,32 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert rows_of(identify_language(documents(spark, [(1, "same")]), model), "language", "score") == [("a", 0.5)]
 
 
-def test_no_examples_leave_everything_undetermined_and_too_many_languages_are_refused(spark):
+def test_no_examples_leave_everything_undetermined(spark):
     found = identify_language(documents(spark, [(1, "text")]), fit(spark, []))
     assert rows_of(found, "language", "score") == [("und", 0.0)]
-    with pytest.raises(ValueError, match="more than 2"):
-        fit(spark, EXAMPLES, max_languages=2)
+
+
+def test_blocks_of_languages_give_the_scores_of_all_together(spark):
+    docs = documents(spark, [(1, "in"), (1, "in"), (2, "die the"), (3, "и"), (4, None)])
+    models = (fit(spark, EXAMPLES, iterations=2, block_size=size) for size in (1, 3))
+    apart, together = (rows_of(identify_language(docs, model), "doc_id", "language", "score") for model in models)
+    assert apart == [pytest.approx(row) for row in together] and len(apart) == 5
+
+
+def test_three_hundred_languages_are_learned(spark):
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(9)) for _ in range(300)]
+    model = fit(spark, [(number, text, f"{number}") for number, text in enumerate(texts)], iterations=1)
+    found = rows_of(identify_language(documents(spark, numbered(texts)), model), "doc_id", "language")
+    assert found == [(number, f"{number}") for number in range(300)]
+
+
+def test_a_megabyte_of_one_letter_costs_little_more_than_one_of_words():
+    vocabulary = Vocabulary(read_pieces(vocabulary_path(LANGUAGE_PIECES)))
+
+    def seconds(words: list[str]) -> float:
+        start, lattice = time.process_time(), Lattice(vocabulary, words)
+        lattice.log_likelihoods(np.full(len(lattice.pieces), -9.0))
+        return time.process_time() - start
+
+    assert seconds(["a" * 1_000_000]) < 6 * seconds(["a" * 99] * 10_000)

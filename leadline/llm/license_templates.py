@@ -19,6 +19,23 @@ indirect, incidental, special, exemplary, or consequential damages (including, b
 substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any
 theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising in
 any way out of the use of this software, even if advised of the possibility of such damage."""
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
+_MIT_CONDITIONS = """The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software. The Software is provided "as is", without warranty of any kind, express or
+implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and
+noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages or other liability,
+whether in an action of contract, tort or otherwise, arising from, out of or in connection with the Software or the use
+or other dealings in the Software."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_ISC_DISCLAIMER = """The software is provided "as is" and the author disclaims all warranties with regard to this
+software including all implied warranties of merchantability and fitness. In no event shall the author be liable for any
+special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or
+profits, whether in an action of contract, negligence or other tortious action, arising out of or in connection with the
+use or performance of this software."""
 
 
 def _gnu(name: str, version: str, dated: str) -> list[str]:
@@ -44,6 +61,7 @@ WORDINGS = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License Version 2.0, January 2004",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
@@ -56,24 +74,23 @@ WORDINGS = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ["CC0 1.0 Universal", "Dedicated to the public domain under CC0 1.0."],
+    "CC0-1.0": [
+        "CC0 1.0 Universal",
+        "Creative Commons Legal Code CC0 1.0 Universal",
+        "Dedicated to the public domain under CC0 1.0.",
+    ],
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
-    "ISC": [
-        "Licensed under the ISC License.",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    ],
+    "ISC": ["Licensed under the ISC License.", _ISC_GRANT, f"{_ISC_GRANT} {_ISC_DISCLAIMER}"],
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "MIT": [
         "Licensed under the MIT License.",
         "The MIT License (MIT)",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including
-        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions:""",
+        _MIT_GRANT,
+        "This source code is licensed under the MIT license found in the LICENSE file in the root directory.",
+        f"{_MIT_GRANT} {_MIT_CONDITIONS}",
     ],
     "MPL-2.0": [
         "Mozilla Public License Version 2.0",
@@ -84,12 +101,15 @@ WORDINGS = {
     ALL_RIGHTS_RESERVED: ["All rights reserved."],
 }
 
+# The licences whose whole terms are among their wordings. A licence file of any other is known by its heading.
+SPELLED_OUT = {"BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", ALL_RIGHTS_RESERVED}
+
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """``license``, ``text`` and ``grants`` for each wording above and for each licence's SPDX tag."""
+    """``license``, ``text``, ``grants`` and ``may_head`` for each wording above and for each licence's SPDX name."""
     rows = [
-        F.struct(F.lit(name), F.lit(text), F.lit(name != ALL_RIGHTS_RESERVED))
+        F.struct(*map(F.lit, [name, text, name != ALL_RIGHTS_RESERVED, name not in SPELLED_OUT]))
         for name, wordings in WORDINGS.items()
-        for text in [*wordings, f"SPDX-License-Identifier: {name}"]
+        for text in [*wordings, name]
     ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).toDF("license", "text", "grants")
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).toDF("license", "text", "grants", "may_head")

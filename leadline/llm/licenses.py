@@ -1,7 +1,8 @@
 """Licence scans: TF-IDF cosine of notices to templates, then inheritance from the nearest licence file above.
 
 Vectors are sparse rows of (passage, term), and dot products are a join on the term. Equal passages are scored
-once, however many files carry them. Everything runs in Spark's own functions.
+once, however many files carry them. A wrong permissive verdict lets forbidden text through, so terms that are stated
+but not recognized are reported as such and never filled in from above. Everything runs in Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,13 +19,39 @@ UNRECOGNIZED = "NOASSERTION"
 LICENSE_FILE = (
     r"(?i)\A((un)?licen[cs]e|copying)([-_](?:[a-z0-9-]|\.[0-9])++)?(\.(txt|md|rst|lesser|lib|apache|bsd|mit))?\z"
 )
-NOTICE_WORDS = r"(?i)licen[cs]|copyright|rights reserved|public domain|redistribut|permission"
+NOTICE_WORDS = (
+    r"(?i)licen[cs]|copyright|rights reserved|public domain|redistribut|permission|ed under|proprietary|prohibited"
+    r"|forbidden|commercial|commons clause"
+)
 
+# Phrases by which a text says that it has terms, and those by which it forbids what open licences allow.
+DECLARATION = (
+    r"(?im)\b(?:licen[cs]ed under|(?:released|distributed) under\b[^\n]{0,60}(?:licen[cs]e|terms|gpl|\bcc\b)"
+    r"|subject to the terms of|permission is hereby granted|redistribution and use in)|^\W*+licen[cs]e: *+\S"
+)
+RESTRICTION = (
+    r"(?i)proprietary (?:and|&) confidential|confidential (?:and|&) proprietary|commons clause"
+    r"|\b(?:copying|distribution|reproduction)\b[^.]{0,80}\b(?:is|are) (?:strictly )?(?:prohibited|forbidden)"
+    r"|(?!(?-i:NonCommercial))non-?commercial (?:use|purposes) only|not (?:be used )?for commercial"
+).replace(" ", r"[\s#/*;-]++")
+
+# How like a template each kind of passage must be. Names and titles are short, so one other word is another licence.
+MIN_SIMILARITY = {"identifier": 0.999, "heading": 0.9, "file": 0.75}
+
+# By how much the best licence must beat the next.
+MARGIN = 0.02
+
+_SPDX_TAG = r"SPDX-License-Identifier:([-+.:()\w \t]*+)"
+_SPDX_EXTRAS = r"(?i)\bWITH\s++[-.\w]++|\s(?:AND|OR)\s|-only\b|-or-later\b"
+_SENTENCE = r"(?imd)^[^\w\n]*+(?:licen[cs]ed|released|distributed) under .*\.[^\w\n]*+$"
+_PARAGRAPH = r"\W*+(?:[^\w\n]*+\w[^\n]*+\n?)++"
+_BLANK_LINE = r"\n[ \t\r]*+\n"
 _COMMENT_MARK = r"(?:#|//|/?\*|--|;)"
 _COMMENT_BLOCK = rf"(?md)(?:^[ \t]*+{_COMMENT_MARK}.*+\n?)++"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;=-]*+\n"
 _HOLDER = r"copyright\W{0,3}+(?:c\W{1,2}+)?[0-9]{4}[^\n.]*?(?=all rights|licensed|\.|\n|\z)"
-_TOKEN = r"[a-z]++|[0-9]++(?:\.[0-9]++)*+"
+_NUMBER = r"[0-9]++(?:\.[0-9]++)*+"
+_TOKEN = rf"[a-z]++|{_NUMBER}"
 
 # Words that frame every notice, and so tell nothing about which licence it names.
 _FRAME = ["a", "an", "distributed", "identifier", "is", "licence", "licenced", "license", "licensed", "of", "released"]
@@ -34,11 +61,16 @@ _FRAME += ["spdx", "the", "this", "under", "version", "work"]
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.6) -> DataFrame:
     """A row per row of ``files`` (``doc_id``, ``repo``, ``path``, ``text``) with the licence that governs it.
 
-    A header is any line, paragraph or comment block, anywhere in a text of any length, that speaks of licensing.
-    A licence file (LICENSE, COPYING and the like) is also read whole and by paragraph. These passages are compared
-    with ``templates`` (``license``, ``text``, ``grants``), by default those of common licences. Of the matches
-    that reach ``min_similarity``, one that grants rights beats a bare reservation, then the closer wins, then the
-    first name. A file without a match takes the licence of the nearest directory above it with a licence file.
+    A header is any line, paragraph or comment block, anywhere in a text of any length, that speaks of licensing, and
+    each name in an SPDX tag. A licence file (LICENSE, COPYING and the like) is judged whole, or by its heading where a
+    template ``may_head`` a longer text. These passages are compared with ``templates`` (``license``, ``text``,
+    ``grants`` and optionally ``may_head``), by default those of common licences. A match must reach ``min_similarity``
+    or the ``MIN_SIMILARITY`` of its kind, name the template's version and beat every other licence by ``MARGIN``.
+
+    A ``DECLARATION`` or tag that matches nothing, and any ``RESTRICTION``, make a file ``NOASSERTION``. Otherwise it
+    has all the licences that it names, joined by ``AND``, or by ``OR`` where its one tag offers a choice; a bare
+    reservation of rights counts only alone. Only a file that states nothing takes the licence of the nearest
+    directory above it with a licence file. Of several there, an unrecognized one wins, then the closest match.
 
     The result has ``doc_id``, ``repo``, ``path``, ``license``, its ``similarity``, the ``origin`` (``header``,
     ``license_file``, ``inherited`` or ``none``), and ``directory_license`` and ``license_path`` from that nearest
@@ -74,11 +106,6 @@ def _listing(files: DataFrame) -> DataFrame:
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.substring_index("path", "/", -1).rlike(LICENSE_FILE), F.lit(False))
     text = F.coalesce("text", F.lit(""))
-    paragraphs = F.split(text, _PARAGRAPH_BREAK)
-    pieces = F.concat(matches(text, _COMMENT_BLOCK), paragraphs, F.split(text, "\n"))
-    passages = F.when(is_license_file, F.array_append(paragraphs, text)).when(
-        text.rlike(NOTICE_WORDS), F.filter(pieces, lambda piece: piece.rlike(NOTICE_WORDS))
-    )
     return files.select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
@@ -86,25 +113,77 @@ def _listing(files: DataFrame) -> DataFrame:
         "path",
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.array_distinct(passages).alias("passages"),
+        F.when(is_license_file | text.rlike(NOTICE_WORDS), _passages(text, is_license_file)).alias("passages"),
+    )
+
+
+def _passages(text: Column, is_license_file: Column) -> Column:
+    """Passages with the same ``notice`` are cuts of one statement, of which the best match counts."""
+
+    def passage(kind: str, words: Column, notice: Column, declares: Column, is_choice: Column) -> Column:
+        fields = {"notice": F.xxhash64(notice), "text": words, "declares": declares, "is_choice": is_choice}
+        return F.struct(F.lit(kind).alias("kind"), *[value.alias(name) for name, value in fields.items()])
+
+    def speaks(piece: Column) -> Column:
+        return piece.rlike(NOTICE_WORDS)
+
+    def of_block(block: Column, number: Column) -> Column:
+        """A line that is a whole declaration is also a notice by itself, so that a match beside it cannot hide it."""
+        pieces = F.concat(matches(block, _COMMENT_BLOCK), F.split(block, _PARAGRAPH_BREAK), F.split(block, "\n"))
+        cuts, sentences = F.array_distinct(F.filter(pieces, speaks)), F.array_distinct(matches(block, _SENTENCE))
+        return F.concat(
+            F.transform(cuts, lambda cut: passage("prose", cut, number, cut.rlike(DECLARATION), no)),
+            F.transform(sentences, lambda line: passage("prose", line, line, line.rlike(DECLARATION), no)),
+        )
+
+    def of_tags(expression: Column) -> Column:
+        names = F.array_distinct(matches(F.regexp_replace(expression, _SPDX_EXTRAS, " "), r"\w[-.:\w]*+"))
+        is_choice = ~expression.rlike(r"(?i)\sAND\s")
+        return bind(is_choice, lambda choice: F.transform(names, lambda n: passage("identifier", n, n, yes, choice)))
+
+    yes, no, prose = F.lit(True), F.lit(False), F.regexp_replace(text, _SPDX_TAG, "")
+    headings = [F.regexp_extract(prose, rf"\A(?:{_PARAGRAPH}){{{paragraphs}}}", 0) for paragraphs in (1, 2)]
+    as_a_whole = F.array(passage("file", prose, yes, yes, no), *[passage("heading", h, yes, yes, no) for h in headings])
+    by_block = F.flatten(F.transform(F.array_distinct(F.filter(F.split(prose, _BLANK_LINE), speaks)), of_block))
+    tags = F.array_join(F.array_distinct(F.regexp_extract_all(text, F.lit(_SPDX_TAG), 1)), " AND ")
+    restrictions = F.slice(matches(text, RESTRICTION), 1, 1)
+    return F.concat(
+        F.when(is_license_file & (prose.rlike(r"\w") | ~tags.rlike(r"\w")), as_a_whole).otherwise(by_block),
+        bind(tags, of_tags),
+        F.transform(restrictions, lambda phrase: passage("identifier", phrase, phrase, yes, no)),
     )
 
 
 def _with_own_match(listing: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Replace each file's ``passages`` by their best ``match``. Files without any are not shuffled for this."""
-    passages = listing.withColumn("text", F.explode("passages")).withColumn("passage", F.sha2("text", 256))
-    scored = materialize(_best_matches(passages.select("passage", "text").distinct(), templates, min_similarity))
+    """Replace each file's ``passages`` by the ``match`` that they add up to. Files without any are not shuffled."""
     silent = listing.where(F.get("passages", 0).isNull()).drop("passages")
-    unrecognized = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNIZED), F.lit(False), F.lit(0.0)))
+    passages = listing.select(*silent.columns, F.inline("passages"))
+    passages = passages.withColumn("passage", F.struct("kind", F.sha2("text", 256).alias("digest")))
+    scored = materialize(_best_matches(passages.select("passage", "text").distinct(), templates, min_similarity))
+    unrecognized = F.when(F.col("declares"), _match(F.lit(UNRECOGNIZED), F.lit(True), F.lit(0.0)))
+
+    match, grants = F.col("match"), ~F.col("match.reserves")
+    names = F.sort_array(F.collect_set(F.when(grants, match["license"])))
+    joiner = F.when(F.bool_and(F.when(grants, F.col("is_choice"))), " OR ").otherwise(" AND ")
+    expression = F.when(F.array_contains(names, UNRECOGNIZED), UNRECOGNIZED)
+    expression = expression.otherwise(F.call_function("array_join", names, joiner))
     return (
-        join_lookup(passages.drop("passages", "text"), scored, ["passage"], "left")
+        join_lookup(passages.drop("text"), scored, ["passage"], "left")
+        .groupBy(*silent.columns, "notice")
+        .agg(F.min(F.least(match, unrecognized)).alias("match"), F.bool_and("is_choice").alias("is_choice"))
         .groupBy(*silent.columns)
-        .agg(_best("match"))
-        .withColumn("match", F.coalesce("match", unrecognized))
+        .agg(F.coalesce(F.max(F.when(grants, match)).withField("license", expression), F.min(match)).alias("match"))
         .unionByName(silent, allowMissingColumns=True)
     )
 
 
+def _versions(text: Column) -> Column:
+    """The numbers that the text calls versions, or else all its numbers, without a trailing ``.0``."""
+    named = F.regexp_extract_all(text, F.lit(rf"(?i)(?:version|v\.?)\W{{0,12}}?({_NUMBER})"), 1)
+    numbers = F.when(F.size(named) > 0, named).otherwise(matches(text, _NUMBER))
+    return F.array_distinct(F.transform(numbers, lambda number: F.regexp_replace(number, r"(\.0)+\z", "")))
+
+
 def _terms(text: Column) -> Column:
     """Each word and word pair of the text as ``term``, with a damped count as ``tf``. Holders' names are left out."""
 
@@ -131,7 +210,13 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
 
     A term's rarity is taken among the templates, so a verdict does not depend on what else is scanned.
     """
-    template = F.struct("license", F.coalesce("grants", F.lit(True)).alias("grants"), F.xxhash64("text").alias("id"))
+    template = F.struct(
+        "license",
+        F.coalesce("grants", F.lit(True)).alias("grants"),
+        (F.col("may_head") if "may_head" in templates.columns else F.lit(False)).alias("may_head"),
+        F.get(_versions(F.col("text")), 0).alias("version"),
+        F.xxhash64("text").alias("id"),
+    )
     templates = templates.dropna(subset=["license", "text"]).select(template.alias("template"), "text").distinct()
     rarest = F.log(F.lit(1 + templates.count())) + 1
     weight = F.col("tf") * F.col("idf")
@@ -145,17 +230,26 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     terms = passages.select("passage", F.inline(_terms(F.col("text"))))
     weighted = join_lookup(terms, vocabulary, ["term"], "left").withColumn("idf", F.coalesce("idf", rarest))
     shared = F.when(F.col("postings").isNotNull(), F.struct(weight.alias("own_weight"), "postings"))
+    kind, similarity = F.col("passage.kind"), F.col("similarity")
+    needed = F.coalesce(*[F.when(kind == name, least) for name, least in MIN_SIMILARITY.items()], F.lit(min_similarity))
+    agrees = F.col("version").isNull() | F.array_contains("versions", F.col("version"))
+    best, runner_up = F.col("ranked")[0], F.get("ranked", 1)
     return (
         weighted.groupBy("passage")
         .agg(F.sqrt(F.sum(weight * weight)).alias("norm"), F.collect_list(shared).alias("shared"))
         .select("passage", "norm", F.inline("shared"))
         .select("passage", (F.col("own_weight") / F.col("norm")).alias("own_weight"), F.inline("postings"))
-        .groupBy("passage", "license", "grants", "id")
+        .groupBy("passage", "license", "grants", "may_head", "version", "id")
         .agg(F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .withColumn("match", _match(F.col("license"), F.col("grants"), F.col("similarity")))
+        .where((similarity >= needed - MARGIN) & ((kind != "heading") | F.col("may_head")))
+        .join(passages.select("passage", _versions(F.col("text")).alias("versions")), "passage")
+        .where(agrees)
+        .groupBy("passage", "license")
+        .agg(F.max(F.struct("similarity", "license", "grants")).alias("found"))
         .groupBy("passage")
-        .agg(_best("match"))
+        .agg(F.sort_array(F.collect_list("found"), asc=False).alias("ranked"))
+        .where(best["similarity"] >= F.greatest(needed, runner_up["similarity"] + MARGIN))
+        .select("passage", _match(best["license"], best["grants"], best["similarity"]).alias("match"))
     )
 
 
@@ -164,17 +258,13 @@ def _match(license: Column, grants: Column, similarity: Column) -> Column:
     return F.struct((~grants).alias("reserves"), (1 - similarity).alias("distance"), license.alias("license"))
 
 
-def _best(column: str) -> Column:
-    return F.min(column).alias(column)
-
-
 def _nearest_license_files(judged: DataFrame) -> DataFrame:
-    """For each directory, the licence file ``above`` it: the best one in the deepest ancestor that has any."""
+    """For each directory, the licence file ``above`` it: one of those in the deepest ancestor that has any."""
     licensed = (
         judged.where("is_license_file")
         .select("repo", F.col("directory").alias("ancestor"), F.struct("match", "path").alias("above"))
         .groupBy("repo", "ancestor")
-        .agg(_best("above"))
+        .agg(F.min_by("above", F.struct(F.col("above.match.license") != UNRECOGNIZED, "above")).alias("above"))
     )
     ancestors = (
         judged.select("repo", "directory")

@@ -1,7 +1,11 @@
 """Licence scans. The files and their holders are made up for these tests."""
 
 import math
+import random
 import textwrap
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path, PurePosixPath
 
 import pytest
 
@@ -66,6 +70,81 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_own_repository(spa
     assert [row[1:] for row in found] == 2 * list(files.values())
 
 
+def test_stated_terms_that_match_nothing_never_inherit(spark):
+    headers = {
+        "// SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note": "GPL-2.0",
+        "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */": "Apache-2.0 OR MIT",
+        "<!-- SPDX-License-Identifier: MIT AND GPL-3.0-or-later -->": "GPL-3.0 AND MIT",
+        "# Licensed under the MIT licence.\n\n# Released under the Mozilla Public License 2.0.": "MIT AND MPL-2.0",
+        "# Copyright 2020 Quill Works": "MIT",
+        "# The prisoner was released under guard.": "MIT",
+    }
+    unknown = [f"// SPDX-License-Identifier: {name}" for name in ("BUSL-1.1", "EPL-2.0", "MIT-0", "MIT AND SSPL-1.0")]
+    unknown += [
+        "# Licensed under CC BY-NC 3.0.",
+        "# Licensed under the MIT License.\n# Licensed under CC BY-NC 3.0.",
+        "# Licensed under the Apache License, Version 1.1.",
+        "# Proprietary and confidential. Copying without permission is prohibited.",
+        "# All rights reserved.\n# Distributed under the Quill Community License",
+        "# License: Quill-1",
+        comment(f"{WORDINGS['MIT'][-1]} It may not be used for commercial ends.", "#"),
+    ]
+    headers |= dict.fromkeys(unknown, UNRECOGNIZED)
+    files = [*[("a", "x.c", f"{header}\n{CODE}") for header in headers], ("a", "LICENSE", "MIT License")]
+    assert [license for _, license in rows_of(scan(spark, files), "doc_id", "license")] == [*headers.values(), "MIT"]
+
+
+def test_a_licence_file_is_not_decided_by_what_it_quotes(spark):
+    texts = {
+        f"MIT License\n\nCopyright (c) 2021 Quill\n\n{WORDINGS['MIT'][-1].upper()}": "MIT",
+        f"MIT License\n\nOnly members of the club may read this. {prose(1, 80)}": UNRECOGNIZED,
+        f"Quill Terms\n\n{prose(2, 300)}\n\nLicensed under the Apache License, Version 2.0.": UNRECOGNIZED,
+        f"MOZILLA PUBLIC LICENSE\nVersion 1.0\n\n{prose(3, 300)}": UNRECOGNIZED,
+        f"{APACHE_TITLE}\n\n{prose(4, 300)}\n\nSubject to the Commons Clause.": UNRECOGNIZED,
+        "SPDX-License-Identifier: ISC": "ISC",
+    }
+    found = scan(spark, [(str(number), "LICENSE", text) for number, text in enumerate(texts)])
+    assert [license for _, license in rows_of(found, "doc_id", "license")] == list(texts.values())
+
+
+def test_the_licence_texts_of_the_system_get_their_own_name_or_none(spark):
+    if not (paths := sorted(path for path in Path("/usr/share/common-licenses").glob("*") if not path.is_symlink())):
+        pytest.skip("This system keeps no licence texts")
+    names = [{"BSD": "BSD-3-Clause"}.get(path.name, path.name if path.suffix else f"{path.name}.0") for path in paths]
+    found = rows_of(scan(spark, [(path.name, "COPYING", path.read_text()) for path in paths]), "doc_id", "license")
+    assert [license for _, license in found] == [name if name in WORDINGS else UNRECOGNIZED for name in names]
+
+
+def test_random_trees_get_what_dense_cosines_and_a_climb_give(spark):
+    rng, vocabulary = random.Random(3), "red fox hen owl elk yak bee cod ant ram".split()
+    wordings = {f"L{number}": rng.choices(vocabulary, k=14) for number in range(6)}
+    files = {}
+    for _ in range(150):
+        edited = [rng.choice(vocabulary) if rng.random() < 0.1 else word for word in rng.choice([*wordings.values()])]
+        path = PurePosixPath(*rng.choices("abc", k=rng.randrange(4)), rng.choice(["LICENSE", "x.c", "y.c", "z.c"]))
+        files[rng.choice("rs"), path] = edited
+
+    def terms(words: list[str]) -> Counter:
+        return Counter([*words, *pairwise(words)])
+
+    def vector(words: list[str]) -> dict:
+        holders = Counter(term for text in wordings.values() for term in terms(text))
+        weights = {t: (1 + math.log(n)) * (1 + math.log(7 / (1 + holders[t]))) for t, n in terms(words).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def governing(repo: str, path: PurePosixPath) -> str | None:
+        for own in map(vector, filter(None, (files.get((repo, parent / "LICENSE")) for parent in path.parents))):
+            scores = [(sum(own.get(t, 0) * w for t, w in vector(wordings[name]).items()), name) for name in wordings]
+            *_, (second, _), (best, name) = sorted(scores)
+            return name if best >= max(0.75, second + 0.02) else UNRECOGNIZED
+        return None
+
+    rows = [(name, " ".join(words), True) for name, words in wordings.items()]
+    templates = frame(spark, "license string, text string, grants boolean", rows)
+    found = scan(spark, [(repo, str(path), " ".join(files[repo, path])) for repo, path in files], templates=templates)
+    assert [license for _, license in rows_of(found, "doc_id", "license")] == [governing(*file) for file in files]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     wordings = [("X", "red fox", True), ("Y", "red hen", None), (None, "red", True), ("Z", None, True)]
     templates = frame(spark, "license string, text string, grants boolean", wordings)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize
 from leadline.llm.documents import keyed_texts, without
 from leadline.llm.expressions import bind, indices, matches, merge_spans, probably_in
+from leadline.operators.joins import join_lookup
 
 # Runs of ASCII letters, digits and anything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -36,8 +37,7 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
 
     start = F.col("position") - F.col("offset")
     extended = (
-        _hits(keyed_texts(docs), anchors, lengths, gram)
-        .join(anchors, "fingerprint")
+        join_lookup(materialize(_hits(keyed_texts(docs), anchors, lengths, gram)), anchors, ["fingerprint"])
         .where(start >= 0)
         .select(
             "doc_key",
@@ -47,7 +47,7 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
         )
         .where(F.size("words") == F.col("end") - F.col("start"))
     )
-    spans = merge_spans(extended.join(windows, "words"), ["doc_key", "item_id"])
+    spans = merge_spans(join_lookup(extended, windows, ["words"]), ["doc_key", "item_id"])
     return materialize(spans.select("doc_key.doc_id", "doc_key", "item_id", "start", "end"))
 
 
@@ -57,6 +57,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     ``n_hit`` of its ``n_words`` words lie in a shared span, ``item_ids`` are the sorted ids of the items found,
     without null, and it is ``contaminated`` if any word is hit. Null and empty texts have no words, texts of any
     length are searched whole, and an empty benchmark hits nothing.
+    Other columns are ignored, and no documents give no rows.
     """
     spans = shared_spans(docs, benchmark, window, gram)
     hit = merge_spans(spans, ["doc_key"]).groupBy("doc_key").agg(F.sum(F.col("end") - F.col("start")).alias("n_hit"))
@@ -107,7 +108,9 @@ def _hits(texts: DataFrame, anchors: DataFrame, lengths: list[int], gram: int) -
     """
     shortest = {min(gram, length): length for length in sorted(lengths, reverse=True)}
     fingerprints = F.concat(*[_winnow(F.col("words"), size, length) for size, length in shortest.items()])
-    found = texts.select("doc_key", _words("text").alias("words")).select("doc_key", "words", F.inline(fingerprints))
+    # A generator over a plain column runs in generated code. Any other would copy the words for each fingerprint.
+    found = texts.select("doc_key", _words("text").alias("words")).withColumn("found", fingerprints)
+    found = found.select("doc_key", "words", F.inline_outer("found"))
     before = max(length - min(gram, length) for length in lengths)
     context_start = F.greatest(F.col("position") - before, F.lit(0))
     return probably_in(found, anchors, "fingerprint").select(

@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -38,6 +39,17 @@ def test_odd_rows_and_a_very_long_text(spark):
     assert_like_plain_search(spark, docs, items)
 
 
+def test_one_long_text_costs_little_more_than_its_words_in_short_ones(spark):
+    def seconds(texts: list[str]) -> float:
+        start = time.monotonic()
+        assert shared_spans(documents(spark, numbered([*texts, ITEM])).coalesce(1), items).count() == 1
+        return time.monotonic() - start
+
+    items, texts = items_of(spark, [(1, ITEM)]), [prose(number, 2000) for number in range(300)]
+    apart = seconds(texts)
+    assert seconds([" ".join(texts)]) < 5 * apart
+
+
 def test_hits_are_extended_to_whole_spans_and_their_documents_dropped(spark):
     docs = documents(spark, [(1, f"a b {ITEM} c {ITEM.removeprefix('one ')}"), (2, ITEM[:44]), (3, None)])
     items = items_of(spark, [(9, ITEM)])

@@ -140,7 +140,7 @@ def score_quality(docs: DataFrame, model: FactorizationMachine, metadata: Sequen
     """A row per row of ``docs``: ``doc_id``, ``doc_key`` and ``score``, the probability that its whole text is good.
 
     ``metadata`` must be what the model was fitted with; null is a value like any other there. Null and empty texts
-    are scored by their metadata and their lack of words.
+    are scored by their metadata and their lack of words. Other columns are ignored, and no documents give no rows.
     """
 
     def score(chunk: pa.RecordBatch) -> dict:

@@ -9,8 +9,8 @@
    before it is removed.
 
 Edges are counted map-side and every copy meets one source, so a passage that a third of the corpus shares makes
-neither a large group nor pairs. Edges are known by 64-bit hashes. A collision cannot remove unrepeated text, as
-step 4 compares SHA-256 digests of the words; it could only leave the colliding copy in place.
+neither a large group nor pairs. Edges are known by 128-bit hashes, which keep 10^13 windows apart with odds of 10^12
+to one. Even a collision could not remove unrepeated text, as step 4 compares SHA-256 digests of the words.
 """
 
 import numpy as np
@@ -24,6 +24,7 @@ from leadline.llm.batches import map_texts, offsets_of
 from leadline.llm.documents import doc_order, keyed_like, keyed_rows, keyed_texts
 from leadline.llm.expressions import indices, matches, merge_spans, probably_in
 from leadline.llm.words import WHITE_SPACE, WORD, Words
+from leadline.operators.joins import join_lookup
 from leadline.operators.ordering import with_row_number
 
 MINIMIZER_WORDS = 8
@@ -55,7 +56,8 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
         sources = materialize(
             paths.select("edge", "windows", F.struct("coordinate", "doc_key.doc_id", "start", "digest").alias("source"))
         )
-        copies = probably_in(occurrences.select("edge", "coordinate"), sources, "edge").join(sources, "edge")
+        candidates = materialize(probably_in(occurrences.select("edge", "coordinate"), sources, "edge"))
+        copies = join_lookup(candidates, sources, ["edge"])
         copies = copies.where(F.col("coordinate") > F.col("source.coordinate")).drop("edge")
         return materialize(
             _with_digests(copies, passages, window)
@@ -77,6 +79,7 @@ def cut_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Each word in one of the ``repeated_spans`` goes, with the white space after it; the rest of the text is left as it
     is. Spans are judged on the input, not on what is left. A text that is null or shorter than ``window`` words is
     never cut, and one of any length is searched whole. Repeated rows are one document, not copies of each other.
+    Other columns travel inside ``row``, and no documents give no rows.
     """
     cuts = (
         merge_spans(repeated_spans(docs, window), ["doc_key"])
@@ -180,11 +183,12 @@ def _occurrences(passages: DataFrame, window: int) -> DataFrame:
     """
     words, place = F.col("words"), F.col("place")
     coordinate = F.col("passage") * PASSAGE_STRIDE + place
+    own_words = F.slice(words, place + 1, window)
     return (
         passages.select("passage", F.transform(F.split("text", " "), lambda word: F.xxhash64(word)).alias("words"))
         .withColumn("place", F.explode(indices(F.size(words) - window + 1)))
         .select(
-            F.xxhash64(F.slice(words, place + 1, window)).alias("edge"),
+            F.struct(*[F.xxhash64(F.lit(half), own_words).alias(half) for half in ("high", "low")]).alias("edge"),
             coordinate.alias("coordinate"),
             F.coalesce(F.get(words, place - 1), coordinate).alias("before"),
         )

@@ -2,16 +2,18 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns that they were given, extra ones included, and each returns
-no rows for no rows.
+no rows for no rows. All work on whole texts, however long.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize, prompt_shuffle_cleanup
+from leadline.cluster import prompt_shuffle_cleanup, run_stages
 from leadline.llm import bpe
 from leadline.llm.decontamination import drop_contaminated
-from leadline.llm.quality_rules import drop_low_quality
+from leadline.llm.quality_rules import Policy, drop_low_quality
 from leadline.llm.queries import ENCODING_RANKS, read_corpus_table
 from leadline.llm.simhash import drop_near_duplicates
 from leadline.llm.substring_dedup import drop_repeats
@@ -19,30 +21,44 @@ from leadline.llm.vocabularies import vocabulary_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts. Repeated rows stay or go together."""
-    return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
+    """Drop what the quality rules reject, which includes null and empty texts. Repeated rows stay or go together.
+
+    Each ``lang`` gets its own cutoffs; without that column all documents share theirs. A long text is measured whole.
+    """
+    policy = Policy(strata=[name for name in docs.columns if name == "lang"])
+    return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"), policy)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near copies. Texts without words are one group."""
+    """Keep one row, with the smallest id, of each group of near copies, and so one of any repeated rows.
+
+    Null, empty and blank texts are one group. Every shingle of a long text counts.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each run of twenty words that came before, drop the texts that this empties, and recount ``n_chars``.
+    """Cut each run of twenty words that came before, drop the texts that this empties, and recount any ``n_chars``.
 
-    Null and empty texts pass, and repeated rows are cut alike.
+    Null and empty texts pass, a long text is searched whole, and repeated rows are cut alike.
     """
-    return drop_repeats(docs, window=20).withColumn("n_chars", F.length("text").cast("long"))
+    cut = drop_repeats(docs, window=20)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words, or a whole shorter item, with the benchmark. Null texts pass."""
+    """Drop the documents that share ten words, or a whole shorter item, with the benchmark.
+
+    Null and empty texts pass, a long text is searched whole, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, and the digest of what they decode to."""
+    """Each row's token ids and the digest of what they decode to.
+
+    Null and empty texts have none, a long text is encoded whole, and repeated rows each get their result.
+    """
     return bpe.encode(docs, vocabulary_path(ENCODING_RANKS), round_trip=True).select(
         "doc_id",
         "token_ids",
@@ -62,8 +78,6 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
     with prompt_shuffle_cleanup(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        return run_stages(read_corpus_table(spark, sf_dir, "documents"), stages)

@@ -1,8 +1,12 @@
 """The stages from raw documents to token ids. The junk text is corrupted on purpose for this test."""
 
+from pathlib import Path
+
+import pytest
+
 import corpus_pipeline
-from leadline.cluster import materialize
-from tests.helpers import frame, rows_of
+from leadline.cluster import materialize, shared_folder
+from tests.helpers import frame, in_order, rows_of
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -53,5 +57,21 @@ def test_each_stage_catches_its_own_cases_and_leaves_clean_documents_alone(spark
     }
 
 
-def test_empty_tables_pass_through_all_stages(spark, tmp_path):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_with_no_columns_but_id_and_text(spark, tmp_path, name, stage):
+    sound = [(10, prose(1, 20_000)), (11, prose(2, 60)), (None, prose(3, 60))]
+    rows = [*enumerate(ODD_TEXTS), *sound, sound[1]]
+    result = stage(spark, frame(spark, "doc_id long, text string", rows), write_tables(spark, tmp_path, [], [], []))
+    expected = {
+        "quality_rules": [*sound, sound[1]],
+        "simhash_near_dedup": [rows[0], *rows[3:-1]],
+        "byte_level_bpe": [(doc_id, plain.library_encoding().encode_ordinary(text or "")) for doc_id, text in rows],
+    }
+    assert rows_of(result.drop("n_tokens", "decoded_sha256")) == in_order(expected.get(name, rows))
+
+
+def test_empty_tables_pass_through_all_stages_and_only_the_last_result_stays_on_disk(spark, tmp_path):
+    before = set(Path(shared_folder(spark)).iterdir())
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])), "doc_id", "token_ids") == []
+    (left,) = set(Path(shared_folder(spark)).iterdir()) - before
+    assert len(list(left.rglob("_SUCCESS"))) == 1

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -76,12 +75,16 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly this table's columns and types."""
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        return rows.selectExpr(*self.casts())
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that the optimizer recognizes as empty."""
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return spark.range(0).select(*nulls).where(F.lit(False))
+        return spark.sql(f"SELECT {', '.join(self.casts('NULL'))} WHERE false")
+
+    def casts(self, value: str | None = None) -> list[str]:
+        """SQL that gives each column its type, or gives ``value`` that type and name."""
+        types = {f"`{field.name}`": field.dataType.simpleString() for field in self.schema}
+        return [f"CAST({value or name} AS {kind}) AS {name}" for name, kind in types.items()]
 
 
 MIRRORS = Table.declare("mirrors", key={"repo_name": TEXT}, required={"git_dir": TEXT})

@@ -92,8 +92,8 @@ def create_view(spark: SparkSession, schema: str, table: Table, folders: Folders
     """Give ``read_rows`` a name in the SQL catalog. Reading it takes no code from this package."""
 
     def stacked(paths: tuple[str, ...], *more: str) -> str:
-        columns = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
-        return " UNION ALL ".join(f"SELECT {', '.join([*columns, *more])} FROM parquet.{sql_name(p)}" for p in paths)
+        columns = ", ".join([*table.casts(), *more])
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{sql_name(path)}" for path in paths)
 
     query, columns, key = stacked(folders.base), ", ".join(table.columns), ", ".join(table.key)
     if folders.patches:

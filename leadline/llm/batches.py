@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +45,21 @@ def map_texts(rows: DataFrame, fields: str, prepare: Callable[[], ChunkFunction]
     return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(run, schema)
 
 
+def once_per_worker(spark: SparkSession, prepare: Callable[[], ChunkFunction]) -> Callable[[], ChunkFunction]:
+    """Let the tasks of one Python process share what ``prepare`` builds, such as its tables and its ``Memo``.
+
+    A process keeps the value of a broadcast from task to task, and drops it when it turns to other work.
+    """
+    shelf = spark.sparkContext.broadcast([])
+
+    def shared() -> ChunkFunction:
+        if not shelf.value:
+            shelf.value.append(prepare())
+        return shelf.value[0]
+
+    return shared
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices with about ``size`` bytes of ``text``. A longer text stays whole."""
     for batch in batches:
@@ -67,6 +82,23 @@ def lists_of(values: np.ndarray, sizes: Sequence[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), pa.array(values))
 
 
+class SingleMemo(dict):
+    """Like ``Memo``, for a ``compute`` that takes one string. A known string then costs a single look-up."""
+
+    def __init__(self, compute: Callable[[str], bytes], capacity: int = MEMO_BYTES):
+        self._compute = compute
+        self._capacity = capacity
+        self._size = 0
+
+    def __missing__(self, string: str) -> bytes:
+        if self._size > self._capacity:
+            self.clear()
+            self._size = 0
+        self[string] = value = self._compute(string)
+        self._size += MEMO_ENTRY_BYTES + len(string) + len(value)
+        return value
+
+
 class Memo:
     """What ``compute`` has said about the strings that a task has met, since most words come again and again.
 

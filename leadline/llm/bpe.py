@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.batches import Memo, lists_of, map_texts, offsets_of, spans_of_size
+from leadline.llm.batches import Memo, lists_of, map_texts, offsets_of, once_per_worker, spans_of_size
 from leadline.llm.documents import keyed_texts
 from leadline.llm.pre_tokens import splitter
 from leadline.llm.rank_queue import RankQueue
@@ -45,7 +45,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, round
         return run
 
     fields = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
-    return map_texts(keyed_texts(docs), fields, prepare).select("doc_key.doc_id", "*")
+    found = map_texts(keyed_texts(docs), fields, once_per_worker(docs.sparkSession, prepare))
+    return found.select("doc_key.doc_id", "*")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

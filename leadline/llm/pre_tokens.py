@@ -22,6 +22,10 @@ LATER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
 # A code point that Unicode will never assign.
 NONCHARACTER = "\uffff"
 
+# The classes that can be spelled out for Python's own, faster, matcher, and the syntax that it reads in the same way.
+_CLASS = r"\\p\{[LN]\}|\\[sS]"
+_PLAIN_SYNTAX = rf"(?:{_CLASS}|\(\?[:=!]|\[\^?(?:{_CLASS})+\]|[a-z' |?+)])*"
+
 
 def splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function that gives the matches of ``pattern``, which has no capturing group, as Unicode 16.0 has them."""
@@ -30,9 +34,26 @@ def splitter(pattern: str) -> Callable[[str], list[str]]:
     # The first class passes over most characters without a look at the long one.
     later = re.compile(rf"[^\x00-\xff](?<=[{ranges}])")
 
+    basic = _for_basic_plane(pattern, later)
+
     def split(text: str) -> list[str]:
+        if basic and len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text):
+            return basic.findall(text)
         if text.isascii() or not later.search(text):
             return compiled.findall(text)
         return [text[match.start() : match.end()] for match in compiled.finditer(later.sub(NONCHARACTER, text))]
 
     return split
+
+
+def _for_basic_plane(pattern: str, later: re.Pattern) -> re.Pattern | None:
+    """The same pattern for texts within the first 65,536 code points, where a class is one look into a bitmap."""
+    if not re.fullmatch(_PLAIN_SYNTAX, pattern):
+        return None
+    plane = later.sub(NONCHARACTER, "".join(map(chr, range(1 << 16))))
+
+    def spelled_out(named: re.Match) -> str:
+        runs = regex.finditer(f"{named[0]}+", plane)
+        return "[" + "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in runs) + "]"
+
+    return re.compile(re.sub(rf"\[[^\]]+\]|{_CLASS}", spelled_out, pattern))

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.llm.batches import Memo, lists_of, map_texts
+from leadline.llm.batches import SingleMemo, lists_of, map_texts, once_per_worker
 from leadline.llm.documents import keyed_texts
 from leadline.llm.pre_tokens import splitter
 from leadline.llm.vocabularies import SPLIT_PATTERN, MergeList, read_merge_list
@@ -64,7 +64,8 @@ def count_tokens(
         return run
 
     fields = "n_bytes long, n_tokens long, fitting_chars array<int>" + ", prefix_tokens array<int>" * keep_table
-    return map_texts(keyed_texts(docs), fields, prepare).select("doc_key.doc_id", "*")
+    found = map_texts(keyed_texts(docs), fields, once_per_worker(docs.sparkSession, prepare))
+    return found.select("doc_key.doc_id", "*")
 
 
 def tokens_in_prefix(prefix_tokens: Column, chars: Column | int) -> Column:
@@ -99,7 +100,7 @@ class PrefixCounter:
         self._pre_tokens = splitter(SPLIT_PATTERN)
         self._indent = regex.compile(r"\s\s+").match
         self._special = regex.compile(r"(\L<any>)", any=model.special_strings) if model.special_strings else None
-        self._memo = Memo(lambda units: [self._steps(unit) for unit in units])
+        self._memo = SingleMemo(self._steps)
 
     def table(self, text: str) -> np.ndarray:
         """The token count of ``text[:n]`` for every ``n`` from 0 to its length."""
@@ -112,7 +113,7 @@ class PrefixCounter:
         return np.concatenate([*parts, total + self._ordinary_table(last)])
 
     def _ordinary_table(self, text: str) -> np.ndarray:
-        (steps,) = self._memo.joined([self._units(text)])
+        steps = b"".join(map(self._memo.__getitem__, self._units(text)))
         return np.cumsum(np.frombuffer(bytes(4) + steps, np.int32), dtype=np.int32)
 
     def _steps(self, unit: str) -> bytes:

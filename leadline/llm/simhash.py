@@ -54,8 +54,10 @@ def near_duplicate_groups(
     components = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance, bucket_rows))
     grouped = distinct.join(components.withColumnRenamed("member", "fingerprint"), "fingerprint", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = grouped.groupBy("component").agg(F.min("first")["doc_key"].alias("first"))
-    by_fingerprint = materialize(join_lookup(grouped.drop("first"), firsts, ["component"]).drop("component"))
+    sizes = grouped.groupBy("component").agg(F.min("first").alias("earliest"), F.count("*").alias("size"))
+    linked = materialize(sizes.where(F.col("size") > 1).drop("size"))
+    first = F.coalesce("earliest", "first")["doc_key"].alias("first")
+    by_fingerprint = materialize(join_lookup(grouped, linked, ["component"], "left").select("fingerprint", first))
     return join_lookup(prints, by_fingerprint, ["fingerprint"]).select(
         "doc_key.doc_id",
         "doc_key",

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states what the corpus queries return, by comparing all windows and with no fingerprints."""
+"""DuckDB SQL that states what the corpus queries return, by trying every window and every order of filters."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (

@@ -71,7 +71,7 @@ def test_each_stage_takes_odd_rows_with_no_columns_but_id_and_text(spark, tmp_pa
 
 
 def test_empty_tables_pass_through_all_stages_and_only_the_last_result_stays_on_disk(spark, tmp_path):
-    before = set(Path(shared_folder(spark)).iterdir())
+    before = set(Path(shared_folder(spark)).glob("*"))
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])), "doc_id", "token_ids") == []
-    (left,) = set(Path(shared_folder(spark)).iterdir()) - before
+    (left,) = set(Path(shared_folder(spark)).glob("*")) - before
     assert len(list(left.rglob("_SUCCESS"))) == 1

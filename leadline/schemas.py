@@ -79,7 +79,10 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that the optimizer recognizes as empty."""
-        return spark.sql(f"SELECT {', '.join(self.casts('NULL'))} WHERE false")
+        return spark.sql(self.no_rows())
+
+    def no_rows(self) -> str:
+        return f"SELECT {', '.join(self.casts('NULL'))} WHERE false"
 
     def casts(self, value: str | None = None) -> list[str]:
         """SQL that gives each column its type, or gives ``value`` that type and name."""

@@ -60,7 +60,7 @@ def list_pieces(mirrors: Batches) -> Batches:
     def pieces(git_dir: str) -> Iterator[list]:
         found = []
         for folder in _object_folders(Path(git_dir, "objects"), set()):
-            indexes = sorted(folder.glob("pack/*.idx"))
+            indexes = _pack_indexes(folder)
             found.append((str(folder), " ".join(index.name for index in indexes)))
             for index in indexes:
                 parts = 1 + index.stat().st_size // INDEX_BYTES_PER_PIECE
@@ -152,6 +152,11 @@ def _object_folders(folder: Path, seen: set[Path]) -> Iterator[Path]:
             yield from _object_folders(folder / line, seen)
 
 
+def _pack_indexes(folder: Path) -> list[Path]:
+    """Git ignores an index whose pack is gone."""
+    return sorted(index for index in folder.glob("pack/*.idx") if index.with_suffix(".pack").exists())
+
+
 def _object_ids(git_dir: str, piece: Path, share: str) -> Iterator[str]:
     """Loose objects may have been packed since the pieces were made, so their piece also covers any new pack."""
     if piece.suffix == ".idx":
@@ -163,7 +168,7 @@ def _object_ids(git_dir: str, piece: Path, share: str) -> Iterator[str]:
         return
     names = (path.parent.name + path.name for path in piece.glob("??/*"))
     yield from (name for name in names if re.fullmatch("[0-9a-f]+", name))
-    for index in piece.glob("pack/*.idx"):
+    for index in _pack_indexes(piece):
         if index.name not in share.split():
             yield from _object_ids(git_dir, index, "0/1")
 

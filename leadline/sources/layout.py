@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadline.schemas import COMMIT_KEY, Table
+from leadline.sources.files import SharedPath
 from leadline.sources.scope import MAX_BUCKET_BITS, REPO_BUCKET, Scope, repo_bucket
 
 BUCKET_BYTES_SETTING = "spark.leadline.bucketBytes"
@@ -92,8 +93,9 @@ def create_view(spark: SparkSession, schema: str, table: Table, folders: Folders
     """Give ``read_rows`` a name in the SQL catalog. Reading it takes no code from this package."""
 
     def stacked(paths: tuple[str, ...], *more: str) -> str:
-        columns = ", ".join([*table.casts(), *more])
-        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{sql_name(path)}" for path in paths)
+        """An empty folder with buckets or partitions has no file that SQL could learn its columns from."""
+        columns, filled = ", ".join([*table.casts(), *more]), [path for path in paths if SharedPath(spark, path).size()]
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{sql_name(p)}" for p in filled) or table.no_rows()
 
     query, columns, key = stacked(folders.base), ", ".join(table.columns), ", ".join(table.key)
     if folders.patches:

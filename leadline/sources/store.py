@@ -199,8 +199,7 @@ class Store:
         def rewrite(table: Table) -> Folders:
             current, rows, buckets = self.folders(table), self.read(table), join_buckets[table]
             if not buckets:
-                bits = bucket_bits(self.spark, self._size(current.base + current.patches))
-                rows = in_order(rows, table, 0 if bits and rows.isEmpty() else bits)
+                rows = in_order(rows, table, bucket_bits(self.spark, self._size(current.base + current.patches)))
             path = str(self._save_as_given(table, rows.distinct(), buckets).path)
             return Folders((path,), (), current.last_serial, buckets, is_compact=True)
 

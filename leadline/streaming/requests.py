@@ -1,10 +1,12 @@
 """Carry requests to delete and rename repositories into the tables of a stream, and so into all that it remembers."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.cluster import materialize
-from leadline.schemas import COMMIT_LOG, NUMBER, TEXT, Table
+from leadline.schemas import COMMIT_LOG, NUMBER, REJECTS, TEXT, Table
 from leadline.sources.scope import Scope
 from leadline.sources.store import Change, Store
 from leadline.warehouse import maintenance
@@ -19,7 +21,7 @@ def apply_requests(
     """Carry out the deletes, and then the renames, that this store has not handled yet.
 
     A deleted repository is taken in afresh when it is delivered again, and a renamed one is known under its new name.
-    Only a repository with rows in ``table`` is renamed, and not to a name that has any or is among the ``reserved``;
+    Only a repository with rows in ``table`` is renamed, and not to a name that is in use or ``reserved``;
     refused requests go to the rejects table. A request is committed as handled together with its effect, so a job
     may be given the same ever-growing list at every start.
     """
@@ -29,9 +31,10 @@ def apply_requests(
         store.commit([*maintenance.plan_deletes(store, deletes), Change("append", HANDLED_REQUESTS, deletes)])
     if not renames.isEmpty():
         named = renames.select(F.explode(F.array("repo_name", "new_name")).alias("repo_name"))
-        held = materialize(store.within(Scope(named)).read(table).select("repo_name").distinct())
-        taken = held if reserved is None else held.union(reserved.select("repo_name"))
-        judged = maintenance.judge_renames(renames, held, taken)
+        view = store.within(Scope(named))
+        holders = [view.read(other) for other in [table, *maintenance.tables_by_repo(store)] if other is not REJECTS]
+        names = [rows.select("repo_name") for rows in [*holders, reserved] if rows is not None]
+        judged = maintenance.judge_renames(renames, names[0].distinct(), reduce(DataFrame.union, names))
         former = judged.accepted.select("new_name", "repo_name").toDF(*FORMER_NAMES.columns)
         changes = maintenance.plan_renames(store, judged, {FORMER_NAMES: former})
         store.commit([*changes, Change("append", HANDLED_REQUESTS, renames)])

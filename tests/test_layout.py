@@ -9,6 +9,7 @@ from leadline.schemas import BRANCHES, COMMITS, NUMBER, SNAPSHOTS, TEXT, Table
 from leadline.sources.layout import BUCKET_BYTES_SETTING
 from leadline.sources.scope import Scope, covering_ranges
 from leadline.sources.store import Change, Store
+from leadline.warehouse.catalog import open_to_sql
 from leadline.warehouse.maintenance import compact
 from tests.helpers import at, frame, rows_of, rows_read
 
@@ -85,3 +86,13 @@ def test_bucketed_branches_and_commits_join_without_a_shuffle_also_after_further
     assert rows_of(tips) == rows_of(delivery.branch_tip_status(*plain.read_all(BRANCHES, COMMITS))) != []
     counts = [delivery.active_branch_count(*one.read_all(SNAPSHOTS, BRANCHES, COMMITS)) for one in (reopened, plain)]
     assert rows_of(counts[0]) == rows_of(counts[1]) and spark.catalog.listTables(pattern="leadline*") == []
+
+
+def test_sql_views_read_partitioned_and_bucketed_folders_even_when_they_are_empty(spark, store, data_root, configure):
+    configure(BUCKET_BYTES_SETTING, 1000)
+    store.adopt(Store(spark, str(data_root / "sf0.001")), SNAPSHOTS, BRANCHES, COMMITS)
+    compact(store, join_buckets=2)
+    open_to_sql(store, "laid_out")
+    store.commit([Change("replace", COMMITS, COMMITS.empty(spark))])
+    for table in (SNAPSHOTS, BRANCHES, COMMITS):
+        assert rows_of(spark.table(f"laid_out.{table.name}")) == rows_of(store.read(table))

@@ -73,20 +73,22 @@ def test_retention_survives_a_stop_and_archived_commits_return_with_their_branch
     assert opened().read(COMMITS).count() == 10
 
 
-def test_a_repository_with_an_unknown_tip_loses_snapshots_but_no_commits(spark, opened):
+def test_a_repository_with_an_unknown_tip_loses_snapshots_but_no_commits(spark, opened, capsys):
     old = at("2020-01-01")
     rows = {
+        REPOS: [("demo",)],
         SNAPSHOTS: [("demo", 1, old), ("demo", 2, old), ("demo", 3, old)],
         BRANCHES: [("demo", 1, "refs/heads/gone", "A"), ("demo", 2, "refs/heads/main", "unloaded")],
         COMMITS: [("demo", "A", old, None)],
     }
     opened().commit(Change("append", table, frame(spark, table, found)) for table, found in rows.items())
-    spared, left_over = retention.archive_old_rows(opened(), opened("archive"))
-    assert rows_of(spared) == [("demo",)] and len(left_over) == 2 and min(left_over.values()) > 0
+    main(["archive", f"--warehouse={opened().location}", f"--output={opened('archive').location}"])
+    shown = capsys.readouterr().out
+    assert "demo keeps all its commits" in shown and shown.count(" bytes)") == 2
     assert rows_of(opened().read(SNAPSHOTS), "snapshot_id") == [(2,), (3,)] and opened().read(COMMITS).count() == 1
 
 
-def test_a_stopped_run_stays_in_the_log_as_unfinished(spark, opened, monkeypatch):
+def test_a_stopped_run_stays_in_the_log_as_unfinished(spark, opened, monkeypatch, capsys):
     def failing(store, releases):
         return [Change("append", COMMITS, store.read(REPOS).select(F.raise_error("lost")).collect())]
 
@@ -102,6 +104,7 @@ def test_a_stopped_run_stays_in_the_log_as_unfinished(spark, opened, monkeypatch
     steps = rows_of(opened().read(run_log.EXPORT_STEPS))
     assert {step[0] for step in steps} == {2} and 0 < sum(step[-1] for step in steps) <= finished[3]
     assert rows_of(opened().read(run_log.EXPORT_SNAPSHOTS)) == [("demo", 2, 1)]
+    assert main(["log", f"--warehouse={opened().location}"]) == 0 and "|false" in capsys.readouterr().out
 
 
 def test_the_logged_counts_match_their_sql(spark, odd_folder):

@@ -180,8 +180,10 @@ def test_a_reset_gives_the_same_tables_whatever_was_there(spark, warehouse, tmp_
     # This table is damaged on purpose.
     (tmp_path / "commits.parquet").write_text("not Parquet")
     fresh, damaged = Store(spark, str(tmp_path / "fresh")), Store(spark, str(tmp_path))
-    for store in (warehouse, fresh, damaged):
+    for store in (warehouse, fresh):
         setup.reset_warehouse(store, "first")
+    with pytest.warns(maintenance.LeftoverWarning, match="commits.parquet"):
+        setup.reset_warehouse(damaged, "first")
     expected = {table.name: [] for table in WAREHOUSE_TABLES} | {"repos": [("first",)]}
     assert contents(warehouse) == contents(fresh) == contents(damaged) == expected
 

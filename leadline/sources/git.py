@@ -54,11 +54,11 @@ class MirrorScan:
         root = os.path.abspath(root)
         checked = self._spread(MIRRORS.conform(manifest)).mapInArrow(
             lambda batches: git_cli.check_folders(batches, root),
-            "repo_name string, git_dir string, problem string, boundary string",
+            "repo_name string, git_dir string, problem string, boundary string, ref_shares long",
         )
         self._folders = materialize(checked)
         self._opened = self._folders.where(F.col("problem").isNull()).drop("problem")
-        self._refs = self._list(self._spread(self._opened), git_cli.list_refs, "commit_hash", "ref_name", "object_id")
+        self._refs = self._list_refs()
         steps = [self._refs]
         if commits == "all":
             steps += self._list_commits(handled)
@@ -76,7 +76,7 @@ class MirrorScan:
     def missing(self) -> DataFrame:
         """The absent, unreadable and damaged mirrors, as rows for the rejects table."""
         damaged = self._damaged.withColumn("problem", F.lit("damaged"))
-        problems = self._folders.where(F.col("problem").isNotNull()).drop("boundary").union(damaged)
+        problems = self._folders.where(F.col("problem").isNotNull()).select(*damaged.columns).union(damaged)
         return problems.select(
             "repo_name",
             F.lit("mirror").alias("item_kind"),
@@ -104,6 +104,12 @@ class MirrorScan:
     def _tips(self) -> DataFrame:
         return join_lookup(self._refs.select(*COMMIT_KEY).dropna().distinct(), self._opened, ["repo_name"])
 
+    def _list_refs(self) -> DataFrame:
+        """One task streams a mirror's ref names. Many open the objects behind them, which is most of the work."""
+        listed = self._spread(self._opened).mapInArrow(git_cli.list_refs, _schema(*git_cli.LISTED_COLUMNS))
+        shares = self._spread(listed, "share").sortWithinPartitions("git_dir")
+        return self._list(shares, git_cli.peel_refs, *git_cli.PEELED_COLUMNS)
+
     def _list_commits(self, handled: DataFrame | None) -> list[DataFrame]:
         """The pieces of the mirrors that are new, and then the ids of all commits to be read.
 
@@ -131,8 +137,7 @@ class MirrorScan:
         return mirrors.repartition(self._tasks, "repo_name", *keys)
 
     def _list(self, mirrors: DataFrame, task: Callable, *columns: str) -> DataFrame:
-        schema = ", ".join([ORIGIN, *[f"{column} string" for column in columns]])
-        return materialize(mirrors.mapInArrow(task, schema))
+        return materialize(mirrors.mapInArrow(task, _schema(*columns)))
 
     def _read(self, ids: DataFrame) -> DataFrame:
         """The ``ids`` must be materialized: listed again after a lost task, they could fall into other shards."""
@@ -140,3 +145,7 @@ class MirrorScan:
         wanted = shards.sortWithinPartitions("git_dir", "shard").select(*MIRRORS.columns, "commit_hash")
         objects = wanted.mapInArrow(git_cli.read_headers, f"{ORIGIN}, object_id string, body string")
         return materialize(parse_commits(objects, "git_dir", "is_damaged"))
+
+
+def _schema(*columns: str) -> str:
+    return ", ".join([ORIGIN, *[f"{column} string" for column in columns]])

@@ -23,7 +23,12 @@ IDS_PER_SHARD = 10_000
 # A task looks through this many bytes of a pack's index, which is about two million objects.
 INDEX_BYTES_PER_PIECE = 64 << 20
 
+# About what one ref takes in a packed-refs file.
+PACKED_REF_BYTES = 64
+
 PIECE_COLUMNS = ["piece", "share"]
+LISTED_COLUMNS = ["ref_name", "object_id", "share"]
+PEELED_COLUMNS = ["commit_hash", "ref_name", "object_id"]
 
 _ID_AND_TYPE = "--batch-check=%(objectname) %(objecttype)"
 
@@ -31,23 +36,42 @@ _ID_AND_TYPE = "--batch-check=%(objectname) %(objecttype)"
 def check_folders(manifest: Batches, root: str) -> Batches:
     """Resolve each ``git_dir`` against ``root`` and name its problem, if it has one.
 
-    ``boundary`` is a digest of where a shallow mirror's history is cut off, and empty for a whole one.
+    ``boundary`` is a digest of where a shallow mirror's history is cut off, and empty for a whole one. ``ref_shares``
+    says among how many tasks its refs should be divided.
     """
     for batch in manifest:
         folders = [os.path.join(root, git_dir) for git_dir in batch["git_dir"].to_pylist()]
         found = {"git_dir": folders, "problem": map(_problem, folders), "boundary": map(_boundary, folders)}
-        yield pa.record_batch({"repo_name": batch["repo_name"]} | {name: _text(found[name]) for name in found})
+        texts = {"repo_name": batch["repo_name"]} | {name: _text(found[name]) for name in found}
+        yield pa.record_batch(texts | {"ref_shares": pa.array(map(_ref_shares, folders), pa.int64())})
 
 
 def list_refs(mirrors: Batches) -> Batches:
-    """Each ref with the id that it points at, and the commit behind any tags."""
+    """Each ref with the id that it points at, which opens no object.
+
+    Its ``share`` follows from its name alone, so a task that is tried again sends each ref where it went before.
+    """
 
-    def shards(git_dir: str) -> Iterator[list]:
+    def shards(git_dir: str, shares: int) -> Iterator[list]:
         for lines in _shards(_lines(git_dir, "for-each-ref", "--format=%(objectname) %(refname)")):
             object_ids, names = zip(*(line.split(" ", 1) for line in lines))
-            yield [_commit_ids(git_dir, [f"{object_id}^{{}}" for object_id in object_ids]), names, object_ids]
+            yield [names, object_ids, [str(zlib.crc32(name.encode()) % shares) for name in names]]
+
+    return _per_mirror(_each(mirrors, "ref_shares"), shards, LISTED_COLUMNS)
+
 
-    return _per_mirror(_each(mirrors), shards, ["commit_hash", "ref_name", "object_id"])
+def peel_refs(refs: Batches) -> Batches:
+    """The listed refs with the commit behind any tags. A listing that broke off stays damaged."""
+
+    def peeled(git_dir: str, names: list[str | None], object_ids: list[str]) -> Iterator[list]:
+        if None in names:
+            raise subprocess.SubprocessError(git_dir)
+        yield [_commit_ids(git_dir, [f"{object_id}^{{}}" for object_id in object_ids]), names, object_ids]
+
+    for batch in refs:
+        by_mirror = pa.table(batch).group_by(["repo_name", "git_dir"], use_threads=False)
+        mirrors = by_mirror.aggregate([("ref_name", "list"), ("object_id", "list")])
+        yield from _per_mirror(zip(*mirrors.to_pydict().values()), peeled, PEELED_COLUMNS)
 
 
 def list_pieces(mirrors: Batches) -> Batches:
@@ -140,6 +164,13 @@ def _boundary(git_dir: str) -> str:
     return hashlib.sha256(Path(cut).read_bytes()).hexdigest() if os.path.isfile(cut) else ""
 
 
+def _ref_shares(git_dir: str) -> int:
+    packed = os.path.join(git_dir, "packed-refs")
+    count = os.path.getsize(packed) // PACKED_REF_BYTES if os.path.isfile(packed) else 0
+    count += sum(len(loose) for _, _, loose in os.walk(os.path.join(git_dir, "refs")))
+    return 1 + count // IDS_PER_SHARD
+
+
 def _object_folders(folder: Path, seen: set[Path]) -> Iterator[Path]:
     """A folder of objects, and those that it names as alternates."""
     if (folder := folder.resolve()) in seen:

@@ -111,6 +111,33 @@ def test_many_tasks_list_one_pack_and_only_commit_ids_and_headers_leave_them(mir
     assert len(read) == len(mirror.ids) and all(body.endswith(" +0000\n\n") for body in read["body"].to_pylist())
 
 
+def test_many_tasks_share_the_refs_of_one_mirror(spark, tmp_path, mirror, monkeypatch):
+    monkeypatch.setattr(git_cli, "IDS_PER_SHARD", 20)
+    targets = list(mirror.refs.values())
+    added = {f"refs/tags/build-{number}": targets[number % len(targets)] for number in range(600)}
+    mirror.git("update-ref", "--stdin", text="".join(f"create {name} {ids[0]}\n" for name, ids in added.items()))
+    refs = MirrorScan(frame(spark, MIRRORS, MANIFEST), str(tmp_path), "none").refs()
+    assert rows_of(refs) == in_order(("demo", name, *ids) for name, ids in (mirror.refs | added).items())
+    assert max(count for _, count in refs.groupBy(F.input_file_name()).count().collect()) < len(added) / 2
+
+
+def test_a_ref_keeps_its_share_when_others_come_and_a_broken_listing_stays_damaged(mirror):
+    def listed() -> list[pa.RecordBatch]:
+        opened = {"repo_name": ["demo"], "git_dir": [str(mirror.git_dir)], "ref_shares": [4]}
+        return list(git_cli.list_refs([pa.record_batch(opened)]))
+
+    def shares() -> set[tuple]:
+        return {(row["ref_name"], row["share"]) for batch in listed() for row in batch.to_pylist()}
+
+    before = shares()
+    mirror.git("update-ref", "refs/heads/a-first-name", mirror.ids["A"])
+    assert before < shares()
+    # The list of refs is spoilt on purpose.
+    (mirror.git_dir / "packed-refs").write_text("no ref")
+    (peeled,) = git_cli.peel_refs(listed())
+    assert peeled["is_damaged"].to_pylist() == [True]
+
+
 def test_a_further_export_reads_only_new_commits_whatever_has_become_of_the_handled_tips(spark, tmp_path, mirror):
     def export(name: str) -> Store:
         export_mirrors(Store(spark, str(tmp_path / name)), manifest, str(tmp_path), at("2024-06-01"))

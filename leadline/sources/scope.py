@@ -3,8 +3,12 @@
 The wanted rows are summed up in two forms of bounded size. The buckets of their repositories let Spark prune the
 partitions of large folders, and a few ranges of keys let it skip pages within the sorted files. Both widen
 gradually as more is wanted, so there is no size at which pruning stops.
+
+Hashes are spread evenly, so those wanted from many repositories soon cover every page. That costs little in a small
+repository and much in a large one. The largest therefore get ranges of their own, which only their own rows widen.
 """
 
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from os.path import commonprefix
 
@@ -20,6 +24,10 @@ MAX_BUCKET_BITS = 16
 
 RANGES_PER_COLUMN = 32
 
+# So many repositories count as large, and those of them that are wanted divide so many further ranges among them.
+LARGE_REPOS = 8
+RANGES_FOR_LARGE_REPOS = 64
+
 # The values of a second column are gathered in this many cells, of which only the lowest and highest are fetched.
 VALUE_CELLS = 4096
 
@@ -40,12 +48,14 @@ def repo_bucket(bits: int) -> Column:
 class Scope:
     """The repositories of ``rows``, which are looked at when a scan first asks.
 
-    A further ``column`` of theirs narrows the tables in whose key it follows the repository.
+    A further ``column`` of theirs narrows the tables in whose key it follows the repository. That is done separately
+    for the ``largest_repos``, if ``large_repos`` gives them; they affect only how much is read.
     """
 
-    def __init__(self, rows: DataFrame, column: str | None = None):
+    def __init__(self, rows: DataFrame, column: str | None = None, large_repos: Callable[[], Sequence[str]] = tuple):
         self._rows = rows
         self._column = column
+        self._large_repos = large_repos
 
     def partitions(self) -> Column:
         """The condition on the partition column of a folder that is divided into buckets."""
@@ -55,18 +65,35 @@ class Scope:
     def rows(self, table: Table) -> Column:
         """A condition on the key of ``table`` that holds at least for the wanted rows."""
         names = self._cells["repo_name"]
-        wanted = _among(_bucket_sql(MAX_BUCKET_BITS), {cell for cell, _, _ in names}) & _in_ranges("repo_name", names)
+        wanted = _among(_bucket_sql(MAX_BUCKET_BITS), {cell for cell, _, _ in names})
+        wanted &= F.expr(_ranges_sql("repo_name", names))
         for column in table.key[1:2]:
             if SAME_AS.get(column, column) == self._column:
-                wanted &= _in_ranges(column, self._cells[self._column])
+                wanted &= self._values(column)
         return wanted
 
+    def _values(self, column: str) -> Column:
+        owners, by_owner = [None, *self._large], {}
+        for cell in self._cells[self._column]:
+            by_owner.setdefault(owners[cell[0] // VALUE_CELLS], []).append(cell)
+        shared = _ranges_sql(column, by_owner.pop(None, []))
+        cases = [" AND ".join([*[f"repo_name != {_literal(name)}" for name in by_owner], shared])]
+        for name, cells in by_owner.items():
+            own = _ranges_sql(column, cells, RANGES_FOR_LARGE_REPOS // len(by_owner))
+            cases.append(f"repo_name = {_literal(name)} AND {own}")
+        return F.expr(" OR ".join(cases))
+
+    @cached_property
+    def _large(self) -> Sequence[str]:
+        return self._large_repos()
+
     @cached_property
     def _cells(self) -> dict[str, list[tuple]]:
-        """For each column, its occupied cells with their lowest and highest value."""
+        """For each column, its occupied cells with their lowest and highest value. A large repository has its own."""
         cells = {"repo_name": repo_bucket(MAX_BUCKET_BITS)}
         if self._column:
-            cells[self._column] = F.pmod(F.hash(self._column), F.lit(VALUE_CELLS))
+            owner = F.array_position(F.lit(list(self._large)).cast("array<string>"), F.col("repo_name"))
+            cells[self._column] = F.pmod(F.hash(self._column), F.lit(VALUE_CELLS)) + VALUE_CELLS * owner
         placed = self._rows.select(*cells).dropna().select("*", F.posexplode(F.array(*cells.values())))
         extents = placed.groupBy("pos", "col").agg(*[F.struct(F.min(name), F.max(name)) for name in cells]).collect()
         return {
@@ -75,6 +102,12 @@ class Scope:
         }
 
 
+def largest_repos(rows: DataFrame, size: Column | str) -> list[str]:
+    """The names of the ``LARGE_REPOS`` with the highest sums of ``size``."""
+    sizes = rows.groupBy("repo_name").agg(F.sum(size).alias("size"))
+    return [name for name, _ in sizes.orderBy(F.desc("size"), "repo_name").take(LARGE_REPOS)]
+
+
 def covering_ranges(ranges: list[Range], limit: int = RANGES_PER_COLUMN) -> list[Range]:
     """At most ``limit`` ranges that cover the given ones. The gaps between the most alike values are closed first."""
     apart = []
@@ -101,10 +134,10 @@ def _among(expression: str, numbers: set[int]) -> Column:
     return F.expr(f"{expression} IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
 
 
-def _in_ranges(column: str, cells: list[tuple]) -> Column:
-    ranges = covering_ranges([(low, high) for _, low, high in cells])
+def _ranges_sql(column: str, cells: list[tuple], limit: int = RANGES_PER_COLUMN) -> str:
+    ranges = covering_ranges([(low, high) for _, low, high in cells], limit)
     within = [f"{column} >= {_literal(low)} AND {column} <= {_literal(high)}" for low, high in ranges]
-    return F.expr(" OR ".join(within) or "false")
+    return f"({' OR '.join(within) or 'false'})"
 
 
 def _literal(value: str | int) -> str:

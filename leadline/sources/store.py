@@ -11,13 +11,13 @@ tables can be opened as a store.
 import copy
 import json
 import threading
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,7 @@ from leadline.sources.layout import (
     read_rows,
     write_sorted,
 )
-from leadline.sources.scope import REPO_BUCKET, Scope
+from leadline.sources.scope import REPO_BUCKET, Scope, largest_repos
 
 # An upsert writes only the rows that it changes, as a patch. This many patches are folded into one.
 MAX_PATCHES = 16
@@ -85,6 +85,7 @@ class Store:
         self._scanned_serials: dict[Folders, int] = {}
         self.location = str(self._root)
         self.scope: Scope | None = None
+        self._large_repos: Callable[[], Sequence[str]] = tuple
         numbers = [int(name.removesuffix(".json")) for name in self._log.names() if name.endswith(".json")]
         self._open(max(numbers, default=0))
 
@@ -136,9 +137,16 @@ class Store:
         view.scope = scope
         return view
 
-    def around(self, commits: DataFrame) -> "Store":
-        """The view for some ``commits``, given by repository and hash."""
-        return self.within(Scope(commits, "commit_hash"))
+    def around(self, rows: DataFrame, column: str = "commit_hash") -> "Store":
+        """The view for some ``rows``, given by repository and that ``column``."""
+        return self.within(Scope(rows, column, self._large_repos))
+
+    def sized_by(self, table: Table, size: Column | str) -> "Store":
+        """A view in which ``around`` searches the largest repositories apart, going by ``size`` in ``table``."""
+        view = copy.copy(self)
+        if self.has(table):
+            view._large_repos = cache(lambda: largest_repos(self.read(table), size))
+        return view
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""

@@ -58,7 +58,7 @@ def ingest_commits(
     def plan(batch: DataFrame, view: Store) -> list[Change]:
         dated, undated = screen(batch, "commit", F.col("commit_hash"), {"undated": F.isnull("author_ts")})
         arrived = dated.groupBy(*COMMIT_KEY).agg(F.min(F.struct(*table.values)).alias("row"))
-        held = narrowed(store.around(dated).read(table), dated, COMMIT_KEY)
+        held = narrowed(view.sized_by(WEEKLY_ACTIVITY, "commit_count").around(dated).read(table), dated, COMMIT_KEY)
         new = materialize(arrived.join(held, COMMIT_KEY, "left_anti").select(*COMMIT_KEY, "row.*"))
         added = new.groupBy("repo_name", F.trunc(day_of("author_ts"), "week").alias("week_start")).agg(
             F.count("*").alias("commits"),

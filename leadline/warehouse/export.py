@@ -22,7 +22,7 @@ from leadline.sources.git import HANDLED_TIPS, MirrorScan
 from leadline.sources.manifest import unread_rows
 from leadline.sources.store import Change, Store
 from leadline.warehouse import loading
-from leadline.warehouse.incremental import REPO_LOADS, plan_commit_load
+from leadline.warehouse.incremental import REPO_LOADS, plan_commit_load, with_sizes
 from leadline.warehouse.known_history import tagged_times
 from leadline.warehouse.run_log import RunLog, Step
 from leadline.warehouse.screening import Screened, screen_releases, screen_repos, too_long
@@ -66,7 +66,8 @@ class Export:
     def releases(self) -> Screened:
         """Every sighting of a release tag."""
         pattern = self.options.release_pattern
-        times = tagged_times(self.store, self.listed_refs.where(is_release(pattern=pattern)), self.commit_log)
+        tags = self.listed_refs.where(is_release(pattern=pattern))
+        times = tagged_times(with_sizes(self.store), tags, self.commit_log)
         return screen_releases(self.listed_refs, times, pattern, self.options.zone)
 
     def repo_step(self) -> Step:

@@ -72,6 +72,7 @@ def plan_commit_load(
     store: Store, refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN, zone: str = "UTC"
 ) -> CommitLoad:
     """Any other set of refs counts as a change, and so do another pattern or zone. Repeated rows do not."""
+    store = with_sizes(store)
     new_commits = unknown_commits(store, commit_log)
     changed = _changed_repos(store, refs, new_commits, f"{zone} {release_pattern}")
     if store.has(KNOWN_COMMITS):
@@ -84,6 +85,11 @@ def plan_commit_load(
     return CommitLoad(changed.select("repo_name"), loads, [*stored, *remembered, Change("upsert", REPO_LOADS, loads)])
 
 
+def with_sizes(store: Store) -> Store:
+    """A view in which the news of other repositories does not widen the search in the largest."""
+    return store.sized_by(REPO_LOADS, "reached_commits")
+
+
 def reopen_unreleased(store: Store, repos: DataFrame) -> list[Change]:
     """Have the next load walk the unreleased commits of some repositories, as some of those are no longer stored."""
     loads = in_repos(store.read(REPO_LOADS), repos).withColumn("redo_from", F.lit(ON_BRANCH))

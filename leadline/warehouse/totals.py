@@ -16,6 +16,7 @@ from leadline.schemas import BRANCHES, COMMIT_KEY, COMMITS, DATE, EARLIEST_TIME,
 from leadline.sources.layout import Folders, read_rows
 from leadline.sources.scope import Scope
 from leadline.sources.store import Change, Store
+from leadline.warehouse.incremental import with_sizes
 
 # Commits by month of release. The unreleased ones of a repository share one row, whose month means nothing.
 MONTHLY_TOTALS = Table.declare(
@@ -46,7 +47,7 @@ def updated_totals(warehouse: Store, totals: Store) -> dict[Table, DataFrame]:
     if not all(warehouse.manages(table) and _has_grown_from(then[table], now[table]) for table in _SOURCES):
         totals.commit([Change("replace", table, rows) for table, rows in fresh_totals(warehouse).items()], progress)
     elif any(now[table][:2] != then[table][:2] for table in _SOURCES):
-        differences = _differences(warehouse, then)
+        differences = _differences(with_sizes(warehouse), then)
         totals.commit(run_together(totals.spark, lambda item: _adding(totals, *item), differences.items()), progress)
     return {table: totals.read(table) for table in (MONTHLY_TOTALS, TIP_TOTALS)}
 
@@ -70,7 +71,7 @@ def _signed_rows(warehouse: Store, table: Table, then: Folders) -> DataFrame:
     spark, now = warehouse.spark, warehouse.folders(table)
     added = Folders(now.base[len(then.base) :] + now.patches[len(then.patches) :])
     keys = read_rows(spark, table, added).select(*table.key)
-    scope = Scope(keys, table.key[1])
+    scope = warehouse.around(keys, table.key[1]).scope
     before, after = (
         read_rows(spark, table, folders, scope).join(keys, table.key, "left_semi").withColumn("sign", F.lit(sign))
         for folders, sign in [(then, -1), (now, 1)]

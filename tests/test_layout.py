@@ -40,6 +40,21 @@ def test_the_rows_read_grow_with_the_repositories_asked_for_without_a_jump(spark
     assert all(5 * count <= rows <= 5 * count + 1000 for count, rows in read.items())
 
 
+def test_the_commits_wanted_from_other_repositories_do_not_widen_the_search_in_the_largest(spark, store, tmp_path):
+    sizes = Table.declare("sizes", key={"repo_name": TEXT}, required={"count": NUMBER})
+    hashes = Table.declare("hashes", key={"repo_name": TEXT, "commit_hash": TEXT})
+    name = "CASE WHEN id < 3000 THEN concat('small-', id % 300) WHEN id % 2 = 0 THEN 'large' ELSE \"it's vast\" END"
+    rows = spark.range(203_000, numPartitions=1).selectExpr(f"{name} AS repo_name", "sha(string(id)) commit_hash", "id")
+    store.commit([Change("append", hashes, rows), Change("append", sizes, rows.groupBy("repo_name").count())])
+    wanted = hashes.conform(rows.where("id < 1000 OR id IN (5000, 6000, 7001)"))
+    read = {}
+    for label, view in {"together": store, "apart": store.sized_by(sizes, "count")}.items():
+        found = view.around(wanted).read(hashes)
+        read[label] = rows_read(spark, found.count, tmp_path / label)
+        assert wanted.exceptAll(found).isEmpty()
+    assert read["together"] > 100_000 and read["apart"] < 12_000
+
+
 def test_large_folders_are_partitioned_and_scattered_repositories_open_only_their_buckets(
     spark, store, tmp_path, configure, capsys
 ):

@@ -38,7 +38,7 @@ from leadline.sources.layout import (
 )
 from leadline.sources.scope import REPO_BUCKET, Scope, largest_repos
 
-# An upsert writes only the rows that it changes, as a patch. This many patches are folded into one.
+# An upsert writes only the rows that it changes, as a patch. At this many, the newest are folded into the next.
 MAX_PATCHES = 16
 
 # Several patches that together exceed this share of their table are folded into it.
@@ -307,8 +307,9 @@ class Store:
         else:
             rows, earlier = _as_patch(rows, change), current.patches
             if len(earlier) >= MAX_PATCHES:
-                rows = rows.unionByName(read_patch(self.spark, table, current).join(rows, table.key, "left_anti"))
-                earlier = ()
+                kept = patches_to_keep([self._size((path,)) for path in earlier])
+                newest = read_patch(self.spark, table, current._replace(patches=earlier[kept:]))
+                rows, earlier = rows.unionByName(newest.join(rows, table.key, "left_anti")), earlier[:kept]
             path = self._save(table, rows.withColumn("_patch", F.lit(len(earlier))))
             written = blank._replace(base=current.base, patches=(*earlier, path))
         added = Folders((path,))
@@ -332,6 +333,14 @@ class Store:
         return sum(SharedPath(self.spark, path).size() for path in paths)
 
 
+def patches_to_keep(sizes: list[int]) -> int:
+    """How many of the oldest patches a fold leaves alone: those up to the last that is over twice all after it.
+
+    A large patch is thus written again only once about as much has followed, and not at every fold.
+    """
+    return max((kept for kept in range(1, len(sizes)) if sizes[kept - 1] > 2 * sum(sizes[kept:])), default=0)
+
+
 def _combined(changes: list[Change]) -> Change:
     if len(changes) == 1:
         return changes[0]

@@ -1,8 +1,9 @@
 """The two summaries that all published reports come from, kept current by differences.
 
-A store only adds folders to a table until it rewrites it. So the rows that have changed since the last publication are
-those with a key in the new folders. Each counts against the totals as it was and toward them as it is. That holds
-whoever made the change: a load, a stream, a delete or a rename. After a rewrite the totals are worked out afresh.
+Until it rewrites a table, a store only adds folders to it and folds patches together. So every row that has changed
+since the last publication has its key in a new folder. Each counts against the totals as it was and toward them as it
+is. That holds whoever made the change: a load, a stream, a delete or a rename. After a rewrite, or if the folders of
+the last publication have been expired, the totals are worked out afresh.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from leadline.functions.measures import is_released, lead_days
 from leadline.functions.times import month_of
 from leadline.operators.joins import join_lookup, narrowed
 from leadline.schemas import BRANCHES, COMMIT_KEY, COMMITS, DATE, EARLIEST_TIME, FLAG, NUMBER, TEXT, Table
+from leadline.sources.files import SharedPath
 from leadline.sources.layout import Folders, read_rows
 from leadline.sources.scope import Scope
 from leadline.sources.store import Change, Store
@@ -44,7 +46,7 @@ def updated_totals(warehouse: Store, totals: Store) -> dict[Table, DataFrame]:
     now = {table: warehouse.folders(table) for table in _SOURCES}
     then = {table: Folders(*map(tuple, totals.progress.get(table.name, ()))) for table in _SOURCES}
     progress = {table.name: folders[:2] for table, folders in now.items()}
-    if not all(warehouse.manages(table) and _has_grown_from(then[table], now[table]) for table in _SOURCES):
+    if not all(_has_grown_from(warehouse, table, then[table]) for table in _SOURCES):
         totals.commit([Change("replace", table, rows) for table, rows in fresh_totals(warehouse).items()], progress)
     elif any(now[table][:2] != then[table][:2] for table in _SOURCES):
         differences = _differences(with_sizes(warehouse), then)
@@ -52,8 +54,11 @@ def updated_totals(warehouse: Store, totals: Store) -> dict[Table, DataFrame]:
     return {table: totals.read(table) for table in (MONTHLY_TOTALS, TIP_TOTALS)}
 
 
-def _has_grown_from(then: Folders, now: Folders) -> bool:
-    return bool(then.base) and all(later[: len(earlier)] == earlier for earlier, later in zip(then[:2], now[:2]))
+def _has_grown_from(warehouse: Store, table: Table, then: Folders) -> bool:
+    now = warehouse.folders(table)
+    if not (warehouse.manages(table) and then.base and now.base[: len(then.base)] == then.base):
+        return False
+    return all(path in now.patches or SharedPath(warehouse.spark, path).exists() for path in then.patches)
 
 
 def _differences(warehouse: Store, then: dict[Table, Folders]) -> dict[Table, DataFrame]:
@@ -69,7 +74,7 @@ def _differences(warehouse: Store, then: dict[Table, Folders]) -> dict[Table, Da
 def _signed_rows(warehouse: Store, table: Table, then: Folders) -> DataFrame:
     """The rows whose keys were written since ``then``: with ``sign`` -1 as they were and with 1 as they are."""
     spark, now = warehouse.spark, warehouse.folders(table)
-    added = Folders(now.base[len(then.base) :] + now.patches[len(then.patches) :])
+    added = Folders(now.base[len(then.base) :] + tuple(path for path in now.patches if path not in then.patches))
     keys = read_rows(spark, table, added).select(*table.key)
     scope = warehouse.around(keys, table.key[1]).scope
     before, after = (

@@ -10,7 +10,7 @@ from leadline import cluster
 from leadline.cluster import CHECKPOINT_SETTING, materialize, shared_folder, temporary_steps
 from leadline.schemas import NUMBER, Table
 from leadline.sources import store as store_module
-from leadline.sources.store import Change, ConcurrentWriteError, Store
+from leadline.sources.store import Change, ConcurrentWriteError, Store, patches_to_keep
 from leadline.sources.tables import read_table
 from leadline.warehouse.maintenance import compact
 from tests.helpers import frame, rows_of
@@ -43,6 +43,30 @@ def test_any_sequence_of_changes_reads_back_like_a_dictionary(spark, store, monk
     assert store.folders(PAIRS).patches == () and store.unused_folders(PAIRS) == []
 
 
+def test_a_fold_leaves_a_large_patch_alone_and_still_overrides_it(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(store_module, "MAX_PATCH_SHARE", 1000)
+    many = spark.range(5000, numPartitions=1).selectExpr("id AS k", "xxhash64(id) AS v")
+    for rows in (many.where("k = 0"), many):
+        store.commit([Change("upsert", PAIRS, rows)])
+    (large,), expected = store.folders(PAIRS).patches, dict(rows_of(many))
+    for key, removed in [(1, 2), (3, 0), (2, 1), (4, 5)]:
+        store.commit([Change("upsert", PAIRS, frame(spark, PAIRS, [(key, -1)]), frame(spark, "k long", [(removed,)]))])
+        expected[key] = -1
+        del expected[removed]
+    assert store.folders(PAIRS).patches[0] == large and len(store.folders(PAIRS).patches) <= 3
+    assert rows_of(store.read(PAIRS)) == sorted(expected.items())
+
+
+def test_over_many_upserts_folds_write_each_row_only_a_few_times():
+    sizes, written = [], 0
+    for _ in range(10_000):
+        kept = patches_to_keep(sizes) if len(sizes) >= store_module.MAX_PATCHES else len(sizes)
+        sizes[kept:] = [sum(sizes[kept:]) + 1]
+        written += sizes[-1]
+    assert written < 10 * 10_000
+
+
 def test_patches_are_folded_into_a_table_before_they_outgrow_it(spark, store):
     def pairs(count: int, seed: int):
         return spark.range(count, numPartitions=1).selectExpr("id AS k", f"xxhash64(id, {seed}) AS v")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from leadline.cli import ROWS_REMAIN, main
 from leadline.plans import loads, loads_sql
 from leadline.schemas import BRANCHES, COMMIT_EDGES, COMMITS, REPO_CHANGES, REPOS, SNAPSHOTS, WAREHOUSE_TABLES
+from leadline.sources import store as store_module
 from leadline.sources.store import Change, Store
-from leadline.warehouse import loading, maintenance, publishing, retention, run_log
+from leadline.warehouse import loading, maintenance, publishing, retention, run_log, totals
 from leadline.warehouse.export import ExportOptions, export_history
 from tests import demo
 from tests.helpers import at, frame, rows_of, rows_read
@@ -135,3 +136,29 @@ def test_reports_kept_by_differences_equal_fresh_ones_and_read_only_the_changes(
     assert publish("kept", True) == fresh
     maintenance.compact(opened(), [COMMITS])
     assert publish("kept", True) == fresh
+
+
+def test_totals_follow_a_fold_of_patches_unless_the_folded_ones_are_expired(spark, opened, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 1)
+    monkeypatch.setattr(store_module, "MAX_PATCH_SHARE", 1000)
+    warehouse, kept, afresh, fresh_totals = opened(), opened("totals"), [], totals.fresh_totals
+    monkeypatch.setattr(totals, "fresh_totals", lambda store: afresh.append(store.version) or fresh_totals(store))
+
+    def release(commits: str, day: str) -> None:
+        rows = frame(spark, COMMITS, [("demo", commit, at("2024-01-01"), at(day)) for commit in commits])
+        warehouse.commit([Change("upsert", COMMITS, rows)])
+
+    def assert_current() -> None:
+        for table, rows in totals.updated_totals(warehouse, kept).items():
+            assert rows_of(rows) == rows_of(fresh_totals(warehouse)[table])
+
+    warehouse.commit([Change("append", BRANCHES, frame(spark, BRANCHES, [("demo", 1, "refs/heads/main", "D")]))])
+    release("ABC", "2024-02-01")
+    release("AB", "2024-03-01")
+    totals.updated_totals(warehouse, kept)
+    release("BD", "2024-04-01")
+    assert_current()
+    release("C", "2024-05-01")
+    warehouse.expire()
+    assert_current()
+    assert afresh == [3, 5]

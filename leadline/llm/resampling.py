@@ -3,13 +3,15 @@
 Every run of a few words falls into a bucket by its CRC-32. A bucket's gain is the log of how much more common it is in
 the target than in the corpus, and a document's weight is the sum of its gains. Taking the highest weights after adding
 Gumbel noise draws without replacement in proportion to importance. Logarithms are kept as whole thousandths, so that
-no sum depends on its order. The texts are scanned twice and never shuffled.
+no sum depends on its order. The texts are scanned twice and never shuffled. A histogram of the scores says where the
+draw ends, so the rows below that are never sorted.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,17 @@ from pyspark.sql import functions as F
 
 from leadline.cluster import materialize, run_together
 from leadline.llm.batches import chunks, map_texts, offsets_of
-from leadline.llm.documents import doc_order, keyed_texts
+from leadline.llm.documents import doc_order, keyed_rows, keyed_texts
 from leadline.llm.span_checksums import SpanChecksums
+from leadline.operators.joins import join_lookup
 from leadline.operators.ordering import with_row_number
 
 # Logarithms are counted in this many steps per unit.
 SCALE = 1000
 
+# Scores are counted in this many bands per doubling, so all 64-bit scores fall into about eight thousand.
+BANDS_PER_DOUBLING = 64
+
 SPACE = ord(" ")
 
 # Puts A-Z in lower case, and a space for every other ASCII character that is no letter or digit.
@@ -116,11 +122,35 @@ def resample(
     weights = importance_weights(docs, target, features)
     scored = materialize(weights.withColumn("score", F.col("weight") + _gumbel_noise(seed)))
     is_eligible = F.col("n_words") >= min_words
-    drawn = math.floor(Fraction(str(share)) * scored.where(is_eligible).count())
-    eligible = scored.where(is_eligible).withColumn("copy", F.monotonically_increasing_id())
-    ranked = with_row_number(eligible, [], [F.desc("score"), doc_order(), "copy"], "rank")
+    drawn, lowest_band = _end_of_draw(scored.where(is_eligible), share)
+    contends = is_eligible & (_band() >= lowest_band)
+    contenders = scored.where(contends).withColumn("copy", F.monotonically_increasing_id())
+    ranked = with_row_number(contenders, [], [F.desc("score"), doc_order(), "copy"], "rank")
     ranked = ranked.select(*scored.columns, F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank"))
-    return ranked.unionByName(scored.where(~is_eligible), allowMissingColumns=True).select("doc_key.doc_id", "*")
+    return ranked.unionByName(scored.where(~contends), allowMissingColumns=True).select("doc_key.doc_id", "*")
+
+
+def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have a rank in a ``draw`` from ``resample``.
+
+    Rows with the same id and text are kept together if any of them was drawn.
+    """
+    chosen = draw.where(F.col("rank").isNotNull()).select("doc_key").distinct()
+    return join_lookup(keyed_rows(docs), materialize(chosen), ["doc_key"], "left_semi").select("row.*")
+
+
+def _band() -> Column:
+    """A coarse form of the score that never falls as the score rises."""
+    score = F.col("score").cast("double")
+    return (F.signum(score) * F.floor(BANDS_PER_DOUBLING * F.log2(1 + F.abs(score)))).cast("int")
+
+
+def _end_of_draw(eligible: DataFrame, share: float) -> tuple[int, int]:
+    """How many rows are drawn, and the band of the last of them."""
+    bands = sorted(eligible.groupBy(_band()).count().collect(), reverse=True)
+    drawn = math.floor(Fraction(str(share)) * sum(count for _, count in bands))
+    reached = zip(bands, accumulate(count for _, count in bands))
+    return drawn, next((band for (band, _), total in reached if total >= drawn), 0)
 
 
 def _gumbel_noise(seed: int) -> Column:

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from leadline.llm import queries
-from leadline.llm.resampling import resample
+from leadline.llm import queries, resampling
+from leadline.llm.resampling import drawn_documents, resample
 from leadline.llm.span_checksums import SpanChecksums
 from tests.helpers import frame, in_order, rows_of
 from tests.llm import plain
@@ -63,6 +63,20 @@ def test_odd_rows_are_drawn_as_feature_by_feature(spark, configure, target):
     assert found == drawn_feature_by_feature(rows, target, 29)
 
 
+@pytest.mark.parametrize("percent", [0, 5, 90])
+def test_little_more_than_the_draw_is_sorted_and_its_rows_come_back_whole(spark, monkeypatch, percent):
+    sorted_rows, number = [], resampling.with_row_number
+    monkeypatch.setattr(resampling, "with_row_number", lambda *given: sorted_rows.append(given[0]) or number(*given))
+    rows, target = numbered([None, *[prose(n, 15 + n % 40) for n in range(1000)]]), prose(1, 3000)
+    docs = documents(spark, rows)
+    draw = resample(docs, frame(spark, "text string", [(target,)]), share=percent / 100)
+    expected = drawn_feature_by_feature(rows, [target], percent)
+    assert rows_of(draw, *COLUMNS) == expected
+    ids = [doc_id for doc_id, *_, rank in expected if rank]
+    assert sorted_rows[0].count() < len(ids) + 30
+    assert rows_of(drawn_documents(docs, draw)) == rows_of(docs.where(docs["doc_id"].isin(ids)))
+
+
 def test_no_documents_give_no_rows_and_texts_without_words_weigh_nothing(spark):
     target = frame(spark, "text string", [("some words",)])
     assert rows_of(resample(documents(spark, []), target), *COLUMNS) == []

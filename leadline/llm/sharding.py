@@ -6,11 +6,15 @@ reassigned slots move. Spark adds up the bytes of each slot; nothing larger than
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadline.cluster import materialize
 from leadline.operators.ordering import with_row_number
@@ -36,7 +40,7 @@ class SlotMap:
         return cls(0, 0, (-1,) * slots)
 
     def shard_of(self, slot: Column) -> Column:
-        return F.from_json(F.lit(json.dumps(self.owners)), "array<int>")[slot]
+        return _per_slot(self.owners)[slot]
 
     def moved_since(self, earlier: "SlotMap") -> list[int]:
         """The slots whose records must be copied to get from the ``earlier`` layout to this one."""
@@ -109,9 +113,7 @@ def virtual_slot(slots: int, key: str = "doc_id") -> Column:
 
 def sized_records(docs: DataFrame, slots: int = SLOTS, key: str = "doc_id") -> DataFrame:
     """``doc_id``, ``virtual_slot``, the ``size`` of the text in UTF-8 with a separator, and its ``text_crc32``."""
-    data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    size = F.octet_length(data).cast("long") + 1
-    return docs.select("doc_id", virtual_slot(slots, key), size.alias("size"), F.crc32(data).alias("text_crc32"))
+    return docs.select("doc_id", virtual_slot(slots, key), *_measures("text"))
 
 
 def assign_shards(docs: DataFrame, maps: SlotMaps, shards: int, key: str = "doc_id") -> DataFrame:
@@ -151,3 +153,43 @@ def write_shards(
         rows = rows.where(F.col("shard") != since.shard_of(slot))
     order = ["shard", "virtual_slot", "record.doc_id"]
     rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(folder)
+
+
+def read_shards(spark: SparkSession, record: StructType, editions: Sequence[tuple[SlotMap, str]]) -> DataFrame:
+    """Every ``record`` once, with its ``virtual_slot`` and its ``shard`` under the last map of the ``editions``.
+
+    Each edition is a map and the folder that ``write_shards`` filled for it from the same corpus: the first whole, and
+    each other ``since`` the one before. A slot is read from the edition in which it last changed hands, even if that
+    took it back to an earlier owner. A filter on ``shard`` opens no other shard's files.
+    """
+    holders = np.zeros(len(editions[0][0].owners), int)
+    for number, ((earlier, _), (later, _)) in enumerate(pairwise(editions), start=1):
+        holders[later.moved_since(earlier)] = number
+    holder = _per_slot(holders.tolist())[F.col("virtual_slot")]
+    columns = StructType().add("virtual_slot", "integer").add("record", record).add("shard", "integer")
+    reader = spark.read.schema(columns)
+    current = [reader.parquet(folder).where(holder == number) for number, (_, folder) in enumerate(editions)]
+    return reduce(DataFrame.union, current)
+
+
+def damaged_slots(assigned: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each ``shard`` and ``virtual_slot`` whose rows from ``read_shards`` are not those from ``assign_shards``.
+
+    ``missing_rows`` and ``missing_bytes`` are negative for a surplus, and both 0 if records were only altered. Each
+    side is summed up by slot before anything is shuffled, and a record that is there twice counts twice.
+    """
+    found = stored.select("shard", "virtual_slot", "record.doc_id", *_measures("record.text"))
+    signed = assigned.select(*found.columns, F.lit(1).alias("sign")).union(found.withColumn("sign", F.lit(-1)))
+    sign, checksum = F.col("sign"), F.xxhash64("doc_id", "size", "text_crc32").cast("decimal(26, 0)")
+    amounts = {"missing_rows": sign, "missing_bytes": sign * F.col("size"), "checksum": sign * checksum}
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    return signed.groupBy("shard", "virtual_slot").agg(*sums).where("checksum != 0").drop("checksum")
+
+
+def _measures(text: str) -> list[Column]:
+    data = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
+    return [(F.octet_length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")]
+
+
+def _per_slot(numbers: Sequence[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "array<int>")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadline.llm import queries
-from leadline.llm.sharding import TOLERANCE, SlotMap, SlotMaps, assign_shards, write_shards
+from leadline.llm.sharding import TOLERANCE, SlotMap, SlotMaps, assign_shards, damaged_slots, read_shards, write_shards
 from tests.helpers import in_order, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose
 
@@ -78,6 +78,32 @@ def test_versions_are_kept_and_only_reassigned_slots_are_written_again(spark, tm
     assert moved == {doc_id: places[2][doc_id] for doc_id, shard in places[0].items() if places[2][doc_id] != shard}
 
 
+def test_editions_read_back_as_one_corpus_when_a_shard_comes_and_goes(spark, tmp_path, capsys):
+    rows = numbered([*ODD_TEXTS, *[prose(number, 20) for number in range(200)]])
+    docs = documents(spark, [*rows, rows[9], (None, "no id")])
+    maps, editions = SlotMaps(spark, str(tmp_path / "maps"), 64), []
+    for number, shards in enumerate([3, 4, 3, 3]):
+        assigned, folder = assign_shards(docs, maps, shards), str(tmp_path / f"edition-{number}")
+        write_shards(docs, maps.latest(), folder, since=editions[-1][0] if editions else None)
+        editions.append((maps.latest(), folder))
+        stored = read_shards(spark, docs.schema, editions)
+        assert rows_of(stored, "record.doc_id", "shard") == rows_of(assigned, "doc_id", "shard")
+    assert rows_of(stored, "record.*") == rows_of(docs) and damaged_slots(assigned, stored).isEmpty()
+    stored.where("shard = 1").explain()
+    assert capsys.readouterr().out.count("PartitionFilters: [isnotnull(shard") >= 3
+
+
+def test_lost_doubled_and_altered_records_are_traced_to_their_slots(spark, tmp_path):
+    rows, maps = [(1, "lost"), (2, "tripled"), (3, "altered"), (4, None)], SlotMaps(spark, str(tmp_path / "maps"))
+    assigned = assign_shards(documents(spark, rows), maps, 2)
+    # The stored copy is corrupted on purpose.
+    spoilt = documents(spark, [*[rows[1]] * 3, (3, "ALTERED"), rows[3]])
+    write_shards(spoilt, maps.latest(), str(tmp_path / "shards"))
+    stored = read_shards(spark, spoilt.schema, [(maps.latest(), str(tmp_path / "shards"))])
+    damage = damaged_slots(assigned, stored).join(assigned, ["shard", "virtual_slot"], "left")
+    assert rows_of(damage, "doc_id", "missing_rows", "missing_bytes") == [(1, 1, 5), (2, -2, -16), (3, 0, 0)]
+
+
 def test_keyed_by_text_copies_stay_together(spark, tmp_path):
     docs = documents(spark, numbered([prose(number % 7, 9) for number in range(70)]))
     found = assign_shards(docs, SlotMaps(spark, str(tmp_path)), 3, key="text")

@@ -4,7 +4,8 @@ Of the hashed k-grams inside each sliding window of words, only the least is kep
 windows choose equal fingerprints, so joining the fingerprints of documents and benchmark items misses no shared
 window. Each hit is extended to the windows around it and compared word for word, so nothing else is reported.
 
-Everything runs in Spark's own functions. Only the hits are shuffled, never the texts.
+Everything runs in Spark's own functions. Only the hits are shuffled, never the texts. A hit carries just a name for
+the set of items that have its window, so a template that many items share does not multiply the hits.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -29,25 +30,8 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     The result has ``doc_id``, ``doc_key``, ``item_id`` and the word positions ``start`` (from 0) and ``end``
     (one beyond). Repeated items count once, and items with a null id are matched under that id.
     """
-    if not 1 <= gram <= window:
-        raise ValueError("gram must be between 1 and window")
-    windows = materialize(_item_windows(benchmark, window))
-    lengths = [length for (length,) in windows.select(F.size("words")).distinct().collect()] or [window]
-    anchors = materialize(_anchors(windows, lengths, gram))
-
-    start = F.col("position") - F.col("offset")
-    extended = (
-        join_lookup(materialize(_hits(keyed_texts(docs), anchors, lengths, gram)), anchors, ["fingerprint"])
-        .where(start >= 0)
-        .select(
-            "doc_key",
-            start.alias("start"),
-            (start + F.col("length")).alias("end"),
-            F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, "length").alias("words"),
-        )
-        .where(F.size("words") == F.col("end") - F.col("start"))
-    )
-    spans = merge_spans(join_lookup(extended, windows, ["words"]), ["doc_key", "item_id"])
+    found, items = _spans_by_item_set(docs, benchmark, window, gram)
+    spans = merge_spans(join_lookup(found, items, ["item_set"]), ["doc_key", "item_id"])
     return materialize(spans.select("doc_key.doc_id", "doc_key", "item_id", "start", "end"))
 
 
@@ -59,11 +43,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
     length are searched whole, and an empty benchmark hits nothing.
     Other columns are ignored, and no documents give no rows.
     """
-    spans = shared_spans(docs, benchmark, window, gram)
+    spans, items = _spans_by_item_set(docs, benchmark, window, gram)
     hit = merge_spans(spans, ["doc_key"]).groupBy("doc_key").agg(F.sum(F.col("end") - F.col("start")).alias("n_hit"))
-    items = spans.groupBy("doc_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    # Documents that hit the same sets share one list of items, which is put together once.
+    mixes, sets = _named_sets(spans.select("doc_key", "item_set").distinct(), "mix")
+    listed = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    lists = materialize(join_lookup(sets, items, ["item_set"]).groupBy("mix").agg(listed))
     sizes = keyed_texts(docs).select("doc_key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
-    return sizes.join(hit.join(items, "doc_key"), "doc_key", "left").select(
+    judged = sizes.join(hit.join(mixes, "doc_key"), "doc_key", "left")
+    return join_lookup(judged, lists, ["mix"], "left").select(
         "doc_key.doc_id",
         "doc_key",
         "n_words",
@@ -75,7 +63,42 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows of ``docs`` that share no window with the ``benchmark``."""
-    return without(docs, shared_spans(docs, benchmark, window, gram))
+    spans, _ = _spans_by_item_set(docs, benchmark, window, gram)
+    return without(docs, spans)
+
+
+def _spans_by_item_set(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's runs of windows that belong to the same ``item_set``, and every ``item_id`` of each such set."""
+    if not 1 <= gram <= window:
+        raise ValueError("gram must be between 1 and window")
+    windows, items = _named_sets(materialize(_item_windows(benchmark, window)), "item_set")
+    lengths = [length for (length,) in windows.select(F.size("words")).distinct().collect()] or [window]
+    anchors = materialize(_anchors(windows, lengths, gram))
+
+    start = F.col("position") - F.col("offset")
+    extended = (
+        join_lookup(materialize(_hits(keyed_texts(docs), anchors, lengths, gram)), anchors, ["fingerprint"])
+        .where(start >= 0)
+        .select(
+            "doc_key",
+            start.alias("start"),
+            (start + F.col("length")).alias("end"),
+            F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, "length").alias("words"),
+        )
+        .where(F.size("words") == F.col("end") - F.col("start"))
+    )
+    return materialize(merge_spans(join_lookup(extended, windows, ["words"]), ["doc_key", "item_set"])), items
+
+
+def _named_sets(pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """For distinct ``pairs`` of a holder and a member: the ``name`` of each holder's set, and each set's members.
+
+    A name has 128 bits, the exclusive or of the members' hashes, so no task gathers a set to name it.
+    """
+    holder, member = pairs.columns
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("high", "low")]
+    names = materialize(pairs.groupBy(holder).agg(F.struct(*halves).alias(name)))
+    return names, join_lookup(pairs, names, [holder]).select(name, member).distinct()
 
 
 def _words(text: Column | str) -> Column:
@@ -86,7 +109,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
     count = F.greatest(F.size("words") - window + 1, F.least(F.size("words"), F.lit(1)))
     starts = items.select("item_id", "words", F.explode(indices(count)).alias("start"))
-    return starts.select("item_id", F.slice("words", F.col("start") + 1, window).alias("words")).distinct()
+    return starts.select(F.slice("words", F.col("start") + 1, window).alias("words"), "item_id").distinct()
 
 
 def _anchors(windows: DataFrame, lengths: list[int], gram: int) -> DataFrame:

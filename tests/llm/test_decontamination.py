@@ -4,7 +4,7 @@ import time
 import pytest
 
 from leadline.llm.decontamination import contamination, drop_contaminated, shared_spans
-from tests.helpers import frame, in_order, rows_of
+from tests.helpers import frame, in_order, rows_of, rows_read
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose, with_clashes
 
@@ -50,6 +50,13 @@ def test_one_long_text_costs_little_more_than_its_words_in_short_ones(spark):
     assert seconds([" ".join(texts)]) < 5 * apart
 
 
+def test_a_template_of_many_items_in_many_documents_forms_no_pairs_of_them(spark, tmp_path):
+    items = numbered([f"{ITEM} question {number}" for number in range(400)])
+    docs = numbered([f"page {number} {ITEM}" for number in range(500)] + [f"{ITEM} question 7", "clean"])
+    read = rows_read(spark, lambda: assert_like_plain_search(spark, docs, items), tmp_path / "log")
+    assert read < len(docs) * len(items) / 4
+
+
 def test_hits_are_extended_to_whole_spans_and_their_documents_dropped(spark):
     docs = documents(spark, [(1, f"a b {ITEM} c {ITEM.removeprefix('one ')}"), (2, ITEM[:44]), (3, None)])
     items = items_of(spark, [(9, ITEM)])

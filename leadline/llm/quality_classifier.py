@@ -8,8 +8,9 @@ Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): tasks ru
 examples, and only their models are gathered and averaged. Scoring needs no shuffle.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize
+from leadline.cluster import materialize, run_together
 from leadline.llm.batches import lists_of, map_texts, offsets_of
 from leadline.llm.documents import binary_labels, keyed_texts
 from leadline.llm.text_statistics import text_statistics
@@ -48,6 +49,7 @@ class Training:
     """How a model is fitted. It sees at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
     In each of the ``mixes``, every shard goes through its examples once, or as often as ``min_steps`` takes.
+    ``compare_step_sizes`` finds the step sizes that suit a corpus.
     """
 
     max_examples: int = 40_000
@@ -57,8 +59,8 @@ class Training:
     mixes: int = 4
     min_steps: int = 40
     batch_size: int = 32
-    weight_step: float = 0.3
-    factor_step: float = 0.005
+    weight_step: float = 1.0
+    factor_step: float = 0.1
     word_penalty: float = 0.0001
     seed: int = 0
 
@@ -112,28 +114,30 @@ def fit_quality_model(
     Null and contradictory labels are ignored, and an id is used once however many rows have it. Without any
     example the model scores everything 0.5.
     """
-    known = binary_labels(labels, "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
-    draw = F.xxhash64("doc_id", F.lit(training.seed))
-    sample = materialize(known.orderBy(draw, "doc_id").limit(training.max_examples))
-    texts = _inputs(docs, metadata).select("doc_key.doc_id", "*").join(F.broadcast(sample), "doc_id")
+    return _fit(_examples(docs, labels, metadata, training), training)
 
-    def extract(chunk: pa.RecordBatch) -> dict:
-        ids, values, sizes = extract_features(chunk, training.word_buckets)
-        return {"ids": lists_of(ids, sizes), "values": lists_of(values, sizes)}
 
-    examples = materialize(
-        map_texts(texts, "ids array<int>, values array<float>", lambda: extract)
-        .groupBy("doc_id")
-        .agg(F.min(F.struct("label", "ids", "values")).alias("example"))
-        .select(F.pmod(draw, F.lit(training.shards)).alias("shard"), draw.alias("draw"), "example.*")
-    )
-    shape = (1 + training.factors, FIRST_WORD_FEATURE + training.word_buckets)
-    if examples.isEmpty():
-        return FactorizationMachine(np.zeros(shape, np.float32))
-    parameters = np.random.default_rng(training.seed).normal(0, 0.01, shape).astype(np.float32)
-    for mix in range(training.mixes):
-        parameters = _mix(examples, parameters, training, mix)
-    return FactorizationMachine(parameters)
+def compare_step_sizes(
+    docs: DataFrame,
+    labels: DataFrame,
+    metadata: Sequence[Column | str] = (),
+    training: Training = Training(),
+    weight_steps: Sequence[float] = (0.03, 0.1, 0.3, 1.0),
+    factor_steps: Sequence[float] = (0.001, 0.01, 0.1),
+) -> dict[Training, float]:
+    """The log loss of ``training`` with each pair of step sizes, best first, for input as in ``fit_quality_model``.
+
+    Each model learns from four fifths of the examples and is judged on the rest, so labels that the caller holds back
+    play no part in the choice. Without an example to judge by, every loss is 0.
+    """
+    examples = _examples(docs, labels, metadata, training)
+    is_trial = F.pmod(F.xxhash64("draw"), F.lit(5)) == 0
+    candidates = [replace(training, weight_step=a, factor_step=b) for a, b in product(weight_steps, factor_steps)]
+
+    def loss(candidate: Training) -> float:
+        return _log_loss(_fit(examples.where(~is_trial), candidate), examples.where(is_trial))
+
+    return dict(sorted(zip(candidates, run_together(docs.sparkSession, loss, candidates)), key=lambda pair: pair[1]))
 
 
 def score_quality(docs: DataFrame, model: FactorizationMachine, metadata: Sequence[Column | str] = ()) -> DataFrame:
@@ -181,6 +185,48 @@ def _inputs(docs: DataFrame, metadata: Sequence[Column | str]) -> DataFrame:
     return keyed_texts(docs, F.array(*buckets).cast("array<int>").alias("metadata"))
 
 
+def _examples(docs: DataFrame, labels: DataFrame, metadata: Sequence[Column | str], training: Training) -> DataFrame:
+    known = binary_labels(labels, "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+    draw = F.xxhash64("doc_id", F.lit(training.seed))
+    sample = materialize(known.orderBy(draw, "doc_id").limit(training.max_examples))
+    texts = _inputs(docs, metadata).select("doc_key.doc_id", "*").join(F.broadcast(sample), "doc_id")
+
+    def extract(chunk: pa.RecordBatch) -> dict:
+        ids, values, sizes = extract_features(chunk, training.word_buckets)
+        return {"ids": lists_of(ids, sizes), "values": lists_of(values, sizes)}
+
+    return materialize(
+        map_texts(texts, "ids array<int>, values array<float>", lambda: extract)
+        .groupBy("doc_id")
+        .agg(F.min(F.struct("label", "ids", "values")).alias("example"))
+        .select(F.pmod(draw, F.lit(training.shards)).alias("shard"), draw.alias("draw"), "example.*")
+    )
+
+
+def _fit(examples: DataFrame, training: Training) -> FactorizationMachine:
+    shape = (1 + training.factors, FIRST_WORD_FEATURE + training.word_buckets)
+    if examples.isEmpty():
+        return FactorizationMachine(np.zeros(shape, np.float32))
+    parameters = np.random.default_rng(training.seed).normal(0, 0.01, shape).astype(np.float32)
+    for mix in range(training.mixes):
+        parameters = _mix(examples, parameters, training, mix)
+    return FactorizationMachine(parameters)
+
+
+def _log_loss(model: FactorizationMachine, examples: DataFrame) -> float:
+    def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            margins = (1 - 2 * batch["label"].to_numpy()) * model.logits(_features_of(batch)).astype(np.float64)
+            yield pa.record_batch({"loss": np.logaddexp(0, margins)})
+
+    return examples.mapInArrow(losses, "loss double").agg(F.avg("loss")).first()[0] or 0.0
+
+
+def _features_of(examples: pa.Table | pa.RecordBatch) -> Features:
+    ids, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("ids", "values"))
+    return Features(ids, values, pc.list_value_length(examples["ids"]).to_numpy())
+
+
 def _mix(examples: DataFrame, parameters: np.ndarray, training: Training, mix: int) -> np.ndarray:
     """Train every shard from ``parameters``, and average the results by the shards' sizes."""
 
@@ -202,9 +248,7 @@ def _descend(shard: pa.Table, parameters: np.ndarray, training: Training, mix: i
     order = np.resize(order, max(len(shard), training.min_steps * training.batch_size))
     for start in range(0, len(order), training.batch_size):
         batch = shard.take(order[start : start + training.batch_size])
-        ids, values = (pc.list_flatten(batch[name]).to_numpy() for name in ("ids", "values"))
-        features = Features(ids, values, pc.list_value_length(batch["ids"]).to_numpy())
-        touched, gradient = model.gradient(features, batch["label"].to_numpy())
+        touched, gradient = model.gradient(_features_of(batch), batch["label"].to_numpy())
         gradient += training.word_penalty * (touched >= FIRST_WORD_FEATURE) * parameters[:, touched]
         squares[:, touched] += np.square(gradient)
         parameters[:, touched] -= step_sizes * gradient / np.sqrt(squares[:, touched])

@@ -3,7 +3,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from leadline.llm.quality_classifier import FactorizationMachine, Features, Training, fit_quality_model, score_quality
+from leadline.llm.quality_classifier import (
+    FactorizationMachine,
+    Features,
+    Training,
+    compare_step_sizes,
+    fit_quality_model,
+    score_quality,
+)
 from tests.helpers import frame, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
@@ -62,6 +69,16 @@ def test_odd_rows_are_scored_and_the_model_does_not_depend_on_partitions_or_repe
     assert dict(scores)[0] == dict(scores)[1] and dict(scores)[None] == dict(scores)[3]
 
 
+@pytest.mark.parametrize(("telling", "best"), [(True, 1.0), (False, 0.0)], ids=["a telling word", "labels by chance"])
+def test_step_sizes_are_judged_on_examples_that_were_not_learned(spark, telling, best):
+    good = np.random.default_rng(2).integers(0, 2, 200).tolist()
+    texts = [f"only{number} here{number}" + " fine" * (telling and label) for number, label in enumerate(good)]
+    labels = frame(spark, "doc_id long, quality int", list(enumerate(good)))
+    training = Training(word_buckets=4096, shards=1, mixes=1)
+    losses = compare_step_sizes(documents(spark, list(enumerate(texts))), labels, [], training, [0.0, 1.0], [0.0])
+    assert [candidate.weight_step for candidate in losses] == [best, 1 - best]
+
+
 def test_without_examples_every_score_is_even(spark):
     model = fit_quality_model(documents(spark, []), frame(spark, "doc_id long, quality int", [(1, 1)]))
     assert rows_of(score_quality(documents(spark, [(1, "any")]), model), "score") == [(0.5,)]

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -50,22 +50,26 @@ class Graph:
     def by_size(cls, rows: DataFrame, contracted: bool = False) -> "Graph":
         """Count each repository's rows and part them accordingly, without cutting the large ones yet.
 
-        Packed blocks are half full on average, which leaves room for a repository of half a block.
+        A repository of up to half a block is packed, and no packed block has more rows than a full one.
         ``contracted`` repositories are few and costly to shrink further, so each may fill a block.
         """
-        half_block = _block_rows(rows) // 2
+        block_rows, blocks = _block_rows(rows), 4 * rows.sparkSession.sparkContext.defaultParallelism
         sizes = rows.groupBy("repo_name").count()
         size = F.col("count")
-        is_large = size > (_block_rows(rows) if contracted else half_block)
-        totals = sizes.agg(F.sum(size), F.sum(F.when(is_large, size)), F.count_if(is_large), F.max(size))
-        all_rows, large_rows, large_repos, largest = totals.fillna(0).first()
+        is_large = size > (block_rows if contracted else block_rows // 2)
+        by_kind = [F.sum(F.when(kind, size).otherwise(0)) for kind in (~is_large, is_large)]
+        by_block = sizes.groupBy(_home(blocks)).agg(*by_kind, F.count_if(is_large), F.max(size)).collect()
+        _, loads, *of_large, largest = zip(*by_block or [(0,) * 5])
+        large_rows, large_repos = map(sum, of_large)
         large = None
         if large_repos:
             names = materialize(sizes.where(is_large).select("repo_name"))
             rows, large = [_by_name(rows, names, large_repos, how) for how in ("left_anti", "left_semi")]
-        blocks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, (all_rows - large_rows) // half_block)
-        packed = rows.withColumn("block", F.pmod(F.xxhash64("repo_name"), F.lit(blocks))).repartition("block")
-        return cls(packed, large, large_rows, largest)
+        if max(loads) <= block_rows:
+            packed = rows.withColumn("block", _home(blocks))
+        else:
+            packed = _pack(rows, sizes.where(~is_large), max(blocks, 2 * sum(loads) // block_rows))
+        return cls(packed.repartition("block"), large, large_rows, max(largest))
 
     def cut(self, *order: str) -> "Graph":
         """Cut the large repositories into consecutive stretches of ``order``, bounded even if all values are equal."""
@@ -109,6 +113,25 @@ def _block_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def _home(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("repo_name"), F.lit(blocks))
+
+
+def _pack(rows: DataFrame, sizes: DataFrame, blocks: int) -> DataFrame:
+    """Hash the repositories into ``blocks``, and move those that would overfill theirs to further ones.
+
+    The blocks are half full on average, so few move. Those whose running total ends within the same half block stay
+    together and so fill one at most; a repository of over half a block gets its own.
+    """
+    block_rows, size = _block_rows(rows), F.col("count")
+    in_turn = Window.partitionBy(_home(blocks)).orderBy(size, "repo_name").rowsBetween(Window.unboundedPreceding, 0)
+    overflowing = sizes.withColumn("filled", F.sum(size).over(in_turn)).where(F.col("filled") > block_rows)
+    further = 2 * F.ceil(F.col("filled") / (block_rows // 2)) + (size > block_rows // 2).cast("int")
+    moved = materialize(overflowing.select("repo_name", further.alias("_further")))
+    block = _home(blocks) + blocks * F.coalesce("_further", F.lit(0))
+    return rows.join(moved, "repo_name", "left").select(*rows.drop("block").columns, block.alias("block"))
+
+
 def _by_name(rows: DataFrame, names: DataFrame, count: int, how: str) -> DataFrame:
     if count <= MAX_BROADCAST_NAMES:
         return rows.join(F.broadcast(names), "repo_name", how)

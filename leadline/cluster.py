@@ -3,7 +3,7 @@
 import uuid
 import warnings
 from collections.abc import Callable, Collection, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -128,6 +128,12 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 def run_together(spark: SparkSession, action: Callable, items: Collection) -> list:
     """Apply ``action`` to a handful of items at once, so that their Spark jobs share the cluster."""
+    with running(spark, action, items) as jobs:
+        return [job.result() for job in jobs]
+
+
+@contextmanager
+def running(spark: SparkSession, action: Callable, items: Collection) -> Iterator[list[Future]]:
+    """Like ``run_together``, but the block goes on meanwhile with the pending results. It ends when they all have."""
     with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-    return [job.result() for job in running]
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]

@@ -11,7 +11,7 @@ tables can be opened as a store.
 import copy
 import json
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -178,17 +178,23 @@ class Store:
         with self._committing:
             self.publish(self.stage(changes), progress)
 
+    def commit_in_parts(self, parts: Collection[Iterable[Change]]) -> None:
+        """One commit of parts that change different tables. Each is written as soon as it has yielded its changes."""
+        with self._committing:
+            with self.tentatively():
+                written = run_together(self.spark, self._write_all, parts)
+                staged = {table: folders for part in written for table, folders in part.items()}
+                if len({table.name for table in staged}) < sum(map(len, written)):
+                    raise ValueError("Several parts of one commit change the same table")
+            self.publish(staged)
+
     def stage(self, changes: Iterable[Change]) -> dict[Table, Folders]:
         """Write the changes without showing them. A table takes one change, or several appends.
 
         If one of them fails, what the others have written is removed again.
         """
-        by_table: dict[str, list[Change]] = {}
-        for change in changes:
-            by_table.setdefault(change.table.name, []).append(change)
-        combined = [_combined(group) for group in by_table.values()]
         with self.tentatively():
-            return dict(zip([change.table for change in combined], run_together(self.spark, self._write, combined)))
+            return self._write_all(changes)
 
     @contextmanager
     def tentatively(self) -> Iterator[None]:
@@ -297,6 +303,13 @@ class Store:
         write_sorted(rows, table, str(folder.path), join_buckets)
         return folder
 
+    def _write_all(self, changes: Iterable[Change]) -> dict[Table, Folders]:
+        by_table: dict[str, list[Change]] = {}
+        for change in changes:
+            by_table.setdefault(change.table.name, []).append(change)
+        combined = [_combined(group) for group in by_table.values()]
+        return dict(zip([change.table for change in combined], run_together(self.spark, self._write, combined)))
+
     def _write(self, change: Change) -> Folders:
         table, rows = change.table, change.table.conform(change.rows)
         blank = Folders(join_buckets=self.folders(table).join_buckets)

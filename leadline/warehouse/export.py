@@ -4,7 +4,8 @@ A run is one commit. If it stops, readers see nothing of it, and running it agai
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -12,12 +13,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize, run_together
+from leadline.cluster import materialize, running
 from leadline.functions.ref_names import RELEASE_PATTERN, is_release
 from leadline.functions.times import utc_now
 from leadline.history.refs import in_repos
 from leadline.operators.ordering import with_previous, with_running_total
-from leadline.schemas import BRANCHES, COMMIT_LOG, COMMITS, LISTING_KEY, REFS, RELEASES, REPOS, SNAPSHOT_KEY, SNAPSHOTS
+from leadline.schemas import (
+    BRANCHES,
+    COMMIT_LOG,
+    COMMITS,
+    LISTING_KEY,
+    REFS,
+    REJECTS,
+    RELEASES,
+    REPOS,
+    SNAPSHOT_KEY,
+    SNAPSHOTS,
+)
 from leadline.sources.git import HANDLED_TIPS, MirrorScan
 from leadline.sources.manifest import unread_rows
 from leadline.sources.store import Change, Store
@@ -101,15 +113,19 @@ class Export:
         return [change for plan in (self.repo_step, self.snapshot_step, self.branch_step) for change in plan().changes]
 
     def commit(self, log: RunLog | None = None, more: Sequence[Change] = ()) -> None:
-        """Write all steps and any ``more`` changes, and show them to readers at once."""
+        """Write all steps and any ``more`` changes, and show them to readers at once.
+
+        Snapshots and releases are written while the commits are still being walked. Only the rejects wait for all.
+        """
         lengthy = {RELEASES: self.release_step} | ({COMMITS: self.commit_step} if self.options.load_commits else {})
         if log is not None:
             steps = {REPOS: self.repo_step, SNAPSHOTS: self.snapshot_step, BRANCHES: self.branch_step} | lengthy
             log.finish(steps, lambda: self.snapshots, *more)
             return
         plans = [self.snapshot_changes, *[lambda plan=plan: plan().changes for plan in lengthy.values()]]
-        planned = run_together(self.store.spark, operator.call, plans)
-        self.store.commit(change for changes in [*planned, more] for change in changes)
+        with running(self.store.spark, operator.call, [*plans, lambda: more]) as planned:
+            own = [_changes_of([plan], to_rejects=False) for plan in planned]
+            self.store.commit_in_parts([*own, _changes_of(planned, to_rejects=True)])
 
 
 def export_history(
@@ -183,6 +199,11 @@ def export_backlog(
     return _ledger(export.snapshots, store.read(BRANCHES), export.releases.accepted, releases_before)
 
 
+def _changes_of(plans: list[Future], to_rejects: bool) -> Iterator[Change]:
+    for plan in plans:
+        yield from (change for change in plan.result() if (change.table is REJECTS) == to_rejects)
+
+
 def _ledger(snapshots: DataFrame, branches: DataFrame, sightings: DataFrame, releases_before: DataFrame) -> DataFrame:
     """What was stored before counts as a listing without a time, which sorts ahead of all others."""
     seen = sightings.select(*RELEASES.key, "commit_hash", "scanned_at").unionByName(

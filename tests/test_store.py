@@ -102,6 +102,18 @@ def test_a_failed_commit_changes_no_table(spark, store):
     assert rows_of(reopened.read(PAIRS)) == [(1, 1)] and reopened.read(OTHERS).isEmpty()
 
 
+def test_a_commit_in_parts_is_one_version_or_leaves_no_file(spark, store):
+    rows = frame(spark, PAIRS, [(1, 1)])
+    pairs, others = ([Change("append", table, rows)] for table in (PAIRS, OTHERS))
+    with pytest.raises(ZeroDivisionError):
+        store.commit_in_parts([pairs, (1 / 0 for _ in others)])
+    with pytest.raises(ValueError, match="same table"):
+        store.commit_in_parts([pairs, pairs])
+    assert store.version == 0 and store.unused_folders(PAIRS) == []
+    store.commit_in_parts([pairs, [], others])
+    assert store.version == 1 and rows_of(store.read(PAIRS)) == rows_of(store.read(OTHERS)) == [(1, 1)]
+
+
 def test_the_second_of_two_writers_is_refused(spark, store):
     rival = Store(spark, store.location)
     store.commit([Change("append", PAIRS, frame(spark, PAIRS, [(1, 1)]))])

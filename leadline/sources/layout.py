@@ -49,8 +49,11 @@ def bucket_bits(spark: SparkSession, size: int) -> int:
 
 
 def in_order(rows: DataFrame, table: Table, bits: int) -> DataFrame:
-    """Deal the rows by ranges of bucket and key, so that a large repository is written by many tasks."""
-    if not bits:
+    """Deal the rows by ranges of bucket and key, so that a large repository is written by many tasks.
+
+    A table that is not about repositories, such as the manifest of input files, has no buckets at any size.
+    """
+    if not bits or "repo_name" not in table.columns:
         return rows.repartitionByRange(*table.key)
     return rows.withColumn(REPO_BUCKET, repo_bucket(bits)).repartitionByRange(1 << bits, REPO_BUCKET, *table.key)
 

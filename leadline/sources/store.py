@@ -41,6 +41,9 @@ from leadline.sources.scope import REPO_BUCKET, Scope, largest_repos
 # An upsert writes only the rows that it changes, as a patch. At this many, the newest are folded into the next.
 MAX_PATCHES = 16
 
+# So are the newest appended folders, once this many are smaller than a bucket. Larger ones are never written again.
+MAX_SMALL_APPENDS = 16
+
 # Several patches that together exceed this share of their table are folded into it.
 MAX_PATCH_SHARE = 0.5
 
@@ -315,8 +318,10 @@ class Store:
         blank = Folders(join_buckets=self.folders(table).join_buckets)
         current = blank._replace(last_serial=0) if change.kind == "replace" else self.folders(table)
         if not current.base or (change.kind == "append" and not current.patches):
+            if folded := self._appends_to_fold(current.base[1:]):
+                rows = in_order(rows.union(read_rows(self.spark, table, blank._replace(base=folded))), table, 0)
             path = self._save(table, rows)
-            written = blank._replace(base=(*current.base, path))
+            written = blank._replace(base=(*[kept for kept in current.base if kept not in folded], path))
         else:
             rows, earlier = _as_patch(rows, change), current.patches
             if len(earlier) >= MAX_PATCHES:
@@ -336,6 +341,14 @@ class Store:
             self._discard(path)
         return written
 
+    def _appends_to_fold(self, appended: tuple[str, ...]) -> tuple[str, ...]:
+        """A look-up reads a page of every folder, so their number must follow the table's size and not its age."""
+        if len(appended) < MAX_SMALL_APPENDS:
+            return ()
+        sizes = {path: self._size((path,)) for path in appended}
+        small = tuple(path for path in appended if not bucket_bits(self.spark, sizes[path]))
+        return small[patches_to_keep([sizes[path] for path in small]) :] if len(small) >= MAX_SMALL_APPENDS else ()
+
     def _discard(self, path: str) -> None:
         """Remove a folder that this object has just written and that no version will list."""
         (folder,) = [folder for folder in tuple(self._written) if str(folder.path) == path]

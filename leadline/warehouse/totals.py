@@ -1,9 +1,9 @@
 """The two summaries that all published reports come from, kept current by differences.
 
-Until it rewrites a table, a store only adds folders to it and folds patches together. So every row that has changed
-since the last publication has its key in a new folder. Each counts against the totals as it was and toward them as it
-is. That holds whoever made the change: a load, a stream, a delete or a rename. After a rewrite, or if the folders of
-the last publication have been expired, the totals are worked out afresh.
+Until it rewrites a table, a store keeps its first folder, adds others and folds those together. So every row that has
+changed since the last publication has its key in a new folder. Each counts against the totals as it was and toward them
+as it is. That holds whoever made the change: a load, a stream, a delete or a rename. After a rewrite, or if the folders
+of the last publication have been expired, the totals are worked out afresh.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -56,9 +56,13 @@ def updated_totals(warehouse: Store, totals: Store) -> dict[Table, DataFrame]:
 
 def _has_grown_from(warehouse: Store, table: Table, then: Folders) -> bool:
     now = warehouse.folders(table)
-    if not (warehouse.manages(table) and then.base and now.base[: len(then.base)] == then.base):
+    if not (warehouse.manages(table) and then.base and now.base[:1] == then.base[:1]):
         return False
-    return all(path in now.patches or SharedPath(warehouse.spark, path).exists() for path in then.patches)
+    return all(SharedPath(warehouse.spark, path).exists() for path in _only_in(then, now))
+
+
+def _only_in(folders: Folders, others: Folders) -> tuple[str, ...]:
+    return tuple(sorted({*folders.base, *folders.patches} - {*others.base, *others.patches}))
 
 
 def _differences(warehouse: Store, then: dict[Table, Folders]) -> dict[Table, DataFrame]:
@@ -74,8 +78,7 @@ def _differences(warehouse: Store, then: dict[Table, Folders]) -> dict[Table, Da
 def _signed_rows(warehouse: Store, table: Table, then: Folders) -> DataFrame:
     """The rows whose keys were written since ``then``: with ``sign`` -1 as they were and with 1 as they are."""
     spark, now = warehouse.spark, warehouse.folders(table)
-    added = Folders(now.base[len(then.base) :] + tuple(path for path in now.patches if path not in then.patches))
-    keys = read_rows(spark, table, added).select(*table.key)
+    keys = read_rows(spark, table, Folders(_only_in(now, then))).select(*table.key)
     scope = warehouse.around(keys, table.key[1]).scope
     before, after = (
         read_rows(spark, table, folders, scope).join(keys, table.key, "left_semi").withColumn("sign", F.lit(sign))

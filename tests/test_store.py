@@ -10,6 +10,7 @@ from leadline import cluster
 from leadline.cluster import CHECKPOINT_SETTING, materialize, shared_folder, temporary_steps
 from leadline.schemas import NUMBER, Table
 from leadline.sources import store as store_module
+from leadline.sources.layout import BUCKET_BYTES_SETTING
 from leadline.sources.store import Change, ConcurrentWriteError, Store, patches_to_keep
 from leadline.sources.tables import read_table
 from leadline.warehouse.maintenance import compact
@@ -67,6 +68,19 @@ def test_over_many_upserts_folds_write_each_row_only_a_few_times():
     assert written < 10 * 10_000
 
 
+def test_small_appends_are_folded_while_the_first_folder_and_large_ones_stay(spark, store, monkeypatch, configure):
+    monkeypatch.setattr(store_module, "MAX_SMALL_APPENDS", 3)
+    configure(BUCKET_BYTES_SETTING, 40_000)
+    batches = [range(1), range(1, 5000), *[range(key, key + 1) for key in range(5000, 5005)], range(0), range(1)]
+    folders = []
+    for keys in batches:
+        run, rows = Store(spark, store.location), spark.range(keys.start, keys.stop, numPartitions=1)
+        run.commit([Change("append", PAIRS, rows.selectExpr("id AS k", "xxhash64(id) AS v"))])
+        folders.append(run.folders(PAIRS).base)
+    assert max(map(len, folders)) == 2 + 3 and folders[-1][:2] == folders[1]
+    assert rows_of(run.read(PAIRS), "k") == sorted((key,) for keys in batches for key in keys)
+
+
 def test_patches_are_folded_into_a_table_before_they_outgrow_it(spark, store):
     def pairs(count: int, seed: int):
         return spark.range(count, numPartitions=1).selectExpr("id AS k", f"xxhash64(id, {seed}) AS v")

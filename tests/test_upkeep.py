@@ -162,3 +162,21 @@ def test_totals_follow_a_fold_of_patches_unless_the_folded_ones_are_expired(spar
     warehouse.expire()
     assert_current()
     assert afresh == [3, 5]
+
+
+def test_totals_follow_a_fold_of_appended_snapshots(spark, opened, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SMALL_APPENDS", 2)
+    day = at("2024-01-01")
+    opened().commit([Change("append", COMMITS, frame(spark, COMMITS, [("r", "A", day, day), ("r", "B", day, None)]))])
+
+    def snapshot(number: int, tip: str) -> None:
+        opened().commit([Change("append", BRANCHES, frame(spark, BRANCHES, [("r", number, "refs/heads/main", tip)]))])
+
+    for number, tip in enumerate("ABA"):
+        snapshot(number, tip)
+    totals.updated_totals(opened(), opened("totals"))
+    snapshot(3, "B")
+    monkeypatch.delattr(totals, "fresh_totals")
+    found = totals.updated_totals(opened(), opened("totals"))[totals.TIP_TOTALS]
+    assert len(opened().folders(BRANCHES).base) == 2
+    assert rows_of(found) == [("r", 0, 1, 0), ("r", 1, 0, 1), ("r", 2, 1, 0), ("r", 3, 0, 1)]

@@ -256,6 +256,26 @@ def kpi_report_publish(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
     return publishing.published_measures(spark, output)
 
 
+def kpi_report_refresh(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = AS_OF,
+    run_time: datetime = RUN_TIME,
+    release_pattern: str = RELEASE_PATTERN,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Publish the reports, export the scanned history and publish again from the changed rows alone.
+
+    Lists every measure with its ``earlier_amount`` and its new ``amount``; either is null if that edition lacks it.
+    """
+    warehouse, output = copied_store(spark, folder, *WAREHOUSE_TABLES), scratch_folder(spark, "reports")
+    publishing.publish_reports(warehouse, output, as_of, keep_totals=True)
+    earlier = materialize(publishing.published_measures(spark, output).withColumnRenamed("amount", "earlier_amount"))
+    export.export_files(warehouse, Store(spark, folder), run_time, export.ExportOptions(release_pattern, zone))
+    publishing.publish_reports(warehouse, output, as_of, keep_totals=True)
+    return earlier.join(publishing.published_measures(spark, output), ["repo_name", "measure", "period"], "full")
+
+
 def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the warehouse to an in-process database, and profile what that holds afterwards."""
     with trial_database(spark) as database:

@@ -198,6 +198,24 @@ SELECT * FROM (
 WHERE repo_name IN (FROM repos)
 """
 
+KPI_REPORT_REFRESH = f"""
+WITH {_EXPORTED},
+opened AS (SELECT repo_name, {_LAST_ID} + row_number() OVER (ORDER BY repo_name) AS snapshot_id FROM exported),
+next_repos AS (FROM repos UNION FROM exported),
+next_snapshots AS (FROM snapshots UNION ALL BY NAME FROM opened),
+next_branches AS (
+    FROM branches UNION ALL BY NAME
+    SELECT repo_name, snapshot_id, ref_name AS branch_name, commit_hash
+    FROM ({history()} FROM valid_branches) JOIN opened USING (repo_name)),
+next_commits AS ({COMMIT_LOAD})
+SELECT repo_name, measure, period, earlier.amount AS earlier_amount, later.amount
+FROM ({KPI_REPORT_PUBLISH}) earlier
+FULL JOIN (
+    WITH repos AS (FROM next_repos), snapshots AS (FROM next_snapshots), branches AS (FROM next_branches),
+        commits AS (FROM next_commits)
+    {KPI_REPORT_PUBLISH}) later USING (repo_name, measure, period)
+"""
+
 
 def _profile(table: str, rows: str, text: str, first: str = "NULL", last: str = "NULL") -> str:
     return f"""

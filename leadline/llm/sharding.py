@@ -3,9 +3,11 @@
 A record's key is hashed into one of some thousands of slots, and that never changes. A small numbered map says which
 shard owns each slot. When the corpus grows unevenly or gains a shard, the map is edited and only the records of the
 reassigned slots move. Spark adds up the bytes of each slot; nothing larger than those totals leaves the executors.
+The map keeps the totals, so a further delivery is the only thing read to fit it in, and a further shard reads nothing.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -28,16 +30,21 @@ TOLERANCE = 0.002
 
 @dataclass(frozen=True)
 class SlotMap:
-    """Which of the ``shards`` owns each slot, as of one ``version``."""
+    """Which of the ``shards`` owns each slot, as of one ``version``.
+
+    It was fitted to ``slot_bytes``, which count all deliveries up to ``last_delivery``.
+    """
 
     version: int
     shards: int
     owners: tuple[int, ...]
+    slot_bytes: tuple[int, ...]
+    last_delivery: int = 0
 
     @classmethod
     def unassigned(cls, slots: int = SLOTS) -> "SlotMap":
         """The state before the first version, in which no slot has an owner."""
-        return cls(0, 0, (-1,) * slots)
+        return cls(0, 0, (-1,) * slots, (0,) * slots)
 
     def shard_of(self, slot: Column) -> Column:
         return _per_slot(self.owners)[slot]
@@ -47,7 +54,7 @@ class SlotMap:
         return [slot for slot, (old, new) in enumerate(zip(earlier.owners, self.owners, strict=True)) if old != new]
 
     def rebalanced(self, slot_bytes: np.ndarray, shards: int, tolerance: float = TOLERANCE) -> "SlotMap":
-        """The next version, edited so that ``shards`` shards hold near-equal bytes; this one if it needs no edit.
+        """The next version, edited so that ``shards`` shards hold near-equal bytes; this one if nothing is new.
 
         Slots without an owner go to the emptiest shard, largest first. Then slots move from fuller to emptier
         shards, each move being the one that evens them out most. All other slots stay where they are.
@@ -71,7 +78,7 @@ class SlotMap:
             loads[owners[slot]] -= weights[slot]
             loads[emptiest] += weights[slot]
             owners[slot] = emptiest
-        edited = replace(self, shards=shards, owners=tuple(owners.tolist()))
+        edited = replace(self, shards=shards, owners=tuple(owners.tolist()), slot_bytes=tuple(slot_bytes.tolist()))
         return self if edited == self else replace(edited, version=self.version + 1)
 
 
@@ -89,14 +96,38 @@ class SlotMaps:
 
     def read(self, version: int) -> SlotMap:
         stored = json.loads(self._file(version).read_text())
-        return SlotMap(version, stored["shards"], tuple(stored["owners"]))
+        return SlotMap(**stored | {name: tuple(stored[name]) for name in ("owners", "slot_bytes")})
 
     def rebalance(self, records: DataFrame, shards: int, tolerance: float = TOLERANCE) -> SlotMap:
-        """Fit the map to ``records``, as ``sized_records`` gives them, and store it if that took any edit."""
+        """Fit the map to all ``records`` of the corpus, as ``sized_records`` gives them, and store it if it is new."""
+        current = self.latest()
+        return self._store(current, current.rebalanced(_slot_bytes(records, len(current.owners)), shards, tolerance))
+
+    def admit(
+        self, delivery: int, docs: DataFrame, shards: int, key: str = "doc_id", tolerance: float = TOLERANCE
+    ) -> SlotMap:
+        """Fit the map to the corpus with these further ``docs``, reading none that came before.
+
+        Deliveries are numbered from 1 without gaps. One that was counted already changes nothing, so a stopped job can
+        be run again; it gets the version that first counted it. Every row counts, as in ``assign_shards``.
+        """
         current = self.latest()
-        totals = records.groupBy("virtual_slot").agg(F.sum("size").alias("size")).toArrow()
-        slot_bytes = np.bincount(totals["virtual_slot"].to_numpy(), totals["size"].to_numpy(), len(current.owners))
-        edited = current.rebalanced(slot_bytes, shards, tolerance)
+        if not 1 <= delivery <= current.last_delivery + 1:
+            raise ValueError(f"The next delivery is number {current.last_delivery + 1}, not {delivery}")
+        if delivery <= current.last_delivery:
+            versions = range(1, current.version + 1)
+            return self.read(versions[bisect_left(versions, delivery, key=lambda at: self.read(at).last_delivery)])
+        slots = len(current.owners)
+        totals = _slot_bytes(sized_records(docs, slots, key), slots) + current.slot_bytes
+        edited = current.rebalanced(totals, shards, tolerance)
+        return self._store(current, replace(edited, version=current.version + 1, last_delivery=delivery))
+
+    def resize(self, shards: int, tolerance: float = TOLERANCE) -> SlotMap:
+        """Fit the map to another number of ``shards`` from its own totals, which takes no Spark job."""
+        current = self.latest()
+        return self._store(current, current.rebalanced(np.array(current.slot_bytes), shards, tolerance))
+
+    def _store(self, current: SlotMap, edited: SlotMap) -> SlotMap:
         if edited is not current:
             self._file(edited.version).create_text(json.dumps(asdict(edited)))
         return edited
@@ -166,12 +197,29 @@ def read_shards(spark: SparkSession, record: StructType, editions: Sequence[tupl
     for number, ((earlier, _), (later, _)) in enumerate(pairwise(editions), start=1):
         holders[later.moved_since(earlier)] = number
     holder = _per_slot(holders.tolist())[F.col("virtual_slot")]
-    columns = StructType().add("virtual_slot", "integer").add("record", record).add("shard", "integer")
-    reader = spark.read.schema(columns)
+    reader = spark.read.schema(_stored_columns(record))
     current = [reader.parquet(folder).where(holder == number) for number, (_, folder) in enumerate(editions)]
     return reduce(DataFrame.union, current)
 
 
+def read_shard(
+    spark: SparkSession, record: StructType, deliveries: Sequence[tuple[SlotMap, str]], slot_map: SlotMap, shard: int
+) -> DataFrame:
+    """Every ``record`` that ``shard`` owns under ``slot_map``, with its ``virtual_slot``, from where it was first put.
+
+    Each of the ``deliveries`` is a map and the folder that ``write_shards`` filled under it with further records. So a
+    rebalance takes effect before any file is copied. Only the files of the slots' owners at the time are opened.
+    """
+    if not 0 <= shard < slot_map.shards:
+        raise ValueError(f"Version {slot_map.version} of the map has no shard {shard}")
+    reader, is_owned = spark.read.schema(_stored_columns(record)), np.array(slot_map.owners) == shard
+    parts = [
+        reader.parquet(folder).where(F.col("shard").isin(np.unique(np.array(then.owners)[is_owned]).tolist()))
+        for then, folder in deliveries
+    ]
+    return reduce(DataFrame.union, parts).where(slot_map.shard_of(F.col("virtual_slot")) == shard).drop("shard")
+
+
 def damaged_slots(assigned: DataFrame, stored: DataFrame) -> DataFrame:
     """Each ``shard`` and ``virtual_slot`` whose rows from ``read_shards`` are not those from ``assign_shards``.
 
@@ -186,6 +234,17 @@ def damaged_slots(assigned: DataFrame, stored: DataFrame) -> DataFrame:
     return signed.groupBy("shard", "virtual_slot").agg(*sums).where("checksum != 0").drop("checksum")
 
 
+def _slot_bytes(records: DataFrame, slots: int) -> np.ndarray:
+    summed = records.groupBy("virtual_slot").agg(F.sum("size").alias("size")).toArrow()
+    totals = np.zeros(slots, np.int64)
+    totals[summed["virtual_slot"].to_numpy()] = summed["size"].to_numpy()
+    return totals
+
+
+def _stored_columns(record: StructType) -> StructType:
+    return StructType().add("virtual_slot", "integer").add("record", record).add("shard", "integer")
+
+
 def _measures(text: str) -> list[Column]:
     data = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
     return [(F.octet_length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")]

@@ -9,7 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadline.llm import queries
-from leadline.llm.sharding import TOLERANCE, SlotMap, SlotMaps, assign_shards, damaged_slots, read_shards, write_shards
+from leadline.llm.sharding import (
+    TOLERANCE,
+    SlotMap,
+    SlotMaps,
+    assign_shards,
+    damaged_slots,
+    read_shard,
+    read_shards,
+    write_shards,
+)
 from tests.helpers import in_order, rows_of
 from tests.llm.samples import ODD_TEXTS, documents, numbered, prose
 
@@ -93,6 +102,35 @@ def test_editions_read_back_as_one_corpus_when_a_shard_comes_and_goes(spark, tmp
     assert capsys.readouterr().out.count("PartitionFilters: [isnotnull(shard") >= 3
 
 
+def test_deliveries_add_up_to_the_whole_corpus_and_a_new_shard_is_read_before_anything_moves(spark, tmp_path):
+    rows = numbered([*ODD_TEXTS, *[prose(number, 20) for number in range(200)]])
+    batches = [rows[:90], [], [*rows[90:], rows[9], (None, "no id"), (None, None)]]
+    maps, deliveries = SlotMaps(spark, str(tmp_path / "maps"), 64), []
+    for number, batch in enumerate(batches, start=1):
+        deliveries.append((maps.admit(number, documents(spark, batch), 2), str(tmp_path / f"delivery-{number}")))
+        write_shards(documents(spark, batch), *deliveries[-1])
+    grown, whole = maps.resize(3), documents(spark, sum(batches, []))
+    assigned = assign_shards(whole, maps, 3)
+    assert maps.latest() == grown and (grown.version, grown.last_delivery) == (4, 3)
+
+    shards = [read_shard(spark, whole.schema, deliveries, grown, shard).collect() for shard in range(3)]
+    assert in_order(row.record for shard in shards for row in shard) == rows_of(whole)
+    places = ((row.record.doc_id, number) for number, shard in enumerate(shards) for row in shard)
+    assert in_order(places) == rows_of(assigned, "doc_id", "shard")
+    with pytest.raises(ValueError, match="no shard 3"):
+        read_shard(spark, whole.schema, deliveries, grown, 3)
+
+
+def test_a_delivery_counts_once_and_none_can_be_left_out(spark, tmp_path):
+    maps, docs = SlotMaps(spark, str(tmp_path), 16), documents(spark, numbered(["abc", None, "de"]))
+    maps.resize(2)
+    first, _, second = maps.admit(1, docs, 2), maps.resize(3), maps.admit(2, docs, 3)
+    assert (maps.admit(1, docs, 2), maps.admit(2, docs, 3), maps.latest()) == (first, second, second)
+    assert (sum(first.slot_bytes), sum(second.slot_bytes)) == (8, 16)
+    with pytest.raises(ValueError, match="number 3"):
+        maps.admit(4, docs, 3)
+
+
 def test_lost_doubled_and_altered_records_are_traced_to_their_slots(spark, tmp_path):
     rows, maps = [(1, "lost"), (2, "tripled"), (3, "altered"), (4, None)], SlotMaps(spark, str(tmp_path / "maps"))
     assigned = assign_shards(documents(spark, rows), maps, 2)

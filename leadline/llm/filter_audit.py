@@ -142,6 +142,23 @@ def audit_filters(verdicts: DataFrame, filters: list[str], labels: Iterable[str]
     )
 
 
+def cheapest_orders(audit: DataFrame, costs: dict[str, float]) -> DataFrame:
+    """Per ``part`` of an ``audit``, the ``filter_order`` with the least ``cost``, and the ``highest_cost`` of any.
+
+    All orders keep the same rows, but a filter is paid for each row that reaches it, at its price in ``costs``. Sorting
+    by price per removal misses how filters overlap; this is exact. Ties go to the order that sorts first, a filter
+    without a price is an error, and no rows give no result.
+    """
+    prices = F.create_map(*[F.lit(item) for name, price in costs.items() for item in (name, float(price))])
+    price = F.coalesce(prices[F.col("filter")], F.raise_error(F.concat(F.lit("No cost for filter "), "filter")))
+    paid = F.struct("step", (price * (F.col("kept") + F.col("removed"))).alias("cost"))
+    # Added in the order of the steps, so that rounding cannot settle a tie differently from run to run.
+    cost = F.aggregate(F.sort_array(F.collect_list(paid))["cost"], F.lit(0.0), lambda total, more: total + more)
+    orders = audit.groupBy("part", "filter_order").agg(cost.alias("cost"))
+    extremes = F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("highest_cost")
+    return orders.groupBy("part").agg(*extremes).select("part", "best.filter_order", "best.cost", "highest_cost")
+
+
 def _steps(filters: list[str]) -> Column:
     """Every step of every order as a constant, with the subsets of the filters ``before`` it and of its ``own``."""
     steps = [

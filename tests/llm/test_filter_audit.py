@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from leadline.llm import queries, queries_sql
-from leadline.llm.filter_audit import STANDARD_FILTERS, audit_filters, standard_verdicts
+from leadline.llm.filter_audit import STANDARD_FILTERS, audit_filters, cheapest_orders, standard_verdicts
 from leadline.llm.popcounts import positional_popcounts
 from tests.helpers import frame, rows_of
 from tests.llm import plain
@@ -88,3 +89,25 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_matches_its_sql(spark, data_root):
     folder = str(data_root / "sf0.01")
     assert_same_result(queries.filter_interactions(spark, folder), queries_sql.FILTER_INTERACTIONS, folder)
+
+
+def test_the_cheapest_order_is_that_found_by_running_every_order(spark):
+    rng, costs = np.random.default_rng(2), {"a": 1, "b": 2.5, "c": 1, "d": 8}
+    chances = dict(zip("xy", rng.random((2, 4))))
+    rows = [(part, *(rng.random(4) < chances[part]).tolist()) for part in "xy" * 80]
+    rows.append(("clean", False, None, False, False))
+
+    def cost_of(part: str, order: tuple[str, ...]) -> float:
+        left, total = [dict(zip(costs, row[1:])) for row in rows if row[0] == part], 0
+        for name in order:
+            total, left = total + costs[name] * len(left), [fails for fails in left if not fails[name]]
+        return total
+
+    expected = []
+    for part in ("clean", "x", "y"):
+        (cost, order), *_, (highest, _) = sorted((cost_of(part, order), order) for order in permutations(costs))
+        expected.append((part, list(order), cost, highest))
+    audit = audit_filters(frame(spark, "part string, a boolean, b boolean, c boolean, d boolean", rows), list(costs))
+    assert rows_of(cheapest_orders(audit, costs)) == expected and cheapest_orders(audit.limit(0), costs).isEmpty()
+    with pytest.raises(PySparkException, match="No cost for filter d"):
+        cheapest_orders(audit, dict.fromkeys("abc", 1)).collect()

@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -139,6 +140,20 @@ def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
     return join_lookup(keyed_rows(docs), materialize(chosen), ["doc_key"], "left_semi").select("row.*")
 
 
+def divergence_reduction(
+    docs: DataFrame, drawn: DataFrame, target: DataFrame, features: Features = Features()
+) -> float:
+    """By how many nats the ``drawn`` texts are closer to the ``target`` than all ``docs`` are; negative if further.
+
+    This is the fall in Kullback-Leibler divergence from the target's shares of the buckets, adding one to all counts.
+    It compares draws before any model is trained on them. Every row counts whole, null texts have no features, and a
+    table without any has equal shares.
+    """
+    counts = np.array(run_together(docs.sparkSession, partial(bucket_counts, features=features), [docs, drawn, target]))
+    before, after, wanted = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
+    return float(wanted @ np.log(after / before))
+
+
 def _band() -> Column:
     """A coarse form of the score that never falls as the score rises."""
     score = F.col("score").cast("double")

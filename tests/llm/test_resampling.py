@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadline.llm import queries, resampling
-from leadline.llm.resampling import drawn_documents, resample
+from leadline.llm.resampling import Features, divergence_reduction, drawn_documents, resample
 from leadline.llm.span_checksums import SpanChecksums
 from tests.helpers import frame, in_order, rows_of
 from tests.llm import plain
@@ -89,3 +89,22 @@ def test_the_query_draws_as_feature_by_feature(spark, data_root):
     docs, items = (pq.read_table(folder / f"{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
     expected = drawn_feature_by_feature(list(zip(docs["doc_id"], docs["text"])), items["text"], 5)
     assert rows_of(queries.importance_sample(spark, str(folder))) == expected
+
+
+def test_the_reduction_in_divergence_equals_one_worked_out_by_hand(spark):
+    # With two buckets, "a" falls into one and "d" into the other.
+    docs, drawn, target = (documents(spark, numbered(texts)) for texts in (["a d", "d d", None], ["a d"], ["a a"]))
+    expected = 3 / 4 * math.log((2 / 4) / (2 / 6)) + 1 / 4 * math.log((2 / 4) / (4 / 6))
+    assert divergence_reduction(docs, drawn, target, Features(1, 2)) == pytest.approx(expected)
+    assert divergence_reduction(*[documents(spark, [])] * 3) == 0
+
+
+def test_a_draw_is_closer_to_held_out_target_texts_than_the_rest_is(spark):
+    def topic(name: str, seed: int) -> str:
+        return " ".join(f"{name}{word}" for word in np.random.default_rng(seed).integers(0, 8, 400))
+
+    docs = documents(spark, numbered([topic("sea" if number % 5 else "sky", number) for number in range(300)]))
+    target, held_out = (documents(spark, numbered([topic("sky", s + n) for n in range(60)])) for s in (1000, 2000))
+    drawn = drawn_documents(docs, resample(docs, target, share=0.2))
+    rest = docs.join(drawn, "doc_id", "left_anti")
+    assert divergence_reduction(docs, drawn, held_out) > 1 and divergence_reduction(docs, rest, held_out) < 0

@@ -26,6 +26,7 @@ from leadline.schemas import (
     Table,
 )
 from leadline.sources.feeds import read_feed
+from leadline.sources.git_views import mirror_commits, mirror_refs
 from leadline.sources.jdbc import Database
 from leadline.sources.store import ConcurrentWriteError, Store
 from leadline.sources.tables import read_tables
@@ -82,7 +83,10 @@ OPTIONS = {
     "--first-repo": {"required": True, "help": "the repository to register"},
     "--requests": {"required": True, "help": "Parquet, or CSV with a header, in the form of repo_changes"},
     "--connection-file": {"required": True, "help": "a file that holds the JDBC connection string"},
+    "--save-as": {"help": "a new folder for the whole result"},
+    "--format": {"default": "parquet", "choices": ["parquet", "csv", "json"]},
 }
+RESULT_OPTIONS = ["--save-as", "--format"]
 MIRROR_OPTIONS = ["--manifest", "--mirror-root", "--only"]
 HISTORY_OPTIONS = ["--zone", "--release-pattern"]
 EXPORT_OPTIONS = ["--warehouse", "--run-time", *HISTORY_OPTIONS, "--skip-commits", "--keep-log"]
@@ -220,11 +224,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(chosen).parameters
     dates = {"as_of": as_of, "run_time": datetime.combine(args.as_of, time()) if args.as_of else utc_now()}
     options = _given(args, chosen) | {name: dates[name] for name in dates.keys() & accepted}
-    result = chosen(spark, args.tables, **options)
-    if args.save_as:
-        result.write.format(args.format).option("header", True).save(args.save_as)
-    else:
-        result.show(truncate=False)
+    _deliver(chosen(spark, args.tables, **options), args)
+
+
+def query_mirrors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL on mirror_refs and mirror_commits, straight from Git. A condition on repo_name opens no other mirror."""
+    for view in (mirror_refs, mirror_commits):
+        view(_manifest(spark, args), args.mirror_root).createOrReplaceTempView(view.__name__)
+    _deliver(spark.sql(args.sql), args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -275,12 +282,12 @@ def build_parser() -> argparse.ArgumentParser:
     changing.add_argument("--erase", action="store_true", help="rewrite the tables without the deleted rows")
     changing.add_argument("--connection-file", help="make the same changes in the database that this file names")
 
-    querying = add(query, "--tables", "--as-of", *HISTORY_OPTIONS)
+    querying = add(query, "--tables", "--as-of", *HISTORY_OPTIONS, *RESULT_OPTIONS)
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))
     querying.add_argument("--repo-name", help="narrow a standard report to one repository")
     querying.add_argument("--snapshot-id", type=int, help="narrow a branch count to one snapshot")
-    querying.add_argument("--save-as", help="a new folder for the whole result")
-    querying.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+
+    add(query_mirrors, *MIRROR_OPTIONS, *RESULT_OPTIONS).add_argument("sql", metavar="SQL")
 
     streaming = add(stream, "--output", *HISTORY_OPTIONS)
     streaming.add_argument("name", choices=STREAMS)
@@ -302,6 +309,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         raise SystemExit(f"leadline: {error}") from None
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save_as:
+        result.write.format(args.format).option("header", True).save(args.save_as)
+    else:
+        result.show(truncate=False)
+
+
 def _show_outcome(store: Store) -> None:
     unused = sum(len(store.unused_folders(table)) for table in store.tables())
     print(f"{store.location} is at version {store.version}, with {unused} unused folders. Its rejects table holds:")

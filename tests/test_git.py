@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadline.cli import main
 from leadline.schemas import COMMITS, MIRRORS, REF_SCANS, REJECTS, RELEASES, REPO_CHANGES, REPOS, WAREHOUSE_TABLES
 from leadline.sources import git_cli
 from leadline.sources.git import HANDLED_TIPS, MirrorScan
+from leadline.sources.git_views import mirror_commits, mirror_refs
 from leadline.sources.store import Store
 from leadline.warehouse import publishing
 from leadline.warehouse.export import export_mirrors
@@ -111,6 +113,42 @@ def test_many_tasks_list_one_pack_and_only_commit_ids_and_headers_leave_them(mir
     assert len(read) == len(mirror.ids) and all(body.endswith(" +0000\n\n") for body in read["body"].to_pylist())
 
 
+@pytest.mark.parametrize("mirror", ["sha1", "sha256"], indirect=True)
+def test_lazy_views_in_small_pieces_give_back_what_went_in(spark, tmp_path, mirror, monkeypatch):
+    monkeypatch.setattr(git_cli, "IDS_PER_SHARD", 2)
+    monkeypatch.setattr(git_cli, "INDEX_BYTES_PER_PIECE", 500)
+    manifest = frame(spark, MIRRORS, MANIFEST[:3])
+    refs = mirror_refs(manifest, str(tmp_path))
+    assert rows_of(refs) == in_order(("demo", name, *ids) for name, ids in mirror.refs.items())
+    assert rows_of(mirror_commits(manifest, str(tmp_path))) == in_order(
+        (repo, mirror.ids[name], time, [mirror.ids[parent] for parent in parents])
+        for repo, name, time, parents in demo.commit_rows(demo.COMMITS | {"L": ("2024-05-01", "H")})
+    )
+    mirror.git("update-ref", "refs/heads/late", mirror.ids["L"])
+    assert refs.count() == len(mirror.refs) + 1
+
+
+@pytest.mark.parametrize("view", [mirror_refs, mirror_commits])
+def test_a_filter_on_a_lazy_view_opens_no_other_mirror_and_binds_no_later_query(spark, tmp_path, mirror, view):
+    # The stray folder is no repository, so any query that opens it fails.
+    rows = view(frame(spark, MIRRORS, [*MANIFEST, ("fork", str(mirror.git_dir))]), str(tmp_path))
+    size = len(mirror.refs if view is mirror_refs else mirror.ids)
+    assert rows.where("repo_name = 'demo'").count() == size
+    both = rows.where("repo_name IN ('demo', 'lost')").union(rows.where("upper(repo_name) LIKE 'F%'"))
+    assert rows_of(both.groupBy("repo_name").count()) == [("demo", size), ("fork", size)]
+    with pytest.raises(PySparkException, match="stray is damaged"):
+        rows.count()
+
+
+def test_a_condition_in_sql_reaches_both_sides_of_a_join_of_the_views(spark, tmp_path, mirror):
+    sql = """
+        SELECT ref_name, author_ts FROM mirror_refs JOIN mirror_commits USING (repo_name, commit_hash)
+        WHERE repo_name = 'demo'"""
+    leadline("query-mirrors", sql, manifest=tmp_path / "manifest.csv", mirror_root=tmp_path, save_as=tmp_path / "tips")
+    expected = {name: at(demo.COMMITS[commit][0]) for name, commit in demo.TIPS.items()}
+    assert dict(rows_of(spark.read.parquet(str(tmp_path / "tips")))) == expected
+
+
 def test_many_tasks_share_the_refs_of_one_mirror(spark, tmp_path, mirror, monkeypatch):
     monkeypatch.setattr(git_cli, "IDS_PER_SHARD", 20)
     targets = list(mirror.refs.values())

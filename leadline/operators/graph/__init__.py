@@ -7,5 +7,6 @@ no result depends on them.
 Histories are narrow and deep, so a join per hop would take thousands of steps. Instead Spark deals
 the commits into blocks of bounded size (``blocks``), a task follows the links inside its block
 (``kernels``), and Spark settles the links between blocks on a much smaller graph (``contraction``).
+A history with too many open branches for that is first parted into its trunk and side lines (``trunks``).
 Questions about many tips at once go through an index that is built in the same way (``reachability``).
 """

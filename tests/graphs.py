@@ -31,6 +31,20 @@ def random_history(rng: random.Random, size: int, reach: int, merge_share: float
     return graph
 
 
+def busy_trunk(rng: random.Random, length: int) -> Graph:
+    """A branch forks at every trunk commit and stays open for long. It merges the trunk, and half of them land."""
+    graph, due = {}, [[] for _ in range(2 * length)]
+    for n in range(length):
+        graph[f"t{n}"] = [f"t{n - 1}"] * (n > 0) + [commit for commit in due[n] if commit.startswith("u")]
+        graph[f"f{n}"] = [f"t{n}"]
+        due[n + rng.randrange(1, length // 2)].append(f"f{n}")
+        for fork in [commit for commit in due[n] if commit.startswith("f")]:
+            graph[f"u{fork}"] = [fork, f"t{n}" if rng.random() < 0.95 else f"f{n}"]
+            if rng.random() < 0.5:
+                due[n + rng.randrange(1, length // 2)].append(f"u{fork}")
+    return graph
+
+
 def clock(rng: random.Random, position: int, wrong_share: float) -> datetime | None:
     if rng.random() < wrong_share:
         return rng.choice([None, datetime(1970, 1, 1), datetime(2024, 1, 1) + timedelta(hours=rng.randrange(999))])

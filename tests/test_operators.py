@@ -38,6 +38,13 @@ def test_salted_join_spreads_the_hot_key(skewed):
     assert sum(sizes) == 900 and max(sizes) < 300
 
 
+def test_a_lookup_that_may_not_be_broadcast_is_shuffled_however_small_it_is(spark, capsys):
+    joined = join_lookup(spark.range(100), spark.range(3), ["id"], may_broadcast=False)
+    assert rows_of(joined) == [(0,), (1,), (2,)]
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_numbering_equals_a_plain_window(skewed, keys):
     order = [F.desc_nulls_last("value"), "id"]

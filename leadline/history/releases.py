@@ -61,6 +61,9 @@ def package_attribution(refs: DataFrame, commit_log: DataFrame, release_pattern:
     Each release joins the graph as a merge of its commit and the package's previous release. The
     history of that merge is all that the package has shipped so far, so a release's share is the
     difference of two totals, and the commits are never repeated per package.
+
+    The previous merge is the first parent, and an absent one for a package's first. A package's merges thus
+    form a chain of their own and are numbered in a row, so those that reach a commit make a single run.
     """
     releases = dated_releases(refs, commit_log, release_pattern).withColumn("package", package_of("release_name"))
     order = ["author_ts", "release_name"]
@@ -68,7 +71,7 @@ def package_attribution(refs: DataFrame, commit_log: DataFrame, release_pattern:
     merges = releases.select(
         "repo_name",
         _stand_in("release_name").alias("commit_hash"),
-        F.array_compact(F.array("commit_hash", _stand_in("prior"))).alias("parents"),
+        F.array(F.coalesce(_stand_in("prior"), F.lit("^")), "commit_hash").alias("parents"),
         "author_ts",
         F.lit(True).alias("is_merge"),
     )

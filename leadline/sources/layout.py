@@ -21,6 +21,9 @@ from leadline.sources.scope import MAX_BUCKET_BITS, REPO_BUCKET, Scope, repo_buc
 BUCKET_BYTES_SETTING = "spark.leadline.bucketBytes"
 DEFAULT_BUCKET_BYTES = 256 << 20
 
+# Rows take many times their stored size while they are sorted, so a task gets only this much of a bucket.
+SORT_TASK_BYTES = 16 << 20
+
 # A scan for a few repositories skips all pages of a sorted file but theirs.
 PAGE_ROWS = 1000
 
@@ -44,8 +47,7 @@ class Folders(NamedTuple):
 
 def bucket_bits(spark: SparkSession, size: int) -> int:
     """How often a folder of ``size`` bytes must be halved to get down to the size of a bucket."""
-    bucket_bytes = int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
-    return min(MAX_BUCKET_BITS, (size // bucket_bytes).bit_length())
+    return min(MAX_BUCKET_BITS, (size // _bucket_bytes(spark)).bit_length())
 
 
 def in_order(rows: DataFrame, table: Table, bits: int) -> DataFrame:
@@ -55,7 +57,8 @@ def in_order(rows: DataFrame, table: Table, bits: int) -> DataFrame:
     """
     if not bits or "repo_name" not in table.columns:
         return rows.repartitionByRange(*table.key)
-    return rows.withColumn(REPO_BUCKET, repo_bucket(bits)).repartitionByRange(1 << bits, REPO_BUCKET, *table.key)
+    tasks = max(1, _bucket_bytes(rows.sparkSession) // SORT_TASK_BYTES) << bits
+    return rows.withColumn(REPO_BUCKET, repo_bucket(bits)).repartitionByRange(tasks, REPO_BUCKET, *table.key)
 
 
 def write_sorted(rows: DataFrame, table: Table, path: str, join_buckets: int = 0) -> None:
@@ -115,6 +118,10 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _bucket_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+
+
 def _scan(
     spark: SparkSession, table: Table, columns: str, paths: tuple[str, ...], join_buckets: int, scope: Scope | None
 ) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from leadline.reports import delivery
 from leadline.schemas import BRANCHES, COMMITS, NUMBER, SNAPSHOTS, TEXT, Table
+from leadline.sources import layout
+from leadline.sources.files import SharedPath
 from leadline.sources.layout import BUCKET_BYTES_SETTING
-from leadline.sources.scope import Scope, covering_ranges
+from leadline.sources.scope import MAX_BUCKET_BITS, Scope, covering_ranges, repo_bucket
 from leadline.sources.store import Change, Store
 from leadline.warehouse.catalog import open_to_sql
 from leadline.warehouse.maintenance import compact
@@ -80,6 +82,12 @@ def test_one_large_repository_is_written_by_many_tasks(spark, store, configure):
     assert sum(sizes) == 30_000 and max(sizes) < 10_000
 
 
+def test_the_size_of_a_sorting_task_does_not_follow_that_of_a_bucket(spark):
+    dealt = layout.in_order(repos(spark, 2000, 10), COUNTS, bits=1)
+    sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 2000
+
+
 def test_bucketed_branches_and_commits_join_without_a_shuffle_also_after_further_changes(
     spark, data_root, tmp_path, configure, capsys
 ):

@@ -61,6 +61,16 @@ def in_order(rows: DataFrame, table: Table, bits: int) -> DataFrame:
     return rows.withColumn(REPO_BUCKET, repo_bucket(bits)).repartitionByRange(tasks, REPO_BUCKET, *table.key)
 
 
+def in_buckets(rows: DataFrame, table: Table, bits: int) -> DataFrame:
+    """Give rows that are read from files their buckets.
+
+    Each task splits its own rows, without a shuffle, unless there are so many buckets that its files would be small.
+    """
+    if _bucket_bytes(rows.sparkSession) >> bits < SORT_TASK_BYTES or "repo_name" not in table.columns:
+        return in_order(rows, table, bits)
+    return rows.withColumn(REPO_BUCKET, repo_bucket(bits))
+
+
 def write_sorted(rows: DataFrame, table: Table, path: str, join_buckets: int = 0) -> None:
     """Write a new folder, which is partitioned if the rows have a bucket column."""
     options = {"parquet.page.row.count.limit": PAGE_ROWS, "path": path}

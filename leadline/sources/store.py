@@ -31,6 +31,7 @@ from leadline.sources.layout import (
     Folders,
     bucket_bits,
     create_view,
+    in_buckets,
     in_order,
     read_patch,
     read_rows,
@@ -295,7 +296,7 @@ class Store:
         if join_buckets or not (bits := bucket_bits(self.spark, folder.path.size())):
             return str(folder.path)
         draft = self.spark.read.schema(rows.schema).parquet(str(folder.path))
-        partitioned = self._save_as_given(table, in_order(draft, table, bits))
+        partitioned = self._save_as_given(table, in_buckets(draft, table, bits))
         self._discard(str(folder.path))
         return str(partitioned.path)
 

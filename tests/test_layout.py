@@ -88,6 +88,17 @@ def test_the_size_of_a_sorting_task_does_not_follow_that_of_a_bucket(spark):
     assert sum(sizes) == 20_000 and max(sizes) < 2000
 
 
+def test_a_folder_of_few_buckets_is_split_without_a_shuffle(spark, store, configure, monkeypatch):
+    configure(BUCKET_BYTES_SETTING, 100_000)
+    monkeypatch.setattr(layout, "SORT_TASK_BYTES", 100_000 // 16)
+    rows = repos(spark, 3000, 10)
+    monkeypatch.setattr(type(rows), "repartitionByRange", None)
+    store.commit([Change("append", COUNTS, rows)])
+    assert layout.BY_REPO in store.folders(COUNTS).base[0]
+    assert rows_of(store.read(COUNTS)) == rows_of(rows)
+    assert rows_of(store.within(Scope(repos(spark, 1))).read(COUNTS)) == rows_of(repos(spark, 1, 10))
+
+
 def test_bucketed_branches_and_commits_join_without_a_shuffle_also_after_further_changes(
     spark, data_root, tmp_path, configure, capsys
 ):

@@ -99,6 +99,13 @@ def test_a_folder_of_few_buckets_is_split_without_a_shuffle(spark, store, config
     assert rows_of(store.within(Scope(repos(spark, 1))).read(COUNTS)) == rows_of(repos(spark, 1, 10))
 
 
+def test_hashes_are_stored_in_little_over_half_their_length(spark, store):
+    hashes = Table.declare("hashes", key={"repo_name": TEXT, "commit_hash": TEXT})
+    rows = spark.range(20_000).selectExpr("'demo' AS repo_name", "sha(string(id)) AS commit_hash")
+    store.commit([Change("append", hashes, rows)])
+    assert SharedPath(spark, store.folders(hashes).base[0]).size() < 20_000 * 25
+
+
 def test_bucketed_branches_and_commits_join_without_a_shuffle_also_after_further_changes(
     spark, data_root, tmp_path, configure, capsys
 ):

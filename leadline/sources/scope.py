@@ -31,6 +31,9 @@ RANGES_FOR_LARGE_REPOS = 64
 # The values of a second column are gathered in this many cells, of which only the lowest and highest are fetched.
 VALUE_CELLS = 4096
 
+# Spark parses, copies and prints a list's every number for each step of a plan. More than these go into a bitmap.
+MAX_LISTED_NUMBERS = 1024
+
 # An edge belongs to the commit that is its child.
 SAME_AS = {"commit_child_hash": "commit_hash"}
 
@@ -131,6 +134,12 @@ def _bucket_sql(bits: int) -> str:
 
 def _among(expression: str, numbers: set[int]) -> Column:
     """Conditions are written as text, because a long one would otherwise take several calls into the JVM per value."""
+    if len(numbers) > MAX_LISTED_NUMBERS:
+        bitmap = bytearray((2 << MAX_BUCKET_BITS) // 8)
+        for number in numbers:
+            bitmap[number // 8] |= 1 << number % 8
+        byte = f"substring(X'{bitmap.hex()}', shiftright({expression}, 3) + 1, 1)"
+        return F.expr(f"getbit(int(conv(hex({byte}), 16, 10)), {expression} & 7) = 1")
     return F.expr(f"{expression} IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
 
 

@@ -106,6 +106,17 @@ def test_hashes_are_stored_in_little_over_half_their_length(spark, store):
     assert SharedPath(spark, store.folders(hashes).base[0]).size() < 20_000 * 25
 
 
+def test_many_scattered_repositories_are_picked_out_without_a_list_of_their_buckets(spark, store, configure):
+    configure(BUCKET_BYTES_SETTING, 50_000)
+    rows = repos(spark, 20_000)
+    wanted = rows.where("item % 4 = 1")
+    store.commit([Change("append", COUNTS, rows)])
+    scope, bucket = Scope(wanted), repo_bucket(MAX_BUCKET_BITS).alias("bucket")
+    assert all(str(condition).count(",") < 1000 for condition in (scope.rows(COUNTS), scope.partitions()))
+    found = store.within(scope).read(COUNTS)
+    assert wanted.exceptAll(found).isEmpty() and found.select(bucket).subtract(wanted.select(bucket)).isEmpty()
+
+
 def test_bucketed_branches_and_commits_join_without_a_shuffle_also_after_further_changes(
     spark, data_root, tmp_path, configure, capsys
 ):

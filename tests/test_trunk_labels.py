@@ -21,6 +21,7 @@ MAX_RUNS = 6
 TIP_QUERIES = [
     "branch_ahead_behind",
     "branch_merge_base",
+    "branch_rewrites",
 ]
 
 

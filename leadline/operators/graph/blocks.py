@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from leadline.cluster import materialize, task_count
 from leadline.operators.graph import kernels
-from leadline.operators.joins import join_lookup
+from leadline.operators.joins import join_lookup, shuffled
 from leadline.schemas import COMMIT_KEY
 
 BLOCK_ROWS_SETTING = "spark.leadline.blockRows"
@@ -194,7 +194,8 @@ def _cut(commits: DataFrame, order: tuple[str, ...], rows: int) -> tuple[DataFra
 
 
 def _marked(blocks: DataFrame, entries: DataFrame) -> DataFrame:
-    return blocks.join(entries, entries.drop("is_entry").columns, "left").fillna(False, ["is_entry"])
+    """Entries grow with the length and the width of a history and every pass reads them, so they are not broadcast."""
+    return blocks.join(shuffled(entries), entries.drop("is_entry").columns, "left").fillna(False, ["is_entry"])
 
 
 def _entry_share(blocks: DataFrame, entries: DataFrame) -> float:

@@ -68,20 +68,20 @@ def with_labels_by_trunk(
         if complete and part is trunk.line:
             offers = complete(offers)
         offers = offers.groupBy(*COMMIT_KEY).agg(labelling.gather("label").alias("label"))
-        part = _offer(part.select(*GRAPH_COLUMNS, unlabelled), labelling, shuffled(offers))
+        part = _offer(part.select(*GRAPH_COLUMNS, unlabelled), labelling, offers)
         part = part.of_blocks(materialize(part.large))
         return _spread(part, labelling, Progress().reaching(part)).large
 
     line = materialize(spread(trunk.line, spread(trunk.sides, graph.large.limit(0))))
     sides = spread(trunk.sides, line.withColumn("parents", F.slice("parents", 2, F.size("parents"))))
     labelled = line.unionByName(sides).select(*seeds.columns).where(F.col("label").isNotNull())
-    return _offer(graph, labelling, shuffled(materialize(labelled)))
+    return _offer(graph, labelling, materialize(labelled))
 
 
 def _offer(graph: Graph, labelling: Labelling, labelled: DataFrame) -> Graph:
     """Merge into the labels of the large repositories those of ``labelled``, which has no commit twice."""
     offers = labelled.select(*COMMIT_KEY, F.col("label").alias("_offer")).dropna()
-    informed = graph.large.join(offers, COMMIT_KEY, "left")
+    informed = graph.large.join(shuffled(offers), COMMIT_KEY, "left")
     label = labelling.merge(F.col("label"), F.col("_offer"))
     return replace(graph, large=informed.withColumn("label", label).drop("_offer"))
 

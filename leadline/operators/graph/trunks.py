@@ -55,7 +55,7 @@ class Trunk:
         on_trunk = F.col("label").isNotNull().alias("on_trunk")
         parents = F.concat("parents", "_merged").alias("parents")
         marked = materialize(marked.select("block", *COMMIT_KEY, parents, "author_ts", *DEPTH, on_trunk))
-        parted = with_entries(marked, "on_trunk")
+        parted = materialize(with_entries(marked, "on_trunk"))
         return cls(*[graph.of_blocks(parted.where(part).drop("on_trunk")) for part in ("on_trunk", "NOT on_trunk")])
 
     def anchors(self, lowest_labels: Callable[[Graph], Graph]) -> DataFrame:

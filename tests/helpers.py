@@ -37,6 +37,14 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
     """How many rows the scans of ``action`` deliver, by an event log that is written to the new ``folder``."""
+    return task_total(events_of(spark, action, folder), "Input Metrics", "Records Read")
+
+
+def task_total(events: list[dict], group: str, metric: str) -> int:
+    return sum(event["Task Metrics"][group][metric] for event in events if "Task Metrics" in event)
+
+
+def events_of(spark: SparkSession, action: Callable[[], object], folder: Path) -> list[dict]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     place = jvm.java.net.URI(folder.as_uri())
@@ -50,5 +58,4 @@ def rows_read(spark: SparkSession, action: Callable[[], object], folder: Path) -
     finally:
         context.removeSparkListener(log)
         log.stop()
-    events = map(json.loads, (folder / "events").read_bytes().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return list(map(json.loads, (folder / "events").read_bytes().splitlines()))

@@ -19,14 +19,21 @@ POOR_SHARE = 0.5
 STALLED_SHARE = 0.75
 
 
+class PoorContraction(Exception):
+    """A pass of a trial has left too many commits."""
+
+
 @dataclass(frozen=True)
 class Progress:
-    """The size of the largest history at the start and after each contraction."""
+    """The size of the largest history at the start and after each contraction. A trial ends at its first poor pass."""
 
     sizes: tuple[int, ...] = ()
+    is_trial: bool = False
 
     def reaching(self, graph: Graph) -> "Progress":
-        return Progress((*self.sizes, graph.largest))
+        if self.is_trial and self.sizes and graph.large is not None and graph.largest > POOR_SHARE * self.sizes[-1]:
+            raise PoorContraction
+        return replace(self, sizes=(*self.sizes, graph.largest))
 
     @property
     def slowing(self) -> bool:

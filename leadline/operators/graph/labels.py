@@ -1,6 +1,7 @@
 """Pass labels from commits down to all their ancestors: the operator behind every history walk."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize
 from leadline.operators.graph import kernels
 from leadline.operators.graph.blocks import GRAPH_COLUMNS, PLACEMENT_COLUMNS, Graph, per_block
-from leadline.operators.graph.contraction import Progress
+from leadline.operators.graph.contraction import PoorContraction, Progress
 from leadline.operators.graph.trunks import Trunk
 from leadline.operators.joins import shuffled
 from leadline.schemas import COMMIT_KEY
@@ -92,9 +93,15 @@ def with_labels_by_trunk(
 
 
 def _informed(graph: Graph) -> Graph:
-    """With the lowest labels that each block needs to be finished on its own."""
-    if graph.is_wide and (trunk := Trunk.of(graph, lowest_labels)):
-        return with_labels_by_trunk(graph, LOWEST, trunk)
+    """With the lowest labels that each block needs to be finished on its own.
+
+    Going by the trunk moves every commit some ten times, so a wide history first gets the chance to contract.
+    """
+    if graph.is_wide:
+        with suppress(PoorContraction):
+            return with_entry_labels(graph, LOWEST, Progress(is_trial=True).reaching(graph))
+        if trunk := Trunk.of(graph, lowest_labels):
+            return with_labels_by_trunk(graph, LOWEST, trunk)
     return with_entry_labels(graph, LOWEST, Progress().reaching(graph))
 
 

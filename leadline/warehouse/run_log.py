@@ -12,7 +12,6 @@ from leadline.cluster import materialize
 from leadline.functions.times import wall_clock
 from leadline.schemas import FLAG, NUMBER, REAL, REJECTS, SMALL_NUMBER, TEXT, TIME, Table
 from leadline.sources.layout import Folders
-from leadline.sources.scope import Scope
 from leadline.sources.store import Change, Store
 from leadline.warehouse.screening import Screened
 
@@ -76,13 +75,13 @@ class RunLog:
         self._store.publish(staged)
 
     def _stage(self, table: Table, changes: list[Change]) -> tuple[dict[Table, Folders], int]:
-        """Also counts the keys that are new to the step's ``table``."""
+        """Also counts the keys that are new to the step's ``table``, which an upsert tells by their ``outcome``."""
         if not changes:
             return {}, 0
         own, *others = changes
-        rows = materialize(table.conform(own.rows))
-        added = rows if own.kind == "append" else self._store.within(Scope(rows)).inserting(table, rows).rows
-        return self._store.stage([Change(own.kind, table, rows), *others]), added.count()
+        rows = materialize(own.rows)
+        added = rows if own.kind == "append" else rows.where(F.col("outcome") == "inserted")
+        return self._store.stage([Change(own.kind, table, rows).sized_like(rows), *others]), added.count()
 
     def _entry(self, seconds: float | None) -> Change:
         values = [F.lit(self.number), wall_clock(self._run_time), F.lit(seconds is not None), F.lit(seconds)]

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize, run_together
 from leadline.functions.measures import is_released, lead_days
 from leadline.functions.times import month_of
-from leadline.operators.joins import join_lookup, narrowed
+from leadline.operators.joins import join_lookup, narrowed, with_keys
 from leadline.schemas import BRANCHES, COMMIT_KEY, COMMITS, DATE, EARLIEST_TIME, FLAG, NUMBER, TEXT, Table
 from leadline.sources.files import SharedPath
-from leadline.sources.layout import Folders, read_rows
+from leadline.sources.layout import Folders, read_patch, read_rows
 from leadline.sources.scope import Scope
 from leadline.sources.store import Change, Store
 from leadline.warehouse.incremental import with_sizes
@@ -71,20 +71,30 @@ def _differences(warehouse: Store, then: dict[Table, Folders]) -> dict[Table, Da
     branches, commits = run_together(spark, lambda table: _signed_rows(warehouse, table, then[table]), _SOURCES)
     tips = narrowed(warehouse.around(branches).read(COMMITS), branches, COMMIT_KEY)
     earlier_branches = read_rows(spark, BRANCHES, then[BRANCHES], Scope(commits))
-    states = _tip_states(branches, tips).unionByName(_tip_states(earlier_branches, commits))
+    changed_tips = narrowed(commits, earlier_branches, COMMIT_KEY)
+    states = _tip_states(branches, tips).unionByName(_tip_states(earlier_branches, changed_tips))
     return {MONTHLY_TOTALS: _monthly(commits), TIP_TOTALS: _tips(states)}
 
 
 def _signed_rows(warehouse: Store, table: Table, then: Folders) -> DataFrame:
-    """The rows whose keys were written since ``then``: with ``sign`` -1 as they were and with 1 as they are."""
+    """The rows whose keys were written since ``then``: with ``sign`` -1 as they were and with 1 as they are.
+
+    Unless folders were folded meanwhile, the new ones hold just the rows as they are, and appended rows replace none.
+    """
     spark, now = warehouse.spark, warehouse.folders(table)
-    keys = read_rows(spark, table, Folders(_only_in(now, then))).select(*table.key)
-    scope = warehouse.around(keys, table.key[1]).scope
-    before, after = (
-        read_rows(spark, table, folders, scope).join(keys, table.key, "left_semi").withColumn("sign", F.lit(sign))
-        for folders, sign in [(then, -1), (now, 1)]
-    )
-    return materialize(before.unionByName(after))
+    written = read_rows(spark, table, Folders(_only_in(now, then)))
+    if not (_only_in(then, now) or now.patches):
+        return written.withColumn("sign", F.lit(1))
+    scope = warehouse.around(written, table.key[1]).scope
+
+    def as_of(folders: Folders, sign: int) -> DataFrame:
+        return with_keys(read_rows(spark, table, folders, scope), written, table.key).withColumn("sign", F.lit(sign))
+
+    if _only_in(then, now) or now.base != then.base:
+        return materialize(as_of(then, -1).unionByName(as_of(now, 1)))
+    patch = read_patch(spark, table, now._replace(patches=now.patches[len(then.patches) :]))
+    after = patch.where(~F.col("_removed")).select(*table.columns, F.lit(1).alias("sign"))
+    return materialize(as_of(then, -1)).unionByName(after)
 
 
 def _tip_states(branches: DataFrame, commits: DataFrame) -> DataFrame:

@@ -51,12 +51,7 @@ class MirrorScan:
         handled: DataFrame | None = None,
     ):
         self._tasks = task_count(manifest.sparkSession)
-        root = os.path.abspath(root)
-        checked = self._spread(MIRRORS.conform(manifest)).mapInArrow(
-            lambda batches: git_cli.check_folders(batches, root),
-            "repo_name string, git_dir string, problem string, boundary string, ref_shares long",
-        )
-        self._folders = materialize(checked)
+        self._folders = materialize(self._check(MIRRORS.conform(manifest), os.path.abspath(root), ask_git=False))
         self._opened = self._folders.where(F.col("problem").isNull()).drop("problem")
         self._refs = self._list_refs()
         steps = [self._refs]
@@ -74,9 +69,13 @@ class MirrorScan:
         return self._sound(MIRRORS.conform(self._opened))
 
     def missing(self) -> DataFrame:
-        """The absent, unreadable and damaged mirrors, as rows for the rejects table."""
-        damaged = self._damaged.withColumn("problem", F.lit("damaged"))
-        problems = self._folders.where(F.col("problem").isNotNull()).select(*damaged.columns).union(damaged)
+        """The absent, unreadable and damaged mirrors, as rows for the rejects table.
+
+        Starting Git is most of the cost of a small mirror, so only those that failed are probed to tell which they are.
+        """
+        problems = self._folders.where(F.col("problem").isNotNull())
+        if not self._all_sound:
+            problems = problems.union(self._check(self._damaged, "", ask_git=True).fillna({"problem": "damaged"}))
         return problems.select(
             "repo_name",
             F.lit("mirror").alias("item_kind"),
@@ -101,6 +100,12 @@ class MirrorScan:
         """The commits that refs point at, as rows of ``HANDLED_TIPS``."""
         return self._sound(HANDLED_TIPS.conform(self._tips()))
 
+    def _check(self, mirrors: DataFrame, root: str, ask_git: bool) -> DataFrame:
+        return self._spread(mirrors).mapInArrow(
+            lambda batches: git_cli.check_folders(batches, root, ask_git),
+            "repo_name string, git_dir string, problem string, boundary string, ref_shares long",
+        )
+
     def _tips(self) -> DataFrame:
         return join_lookup(self._refs.select(*COMMIT_KEY).dropna().distinct(), self._opened, ["repo_name"])
 
@@ -115,7 +120,7 @@ class MirrorScan:
 
         Git follows the links from a known mirror's new tips, as it can stop at the handled ones.
         """
-        unseen, listed = self._refs.select(*MIRRORS.columns).distinct(), []
+        unseen, listed = self._refs.where(~F.col("is_damaged")).select(*MIRRORS.columns).distinct(), []
         if handled is not None:
             trusted = materialize(join_lookup(handled, self._opened, ["repo_name", "boundary"]))
             known = repo_names(trusted)

@@ -51,7 +51,7 @@ class MirrorScan:
         handled: DataFrame | None = None,
     ):
         self._tasks = task_count(manifest.sparkSession)
-        self._folders = materialize(self._check(MIRRORS.conform(manifest), os.path.abspath(root), ask_git=False))
+        self._folders = materialize(self._check(MIRRORS.conform(manifest), os.path.abspath(root)))
         self._opened = self._folders.where(F.col("problem").isNull()).drop("problem")
         self._refs = self._list_refs()
         steps = [self._refs]
@@ -100,9 +100,9 @@ class MirrorScan:
         """The commits that refs point at, as rows of ``HANDLED_TIPS``."""
         return self._sound(HANDLED_TIPS.conform(self._tips()))
 
-    def _check(self, mirrors: DataFrame, root: str, ask_git: bool) -> DataFrame:
+    def _check(self, mirrors: DataFrame, root: str, **options: bool) -> DataFrame:
         return self._spread(mirrors).mapInArrow(
-            lambda batches: git_cli.check_folders(batches, root, ask_git),
+            lambda batches: git_cli.check_folders(batches, root, **options),
             "repo_name string, git_dir string, problem string, boundary string, ref_shares long",
         )
 

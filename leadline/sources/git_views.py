@@ -44,7 +44,7 @@ def _opened(manifest: DataFrame, root: str) -> DataFrame:
     """The mirrors whose folders exist, with absolute paths."""
 
     def check(mirrors: git_cli.Batches) -> git_cli.Batches:
-        for found in git_cli.check_folders(mirrors, ""):
+        for found in git_cli.check_folders(mirrors, "", ask_git=True):
             if found["problem"].to_pylist() != ["missing_directory"]:
                 yield found.append_column("is_damaged", found["problem"].is_valid())
 

@@ -37,7 +37,7 @@ def check_folders(manifest: Batches, root: str, ask_git: bool = False) -> Batche
     """Resolve each ``git_dir`` against ``root`` and name its problem, if it has one.
 
     ``boundary`` is a digest of where a shallow mirror's history is cut off, and empty for a whole one. ``ref_shares``
-    says among how many tasks its refs should be divided. Only with ``ask_git`` is a folder found to be unreadable.
+    says among how many tasks its refs should be divided. What looks like a mirror is probed only with ``ask_git``.
     """
     for batch in manifest:
         folders = [os.path.join(root, git_dir) for git_dir in batch["git_dir"].to_pylist()]
@@ -156,7 +156,7 @@ def _per_mirror(mirrors: Iterable[tuple], shards: Callable[..., Iterable], colum
 def _problem(folder: str, ask_git: bool) -> str | None:
     if not os.path.isdir(folder):
         return "missing_directory"
-    if not ask_git:
+    if not ask_git and all(os.path.exists(os.path.join(folder, name)) for name in ("HEAD", "objects", "refs")):
         return None
     probe = _git(folder, "for-each-ref", "--count=1", "--format=%(refname)")
     return "unreadable" if subprocess.run(probe, stdin=subprocess.DEVNULL, capture_output=True).returncode else None

@@ -13,6 +13,7 @@ from tests.test_plans import STATEMENTS
 
 WALKING_QUERIES = [
     "commit_range",
+    "unreachable_commits",
 ]
 
 

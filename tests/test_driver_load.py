@@ -16,6 +16,7 @@ WALKING_QUERIES = [
     "unreachable_commits",
     "history_to_lead_time",
     "release_attribution",
+    "commit_parent_edges",
 ]
 
 

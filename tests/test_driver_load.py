@@ -19,6 +19,7 @@ WALKING_QUERIES = [
     "mainline_integration",
     "commit_parent_edges",
     "branch_attribution",
+    "commit_ancestors",
 ]
 
 

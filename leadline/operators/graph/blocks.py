@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from leadline.cluster import materialize, task_count
 from leadline.operators.graph import kernels
-from leadline.operators.joins import join_lookup, shuffled
+from leadline.operators.joins import join_lookup, shuffled, with_value
 from leadline.schemas import COMMIT_KEY
 
 BLOCK_ROWS_SETTING = "spark.leadline.blockRows"
@@ -166,7 +166,7 @@ def _pack(rows: DataFrame, sizes: DataFrame, blocks: int) -> DataFrame:
     further = 2 * F.ceil(F.col("filled") / (block_rows // 2)) + (size > block_rows // 2).cast("int")
     moved = materialize(overflowing.select("repo_name", further.alias("_further")))
     block = _home(blocks) + blocks * F.coalesce("_further", F.lit(0))
-    return rows.join(moved, "repo_name", "left").select(*rows.drop("block").columns, block.alias("block"))
+    return with_value(rows, moved, "repo_name", "_further").select(*rows.drop("block").columns, block.alias("block"))
 
 
 def _by_list(rows: DataFrame, names: list[str]) -> tuple[DataFrame, DataFrame]:

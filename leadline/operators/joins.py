@@ -3,9 +3,9 @@
 import json
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from leadline.cluster import broadcast_limit, estimated_bytes, fits_broadcast, task_count
 
@@ -15,6 +15,9 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 # A salt gets this fraction of a task's fair share of the rows, so that the salts spread evenly over the tasks.
 SALTS_PER_TASK = 4
 
+# A lookup with up to so many keys can be a constant in the plan.
+MAX_LISTED_KEYS = 256
+
 # A Bloom filter has a word of 64 bits for so many bytes of stored keys, which are some six hashes.
 BYTES_PER_FILTER_WORD = 128
 MAX_FILTER_WORDS = 1 << 20
@@ -50,6 +53,17 @@ def join_lookup(
     return left.join(right if may_broadcast else shuffled(right), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_value(rows: DataFrame, lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the text or number ``name`` from a stored ``lookup`` with one row per ``key``; null where it has none.
+
+    A broadcast takes a whole memory page in every job, however few rows it has. A short lookup needs no join at all.
+    """
+    lookup = lookup.select(key, name).dropna()
+    if len(found := lookup.take(MAX_LISTED_KEYS + 1)) > MAX_LISTED_KEYS:
+        return join_lookup(rows, lookup, [key], "left").select(*rows.columns, name)
+    return rows.withColumn(name, _listed_value(found, lookup.schema, F.col(key)))
+
+
 def shuffled(side: DataFrame) -> DataFrame:
     """Keep a join from becoming a broadcast. For jobs of many steps, whose broadcasts each fit but add up."""
     return side.hint("merge")
@@ -117,6 +131,12 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
+def _listed_value(pairs: list[Row], schema: StructType, key: Column) -> Column:
+    """The value of ``key`` among the ``pairs``, or null. A map is searched entry by entry, so a set is asked first."""
+    entries = F.from_json(F.lit(json.dumps([pair.asDict() for pair in pairs])), ArrayType(schema))
+    return F.when(key.isin([listed for listed, _ in pairs]), F.try_element_at(F.map_from_entries(entries), key))
+
+
 def _spread(rows: DataFrame, keys: list[str]) -> Column:
     """A number that tells the rows of one key apart, and that a retried task finds again.
 

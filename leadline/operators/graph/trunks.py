@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadline.cluster import materialize
 from leadline.operators.graph.blocks import GRAPH_COLUMNS, PLACEMENT_COLUMNS, Graph, with_entries
 from leadline.operators.graph.chains import first_parent_chains
-from leadline.operators.joins import join_lookup, shuffled
+from leadline.operators.joins import join_lookup, shuffled, with_value
 from leadline.schemas import COMMIT_KEY
 
 DEPTH = ["chain_end", "chain_length"]
@@ -50,7 +50,7 @@ class Trunk:
             "_merged": F.slice("parents", 2, F.size("parents")),
             "parents": F.slice("parents", 1, 1),
         }
-        seeded = join_lookup(measured, tops, ["repo_name"]).withColumns(first_parents).drop("_top", "_length")
+        seeded = with_value(measured, tops, "repo_name", "_top").withColumns(first_parents).drop("_top")
         marked = lowest_labels(graph.of_blocks(replace(graph, large=seeded).cut(*DEPTH).large)).large
         on_trunk = F.col("label").isNotNull().alias("on_trunk")
         parents = F.concat("parents", "_merged").alias("parents")

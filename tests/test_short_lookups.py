@@ -1,10 +1,15 @@
 """The short tables that steer a walk are constants in its plans, so no job builds a broadcast for them."""
 
+import random
+
 import pytest
 
 from leadline.cli import QUERIES
 from leadline.operators import joins
-from leadline.operators.graph.blocks import BLOCK_ROWS_SETTING
+from leadline.operators.graph.blocks import BLOCK_ROWS_SETTING, Graph
+from leadline.operators.graph.labels import lowest_labels
+from leadline.operators.graph.trunks import Trunk
+from leadline.schemas import COMMIT_LOG
 from tests import graphs
 from tests.helpers import at, events_of, frame, rows_of
 from tests.odd_tables import write_tables
@@ -13,6 +18,7 @@ from tests.test_plans import STATEMENTS
 
 WALKING_QUERIES = [
     "unreachable_commits",
+    "history_to_lead_time",
 ]
 
 
@@ -47,3 +53,15 @@ def test_repositories_leave_overfull_blocks_without_a_broadcast(spark, configure
     lengths = {f"r{n}": 3 for n in range(10 * spark.sparkContext.defaultParallelism)}
     plans = plans_on_chains(spark, query, lengths, tmp_path)
     assert plans.count("_further") and not plans.count("BroadcastExchange")
+
+
+def test_the_trunk_of_each_repository_is_found_without_a_broadcast(spark, configure, tmp_path):
+    configure(BLOCK_ROWS_SETTING, 60)
+    rng, lengths, found = random.Random(2), {"long": 90, "short": 50}, []
+    shapes = {repo: graphs.chain(n) | {f"side{k}": [f"c{k}"] for k in range(20)} for repo, n in lengths.items()}
+    log = [(repo, c, graphs.clock(rng, n, 0), shapes[repo][c]) for repo in shapes for n, c in enumerate(shapes[repo])]
+    graph = Graph.of(frame(spark, COMMIT_LOG, log))
+    plans = plans_of(spark, lambda: found.append(Trunk.of(graph, lowest_labels)), tmp_path)
+    assert plans and not plans.count("BroadcastExchange")
+    expected = sorted((repo, commit) for repo, n in lengths.items() for commit in graphs.chain(n))
+    assert rows_of(found[0].line.large, "repo_name", "commit_hash") == expected

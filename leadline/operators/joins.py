@@ -37,17 +37,15 @@ def join_lookup(
     Without ``may_broadcast`` both sides are ``shuffled`` at any size.
     """
     is_broadcast = may_broadcast and (fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows)))
-    hot_keys = None if is_broadcast else _hot_keys(rows, keys)
-    if hot_keys is None:
+    hot_salts = None if is_broadcast else _hot_key_salts(rows, keys)
+    if hot_salts is None:
         return rows.join(lookup if may_broadcast else shuffled(lookup), keys, how)
     salts = F.coalesce("_salts", F.lit(1))
     one_salt = F.when(salts > 1, F.pmod(_spread(rows, keys), salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     key = F.xxhash64(*[F.col(name).cast(rows.schema.toNullable()[name].dataType) for name in keys])
     left, right = (
-        side.withColumn("_key", key)
-        .join(F.broadcast(hot_keys), "_key", "left")
-        .select(*side.columns, salt.alias("_salt"))
+        side.withColumn("_key", key).withColumn("_salts", hot_salts).select(*side.columns, salt.alias("_salt"))
         for side, salt in [(rows, one_salt), (lookup, every_salt)]
     )
     return left.join(right if may_broadcast else shuffled(right), [*keys, "_salt"], how).drop("_salt")
@@ -115,8 +113,8 @@ def _bloom_filter(table: DataFrame, wanted: DataFrame, keys: list[str]) -> tuple
     return F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hash of every key with more rows than one salt may have, and the salts that it needs; None if there is none.
+def _hot_key_salts(rows: DataFrame, keys: list[str]) -> Column | None:
+    """The salts that the key with the hash ``_key`` needs, if it has more rows than one may have; None if no key has.
 
     A salt's size is a fixed share of all rows, so there are fewer hot keys than ``SALTS_PER_TASK`` times the tasks.
     """
@@ -127,8 +125,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     hot = counts.select("_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where("_salts > 1")
     if not (found := hot.collect()):
         return None
-    listed = F.from_json(F.lit(json.dumps([row.asDict() for row in found])), ArrayType(hot.schema))
-    return spark.range(1, numPartitions=1).select(F.inline(listed))
+    return _listed_value(found, hot.schema, F.col("_key"))
 
 
 def _listed_value(pairs: list[Row], schema: StructType, key: Column) -> Column:

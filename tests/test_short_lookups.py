@@ -19,6 +19,7 @@ from tests.test_plans import STATEMENTS
 WALKING_QUERIES = [
     "unreachable_commits",
     "history_to_lead_time",
+    "mainline_integration",
 ]
 
 
@@ -65,3 +66,10 @@ def test_the_trunk_of_each_repository_is_found_without_a_broadcast(spark, config
     assert plans and not plans.count("BroadcastExchange")
     expected = sorted((repo, commit) for repo, n in lengths.items() for commit in graphs.chain(n))
     assert rows_of(found[0].line.large, "repo_name", "commit_hash") == expected
+
+
+def test_a_long_mainline_is_salted_without_a_broadcast(spark, configure, tmp_path):
+    configure(BLOCK_ROWS_SETTING, 200)
+    configure(joins.HOT_KEY_ROWS_SETTING, 10)
+    plans = plans_on_chains(spark, "mainline_integration", {"long": 300, "short": 30}, tmp_path)
+    assert plans.count("_salt#") and not plans.count("BroadcastExchange")

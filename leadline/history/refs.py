@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize
+from leadline.cluster import fits_broadcast, materialize
 from leadline.functions.ref_names import RELEASE_PATTERN, is_branch, is_release, is_tag, ref_kind
 from leadline.functions.times import stored_time
 from leadline.operators.joins import join_lookup, narrowed
@@ -20,6 +20,8 @@ def with_commit_time(refs: DataFrame, commit_log: DataFrame) -> DataFrame:
 
     The commits that refs point at are picked out by an aggregation, not a join, so that the commit log
     is shuffled once and neither a much-repeated commit nor a much-tagged one overloads a task.
+    Beside a large commit log the refs are shuffled too: as a hash table, which every task would hold,
+    they take some ten times their stored size.
     """
     wanted = refs.select(*COMMIT_KEY, F.lit(True).alias("is_wanted"))
     known = narrowed(commit_log, wanted, COMMIT_KEY).select(*COMMIT_KEY, "author_ts", F.lit(True).alias("commit_known"))
@@ -30,7 +32,8 @@ def with_commit_time(refs: DataFrame, commit_log: DataFrame) -> DataFrame:
         .where("is_wanted")
         .drop("is_wanted")
     )
-    return join_lookup(refs.distinct(), times, COMMIT_KEY, "left").fillna({"commit_known": False})
+    timed = join_lookup(refs.distinct(), times, COMMIT_KEY, "left", may_broadcast=fits_broadcast(times))
+    return timed.fillna({"commit_known": False})
 
 
 def classify_refs(refs: DataFrame, commit_log: DataFrame, release_pattern: str = RELEASE_PATTERN) -> DataFrame:

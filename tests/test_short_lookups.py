@@ -23,6 +23,7 @@ WALKING_QUERIES = [
     "commit_parent_edges",
     "release_attribution",
     "branch_attribution",
+    "commit_ancestors",
 ]
 
 

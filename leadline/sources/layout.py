Scan held commits once per batch and rename in stream_repo_changes

Symptom: The commit stream went over its stored commits and each batch many times, most of all after a delete or rename had patched the table.
Evidence: On 93,000 commits the stored table was scanned 12 times: twice per look-up to apply its patches, and three times to judge renames. Batches as large as the table also paid for a search by hash that could skip nothing.
Fix: One aggregation now drops repeats, applies the patches and meets the stored keys; the search by hash is kept for batches well below the table's size. Renames list the held repositories once and reuse that list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1991 -> 1337 s, shuffle 6.37 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 11.32 -> 9.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 6008 -> 4509 s, shuffle 38.98 -> 36.20 GB, spill 0.00 -> 0.00 GB, read 75.32 -> 63.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 1787 -> 1168 s, shuffle 6.37 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 11.32 -> 9.31 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -111,6 +111,16 @@ def read_patch(spark: SparkSession, table: Table, folders: Folders, scope: Scope
     return rows.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
 
 
+def read_key_log(spark: SparkSession, table: Table, folders: Folders, scope: Scope | None = None) -> DataFrame:
+    """The keys of all folders, from one scan of each. A key's highest ``_patch`` says whether it is ``_removed``."""
+    marks = {"_removed": F.lit(False), "_patch": F.lit(-1)}
+    keys = read_rows(spark, table, folders._replace(patches=()), scope).select(*table.key).withColumns(marks)
+    if not folders.patches:
+        return keys
+    columns = keys.schema.toNullable().toDDL()
+    return keys.union(_scan(spark, table, columns, folders.patches, folders.join_buckets, scope))
+
+
 def create_view(spark: SparkSession, schema: str, table: Table, folders: Folders) -> None:
     """Give ``read_rows`` a name in the SQL catalog. Reading it takes no code from this package."""
 

@@ -33,6 +33,7 @@ from leadline.sources.layout import (
     create_view,
     in_buckets,
     in_order,
+    read_key_log,
     read_patch,
     read_rows,
     write_sorted,
@@ -161,6 +162,10 @@ class Store:
         """The table's rows; none if it was never written."""
         return read_rows(self.spark, table, self.folders(table), self.scope)
 
+    def key_log(self, table: Table) -> DataFrame:
+        """The table's ``read_key_log``, for look-ups that group by key anyway and can apply the patches as they do."""
+        return read_key_log(self.spark, table, self.folders(table), self.scope)
+
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadline.cluster import materialize
+from leadline.cluster import estimated_bytes, materialize
 from leadline.functions.measures import whole_quotient
 from leadline.functions.ref_names import RELEASE_PATTERN, is_branch, is_release, ref_kind
 from leadline.functions.times import day_of, month_of
@@ -57,9 +57,7 @@ def ingest_commits(
 
     def plan(batch: DataFrame, view: Store) -> list[Change]:
         dated, undated = screen(batch, "commit", F.col("commit_hash"), {"undated": F.isnull("author_ts")})
-        arrived = dated.groupBy(*COMMIT_KEY).agg(F.min(F.struct(*table.values)).alias("row"))
-        held = narrowed(view.sized_by(WEEKLY_ACTIVITY, "commit_count").around(dated).read(table), dated, COMMIT_KEY)
-        new = materialize(arrived.join(held, COMMIT_KEY, "left_anti").select(*COMMIT_KEY, "row.*"))
+        new = materialize(_first_arrivals(view, table, dated))
         added = new.groupBy("repo_name", F.trunc(day_of("author_ts"), "week").alias("week_start")).agg(
             F.count("*").alias("commits"),
             F.count_if(F.size(F.array_distinct("parents")) > 1).alias("merges"),
@@ -122,3 +120,22 @@ def track_lead_time(store: Store, commits: DataFrame, interval: str | None = Non
 
     ones = commit_lead_time(commits).select("repo_name", month_of("release_timestamp"), F.lit(1), *2 * ["lead_days"])
     return maintain(store, "lead_time", ones.toDF(*MONTHLY_LEAD_DAYS.columns), plan, interval)
+
+
+def _first_arrivals(view: Store, table: Table, commits: DataFrame) -> DataFrame:
+    """The lowest row of each of the ``commits`` that ``table`` does not hold. A key with a null is never held.
+
+    One aggregation drops repeats, applies the table's patches and meets its keys, so each side is scanned once.
+    A search by hash takes a further pass over the commits, which only pays if they are far fewer than the table's.
+    """
+    stored = view.key_log(table)
+    if 2 * estimated_bytes(commits.select(*COMMIT_KEY)) <= estimated_bytes(stored):
+        stored = view.sized_by(WEEKLY_ACTIVITY, "commit_count").around(commits).key_log(table)
+    return (
+        commits.select(*COMMIT_KEY, F.struct(*table.values).alias("row"))
+        .unionByName(narrowed(stored.dropna(subset=COMMIT_KEY), commits, COMMIT_KEY), allowMissingColumns=True)
+        .groupBy(*COMMIT_KEY)
+        .agg(F.min("row").alias("row"), F.max_by("_removed", "_patch").alias("_removed"))
+        .where(F.col("row").isNotNull() & F.coalesce("_removed", F.lit(True)))
+        .select(*COMMIT_KEY, "row.*")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadline.cluster import materialize
+from leadline.history.refs import repo_names
 from leadline.schemas import COMMIT_LOG, NUMBER, REJECTS, TEXT, Table
 from leadline.sources.scope import Scope
 from leadline.sources.store import Change, Store
@@ -32,9 +33,10 @@ def apply_requests(
     if not renames.isEmpty():
         named = renames.select(F.explode(F.array("repo_name", "new_name")).alias("repo_name"))
         view = store.within(Scope(named))
-        holders = [view.read(other) for other in [table, *maintenance.tables_by_repo(store)] if other is not REJECTS]
-        names = [rows.select("repo_name") for rows in [*holders, reserved] if rows is not None]
-        judged = maintenance.judge_renames(renames, names[0].distinct(), reduce(DataFrame.union, names))
+        held = repo_names(view.read(table))
+        others = [other for other in maintenance.tables_by_repo(store) if other.name not in (table.name, REJECTS.name)]
+        names = [rows.select("repo_name") for rows in [held, *view.read_all(*others), reserved] if rows is not None]
+        judged = maintenance.judge_renames(renames, held, reduce(DataFrame.union, names))
         former = judged.accepted.select("new_name", "repo_name").toDF(*FORMER_NAMES.columns)
         changes = maintenance.plan_renames(store, judged, {FORMER_NAMES: former})
         store.commit([*changes, Change("append", HANDLED_REQUESTS, renames)])

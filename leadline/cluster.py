@@ -56,6 +56,11 @@ def scanned_bytes(rows: DataFrame) -> int:
     return estimated_bytes(rows) if is_scan else 0
 
 
+def is_plain_table(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read as they lie, with nothing to compute that would be worth storing."""
+    return rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size up to which the session broadcasts a join's side by itself; negative if it never does."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

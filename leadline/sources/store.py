@@ -158,6 +158,12 @@ class Store:
             view._large_repos = cache(lambda: largest_repos(self.read(table), size))
         return view
 
+    def showing(self, staged: dict[Table, Folders]) -> "Store":
+        """A view that reads the ``staged`` tables as they will be once they are published."""
+        view = copy.copy(self)
+        view._entries = self._entries | {table.name: self._entry(table, folders) for table, folders in staged.items()}
+        return view
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it was never written."""
         return read_rows(self.spark, table, self.folders(table), self.scope)

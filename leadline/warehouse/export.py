@@ -70,27 +70,35 @@ class Export:
     def __post_init__(self) -> None:
         self.store.check_reachable()
 
+    @cached_property
+    def listed(self) -> DataFrame:
+        """Each listing once. Most steps need no more than that, while ``listings`` may have a row for every ref."""
+        return materialize(self.listings.select(*LISTING_KEY).distinct())
+
     @cached_property
     def snapshots(self) -> DataFrame:
-        return loading.number_snapshots(self.store, self.listings.where(~too_long("repo_name")), self.options.zone)
+        return loading.number_snapshots(self.store, self.listed.where(~too_long("repo_name")), self.options.zone)
 
     @cached_property
     def releases(self) -> Screened:
         """Every sighting of a release tag."""
         pattern = self.options.release_pattern
-        tags = self.listed_refs.where(is_release(pattern=pattern))
+        tags = materialize(self.listed_refs.where(is_release(pattern=pattern)))
         times = tagged_times(with_sizes(self.store), tags, self.commit_log)
-        return screen_releases(self.listed_refs, times, pattern, self.options.zone)
+        return screen_releases(tags, times, pattern, self.options.zone)
 
     def repo_step(self) -> Step:
-        repos = screen_repos(self.listings)
+        repos = screen_repos(self.listed)
         return Step.screening(repos, loading.register_repos(self.store, repos))
 
     def snapshot_step(self) -> Step:
-        return Step.screening(screen_repos(self.listings), [Change("append", SNAPSHOTS, self.snapshots)])
+        return Step.screening(screen_repos(self.listed), [Change("append", SNAPSHOTS, self.snapshots)])
 
     def branch_step(self) -> Step:
         branches = loading.branches_by_snapshot(self.listed_refs, self.snapshots)
+        if self.options.keep_log:
+            # The log counts these rows as well, which would otherwise screen the refs all over again.
+            branches = Screened(*map(materialize, branches))
         return Step.screening(branches, loading.append_branches(self.store, branches))
 
     def release_step(self) -> Step:
@@ -102,10 +110,9 @@ class Export:
         pattern, zone = self.options.release_pattern, self.options.zone
         load = plan_commit_load(self.store, self.listed_refs, self.commit_log, pattern, zone)
 
-        def tally() -> DataFrame:
-            loads = self.store.read(REPO_LOADS).join(load.walked, "repo_name", "left_anti").unionByName(load.loads)
-            listed = loads.join(self.listings.select("repo_name").distinct(), "repo_name", "left_semi")
-            return listed.withColumnsRenamed({"reached_commits": "rows_seen", "rejected_commits": "rows_rejected"})
+        def tally(written: Store) -> DataFrame:
+            loads = written.read(REPO_LOADS).join(self.listed, "repo_name", "left_semi")
+            return loads.withColumnsRenamed({"reached_commits": "rows_seen", "rejected_commits": "rows_rejected"})
 
         return Step(load.changes, tally)
 

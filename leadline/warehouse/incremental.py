@@ -32,10 +32,9 @@ REPO_LOADS = Table.declare(
 
 
 class CommitLoad(NamedTuple):
-    """The names of the repositories that are ``walked``, their new rows of ``REPO_LOADS``, and the ``changes``."""
+    """The names of the repositories that are ``walked``, and the ``changes``."""
 
     walked: DataFrame
-    loads: DataFrame
     changes: list[Change]
 
 
@@ -78,11 +77,11 @@ def plan_commit_load(
     if store.has(KNOWN_COMMITS):
         changed = materialize(changed)
         if changed.isEmpty():
-            return CommitLoad(changed.select("repo_name"), changed, [])
+            return CommitLoad(changed.select("repo_name"), [])
     walked, remembered = advance_history(store, changed, refs, new_commits, release_pattern)
     stored = store_commits(store.around(walked), screen_commits(with_stored_times(walked, zone)))
     loads = _with_new_counts(changed, walked, zone)
-    return CommitLoad(changed.select("repo_name"), loads, [*stored, *remembered, Change("upsert", REPO_LOADS, loads)])
+    return CommitLoad(changed.select("repo_name"), [*stored, *remembered, Change("upsert", REPO_LOADS, loads)])
 
 
 def with_sizes(store: Store) -> Store:

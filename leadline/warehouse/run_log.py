@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadline.cluster import materialize
+from leadline.cluster import is_plain_table, materialize
 from leadline.functions.times import wall_clock
 from leadline.schemas import FLAG, NUMBER, REAL, REJECTS, SMALL_NUMBER, TEXT, TIME, Table
 from leadline.sources.layout import Folders
@@ -33,14 +33,17 @@ EXPORT_SNAPSHOTS = Table.declare(
 
 
 class Step(NamedTuple):
-    """The ``changes`` of one step, that to its own table first. The rows of ``tally`` add up to what it has met."""
+    """The ``changes`` of one step, that to its own table first.
+
+    ``tally`` is given a view of the store with those changes written. Its rows add up to what the step has met.
+    """
 
     changes: list[Change]
-    tally: Callable[[], DataFrame]
+    tally: Callable[[Store], DataFrame]
 
     @classmethod
     def screening(cls, items: Screened, changes: list[Change]) -> "Step":
-        def tally() -> DataFrame:
+        def tally(_: Store) -> DataFrame:
             accepted, rejected = (rows.select(F.lit(1), F.lit(number)) for number, rows in enumerate(items))
             return accepted.union(rejected).toDF("rows_seen", "rows_rejected")
 
@@ -64,8 +67,9 @@ class RunLog:
                 rejects += [change for change in step.changes if change.table is REJECTS]
                 written, added = self._stage(table, [change for change in step.changes if change.table is not REJECTS])
                 staged |= written
-                seen, rejected = step.tally().agg(F.sum("rows_seen"), F.sum("rows_rejected")).fillna(0).first()
-                accounts.append([self.number, table.name, seen, rejected, added, time.monotonic() - start])
+                counted = step.tally(self._store.showing(written)).unionByName(added, allowMissingColumns=True)
+                counts = counted.agg(*map(F.sum, ["rows_seen", "rows_rejected", "rows_added"])).fillna(0).first()
+                accounts.append([self.number, table.name, *counts, time.monotonic() - start])
             log = [
                 Change("append", EXPORT_STEPS, self._rows(EXPORT_STEPS, [list(map(F.lit, row)) for row in accounts])),
                 Change("append", EXPORT_SNAPSHOTS, snapshots().withColumn("run_number", F.lit(self.number))),
@@ -74,14 +78,15 @@ class RunLog:
             staged |= self._store.stage([*rejects, *more, *log])
         self._store.publish(staged)
 
-    def _stage(self, table: Table, changes: list[Change]) -> tuple[dict[Table, Folders], int]:
-        """Also counts the keys that are new to the step's ``table``, which an upsert tells by their ``outcome``."""
+    def _stage(self, table: Table, changes: list[Change]) -> tuple[dict[Table, Folders], DataFrame]:
+        """Also gives a row for each key that is new to the step's ``table``; an upsert tells them by ``outcome``."""
+        one = F.lit(1).alias("rows_added")
         if not changes:
-            return {}, 0
+            return {}, table.empty(self._store.spark).select(one)
         own, *others = changes
-        rows = materialize(own.rows)
+        rows = own.rows if is_plain_table(own.rows) else materialize(own.rows)
         added = rows if own.kind == "append" else rows.where(F.col("outcome") == "inserted")
-        return self._store.stage([Change(own.kind, table, rows).sized_like(rows), *others]), added.count()
+        return self._store.stage([Change(own.kind, table, rows).sized_like(rows), *others]), added.select(one)
 
     def _entry(self, seconds: float | None) -> Change:
         values = [F.lit(self.number), wall_clock(self._run_time), F.lit(seconds is not None), F.lit(seconds)]

@@ -20,7 +20,7 @@ from leadline.sources.manifest import unread_rows
 from leadline.sources.store import Change, Store
 from leadline.warehouse.known_history import KNOWN_COMMITS, advance_history, unknown_commits
 from leadline.warehouse.loading import store_commits
-from leadline.warehouse.screening import commit_faults, first_fault, screen_commits
+from leadline.warehouse.screening import Screened, commit_faults, first_fault, screen_commits
 
 # What each repository's last load went by, and how many commits its roots reach and how many of those are rejected.
 REPO_LOADS = Table.declare(
@@ -79,8 +79,11 @@ def plan_commit_load(
         if changed.isEmpty():
             return CommitLoad(changed.select("repo_name"), [])
     walked, remembered = advance_history(store, changed, refs, new_commits, release_pattern)
-    stored = store_commits(store.around(walked), screen_commits(with_stored_times(walked, zone)))
-    loads = _with_new_counts(changed, walked, zone)
+    census = materialize(_census(walked, zone))
+    accepted = screen_commits(with_stored_times(walked, zone)).accepted
+    rejected = screen_commits(census.where("is_rejected AND sign > 0")).rejected
+    stored = store_commits(store.around(walked), Screened(accepted, rejected))
+    loads = _with_new_counts(changed, census)
     return CommitLoad(changed.select("repo_name"), [*stored, *remembered, Change("upsert", REPO_LOADS, loads)])
 
 
@@ -120,18 +123,27 @@ def _changed_repos(store: Store, refs: DataFrame, new_commits: DataFrame, settin
     )
 
 
-def _with_new_counts(loads: DataFrame, walked: DataFrame, zone: str) -> DataFrame:
+def _census(walked: DataFrame, zone: str) -> DataFrame:
+    """The ``signed_claims`` counted by repository. Rejected commits keep rows of their own, to be set aside from."""
+    signed = with_stored_times(signed_claims(walked), zone)
+    judged = signed.withColumn("is_rejected", first_fault(commit_faults(signed)).isNotNull())
+    details = ["commit_hash", "commit_timestamp", "release_timestamp"]
+    of_rejected = [F.when(F.col("is_rejected"), F.col(name)).alias(name) for name in details]
+    return judged.groupBy("repo_name", "sign", "is_rejected", *of_rejected).count()
+
+
+def _with_new_counts(loads: DataFrame, census: DataFrame) -> DataFrame:
     """The counts move by what the walk has changed. A repository that was walked whole is counted afresh."""
-    sign, signed = F.col("sign"), with_stored_times(signed_claims(walked), zone)
-    counted = {"reached_commits": F.lit(True), "rejected_commits": first_fault(commit_faults(signed)).isNotNull()}
+    sign, counted = F.col("sign"), {"reached_commits": F.lit(True), "rejected_commits": F.col("is_rejected")}
+    sides = {"now": sign > 0, "before": sign < 0}
     tallies = [
-        F.struct(F.count_if(which & (sign > 0)).alias("now"), F.count_if(which & (sign < 0)).alias("before"))
+        F.struct(*[F.sum(F.when(which & on_side, F.col("count"))).alias(side) for side, on_side in sides.items()])
         for which in counted.values()
     ]
-    by_repo = signed.groupBy("repo_name").agg(F.array(*tallies).alias("tallies"))
+    by_repo = census.groupBy("repo_name").agg(F.array(*tallies).alias("tallies"))
 
     def recounted(number: int, name: str) -> Column:
-        now, before = (F.coalesce(F.col("tallies")[number][side], F.lit(0)) for side in ("now", "before"))
+        now, before = (F.coalesce(F.col("tallies")[number][side], F.lit(0)) for side in sides)
         return now + F.when(F.col("redo_from") == LOWEST_CLAIM, 0).otherwise(F.coalesce(name, F.lit(0)) - before)
 
     counts = {name: recounted(number, name) for number, name in enumerate(counted)}
